@@ -12,6 +12,7 @@ _ORNAMENTS = "▶◆◇■□●○★☆△▲▽▼◀►▷"
 # Patterns of what is removed from stored text.
 _MARKUP = r"<[^>]+>|&[a-z0-9#]+;"
 _TITLE_TAG = rf"^{_SPACE}*[\[［【〔][^\]］】〕]*[\]］】〕]{_SPACE}*"
+_REMARK = r"[\[［【〔(（][^\]］】〕)）]*[\]］】〕)）]"
 _UP_TO_HOURS_HEADING = rf"(?s)^.*(?:관람시간|운영{_SPACE}*시간|관람일정){_SPACE}*[\[\]【】〔〕：:）]*{_SPACE}*"
 _HOURS_BULLET = rf"(?:^|(?<!{_SPACE}){_SPACE}++)[-·*•,]+{_SPACE}*"
 _HOURS_FOOTNOTE = rf"(?s){_SPACE}*※.*"
@@ -51,6 +52,11 @@ def clean_title(title: Column) -> Column:
     return F.regexp_replace(title, _TITLE_TAG, "")
 
 
+def without_tags(title: Column) -> Column:
+    """Drop every bracketed remark, wherever it stands."""
+    return F.regexp_replace(title, _REMARK, " ")
+
+
 def title_key(title: Column) -> Column:
     """A title without its tag, white space and ASCII capitals, to compare titles by."""
     squeezed = F.regexp_replace(clean_title(title), _SPACE, "")

@@ -26,13 +26,13 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: Column, name: str) -> DataFrame:
-    """The exact median of an int column per group, each row counting `weight` times.
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact median of an int column per group, ignoring nulls.
 
     Values are counted, and their upper sixteen bits put them into blocks. Block totals locate the
     middle, and only the blocks that hold it are searched, so no window sees over 65,536 rows.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(weight).alias("_count"))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count"))
     counts = counts.withColumn("_block", F.shiftright(value, _BLOCK_BITS))
 
     def holds_middle(through: Column, size: str) -> Column:

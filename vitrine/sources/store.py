@@ -62,6 +62,10 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
+    def label_of(self, table: Table) -> str | None:
+        """The label of the commit that last wrote a table."""
+        return self._manifest["tables"][table.name]["label"] if self.has(table) else None
+
     def table(self, name: str) -> Table:
         """The declaration under which a table was last written."""
         entry = self._manifest["tables"][name]
@@ -96,6 +100,7 @@ class Store:
         tables = dict(self._manifest["tables"])
         for write, written in zip(writes, self.stage(writes, label)):
             tables[write.table.name] = {
+                "label": label,
                 "schema": write.table.schema.jsonValue(),
                 "key": write.table.key,
                 "partition": write.table.partition,
