@@ -23,7 +23,7 @@ from vitrine.schemas import (
     TIMESTAMP,
     Table,
 )
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import read_runs, read_table
 
 _TEXT_READERS = {DATE: iso_date, TIMESTAMP: iso_timestamp, PRICE_OPTIONS: decode_options}
 
@@ -56,6 +56,11 @@ def loadable(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return drop_missing_keys(rows, ID).join(runs, "run_id")
 
 
+def waiting_rows(spark: SparkSession, data_dir: str, batch_table: Table) -> DataFrame:
+    """The loadable rows of one batch table, over all runs that wait to be loaded."""
+    return loadable(read_table(spark, data_dir, batch_table), read_runs(spark, data_dir, "parsed"))
+
+
 def _converted(name: str, source: DataType, target: DataType) -> Column:
     if source == STRING and target in _TEXT_READERS:
         return _TEXT_READERS[target](F.col(name))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.load import batches, upserts
+from vitrine.load.batches import waiting_rows
 from vitrine.schemas import (
     BATCH_LISTINGS,
     BATCH_PRICES,
@@ -20,11 +21,6 @@ from vitrine.sources.store import Store, Write, write_and_read
 from vitrine.sources.tables import read_runs, read_table
 
 
-def waiting_rows(spark: SparkSession, data_dir: str, batch_table: Table) -> DataFrame:
-    """The loadable rows of one batch table, over all runs that wait to be loaded."""
-    return batches.loadable(read_table(spark, data_dir, batch_table), read_runs(spark, data_dir, "parsed"))
-
-
 def conform_listing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed listing record in the stored table's types."""
     rows = read_table(spark, data_dir, BATCH_LISTINGS).join(read_runs(spark, data_dir), "run_id", "left")

@@ -8,23 +8,16 @@ from pyspark.sql import functions as F
 
 from vitrine.defaults import AS_OF, PAGE_LIMIT, RETENTION_CUTOFF
 from vitrine.load import loader
-from vitrine.load.batches import read_batch
-from vitrine.load.queries import waiting_rows
+from vitrine.load.batches import read_batch, waiting_rows
 from vitrine.models import marts, reports, staging
 from vitrine.models.catalog import build_models
 from vitrine.plans import daily, publishing, raw_store
+from vitrine.plans.raw_store import seeded_store
 from vitrine.schemas import BATCH_LISTINGS, BATCH_STATS, LISTINGS, PRICES, RAW_TABLES, RUN_ORDER, RUNS, STATS
 from vitrine.sources.store import Store
 from vitrine.sources.tables import read_table, read_tables
 
 
-def seeded_store(spark: SparkSession, data_dir: str) -> Store:
-    """A scratch store that starts as a copy of the raw tables in `data_dir`."""
-    store = Store.scratch(spark)
-    raw_store.create_raw_tables(store, data_dir)
-    return store
-
-
 def _runs(spark: SparkSession, data_dir: str, status: str) -> DataFrame:
     return read_table(spark, data_dir, RUNS).where(F.col("status") == status)
 

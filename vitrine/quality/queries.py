@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.defaults import AS_OF
 from vitrine.ingest.list_pages import parse_list_items
-from vitrine.load.batches import read_batch
-from vitrine.load.queries import waiting_rows
+from vitrine.load.batches import read_batch, waiting_rows
 from vitrine.models.catalog import build_models
 from vitrine.quality import constraints, data_tests, feeds, reconcile
 from vitrine.schemas import BATCH_LISTINGS, ID, LIST_PAGES, LISTINGS, PRICES, RAW_TABLES, RESPONSES, STATS, Table

@@ -9,7 +9,7 @@ class Folder:
     """A folder, local or remote. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -1,4 +1,4 @@
-"""Input tables, kept as `<folder>/<table name>.parquet`."""
+"""Input tables. A data folder holds each as `<table name>.parquet`, or is a store that has it."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,23 +10,24 @@ from pyspark.sql.types import StructType
 
 from vitrine.operators.joins import broadcast_if_small
 from vitrine.schemas import RUNS, Table
-
-
-class MissingColumnsError(ValueError):
-    """Rows offered for a table lack some of its declared columns."""
+from vitrine.sources.store import Store
 
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Scan tables with their declared schemas. Those of a store all come from the same commit."""
+    store = Store(spark, data_dir)
+    return [
+        store.read(table) if store.has(table) else spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+        for table in tables
+    ]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return read_tables(spark, data_dir, table)[0]
 
 
 def read_runs(spark: SparkSession, data_dir: str, status: str | None = None) -> DataFrame:
@@ -35,14 +36,6 @@ def read_runs(spark: SparkSession, data_dir: str, status: str | None = None) ->
     return broadcast_if_small(runs.where(F.col("status") == status) if status else runs)
 
 
-def as_declared(rows: DataFrame, table: Table) -> DataFrame:
-    """Put rows into a table's column order and types, refusing them if a column is missing."""
-    missing = [name for name in table.columns if name not in rows.columns]
-    if missing:
-        raise MissingColumnsError(f"{table.name} lacks {', '.join(missing)}")
-    return rows.to(table.schema)
-
-
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType) -> DataFrame:
     """A few parameter rows as a table that Spark holds in the plan itself. Absent values are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import clock_micros
 from vitrine.models.reports import listing_footprints
-from vitrine.plans.queries import seeded_store
-from vitrine.plans.raw_store import read_raw_tables
+from vitrine.plans.raw_store import read_raw_tables, seeded_store
 from vitrine.schemas import BATCH_PRICES, DAY, HISTORY, PRICES, RESPONSES, RUNS
 from vitrine.sources.store import Store, Write
 from vitrine.sources.tables import read_runs, read_table
