@@ -50,7 +50,8 @@ def season_start(day: Column) -> Column:
 
 def clock_micros(local_time: Column) -> Column:
     """Microseconds since 1970 on a clock without daylight saving."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), local_time)
+    seconds = (local_time - F.expr(_EPOCH)).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def as_event_time(local_time: Column) -> Column:

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame
 from vitrine.defaults import PAGE_LIMIT
 from vitrine.ingest.crawl import build_batch, read_feeds
 from vitrine.load.loader import last_loaded_run, load_report, load_runs
-from vitrine.models.catalog import build_models
+from vitrine.models.catalog import MODEL_SOURCES, build_models
 from vitrine.models.reports import store_summary
 from vitrine.plans.publishing import publish_models
 from vitrine.plans.raw_store import read_raw_tables
-from vitrine.schemas import LISTINGS, PRICES, STATS
 from vitrine.sources.store import Store
 
 
@@ -26,7 +25,7 @@ def refresh_marts(store: Store) -> None:
         return
     label = f"marts-{last_run.as_of}"
     if store.last_label != label:
-        models = build_models(store.read(LISTINGS), store.read(PRICES), store.read(STATS), last_run.as_of)
+        models = build_models({table: store.read(table) for table in MODEL_SOURCES}, last_run.as_of)
         publish_models(store, models, label)
 
 

@@ -10,7 +10,7 @@ from vitrine.defaults import AS_OF, PAGE_LIMIT, RETENTION_CUTOFF
 from vitrine.load import loader
 from vitrine.load.batches import read_batch, waiting_rows
 from vitrine.models import marts, reports, staging
-from vitrine.models.catalog import build_models
+from vitrine.models.catalog import MODEL_SOURCES, build_models
 from vitrine.plans import daily, publishing, raw_store
 from vitrine.plans.raw_store import seeded_store
 from vitrine.schemas import BATCH_LISTINGS, BATCH_STATS, LISTINGS, PRICES, RAW_TABLES, RUN_ORDER, RUNS, STATS
@@ -75,7 +75,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the three staging views and four mart tables, and count each."""
-    models = build_models(*read_tables(spark, data_dir, LISTINGS, PRICES, STATS), as_of)
+    models = build_models(dict(zip(MODEL_SOURCES, read_tables(spark, data_dir, *MODEL_SOURCES))), as_of)
     publishing.publish_models(Store.scratch(spark), models)
     return publishing.describe_published(spark, models)
 
@@ -93,5 +93,5 @@ def refresh_audience_mart(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 def cascade_delete(spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF) -> DataFrame:
     """Remove retired listings with all their rows, and count what each table kept and lost."""
-    tables = {table: read_table(spark, data_dir, table) for table in RAW_TABLES}
+    tables = dict(zip(RAW_TABLES, read_tables(spark, data_dir, *RAW_TABLES)))
     return raw_store.delete_retired(Store.scratch(spark), tables, cutoff)

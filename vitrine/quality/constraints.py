@@ -67,13 +67,15 @@ def _labelled(table: Table, rows: DataFrame, *columns: str | Column) -> DataFram
 def quarantine(store: Store, batch: Batch) -> DataFrame:
     """Write each batch row once, under the verdict accepted or quarantined, and list the reasons."""
     verdict = F.when(F.array_size("faults") > 0, "quarantined").otherwise("accepted")
-    writes = []
+    writes = {}
     for table, rows in batch.parts().items():
         judged = rows.withColumn("faults", value_faults(rows)).withColumn("verdict", verdict)
-        writes.append(Write(Table.like(table.name, judged.schema, partition="verdict"), judged))
-    store.commit(writes)
-    tables = [write.table for write in writes]
-    return stack(_labelled(table, store.read(table, ["quarantined"]), "seq", F.inline("faults")) for table in tables)
+        writes[table] = Write(Table.like(f"screened_{table.name}", judged.schema, partition="verdict"), judged)
+    store.commit(list(writes.values()))
+    return stack(
+        _labelled(table, store.read(write.table, ["quarantined"]), "seq", F.inline("faults"))
+        for table, write in writes.items()
+    )
 
 
 def repeated_keys(batch: Batch) -> DataFrame:

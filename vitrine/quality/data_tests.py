@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.models.catalog import build_models
 from vitrine.operators.rows import stack
 from vitrine.schemas import DAY, HISTORY, ID, LISTINGS, PRICES, RAW_TABLES, STATS, STRING, Table, struct_of
 from vitrine.sources.store import Store, Write
@@ -41,7 +43,7 @@ DECLARED_TESTS = (
 )
 
 
-def run_tests(store: Store, relations: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
+def run_tests(store: Store, relations: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """Write the offenders of all tests, as JSON, to `data_test_failures`, and report on each test."""
 
     def failures(test: DataTest) -> DataFrame:
@@ -53,3 +55,10 @@ def run_tests(store: Store, relations: Mapping[str, DataFrame], tests: Sequence[
     declared = literal_table(store.spark, [asdict(test) for test in tests], struct_of(_TEST))
     counts = stack([declared, store.read(TEST_FAILURES)]).groupBy(*_TEST).agg(F.count("offender").alias("failures"))
     return counts.withColumn("passed", F.col("failures") == 0)
+
+
+def check_raw_tables(store: Store, raw: Mapping[Table, DataFrame], as_of: date) -> DataFrame:
+    """Run the declared tests on the raw tables and on the models that they give for a day."""
+    models = build_models(raw, as_of)
+    relations = {table.name: rows for table, rows in raw.items()} | models.views | models.marts
+    return run_tests(store, relations, DECLARED_TESTS)

@@ -7,19 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.defaults import AS_OF
 from vitrine.ingest.list_pages import parse_list_items
 from vitrine.load.batches import read_batch, waiting_rows
-from vitrine.models.catalog import build_models
 from vitrine.quality import constraints, data_tests, feeds, reconcile
-from vitrine.schemas import BATCH_LISTINGS, ID, LIST_PAGES, LISTINGS, PRICES, RAW_TABLES, RESPONSES, STATS, Table
+from vitrine.schemas import BATCH_LISTINGS, ID, LIST_PAGES, LISTINGS, PRICES, RAW_TABLES, RESPONSES, Table
 from vitrine.sources.store import Store, Write
 from vitrine.sources.tables import read_runs, read_table, read_tables
 
 
 def run_data_tests(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The outcome of each declared test. Offending rows are in the view `data_test_failures`."""
-    raw = {table.name: read_table(spark, data_dir, table) for table in RAW_TABLES}
-    models = build_models(raw[LISTINGS.name], raw[PRICES.name], raw[STATS.name], as_of)
     store = Store.scratch(spark)
-    report = data_tests.run_tests(store, raw | models.views | models.marts)
+    report = data_tests.check_raw_tables(store, dict(zip(RAW_TABLES, read_tables(spark, data_dir, *RAW_TABLES))), as_of)
     store.read(data_tests.TEST_FAILURES).createOrReplaceTempView(data_tests.TEST_FAILURES.name)
     return report
 

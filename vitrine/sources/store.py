@@ -4,8 +4,8 @@ Parquet cannot be updated in place, so every write goes to a new folder, and a c
 one small manifest that names the current folders of each table:
 
     <root>/_manifests/commit-000000007.json
-    <root>/raw_exhibitions/version=7-<label>-<attempt>/
-    <root>/raw_exhibition_stats/version=7-<label>-<attempt>/snapshot_date=2026-06-16/
+    <root>/raw_exhibitions/version=7-<label>.<attempt>/
+    <root>/raw_exhibition_stats/version=7-<label>.<attempt>/snapshot_date=2026-06-16/
 
 A job that stops before its manifest has changed nothing, and nothing is ever overwritten or deleted.
 A store has one writer at a time.
@@ -123,7 +123,7 @@ class Store:
 
     def _stage_one(self, write: Write, label: str | None) -> list[str]:
         table = write.table
-        prefix = f"version={self._manifest['commit'] + 1}-{label or 'write'}-"
+        prefix = f"version={self._manifest['commit'] + 1}-{label or 'write'}."
         attempts = self._folder.names(table.name, prefix) if label else []
         version = next((name for name in attempts if self._folder.exists(f"{table.name}/{name}/_SUCCESS")), None)
         if version is None:
