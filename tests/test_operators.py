@@ -18,7 +18,8 @@ from vitrine.operators.joins import as_of_join, broadcast_if_small, lookup
 from vitrine.operators.merge import upsert
 from vitrine.operators.neighbors import nearest_neighbors
 from vitrine.operators.proximity import links_within, nearest_members
-from vitrine.operators.ranking import exact_median, with_index
+from vitrine.operators.quantiles import exact_median, percentiles
+from vitrine.operators.ranking import with_index
 
 pytestmark = pytest.mark.usefixtures("distributed")
 
@@ -86,7 +87,7 @@ def test_as_of_join_never_looks_ahead(spark):
     )
 
 
-def test_exact_median_across_blocks(spark):
+def test_quantiles_across_blocks(spark):
     random = Random(1)
     extremes = [-(2**31), -65537, -1, 0, 65535, 65536, 2**31 - 1]
     groups = {key: random.choices(extremes, k=random.randint(1, 8)) for key in [None, *range(60)]}
@@ -94,6 +95,10 @@ def test_exact_median_across_blocks(spark):
     rows = frame(spark, "key int, value int", [(key, value) for key, values in groups.items() for value in [*values, None]])
     medians = dict(exact_median(rows, ["key"], "value", "median").collect())
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
+    assert_same_rows(
+        percentiles(rows, ["key"], "value", {"low": 25, "high": 100}).collect(),
+        [(key, len(values), sorted(values)[(len(values) - 1) // 4], max(values)) for key, values in groups.items()],
+    )
 
 
 def test_with_index_numbers_rows_in_order(spark):

@@ -10,7 +10,8 @@ from vitrine.functions.dates import date_literal, season_start
 from vitrine.functions.prices import lowest_price
 from vitrine.functions.regions import region_or_other
 from vitrine.operators.periods import period_changes
-from vitrine.operators.ranking import exact_median, top_per_group
+from vitrine.operators.quantiles import exact_median
+from vitrine.operators.ranking import top_per_group
 from vitrine.schemas import DAY, ID
 from vitrine.sources.scratch import checkpoint
 

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.analytics.dimensions import earlier_snapshots, segments, timeline
-from vitrine.functions.prices import highest_price, lowest_price, paid_prices
+from vitrine.functions.prices import highest_price, lowest_price
 from vitrine.operators.joins import lookup, null_safe_join
+from vitrine.operators.quantiles import percentiles
 from vitrine.schemas import DAY, ID
 from vitrine.sources.scratch import checkpoint
 
 OPTION_KEY = ("seat_grade", "name", "type")
-QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+PERCENTILES = {"p10": 10, "p50": 50, "p90": 90}
 
 
 def price_versions(history: DataFrame) -> DataFrame:
@@ -100,13 +101,12 @@ def discount_profile(listings: DataFrame, staged_prices: DataFrame) -> DataFrame
     )
 
 
-def approx_price_quantiles(listings: DataFrame, history: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The monthly spread of all paid prices per region, each quantile within 1 / `accuracy` of its rank."""
-    snapshots = history.select(ID, F.trunc(DAY, "month").alias("month_start"), paid_prices(F.col("prices_raw")).alias("paid"))
-    prices = snapshots.join(segments(listings), ID).select("month_start", "location", F.explode_outer("paid").alias("price"))
-    spread = (
-        prices.where("price IS NOT NULL")
-        .groupBy("month_start", "location")
-        .agg(F.count("*").alias("price_count"), F.percentile_approx("price", list(QUANTILES.values()), accuracy).alias("at"))
-    )
-    return spread.withColumns({name: F.col("at")[place] for place, name in enumerate(QUANTILES)}).drop("at")
+def price_quantiles(listings: DataFrame, history: DataFrame) -> DataFrame:
+    """The monthly spread of all paid prices per region.
+
+    Ticket prices repeat so much that counting each value is cheaper than a sketch, and it is exact.
+    """
+    group = ["month_start", "location"]
+    snapshots = history.join(segments(listings), ID).withColumn("month_start", F.trunc(DAY, "month"))
+    prices = snapshots.select(*group, F.explode("prices_raw.price").alias("price")).where("price > 0")
+    return percentiles(prices, group, "price", PERCENTILES)

@@ -63,8 +63,8 @@ def discount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated monthly spread of ticket prices per region."""
-    return pricing.approx_price_quantiles(*read_tables(spark, data_dir, LISTINGS, HISTORY))
+    """The monthly spread of ticket prices per region."""
+    return pricing.price_quantiles(*read_tables(spark, data_dir, LISTINGS, HISTORY))
 
 
 def audience_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vitrine.analytics.dimensions import earlier_snapshots, segments, timeline
 from vitrine.functions.dates import date_literal
 from vitrine.operators.joins import null_safe_join
-from vitrine.operators.ranking import exact_median, top_per_group
+from vitrine.operators.quantiles import exact_median
+from vitrine.operators.ranking import top_per_group
 from vitrine.schemas import DAY, ID
 from vitrine.sources.scratch import checkpoint
 

@@ -2,10 +2,10 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.prices import lowest_price
@@ -17,7 +17,7 @@ from vitrine.sources.scratch import checkpoint
 VOCABULARY_SIZE = 1 << 17
 PRICE_FACTORS = ("category", "genre", "location", "age_limit")
 
-# Few enough hashed features for the regression to be solved from one pass over the rows.
+# How many of the commonest attribute values get an effect: few enough to solve from one pass over the rows.
 _PRICE_FEATURES = 1024
 
 # A factor's effect is halved when it rests on this many listings.
@@ -28,11 +28,14 @@ def _past(listings: DataFrame) -> DataFrame:
     return listings.where("is_active IS NOT TRUE")
 
 
+def _tokens(*parts: Column) -> Column:
+    """The parts as one array. The empty token is in every row, so that no vocabulary is empty."""
+    return F.concat(F.array(F.lit("")), *parts).alias("tokens")
+
+
 def predict_category(listings: DataFrame) -> DataFrame:
     """Each active listing's likeliest category by naive Bayes on the words of its title and notice."""
-    # The empty word is in every text, so that the vocabulary is never empty.
-    tokens = F.concat(F.array(F.lit("")), words(F.col("title")), words(F.col("notice")))
-    texts = listings.select(ID, "category", "is_active", tokens.alias("tokens"))
+    texts = listings.select(ID, "category", "is_active", _tokens(words(F.col("title")), words(F.col("notice"))))
     training = checkpoint(_past(texts).where("category != ''").select("category", "tokens"))
     active = active_listings(texts)
     if training.isEmpty():
@@ -55,7 +58,8 @@ def estimate_entry_price(listings: DataFrame) -> DataFrame:
 
     A value that is null or was never seen adds nothing, so its listing gets the estimate of the rest.
     """
-    priced = listings.select(ID, "is_active", *PRICE_FACTORS, lowest_price(F.col("prices_raw")).alias("price_min"))
+    values = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in PRICE_FACTORS)))
+    priced = listings.select(ID, "is_active", _tokens(values), lowest_price(F.col("prices_raw")).alias("price_min"))
     training = checkpoint(_past(priced).where("price_min IS NOT NULL").withColumn("label", F.log("price_min")))
     active = active_listings(priced)
     size = training.count()
@@ -63,7 +67,7 @@ def estimate_entry_price(listings: DataFrame) -> DataFrame:
         return active.selectExpr(ID, "price_min", "double(NULL) AS estimated_price")
 
     stages = [
-        FeatureHasher(inputCols=list(PRICE_FACTORS), outputCol="features", numFeatures=_PRICE_FEATURES),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_PRICE_FEATURES),
         LinearRegression(solver="normal", regParam=_SHRINKAGE / size, standardization=False),
     ]
     estimated = Pipeline(stages=stages).fit(training).transform(active)

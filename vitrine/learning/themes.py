@@ -21,7 +21,7 @@ MIN_LISTINGS_PER_WORD = 3
 MAX_SHARE_PER_WORD = 0.1
 
 # Each step of the training draws about this many listings. All listings are then assigned.
-_LISTINGS_PER_STEP = 100_000
+_LISTINGS_PER_STEP = 20_000
 
 
 def _vocabulary(texts: DataFrame, size: int) -> list[str]:

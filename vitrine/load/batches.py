@@ -12,17 +12,7 @@ from vitrine.functions.prices import decode_options
 from vitrine.functions.regions import region_or_other
 from vitrine.functions.text import non_empty
 from vitrine.operators.rows import drop_missing_keys, keep_last
-from vitrine.schemas import (
-    BATCH_TABLES,
-    DATE,
-    DAY,
-    ID,
-    LISTINGS,
-    PRICE_OPTIONS,
-    STRING,
-    TIMESTAMP,
-    Table,
-)
+from vitrine.schemas import BATCH_TABLES, DATE, ID, LISTINGS, PRICE_OPTIONS, STRING, TIMESTAMP, Table
 from vitrine.sources.tables import read_runs, read_table
 
 _TEXT_READERS = {DATE: iso_date, TIMESTAMP: iso_timestamp, PRICE_OPTIONS: decode_options}
@@ -89,8 +79,8 @@ def conform_listings(rows: DataFrame) -> DataFrame:
 
 
 def conform_children(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows for the price, stats or history table in its types, dated and stamped by their run."""
-    return _retyped(rows.withColumns({DAY: F.col("as_of"), "crawled_at": F.col("run_ts")}), table)
+    """Rows for the price, stats or history table in its types, stamped with the time of their run."""
+    return _retyped(rows.withColumn("crawled_at", F.col("run_ts")), table)
 
 
 def region_counts(listing_rows: DataFrame) -> DataFrame:

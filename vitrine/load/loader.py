@@ -62,14 +62,17 @@ class Load:
     writes: list[Write]
 
 
-def load_runs(store: Store, runs: DataFrame, source: BatchSource, runs_per_commit: int = MAX_RUNS_PER_COMMIT) -> None:
-    """Apply those of `runs` that the store has not logged. `source` gives the batch of a list of run ids."""
-    while waiting := waiting_runs(store, runs, max(runs_per_commit, MAX_RUNS_PER_COMMIT)):
-        for start in range(0, len(waiting), runs_per_commit):
-            load = plan_load(store, waiting[start : start + runs_per_commit], source)
-            store.commit(load.writes, load.label)
-        if len(waiting) < MAX_RUNS_PER_COMMIT:
-            break
+def load_runs(
+    store: Store, runs: DataFrame, source: BatchSource, runs_per_commit: int = MAX_RUNS_PER_COMMIT, origin: str = "batch"
+) -> None:
+    """Apply those of `runs` that the store has not logged.
+
+    `source` gives the batch of a list of run ids. `origin` names that source with its settings, so that
+    a restart reuses only what was written from the same input.
+    """
+    while waiting := waiting_runs(store, runs, runs_per_commit):
+        load = plan_load(store, waiting, source, origin)
+        store.commit(load.writes, load.label)
 
 
 def waiting_runs(store: Store, runs: DataFrame, limit: int) -> list[Row]:
@@ -87,7 +90,7 @@ def load_report(store: Store) -> DataFrame:
     return store.read(LOAD_LOG).drop("run_ts")
 
 
-def plan_load(store: Store, runs: Sequence[Row], source: BatchSource) -> Load:
+def plan_load(store: Store, runs: Sequence[Row], source: BatchSource, origin: str = "batch") -> Load:
     """Plan the writes for consecutive runs, without changing the store."""
     run_ids = [run.run_id for run in runs]
     batch = source(run_ids)
@@ -119,8 +122,8 @@ def plan_load(store: Store, runs: Sequence[Row], source: BatchSource) -> Load:
 
     merges = {listings: BATCH_LISTINGS, prices: BATCH_PRICES, stats: BATCH_STATS, history: BATCH_LISTINGS}
     steps = [step for step, part in merges.items() if first_run_ts and part in rows]
-    label = f"runs-{hashlib.sha256(repr(run_ids).encode()).hexdigest()[:12]}"
-    return Load(label, concurrently(store.spark, [*steps, faults, log]))
+    digest = hashlib.sha256(repr([run_ids, [table.name for table in rows]]).encode()).hexdigest()
+    return Load(f"{origin}-{digest[:12]}", concurrently(store.spark, [*steps, faults, log]))
 
 
 def _schedule(runs: Sequence[Row], batch: Batch, last_loaded: Row | None) -> list[dict]:

@@ -14,6 +14,7 @@ from vitrine.schemas import (
     LISTINGS,
     PRICES,
     RUN_ORDER,
+    RUNS,
     STATS,
     Table,
 )
@@ -63,12 +64,22 @@ def upsert_history_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert_snapshots(spark, data_dir, HISTORY, BATCH_LISTINGS)
 
 
+def _latest_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    last_run = read_table(spark, data_dir, RUNS).where("status = 'parsed'").orderBy(*map(F.desc, RUN_ORDER)).limit(1)
+    return batches.loadable(read_table(spark, data_dir, BATCH_LISTINGS), F.broadcast(last_run))
+
+
+def missing_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the soft delete. Many listings that have not ended point to a crawl that was cut short."""
+    missing = upserts.missing_listings(read_table(spark, data_dir, LISTINGS), _latest_listing_rows(spark, data_dir))
+    has_ended = (F.col("end_date") < F.col("missed_at").cast("date")).alias("has_ended")
+    return missing.select(ID, "title", "week_rank", "end_date", "missed_at", has_ended)
+
+
 def mark_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's state after soft-deleting those that the latest batch lacks."""
     stored = read_table(spark, data_dir, LISTINGS)
-    last_run = read_runs(spark, data_dir, "parsed").orderBy(*map(F.desc, RUN_ORDER)).limit(1)
-    seen = batches.loadable(read_table(spark, data_dir, BATCH_LISTINGS), last_run)
-    written = write_and_read(LISTINGS, upserts.mark_inactive(stored, seen))
+    written = write_and_read(LISTINGS, upserts.mark_inactive(stored, _latest_listing_rows(spark, data_dir)))
     deactivated = (F.col("was_active") & ~F.col("is_active")).eqNullSafe(True).alias("deactivated")
     before = stored.select(ID, F.col("is_active").alias("was_active"))
     return written.join(before, ID).select(ID, "is_active", "updated_at", deactivated)

@@ -32,8 +32,8 @@ def listing_changes(rows: DataFrame) -> DataFrame:
 
 def child_changes(rows: DataFrame, table: Table) -> DataFrame:
     """The last row of each key of the price, stats or history table, conformed, with its place in the order."""
-    dated = rows.withColumn(DAY, F.col("as_of"))
-    needed = [name for name in dated.columns if name in (*table.columns, *ROW_ORDER, "as_of")]
+    dated = rows.withColumnRenamed("as_of", DAY)
+    needed = [name for name in dated.columns if name in (*table.columns, *ROW_ORDER)]
     return conform_children(keep_last(dated.select(needed), table.key, ROW_ORDER), table)
 
 
@@ -64,6 +64,12 @@ def deactivate(listings: DataFrame, missed_at: Column) -> DataFrame:
     )
 
 
+def missing_listings(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    """The active listings that the rows of one run lack, with that run's time. A run without rows misses none."""
+    unseen = stored.where("is_active").join(seen.select(ID).distinct(), ID, "left_anti")
+    return unseen.withColumn("missed_at", seen.agg(F.max("run_ts")).scalar()).where("missed_at IS NOT NULL")
+
+
 def mark_inactive(stored: DataFrame, seen: DataFrame) -> DataFrame:
     """Soft-delete the listings that the rows of one run lack. A run without rows changes nothing."""
     run_ts = seen.agg(F.max("run_ts")).scalar()

@@ -12,6 +12,12 @@ from vitrine.schemas import ID, LISTINGS, PRICES, RAW_TABLES, STATS
 from vitrine.sources.tables import read_table, read_tables
 
 
+def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's title without its leading sales tag, beside the title as stored."""
+    cleaned = text.clean_title(F.col("title")).alias("title_cleaned")
+    return read_table(spark, data_dir, LISTINGS).select(ID, cleaned, F.col("title").alias("title_raw"))
+
+
 def clean_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's opening hours without markup, headings, bullets or footnotes."""
     return read_table(spark, data_dir, LISTINGS).select(ID, text.clean_hours(F.col("hours")).alias("hours"))

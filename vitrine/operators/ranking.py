@@ -1,15 +1,12 @@
-"""Top rows, medians and positions, without gathering a group in one task."""
+"""Top rows and positions, without gathering a group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import null_safe_join
 from vitrine.sources.scratch import checkpoint
 
-_BLOCK_BITS = 16
-
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
     """The first k rows with their `position` from 1. Each task sends on only its own first k."""
@@ -26,35 +23,6 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of an int column per group, ignoring nulls.
-
-    Values are counted, and their upper sixteen bits put them into blocks. Block totals locate the
-    middle, and only the blocks that hold it are searched, so no window sees over 65,536 rows.
-    """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    counts = counts.withColumn("_block", F.shiftright(value, _BLOCK_BITS))
-
-    def holds_middle(through: Column, size: str) -> Column:
-        return F.col("_total").between(2 * (through - F.col(size)), 2 * through)
-
-    group = Window.partitionBy(*keys)
-    middle_blocks = (
-        counts.groupBy(*keys, "_block")
-        .agg(F.sum("_count").alias("_size"))
-        .withColumns({"_total": F.sum("_size").over(group), "_end": F.sum("_size").over(group.orderBy("_block"))})
-        .where(holds_middle(F.col("_end"), "_size"))
-    )
-    within_block = F.sum("_count").over(Window.partitionBy(*keys, "_block").orderBy(value))
-    return (
-        null_safe_join(counts, middle_blocks, [*keys, "_block"], "inner")
-        .withColumn("_through", F.col("_end") - F.col("_size") + within_block)
-        .where(holds_middle(F.col("_through"), "_count"))
-        .groupBy(*keys)
-        .agg(F.avg(value).alias(name))
-    )
-
-
 def with_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in a total order.
 

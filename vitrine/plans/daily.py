@@ -1,9 +1,12 @@
 """The scheduled job: landed crawls to raw tables to marts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from vitrine.defaults import PAGE_LIMIT
 from vitrine.ingest.crawl import build_batch, read_feeds
+from vitrine.load.batches import Batch
 from vitrine.load.loader import last_loaded_run, load_report, load_runs
 from vitrine.models.catalog import MODEL_SOURCES, build_models
 from vitrine.models.reports import store_summary
@@ -14,8 +17,11 @@ from vitrine.sources.store import Store
 
 def load_crawls(store: Store, data_dir: str, runs: DataFrame, page_limit: int = PAGE_LIMIT) -> None:
     """Parse and load those of `runs` that have fully landed in `data_dir` and are not loaded yet."""
-    landed = runs.where("status = 'landed'")
-    load_runs(store, landed, lambda run_ids: build_batch(read_feeds(store.spark, data_dir, run_ids), page_limit))
+
+    def parse(run_ids: Sequence[int]) -> Batch:
+        return build_batch(read_feeds(store.spark, data_dir, run_ids), page_limit)
+
+    load_runs(store, runs.where("status = 'landed'"), parse, origin=f"crawl{page_limit}")
 
 
 def refresh_marts(store: Store) -> None:

@@ -1,4 +1,6 @@
-"""The constraints of the raw tables, as checks on a batch. A check without rows has passed."""
+"""The constraints of the raw tables, as checks on batches and stored rows. A check without rows has passed."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from vitrine.schemas import (
     BATCH_PRICES,
     DATE,
     ID,
+    LISTINGS,
     MAX_LENGTHS,
     PRICE_OPTIONS,
     RAW_TABLES,
@@ -116,3 +119,21 @@ def constraint_faults(batch: Batch, stored: DataFrame, runs: DataFrame) -> DataF
     ]
     parentless = orphans(batch, stored, runs).withColumns({"column_name": F.lit(ID), "rule": F.lit("orphan")})
     return stack([*values, parentless])
+
+
+def stored_faults(raw: Mapping[Table, DataFrame]) -> DataFrame:
+    """How often each listing's stored rows break each constraint, since Parquet enforces none.
+
+    Besides the value rules, 'repeated_key' counts surplus rows of a key and 'orphan' rows without a listing.
+    """
+    found = []
+    for table, rows in raw.items():
+        surplus = rows.groupBy(*table.key).count().where("count > 1")
+        parentless = rows.groupBy(ID).count().join(raw[LISTINGS], ID, "left_anti")
+        checks = [
+            rows.select(ID, F.inline(value_faults(rows)), F.lit(1).alias("count")),
+            surplus.selectExpr(ID, "'repeated_key' AS rule", "count - 1 AS count"),
+            *([] if table is LISTINGS else [parentless.withColumn("rule", F.lit("orphan"))]),
+        ]
+        found.append(_labelled(table, stack(checks), "*"))
+    return stack(found).groupBy("table_name", ID, "rule", "column_name").agg(F.sum("count").alias("row_count"))

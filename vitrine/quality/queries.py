@@ -37,6 +37,11 @@ def quarantine_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.quarantine(Store.scratch(spark), read_batch(spark, data_dir))
 
 
+def check_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that break a declared key, link, length or required column, counted per listing."""
+    return constraints.stored_faults(dict(zip(RAW_TABLES, read_tables(spark, data_dir, *RAW_TABLES))))
+
+
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each crawl's listings each detail feed answered, failed or skipped."""
     pages, responses = read_tables(spark, data_dir, LIST_PAGES, RESPONSES)

@@ -1,5 +1,6 @@
 """Spark session set-up, and helpers that act on a whole session."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ T = TypeVar("T")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,14 +21,41 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A JSON object that repeats a member keeps the last value instead of counting as broken.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Consecutive loads and micro-batches reuse far more than the default hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk, listing is cheaper than a job, and Hadoop starts a process for most file operations.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# On a cluster, streaming state outgrows the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def is_local_master(master: str) -> bool:
+    """Whether a master runs the whole application in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("vitrine").config(map={**SETTINGS, **(settings or {})})
+    for_master = LOCAL_SETTINGS if master and is_local_master(master) else CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("vitrine").config(map={**SETTINGS, **for_master, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

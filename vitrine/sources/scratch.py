@@ -1,15 +1,11 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+from vitrine.session import is_local_master
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
+        if not is_local_master(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="vitrine-")
     if context.getCheckpointDir() is None:

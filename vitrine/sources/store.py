@@ -96,7 +96,7 @@ class Store:
             return self.spark.createDataFrame([], table.schema).limit(0)
         base = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(table.columns)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).to(table.schema)
 
     def stage(self, writes: Sequence[Write], label: str | None = None) -> list[list[str]]:
         """Run the writes side by side without making them visible, and return each one's folders.
