@@ -114,24 +114,28 @@ def _batch_tables(draw: _Draw) -> dict[Table, list[dict]]:
     def listing() -> dict:
         dates = [None, "", "2026-06-15", "2024-02-29", "2026-02-29", "2026-6-1", "20260615", "2026-06-15 "]
         options = [option for option in draw.options() or [] if option]
+        unfit_option = '[{"price": 1e12, "discount_rate": 1.005}]'
         return draw.details() | draw.some(
             title=[None, "😀" * 500, "가" * 501, *TITLES[:6]],
             start_date=dates,
             end_date=dates,
             latitude=DOUBLES,
             longitude=DOUBLES,
-            prices_raw=["", "{}", "[{", "[] x", '[{"price": 1e12, "discount_rate": 1.005}]', *[json.dumps(options)] * 4],
+            prices_raw=["", "{}", "[{", "[] x", unfit_option, *[json.dumps(options)] * 4],
             crawled_at=["soon", "2026-06-15T06:00:00", "2026-06-15T06:00:00.123456"],
         )
 
     def price() -> dict:
         return draw.price() | draw.some(discount_rate=DOUBLES)
 
+    def audience() -> dict:
+        return draw.some(**dict.fromkeys(RATES, DOUBLES))
+
     with_listings = [0, 1, 2, 3, 11, 99]
     return {
         schemas.BATCH_LISTINGS: keyed([listing() for _ in range(200)], with_listings),
         schemas.BATCH_PRICES: keyed([price() for _ in range(400)], [4, *with_listings]),
-        schemas.BATCH_STATS: keyed([draw.some(**dict.fromkeys(RATES, DOUBLES)) for _ in range(150)], [4, *with_listings]),
+        schemas.BATCH_STATS: keyed([audience() for _ in range(150)], [4, *with_listings]),
     }
 
 

@@ -99,7 +99,8 @@ def test_categories_beat_the_commonest_guess_without_peeking(spark, sample_dir):
     assert all(0 <= row.confidence <= 1 for row in labelled)
 
     hidden = listings.withColumn("category", F.expr("IF(is_active, 'hidden', category)"))
-    assert_same_rows(attributes.predict_category(hidden).drop("category").collect(), predicted.drop("category").collect())
+    blind = attributes.predict_category(hidden)
+    assert_same_rows(blind.drop("category").collect(), predicted.drop("category").collect())
 
 
 def test_prices_beat_the_median_without_peeking(spark, sample_dir):
@@ -111,8 +112,9 @@ def test_prices_beat_the_median_without_peeking(spark, sample_dir):
     error = sum(abs(row.estimated_price - row.price_min) for row in priced)
     assert error <= 0.85 * sum(abs(median - row.price_min) for row in priced)
 
-    hidden = attributes.estimate_entry_price(listings.withColumn("prices_raw", F.expr("IF(is_active, NULL, prices_raw)")))
-    assert_same_rows(hidden.drop("price_min").collect(), estimated.drop("price_min").collect())
+    hidden = listings.withColumn("prices_raw", F.expr("IF(is_active, NULL, prices_raw)"))
+    blind = attributes.estimate_entry_price(hidden)
+    assert_same_rows(blind.drop("price_min").collect(), estimated.drop("price_min").collect())
 
 
 def test_one_example_is_enough_and_none_gives_nulls(spark):
@@ -130,8 +132,8 @@ def test_the_forecast_beats_no_change_without_peeking(spark, sample_dir):
     assert errors.listing_count >= 100 and errors.error_ratio <= 0.9
 
     forecasts = queries.forecast_week_rank(spark, sample_dir)
-    scored = [row for row in forecasts.collect() if (row.actual_rank or 0) > 0]
-    assert errors.forecast_error == pytest.approx(np.mean([abs(np.log(r.forecast_rank / r.actual_rank)) for r in scored]))
+    ratios = [row.forecast_rank / row.actual_rank for row in forecasts.collect() if (row.actual_rank or 0) > 0]
+    assert errors.forecast_error == pytest.approx(np.abs(np.log(ratios)).mean())
     past = read_table(spark, sample_dir, HISTORY).where(f"{DAY} <= '{FORECAST_CUTOFF}'")
     blind = forecast.forecast_week_rank(past, FORECAST_CUTOFF)
     assert_same_rows(blind.drop("actual_rank").collect(), forecasts.drop("actual_rank").collect())
@@ -173,7 +175,8 @@ def test_planted_themes_are_found_in_their_seasons(spark):
         date(2025, 12, 1): [f"ice{first}{second}" for first in "abcdef" for second in "abcdefghij"],
     }
     days = {str(n): list(topics)[n % 2] for n in range(400)}
-    listings = [{ID: key, "title": "show", "notice": " ".join(random.sample(topics[day], 8))} for key, day in days.items()]
+    notices = {key: " ".join(random.sample(topics[day], 8)) for key, day in days.items()}
+    listings = [{ID: key, "title": "show", "notice": notice} for key, notice in notices.items()]
     history = [{ID: key, DAY: day + timedelta(40)} for key, day in days.items()]
     found = themes.seasonal_themes(table_frame(spark, LISTINGS, listings), table_frame(spark, HISTORY, history), 2)
     leading = found.where("listing_share > 0.9").collect()

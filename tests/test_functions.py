@@ -73,8 +73,21 @@ TEXT_CASES = {
 # JSON text and how it is read. None stands for a missing member.
 JSON_CASES = {
     J.text: {None: "", "null": None, '"a"': "a", "12": "12"},
-    J.identifier: {'"007"': "007", '"0"': "0", "7": "7", "1" * 25: "1" * 25, **dict.fromkeys(["0", '""', "7.0", "true"])},
-    J.rank: {"3.7": 3, "-3.7": -3, "0.5": 0, '"0"': 0, '" 4 "': 4, **dict.fromkeys(["0", '"3.7"', "2147483648", "true"])},
+    J.identifier: {
+        '"007"': "007",
+        '"0"': "0",
+        "7": "7",
+        "1" * 25: "1" * 25,
+        **dict.fromkeys(["0", '""', "7.0", "true"]),
+    },
+    J.rank: {
+        "3.7": 3,
+        "-3.7": -3,
+        "0.5": 0,
+        '"0"': 0,
+        '" 4 "': 4,
+        **dict.fromkeys(["0", '"3.7"', "2147483648", "true"]),
+    },
     J.measurement: {"37.5": 37.5, '"37.5"': 37.5, '"0"': 0.0, **dict.fromkeys(["0", "0.0", '"NaN"', '"1d"', "true"])},
     J.amount: {"0": 0, '"900"': 900, **dict.fromkeys(["900.0", "9e2", '" 900"', "2147483648", "null"])},
     J.percentage: {"0": 0.0, '"12.5"': 12.5, "2e1": 20.0, **dict.fromkeys(['"12%"', "false", "[1]"])},

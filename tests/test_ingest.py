@@ -47,7 +47,8 @@ def test_outcomes(spark):
 
 def test_a_later_failure_hides_no_success(spark):
     bodies = [envelope('{"placeAddress": "old"}'), envelope('{"placeAddress": "new"}'), envelope("null"), None]
-    assert tuples(details.parse_places(responses(spark, *(("place", body) for body in bodies))), "address") == [("new",)]
+    places = details.parse_places(responses(spark, *(("place", body) for body in bodies)))
+    assert tuples(places, "address") == [("new",)]
 
 
 def test_numbers_in_text_members_keep_their_spelling(spark):
@@ -60,7 +61,11 @@ def test_options_keep_document_order_around_broken_branches(spark):
     def items(*amounts):
         return [{"salesPrice": amount} for amount in amounts]
 
-    seats = {"z": {"y": items(1, None, 0), "lone": items(9)[0], "b": [7, *items(2)]}, "list": items(9), "a": {"a": items(3)}}
+    seats = {
+        "z": {"y": items(1, None, 0), "lone": items(9)[0], "b": [7, *items(2)]},
+        "list": items(9),
+        "a": {"a": items(3)},
+    }
     rows = prices.price_rows(prices.parse_price_lists(responses(spark, ("prices", json.dumps(seats)))))
     assert tuples(rows, "option_no", "seat_grade_name", "price_type_name", "sales_price") == [
         (1, "z", "y", 1),
@@ -97,7 +102,8 @@ def test_crawled_stats_match_sql_and_keep_their_payload(spark, messy_dir):
     stats = queries.crawl_batch_stats(spark, messy_dir)
     assert_matches_sql(stats.drop("stats_raw"), statement("booking_rates"), messy_dir)
 
-    chosen = f"SELECT run_id, request_key, payload FROM ({statement('graded_responses')}) WHERE is_chosen AND feed = 'booking'"
+    graded = statement("graded_responses")
+    chosen = f"SELECT run_id, request_key, payload FROM ({graded}) WHERE is_chosen AND feed = 'booking'"
     payloads = {(run_id, key): json.loads(payload) for run_id, key, payload in run_sql(chosen, messy_dir)[1]}
     for row in stats.collect():
         assert json.loads(row.stats_raw) == payloads[row.run_id, row[ID]]

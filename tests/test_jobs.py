@@ -69,7 +69,8 @@ def test_the_command_line_from_set_up_to_pruning(spark, messy_dir, tmp_path):
 def test_marts_are_replaced_together_or_not_at_all(spark, store, raw, messy_dir):
     models = build_models(raw, AS_OF)
     publishing.publish_models(store, models)
-    broken = {"mart_price": models.marts["mart_price"].limit(0), "mart_location": spark.range(1).selectExpr("1 / id AS x")}
+    failing = spark.range(1).selectExpr("1 / id AS x")
+    broken = {"mart_price": models.marts["mart_price"].limit(0), "mart_location": failing}
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         publishing.publish_models(store, Models(models.views, broken))
     reopened = Store(spark, store.root)
@@ -95,7 +96,8 @@ def test_every_batch_row_is_accepted_or_quarantined(spark, store, messy_dir):
     batch = read_batch(spark, messy_dir)
     faulty = set(tuples(constraints.quarantine(store, batch), "table_name", "seq"))
     for table, rows in batch.parts().items():
-        expected = [(seq, "quarantined" if (table.name, seq) in faulty else "accepted") for (seq,) in tuples(rows, "seq")]
+        places = [row.seq for row in rows.select("seq").collect()]
+        expected = [(seq, "quarantined" if (table.name, seq) in faulty else "accepted") for seq in places]
         assert sorted(tuples(store.read(store.table(f"screened_{table.name}")), "seq", "verdict")) == sorted(expected)
 
 

@@ -42,7 +42,8 @@ def haversine(one, other) -> float:
 
 def spot_frame(spark, coordinates):
     spots = frame(spark, "spot int, north double, east double", [(n, *place) for n, place in enumerate(coordinates)])
-    return spots.select("spot", geo.to_point(F.col("north"), F.col("east")).alias("point"), F.array("spot").alias("members"))
+    point = geo.to_point(F.col("north"), F.col("east"))
+    return spots.select("spot", point.alias("point"), F.array("spot").alias("members"))
 
 
 def scattered(random, north, east, spread, count):
@@ -92,7 +93,7 @@ def test_quantiles_across_blocks(spark):
     extremes = [-(2**31), -65537, -1, 0, 65535, 65536, 2**31 - 1]
     groups = {key: random.choices(extremes, k=random.randint(1, 8)) for key in [None, *range(60)]}
     groups[60] = [random.randrange(-(10**6), 10**6) for _ in range(2000)]
-    rows = frame(spark, "key int, value int", [(key, value) for key, values in groups.items() for value in [*values, None]])
+    rows = frame(spark, "key int, value int", [(key, value) for key in groups for value in [*groups[key], None]])
     medians = dict(exact_median(rows, ["key"], "value", "median").collect())
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
     assert_same_rows(
@@ -139,7 +140,8 @@ def test_links_connect_what_all_pairs_would(spark):
 
 def test_neighbors_are_nearly_always_the_nearest(spark):
     random = np.random.default_rng(6)
-    vectors = np.vstack([random.integers(0, 10_000, (4000, 7)), np.full((2000, 7), 5000), [[99_999] * 7, [-99_999] * 7]])
+    outliers = [[99_999] * 7, [-99_999] * 7]
+    vectors = np.vstack([random.integers(0, 10_000, (4000, 7)), np.full((2000, 7), 5000), outliers])
     points = frame(spark, "id string, vector array<int>", [(f"{n:04d}", row) for n, row in enumerate(vectors.tolist())])
     found = defaultdict(list)
     for row in sorted(nearest_neighbors(points, 5).collect()):

@@ -46,7 +46,7 @@ def test_top_rows_are_limited_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["rank_movement", "price_versions", "price_option_changes", "price_cut_rank_effect", "audience_as_of", "audience_shift"],
+    "rank_movement price_versions price_option_changes price_cut_rank_effect audience_as_of audience_shift".split(),
 )
 def test_a_timeline_is_shuffled_once_and_never_joined(plan_of, name):
     plan = plan_of(name)

@@ -1,5 +1,5 @@
 -- uses: crawl_days
-WITH judged AS (
+WITH flagged AS (
     SELECT *,
         snapshot_date = min(snapshot_date) OVER (PARTITION BY exhibition_id) AS is_new,
         EXISTS (
@@ -10,4 +10,4 @@ WITH judged AS (
 SELECT snapshot_date, count(*) AS listed, count(*) FILTER (is_new) AS first_seen, count(*) FILTER (has_stayed) AS stayed,
     count(*) FILTER (NOT is_new AND NOT has_stayed) AS returned,
     (SELECT count(*) FROM raw_exhibition_history o WHERE o.snapshot_date = previous_crawl) - stayed AS dropped
-FROM judged GROUP BY snapshot_date, previous_crawl
+FROM flagged GROUP BY snapshot_date, previous_crawl

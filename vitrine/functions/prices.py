@@ -22,7 +22,9 @@ PRICE_BANDS: Mapping[int, str] = {
 }
 NO_PRICE = "가격 미정"
 
-_OPTION_JSON = "struct<name:string,price:variant,type:string,seat_grade:string,origin_price:variant,discount_rate:variant>"
+_OPTION_JSON = (
+    "struct<name:string,price:variant,type:string,seat_grade:string,origin_price:variant,discount_rate:variant>"
+)
 
 
 def paid_prices(options: Column) -> Column:

@@ -48,4 +48,5 @@ def audience_segments(stats: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
         return F.struct(squared.alias("squared"), segment.alias("segment"))
 
     nearest = F.array_min(F.transform(F.lit([list(centre) for centre in centres]), gap_to))
-    return profiles.withColumn("nearest", nearest).select(ID, DAY, "nearest.segment", _distance(F.col("nearest.squared")))
+    assigned = profiles.withColumn("nearest", nearest)
+    return assigned.select(ID, DAY, "nearest.segment", _distance(F.col("nearest.squared")))

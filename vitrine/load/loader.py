@@ -63,7 +63,11 @@ class Load:
 
 
 def load_runs(
-    store: Store, runs: DataFrame, source: BatchSource, runs_per_commit: int = MAX_RUNS_PER_COMMIT, origin: str = "batch"
+    store: Store,
+    runs: DataFrame,
+    source: BatchSource,
+    runs_per_commit: int = MAX_RUNS_PER_COMMIT,
+    origin: str = "batch",
 ) -> None:
     """Apply those of `runs` that the store has not logged.
 

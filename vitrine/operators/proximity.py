@@ -79,9 +79,9 @@ def links_within(spots: DataFrame, radius_m: float, witnesses: int = WITNESSES_P
 
     pairs = _neighbouring_cells(cells, reach)
     while True:
-        judged = working_table(_judge(pairs, reach, witnesses))
-        edges.append(judged.where("is_linked").select("one", "other").distinct())
-        undecided = judged.where("NOT is_linked")
+        compared = working_table(_compare_cells(pairs, reach, witnesses))
+        edges.append(compared.where("is_linked").select("one", "other").distinct())
+        undecided = compared.where("NOT is_linked")
         if undecided.isEmpty():
             return stack(edges)
         side /= _ZOOM
@@ -115,7 +115,7 @@ def _neighbouring_cells(cells: DataFrame, reach: float) -> DataFrame:
     return paired.where("one < other")
 
 
-def _judge(pairs: DataFrame, reach: float, witnesses: int) -> DataFrame:
+def _compare_cells(pairs: DataFrame, reach: float, witnesses: int) -> DataFrame:
     """Keep the pairs of cells that are linked, and those that still may be."""
     one, other = F.col("one_summary"), F.col("other_summary")
     gap = geo.length(

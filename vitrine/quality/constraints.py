@@ -72,8 +72,8 @@ def quarantine(store: Store, batch: Batch) -> DataFrame:
     verdict = F.when(F.array_size("faults") > 0, "quarantined").otherwise("accepted")
     writes = {}
     for table, rows in batch.parts().items():
-        judged = rows.withColumn("faults", value_faults(rows)).withColumn("verdict", verdict)
-        writes[table] = Write(Table.like(f"screened_{table.name}", judged.schema, partition="verdict"), judged)
+        screened = rows.withColumn("faults", value_faults(rows)).withColumn("verdict", verdict)
+        writes[table] = Write(Table.like(f"screened_{table.name}", screened.schema, partition="verdict"), screened)
     store.commit(list(writes.values()))
     return stack(
         _labelled(table, store.read(write.table, ["quarantined"]), "seq", F.inline("faults"))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH flagged AS (
     SELECT exhibition_id, sales_price,
         list_min([o.price FOR o IN prices_raw IF o.price > 0]) AS current_min,
         len([o FOR o IN prices_raw IF o.price = sales_price
@@ -9,4 +9,4 @@ WITH judged AS (
 )
 SELECT exhibition_id, count(*) AS paid_rows, count(*) FILTER (is_withdrawn) AS withdrawn_rows,
     min(sales_price) AS table_min, current_min, (min(sales_price) < current_min) IS TRUE AS understated
-FROM judged GROUP BY exhibition_id, current_min HAVING withdrawn_rows > 0
+FROM flagged GROUP BY exhibition_id, current_min HAVING withdrawn_rows > 0

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_event_time, as_local_time
@@ -26,7 +26,14 @@ MAX_DELAY_HOURS = 24
 # How far deliveries may stray from landing order before state about them is forgotten.
 DISORDER_HOURS = 1
 
-_HEALTH_COUNTS = ("responses", "timeouts", "throttled", "other_errors", "late")
+# What each column of the health table counts.
+_HEALTH_COUNTS = {
+    "responses": "true",
+    "timeouts": "http_status IS NULL",
+    "throttled": "http_status = 429",
+    "other_errors": "http_status >= 400 AND http_status != 429",
+    "late": f"landed_at > fetched_at + INTERVAL {LATE_AFTER}",
+}
 FEED_HEALTH = Table(
     "feed_health",
     {"window_start": TIMESTAMP, "feed": STRING, **dict.fromkeys(_HEALTH_COUNTS, BIGINT)},
@@ -45,12 +52,8 @@ CLOSED_BURSTS = Table("closed_retry_bursts", _BURST)
 OPEN_BURSTS = Table("open_retry_bursts", _BURST)
 
 
-def landed_after(delay: str) -> Column:
-    return F.expr(f"landed_at > fetched_at + INTERVAL {delay}")
-
-
 def landed_in_time(responses: DataFrame) -> DataFrame:
-    return responses.where(~landed_after(f"{MAX_DELAY_HOURS} hours"))
+    return responses.where(f"landed_at <= fetched_at + INTERVAL {MAX_DELAY_HOURS} HOURS")
 
 
 def _each_once(responses: DataFrame, time_column: str, patience_hours: int) -> DataFrame:
@@ -78,12 +81,10 @@ def monitor_feed_health(store: Store, landing_dir: str) -> None:
     Copies share their landing time, so that is the watermark. Windows never close, as they are few,
     and so a response counts in its own window however late it is.
     """
-    status = F.col("http_status")
-    conditions = (F.lit(True), status.isNull(), status == 429, (status >= 400) & (status != 429), landed_after(LATE_AFTER))
     windows = (
         _each_once(read_stream(store.spark, landing_dir, RESPONSES), "landed_at", DISORDER_HOURS)
         .groupBy(F.window("fetched_at", HEALTH_WINDOW), "feed")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in zip(_HEALTH_COUNTS, conditions)))
+        .agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in _HEALTH_COUNTS.items()))
         .select(F.col("window.start").alias("window_start"), "feed", *_HEALTH_COUNTS)
     )
 
