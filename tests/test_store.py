@@ -47,6 +47,20 @@ def test_only_written_days_are_replaced(spark, store):
     assert "version=1-" in unused and unused.endswith(str(TUESDAY)) and Path(unused).exists()
 
 
+def test_adopted_files_show_through_until_their_days_are_rewritten(spark, store, tmp_path):
+    path = str(tmp_path / "existing")
+    days(spark, (MONDAY, 1), (TUESDAY, 2)).write.parquet(path)
+    store.adopt({DAILY: path})
+    store.commit([Write(DAILY, days(spark, (TUESDAY, 3)), "partitions")])
+
+    reopened = Store(spark, store.root)
+    assert tuples(reopened.read(DAILY)) == [(MONDAY, 1), (TUESDAY, 3)]
+    assert [tuples(reopened.read(DAILY, [day]), "value") for day in (MONDAY, TUESDAY)] == [[(1,)], [(3,)]]
+    reopened.commit([Write(DAILY, days(spark, (TUESDAY, 4)))])
+    assert tuples(reopened.read(DAILY)) == [(TUESDAY, 4)]
+    assert tuples(spark.read.parquet(path)) == [(MONDAY, 1), (TUESDAY, 2)]
+
+
 def test_one_failed_write_leaves_every_table_as_it_was(spark, store):
     store.commit([Write(WHOLE, values(spark, 1)), Write(DAILY, days(spark, (MONDAY, 1)))])
     with pytest.raises(Exception, match="made-up failure"):

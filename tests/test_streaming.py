@@ -111,7 +111,7 @@ def test_lows_are_kept_across_restarts(deliver):
         [snapshot(3, 0), snapshot(4, 2000), snapshot(5, 1700)],
         [snapshot(7, 750), snapshot(6, 1500)],
     )
-    assert tuples(alerts.read_price_alerts(store).drop(ID)) == [
+    assert tuples(store.read(alerts.PRICE_ALERTS).drop(ID)) == [
         (date(2026, 6, 6), 1500, 1600, date(2026, 6, 1), Decimal("6.3")),
         (date(2026, 6, 7), 750, 1500, date(2026, 6, 6), Decimal("50.0")),
     ]

@@ -31,10 +31,12 @@ from vitrine.streaming.loads import apply_new_runs
 _SHOWN_ROWS = 100
 
 
-def init(store: Store, copy_from: str | None = None) -> DataFrame:
-    """Create the raw tables, empty or as a copy of those in a data folder."""
+def init(store: Store, copy_from: str | None = None, adopt: str | None = None) -> DataFrame:
+    """Create the raw tables, empty or from those in a data folder."""
     if copy_from:
         raw_store.import_raw_tables(store, copy_from)
+    elif adopt:
+        raw_store.adopt_raw_tables(store, adopt)
     else:
         raw_store.create_raw_tables(store)
     return reports.store_counts(*raw_store.read_raw_tables(store).values())
@@ -104,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "data": {"help": "folder with the run table and the landed feeds or batches"},
         "markers": {"help": "folder in which run markers arrive"},
-        "copy_from": {"help": "folder with raw tables to start from"},
+        "copy_from": {"help": "folder with raw tables to copy"},
+        "adopt": {"help": "folder with raw tables to build on where they are"},
         "run_id": {"type": int},
         "page_limit": {"type": int, "help": "pages to use of each ranking list"},
         "listings_only": {"action": "store_true", "help": "leave prices and stats as they are"},
@@ -121,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         arguments.set_defaults(command=command)
         arguments.add_argument("store", help="root folder of the store")
         arguments.add_argument("--output", help="write the whole result to this new folder instead of printing it")
+        arguments.add_argument("--master", help="Spark master, when not run through spark-submit")
+        arguments.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             arguments.add_argument(f"--{name.replace('_', '-')}", **need, **options[name])
@@ -129,11 +134,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
-    command, root, output = (arguments.pop(name) for name in ("command", "store", "output"))
+    command, root, output, master, conf = map(arguments.pop, ("command", "store", "output", "master", "conf"))
     logging.basicConfig()
     logging.getLogger("vitrine").setLevel(logging.INFO)
 
-    result = command(Store(spark or build_session(), root), **arguments)
+    spark = spark or build_session(master, dict(entry.split("=", 1) for entry in conf))
+    result = command(Store(spark, root), **arguments)
     if output:
         result.write.parquet(output)
     else:

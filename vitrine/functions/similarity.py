@@ -31,7 +31,10 @@ def jaccard(one: Column, other: Column) -> Column:
 
 
 def minhash_bands(elements: Column) -> Column:
-    """An array of band keys, some of which are likely to be equal for similar sets."""
+    """An array of band keys, some of which are likely to be equal for similar sets.
+
+    The last key stands for the whole set, so equal sets also meet in a band of their own.
+    """
 
     def band_key(band: Column) -> Column:
         def lowest_hash(row: int) -> Column:
@@ -39,4 +42,5 @@ def minhash_bands(elements: Column) -> Column:
 
         return F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND)))
 
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), band_key)
+    bands = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), band_key)
+    return F.array_append(bands, F.xxhash64(F.sort_array(elements)))

@@ -12,11 +12,12 @@ from vitrine.functions.text import non_empty
 from vitrine.ingest import details, prices
 from vitrine.ingest.list_pages import parse_list_items
 from vitrine.ingest.prices import LISTING
-from vitrine.load.batches import Batch
+from vitrine.load.batches import Batch, save_batch
 from vitrine.operators.joins import lookup
-from vitrine.schemas import BATCH_LISTINGS, ID, LIST_PAGES, RESPONSES
+from vitrine.schemas import BATCH_LISTINGS, BATCH_PRICES, BATCH_STATS, ID, LIST_PAGES, RESPONSES
 from vitrine.session import concurrently
 from vitrine.sources.scratch import checkpoint
+from vitrine.sources.store import Store
 from vitrine.sources.tables import read_runs, read_tables
 
 # Fields that both the list and the summary give. The summary wins where it has a value.
@@ -60,6 +61,18 @@ def located_summaries(responses: DataFrame) -> DataFrame:
     return lookup(summaries, places.where("place_code != ''"), ["run_id", "place_code"], "left", spread_by=[ID])
 
 
+def decode_listing_feeds(feeds: Feeds, page_limit: int = PAGE_LIMIT) -> list[DataFrame]:
+    """The listed items, located summaries and completed price lists that listing records are made of."""
+    return concurrently(
+        feeds.pages.sparkSession,
+        [
+            lambda: checkpoint(parse_list_items(feeds.pages, page_limit)),
+            lambda: located_summaries(feeds.responses),
+            lambda: checkpoint(completed_prices(feeds.responses)),
+        ],
+    )
+
+
 def assemble_listings(listed: DataFrame, summaries: DataFrame, price_lists: DataFrame, runs: DataFrame) -> DataFrame:
     """One record per listed id, however many of its detail requests failed.
 
@@ -82,20 +95,17 @@ def assemble_listings(listed: DataFrame, summaries: DataFrame, price_lists: Data
     )
 
 
-def build_batch(feeds: Feeds, page_limit: int = PAGE_LIMIT) -> Batch:
-    """Decode every feed once, side by side, and assemble the listing, price and stats rows."""
-    listed, summaries, price_lists, stats = concurrently(
-        feeds.pages.sparkSession,
-        [
-            lambda: checkpoint(parse_list_items(feeds.pages, page_limit)),
-            lambda: located_summaries(feeds.responses),
-            lambda: checkpoint(completed_prices(feeds.responses)),
-            lambda: checkpoint(details.parse_booking_stats(feeds.responses)),
-        ],
-    )
-    only_row = F.lit(1)
-    return Batch(
-        listings=checkpoint(assemble_listings(listed, summaries, price_lists, feeds.runs)).withColumn("seq", only_row),
-        prices=prices.price_rows(only_listed(price_lists, listed)).withColumnRenamed("option_no", "seq"),
-        stats=only_listed(stats, listed).withColumn("seq", only_row),
-    )
+def in_sequence(rows: DataFrame) -> DataFrame:
+    """Add the `seq` that a load orders repeated keys by. Only price options can repeat within a run."""
+    return rows.withColumn("seq", F.col("option_no") if "option_no" in rows.columns else F.lit(1))
+
+
+def build_batch(store: Store, feeds: Feeds, page_limit: int = PAGE_LIMIT) -> Batch:
+    """Decode every feed once, side by side, and write the listing, price and stats rows to a store."""
+    listed, summaries, price_lists = decode_listing_feeds(feeds, page_limit)
+    parts = {
+        BATCH_LISTINGS: assemble_listings(listed, summaries, price_lists, feeds.runs),
+        BATCH_PRICES: prices.price_rows(only_listed(price_lists, listed)),
+        BATCH_STATS: only_listed(details.parse_booking_stats(feeds.responses), listed),
+    }
+    return Batch(*save_batch(store, {table: in_sequence(rows) for table, rows in parts.items()}))

@@ -7,21 +7,18 @@ from vitrine.defaults import PAGE_LIMIT
 from vitrine.functions.prices import encode_options
 from vitrine.functions.regions import classify_region
 from vitrine.ingest import crawl, details, list_pages, prices, responses
-from vitrine.schemas import LIST_PAGES, RESPONSES, Table
-from vitrine.session import concurrently
+from vitrine.load.batches import save_batch
+from vitrine.schemas import BATCH_LISTINGS, BATCH_PRICES, BATCH_STATS, LIST_PAGES, RESPONSES, Table
 from vitrine.sources.scratch import checkpoint
-from vitrine.sources.store import write_and_read
+from vitrine.sources.store import Store, write_and_read
 from vitrine.sources.tables import read_table
 
 
-def _written(name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
-    return write_and_read(Table.like(name, rows.schema, partition=partition), rows)
-
-
 def unwrap_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """File every detail response under its outcome, and flag the one that answers each request."""
     outcomes = responses.response_outcomes(read_table(spark, data_dir, RESPONSES))
-    return responses.mark_chosen(_written("response_outcomes", outcomes, partition="outcome"))
+    filed = Table.like("response_outcomes", outcomes.schema, partition="outcome")
+    return responses.mark_chosen(write_and_read(filed, outcomes))
 
 
 def cut_list_pages(spark: SparkSession, data_dir: str, page_limit: int = PAGE_LIMIT) -> DataFrame:
@@ -82,27 +79,24 @@ def nest_price_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.withColumn("prices_json", encode_options(F.col("prices_raw")))
 
 
+def _handed_over(table: Table, rows: DataFrame) -> DataFrame:
+    [written] = save_batch(Store.scratch(rows.sparkSession), {table: crawl.in_sequence(rows)})
+    return written.drop("seq")
+
+
 def crawl_batch_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listing records of every landed crawl for the load step, and return them."""
     feeds = crawl.read_feeds(spark, data_dir)
-    listed, summaries, price_lists = concurrently(
-        spark,
-        [
-            lambda: checkpoint(list_pages.parse_list_items(feeds.pages)),
-            lambda: crawl.located_summaries(feeds.responses),
-            lambda: checkpoint(crawl.completed_prices(feeds.responses)),
-        ],
-    )
-    return _written("crawled_listings", crawl.assemble_listings(listed, summaries, price_lists, feeds.runs))
+    return _handed_over(BATCH_LISTINGS, crawl.assemble_listings(*crawl.decode_listing_feeds(feeds), feeds.runs))
 
 
 def crawl_batch_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the completed price rows of every landed crawl for the load step, and return them."""
-    return _written("crawled_prices", prices.price_rows(_listed_price_lists(crawl.read_feeds(spark, data_dir))))
+    return _handed_over(BATCH_PRICES, prices.price_rows(_listed_price_lists(crawl.read_feeds(spark, data_dir))))
 
 
 def crawl_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audience rows of every landed crawl for the load step, and return them."""
     feeds = crawl.read_feeds(spark, data_dir)
     stats = crawl.only_listed(details.parse_booking_stats(feeds.responses), list_pages.parse_list_items(feeds.pages))
-    return _written("crawled_stats", stats)
+    return _handed_over(BATCH_STATS, stats)

@@ -1,6 +1,6 @@
 """Batches of parsed rows, and how they are brought into the types of the raw tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from vitrine.functions.regions import region_or_other
 from vitrine.functions.text import non_empty
 from vitrine.operators.rows import drop_missing_keys, keep_last
 from vitrine.schemas import BATCH_TABLES, DATE, ID, LISTINGS, PRICE_OPTIONS, STRING, TIMESTAMP, Table
+from vitrine.sources.store import Store, Write
 from vitrine.sources.tables import read_runs, read_table
 
 _TEXT_READERS = {DATE: iso_date, TIMESTAMP: iso_timestamp, PRICE_OPTIONS: decode_options}
@@ -41,6 +42,13 @@ def read_batch(
     return Batch(*map(parts.get, BATCH_TABLES))
 
 
+def save_batch(store: Store, parts: Mapping[Table, DataFrame]) -> list[DataFrame]:
+    """Write parts of a batch where `read_batch` finds them, and scan them. They keep the types they have."""
+    writes = [Write(Table.like(table.name, rows.schema), rows) for table, rows in parts.items()]
+    store.commit(writes)
+    return [store.read(write.table) for write in writes]
+
+
 def loadable(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The batch rows that have an id and belong to one of the runs, with that run's columns."""
     return drop_missing_keys(rows, ID).join(runs, "run_id")

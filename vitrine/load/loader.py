@@ -99,6 +99,7 @@ def plan_load(store: Store, runs: Sequence[Row], source: BatchSource, origin: st
     run_ids = [run.run_id for run in runs]
     batch = source(run_ids)
     entries = _schedule(runs, batch, last_loaded_run(store))
+    # One short row per run of this commit.
     schedule = F.broadcast(literal_table(store.spark, entries, _SCHEDULE))
     loaded = schedule.where("outcome = 'loaded'")
     stored = store.read(LISTINGS)

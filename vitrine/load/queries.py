@@ -18,8 +18,8 @@ from vitrine.schemas import (
     STATS,
     Table,
 )
-from vitrine.sources.store import Store, Write, write_and_read
-from vitrine.sources.tables import read_runs, read_table
+from vitrine.sources.store import Store, write_and_read
+from vitrine.sources.tables import read_runs, read_table, table_path
 
 
 def conform_listing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upsert_snapshots(spark: SparkSession, data_dir: str, table: Table, batch_table: Table) -> DataFrame:
     store = Store.scratch(spark)
-    store.commit([Write(table, read_table(spark, data_dir, table))])
+    store.adopt({table: table_path(data_dir, table)})
     changes = upserts.child_changes(waiting_rows(spark, data_dir, batch_table), table)
     store.commit([upserts.upsert_days(store, table, changes)])
     return store.read(table)

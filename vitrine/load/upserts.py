@@ -48,7 +48,10 @@ def upsert_prices(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def upsert_days(store: Store, table: Table, changes: DataFrame) -> Write:
-    """The write that merges changes into a daily table, reading and rewriting only the days they touch."""
+    """The write that merges changes into a daily table, reading and rewriting only the days they touch.
+
+    Those days are collected; there is at most one per run.
+    """
     days = [row[DAY] for row in changes.select(DAY).distinct().collect()]
     return Write(table, upsert(store.read(table, days), changes, table.key), "partitions")
 

@@ -19,7 +19,7 @@ def load_crawls(store: Store, data_dir: str, runs: DataFrame, page_limit: int =
     """Parse and load those of `runs` that have fully landed in `data_dir` and are not loaded yet."""
 
     def parse(run_ids: Sequence[int]) -> Batch:
-        return build_batch(read_feeds(store.spark, data_dir, run_ids), page_limit)
+        return build_batch(Store.scratch(store.spark), read_feeds(store.spark, data_dir, run_ids), page_limit)
 
     load_runs(store, runs.where("status = 'landed'"), parse, origin=f"crawl{page_limit}")
 

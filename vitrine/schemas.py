@@ -12,6 +12,7 @@ BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 RATE = T.DecimalType(5, 2)
+SHARE = T.DecimalType(4, 1)
 COORDINATE = T.DecimalType(10, 7)
 
 ID = "exhibition_id"

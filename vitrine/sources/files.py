@@ -13,6 +13,11 @@ class Folder:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The root in a form that does not depend on the working directory or the default file system."""
+        return self._system.makeQualified(self._path_class(self.root)).toString()
+
     def _path(self, relative: str):
         return self._path_class(f"{self.root}/{relative}")
 

@@ -12,21 +12,24 @@ A store has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.operators.rows import stack
 from vitrine.schemas import DAY, Table
 from vitrine.session import concurrently
 from vitrine.sources.files import Folder
 from vitrine.sources.scratch import new_folder
 
 _MANIFESTS = "_manifests"
+_UNWRITTEN = {"folders": [], "adopted": None}
 
 
 class MissingColumnsError(ValueError):
@@ -43,12 +46,16 @@ def as_declared(rows: DataFrame, table: Table) -> DataFrame:
 
 @dataclass(frozen=True)
 class Write:
-    """Rows that replace a table, replace just the partitions they fall in, or are appended."""
+    """Rows that replace a table, replace just the partitions they fall in, or extend an unpartitioned table."""
 
     table: Table
     rows: DataFrame
     mode: Literal["replace", "partitions", "append"] = "replace"
 
+    def __post_init__(self) -> None:
+        if self.mode not in ("replace", "partitions" if self.table.partition else "append"):
+            raise ValueError(f"mode {self.mode} does not suit the layout of {self.table.name}")
+
 
 class Store:
     """The tables under one root, as of the commit that was last when the store was opened."""
@@ -57,7 +64,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.root
-        self._manifest = {"commit": 0, "label": None, "tables": {}}
+        self._manifest = {"commit": 0, "label": None, "progress": {}, "tables": {}}
         if manifests := self._folder.names(_MANIFESTS, "commit-"):
             self._manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
 
@@ -70,33 +77,43 @@ class Store:
     def last_label(self) -> str | None:
         return self._manifest["label"]
 
+    @property
+    def progress(self) -> Mapping[str, int]:
+        """How far each job had come at its last commit."""
+        return self._manifest["progress"]
+
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
-    def label_of(self, table: Table) -> str | None:
-        """The label of the commit that last wrote a table."""
-        return self._manifest["tables"][table.name]["label"] if self.has(table) else None
-
     def table(self, name: str) -> Table:
         """The declaration under which a table was last written."""
         entry = self._manifest["tables"][name]
         return Table.like(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]), entry["partition"])
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that make up a table now, relative to the table's own."""
-        return self._manifest["tables"][table.name]["folders"] if self.has(table) else []
+        """The written folders that make up a table now, relative to the table's own."""
+        return self._entry(table)["folders"]
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which the owner may expire while no job is running."""
+        unused = []
+        for table in map(self.table, self._manifest["tables"]):
+            current = set(self.folders(table))
+            for version in self._folder.names(table.name, "version="):
+                parts = self._parts(table, version)
+                unused += [f"{self.root}/{table.name}/{part}" for part in parts if part not in current]
+        return unused
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """Scan a table, or list and scan only some of its partitions. An unwritten table is empty."""
-        folders = self.folders(table)
-        if partitions is not None:
-            wanted = {f"{table.partition}={value}" for value in partitions}
-            folders = [folder for folder in folders if _leaf(folder) in wanted]
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(table.schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).to(table.schema)
+        wanted = None if partitions is None else {str(value) for value in partitions}
+        scans = [*self._scan_written(table, wanted), *self._scan_adopted(table, wanted)]
+        return stack(scans) if scans else self.spark.createDataFrame([], table.schema).limit(0)
+
+    def adopt(self, paths: Mapping[Table, str]) -> None:
+        """Take existing Parquet data as tables without copying it. The files must stay, and are never changed."""
+        uris = {table: Folder(self.spark, path).uri for table, path in paths.items()}
+        self._publish({table: {"folders": [], "adopted": uri} for table, uri in uris.items()})
 
     def stage(self, writes: Sequence[Write], label: str | None = None) -> list[list[str]]:
         """Run the writes side by side without making them visible, and return each one's folders.
@@ -106,20 +123,31 @@ class Store:
         """
         return concurrently(self.spark, [partial(self._stage_one, write, label) for write in writes])
 
-    def commit(self, writes: Sequence[Write], label: str | None = None) -> None:
-        """Run the writes, one per table, and make all of them visible at once."""
-        tables = dict(self._manifest["tables"])
-        for write, written in zip(writes, self.stage(writes, label)):
-            tables[write.table.name] = {
-                "label": label,
-                "schema": write.table.schema.jsonValue(),
-                "key": write.table.key,
-                "partition": write.table.partition,
-                "folders": self._surviving(write, written) + written,
-            }
-        manifest = {"commit": self._manifest["commit"] + 1, "label": label, "tables": tables}
-        self._folder.create_text(f"{_MANIFESTS}/commit-{manifest['commit']:09d}.json", json.dumps(manifest))
-        self._manifest = manifest
+    def commit(
+        self, writes: Sequence[Write], label: str | None = None, progress: Mapping[str, int] | None = None
+    ) -> None:
+        """Run the writes, one per table, and make them visible at once, together with a job's progress."""
+        staged = zip(writes, self.stage(writes, label))
+        self._publish({write.table: self._entry_after(write, written) for write, written in staged}, label, progress)
+
+    def _entry(self, table: Table) -> dict:
+        return self._manifest["tables"].get(table.name, _UNWRITTEN)
+
+    def _scan_written(self, table: Table, wanted: set[str] | None) -> list[DataFrame]:
+        base = f"{self.root}/{table.name}"
+        paths = [f"{base}/{folder}" for folder in self.folders(table) if wanted is None or _value(folder) in wanted]
+        if not paths:
+            return []
+        return [self.spark.read.schema(table.schema).option("basePath", base).parquet(*paths).to(table.schema)]
+
+    def _scan_adopted(self, table: Table, wanted: set[str] | None) -> list[DataFrame]:
+        if not (path := self._entry(table)["adopted"]):
+            return []
+        rows = self.spark.read.schema(table.schema).parquet(path).to(table.schema)
+        if table.partition is None:
+            return [rows]
+        partition, rewritten = F.col(table.partition), set(map(_value, self.folders(table)))
+        return [rows.where(~partition.isin(rewritten) if wanted is None else partition.isin(wanted - rewritten))]
 
     def _stage_one(self, write: Write, label: str | None) -> list[str]:
         table = write.table
@@ -136,25 +164,32 @@ class Store:
             return [version]
         return [f"{version}/{name}" for name in self._folder.names(f"{table.name}/{version}", f"{table.partition}=")]
 
-    def _surviving(self, write: Write, written: list[str]) -> list[str]:
-        if write.mode == "replace":
-            return []
-        replaced = {_leaf(folder) for folder in written} if write.mode == "partitions" else set()
-        return [folder for folder in self.folders(write.table) if _leaf(folder) not in replaced]
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders, which the owner may expire while no job is running."""
-        unused = []
-        for table in map(self.table, self._manifest["tables"]):
-            current = set(self.folders(table))
-            for version in self._folder.names(table.name, "version="):
-                parts = self._parts(table, version)
-                unused += [f"{self.root}/{table.name}/{part}" for part in parts if part not in current]
-        return unused
+    def _entry_after(self, write: Write, written: list[str]) -> dict:
+        before = _UNWRITTEN if write.mode == "replace" else self._entry(write.table)
+        replaced = set(map(_value, written)) if write.mode == "partitions" else set()
+        kept = [folder for folder in before["folders"] if _value(folder) not in replaced]
+        return {"folders": kept + written, "adopted": before["adopted"]}
+
+    def _publish(
+        self, entries: Mapping[Table, dict], label: str | None = None, progress: Mapping[str, int] | None = None
+    ) -> None:
+        declared = {
+            table.name: {"schema": table.schema.jsonValue(), "key": table.key, "partition": table.partition, **entry}
+            for table, entry in entries.items()
+        }
+        manifest = {
+            "commit": self._manifest["commit"] + 1,
+            "label": label,
+            "progress": {**self.progress, **(progress or {})},
+            "tables": self._manifest["tables"] | declared,
+        }
+        self._folder.create_text(f"{_MANIFESTS}/commit-{manifest['commit']:09d}.json", json.dumps(manifest))
+        self._manifest = manifest
 
 
-def _leaf(folder: str) -> str:
-    return folder.rpartition("/")[2]
+def _value(folder: str) -> str:
+    """The partition value that a folder's name ends in."""
+    return folder.rpartition("=")[2]
 
 
 def _write_parquet(rows: DataFrame, path: str, partition: str | None) -> None:

@@ -18,12 +18,15 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Scan tables with their declared schemas. Those of a store all come from the same commit."""
+    """Scan tables with their declared schemas, or as a store declares them, all from the same commit."""
     store = Store(spark, data_dir)
-    return [
-        store.read(table) if store.has(table) else spark.read.schema(table.schema).parquet(table_path(data_dir, table))
-        for table in tables
-    ]
+
+    def scan(table: Table) -> DataFrame:
+        if store.has(table):
+            return store.read(store.table(table.name)).select(table.columns)
+        return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+
+    return [scan(table) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,49 +1,52 @@
 """Alerts on new lows of a listing's entry price. Snapshots are expected in date order."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from vitrine.analytics.dimensions import earlier_snapshots
 from vitrine.functions.numbers import rounded_ratio
 from vitrine.functions.prices import lowest_price
-from vitrine.schemas import DAY, HISTORY, ID
-from vitrine.sources.store import Store
-from vitrine.streaming.runner import catch_up, read_stream
-
-_JOB = "price_alerts"
-_DROP = f"{ID} string, {DAY} date, new_low int, previous_low int, previous_low_date date"
-_PERCENT = "decimal(4,1)"
+from vitrine.operators.rows import stack
+from vitrine.schemas import DATE, DAY, HISTORY, ID, INT, SHARE, STRING, Table
+from vitrine.sources.scratch import checkpoint
+from vitrine.sources.store import Store, Write
+from vitrine.streaming.runner import commit_each_batch, read_stream
+
+PRICE_LOWS = Table("price_lows", {ID: STRING, DAY: DATE, "price": INT}, key=(ID,))
+PRICE_ALERTS = Table(
+    "price_alerts",
+    {ID: STRING, DAY: DATE, "new_low": INT, "previous_low": INT, "previous_low_date": DATE, "drop_pct": SHARE},
+    key=(ID, DAY),
+)
+
+
+def record_lows(prices: DataFrame) -> DataFrame:
+    """The daily prices that undercut all earlier ones, each with the `previous` record, if there is one."""
+    previous = F.min(F.struct("price", DAY)).over(earlier_snapshots())
+    return prices.withColumn("previous", previous).where("previous IS NULL OR price < previous.price")
+
+
+def _alerts(records: DataFrame) -> DataFrame:
+    previous_low = F.col("previous.price")
+    drop = previous_low.cast("bigint") - F.col("price")
+    return records.where("previous IS NOT NULL").select(
+        ID,
+        DAY,
+        F.col("price").alias("new_low"),
+        previous_low.alias("previous_low"),
+        F.col("previous")[DAY].alias("previous_low_date"),
+        rounded_ratio(drop * 100, previous_low, 1).cast(SHARE).alias("drop_pct"),
+    )
 
 
 def alert_on_new_lows(store: Store, landing_dir: str) -> None:
-    """Append an alert for each snapshot that undercuts all earlier ones. The state is one low per listing."""
-
-    def track_low(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        snapshots = sorted(pair for frame in frames for pair in zip(frame[DAY], frame["price"].tolist()))
-        low_date, low = state.get if state.exists else snapshots[0]
-        drops = []
-        for day, price in snapshots:
-            if price < low:
-                drops.append((*key, day, price, low, low_date))
-                low_date, low = day, price
-        if drops or not state.exists:
-            state.update((low_date, low))
-        if drops:
-            yield pd.DataFrame(drops, columns=[ID, DAY, "new_low", "previous_low", "previous_low_date"])
-
+    """Append an alert for each new record. All that is kept of the past is one low per listing."""
     snapshots = read_stream(store.spark, landing_dir, HISTORY)
-    priced = snapshots.select(ID, DAY, lowest_price(F.col("prices_raw")).alias("price")).where("price IS NOT NULL")
-    drops = priced.groupBy(ID).applyInPandasWithState(
-        track_low, _DROP, "low_date date, low int", "append", GroupStateTimeout.NoTimeout
-    )
-    previous_low = F.col("previous_low").cast("bigint")
-    drop_pct = rounded_ratio((previous_low - F.col("new_low")) * 100, previous_low, 1).cast(_PERCENT)
-    writer = drops.withColumn("drop_pct", drop_pct).writeStream.format("parquet").option("path", f"{store.root}/{_JOB}")
-    catch_up(writer, store, _JOB)
+    prices = snapshots.select(ID, DAY, lowest_price(F.col("prices_raw")).alias("price")).where("price IS NOT NULL")
 
+    def advance(arrived: DataFrame) -> list[Write]:
+        records = checkpoint(record_lows(stack([store.read(PRICE_LOWS), arrived])))
+        lows = records.groupBy(ID).agg(F.max(DAY).alias(DAY), F.min("price").alias("price"))
+        return [Write(PRICE_ALERTS, _alerts(records), "append"), Write(PRICE_LOWS, lows)]
 
-def read_price_alerts(store: Store) -> DataFrame:
-    return store.spark.read.schema(f"{_DROP}, drop_pct {_PERCENT}").parquet(f"{store.root}/{_JOB}")
+    commit_each_batch(prices, store, "price_alerts", advance)

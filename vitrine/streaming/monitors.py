@@ -1,4 +1,7 @@
-"""Monitors of a crawl in progress. Responses are expected in the order in which they landed."""
+"""Monitors of a crawl in progress.
+
+Responses are expected in the order in which they landed, and none lands before it was fetched.
+"""
 
 from collections.abc import Iterator
 

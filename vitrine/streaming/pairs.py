@@ -14,7 +14,7 @@ from vitrine.schemas import BIGINT, BOOLEAN, ID, RESPONSES, STRING, Table
 from vitrine.sources.scratch import checkpoint
 from vitrine.sources.store import Store, Write
 from vitrine.streaming.monitors import DISORDER_HOURS, MAX_DELAY_HOURS, landed_in_time
-from vitrine.streaming.runner import catch_up, read_stream
+from vitrine.streaming.runner import commit_each_batch, read_stream
 
 # Times here are microseconds.
 PAIR_SPAN = 60_000_000
@@ -77,17 +77,14 @@ def pair_price_feeds(store: Store, landing_dir: str) -> None:
         clock_micros(F.col("landed_at")).alias("landed"),
     )
 
-    def settle(arrived: DataFrame, batch_id: int) -> None:
-        label = f"pairs-{batch_id}"
-        if store.label_of(WAITING_RESPONSES) == label:
-            return
+    def advance(arrived: DataFrame) -> list[Write]:
         responses = checkpoint(stack([store.read(WAITING_RESPONSES).drop(*_MATCH), arrived]).distinct())
         matched = checkpoint(match_responses(responses))
         is_settled = F.col("fetched") < responses.agg(F.max("landed") - _PATIENCE).scalar()
         settled = Write(SETTLED_PAIRS, matched.where(is_settled & F.col("is_price")), "append")
-        store.commit([settled, Write(WAITING_RESPONSES, matched.where(~is_settled))], label)
+        return [settled, Write(WAITING_RESPONSES, matched.where(~is_settled))]
 
-    catch_up(both_feeds.writeStream.foreachBatch(settle), store, "price_pairs")
+    commit_each_batch(both_feeds, store, "price_pairs", advance)
 
 
 def read_price_pairs(store: Store) -> DataFrame:

@@ -14,8 +14,8 @@ from vitrine.functions.dates import clock_micros
 from vitrine.models.reports import listing_footprints
 from vitrine.plans.raw_store import read_raw_tables, seeded_store
 from vitrine.schemas import BATCH_PRICES, DAY, HISTORY, PRICES, RESPONSES, RUNS
-from vitrine.sources.store import Store, Write
-from vitrine.sources.tables import read_runs, read_table
+from vitrine.sources.store import Store
+from vitrine.sources.tables import read_runs, read_table, table_path
 from vitrine.streaming import alerts, loads, monitors, pairs
 from vitrine.streaming.runner import replay
 
@@ -24,7 +24,8 @@ PORTIONS = 2
 
 def _replay_responses(spark: SparkSession, data_dir: str, job: Callable[[Store, str], None], portions: int) -> Store:
     store = Store.scratch(spark)
-    replay(read_table(spark, data_dir, RESPONSES), clock_micros(F.col("landed_at")), partial(job, store), portions)
+    responses = read_table(spark, data_dir, RESPONSES).drop("body")
+    replay(responses, clock_micros(F.col("landed_at")), partial(job, store), portions)
     return store
 
 
@@ -39,7 +40,7 @@ def stream_daily_runs(spark: SparkSession, data_dir: str, portions: int = PORTIO
 def stream_price_upserts(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """Merge price rows that arrive in scrambled order, and total the final table per listing."""
     store = Store.scratch(spark)
-    store.commit([Write(PRICES, read_table(spark, data_dir, PRICES))])
+    store.adopt({PRICES: table_path(data_dir, PRICES)})
     job = partial(loads.merge_new_prices, store, runs=read_runs(spark, data_dir, "parsed"))
     replay(read_table(spark, data_dir, BATCH_PRICES), F.hash("seq"), job, portions)
     return loads.price_totals(store.read(PRICES))
@@ -64,4 +65,4 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, portions: int = PORT
     """Every snapshot in which a listing's entry price fell to a new low."""
     store = Store.scratch(spark)
     replay(read_table(spark, data_dir, HISTORY), F.unix_date(DAY), partial(alerts.alert_on_new_lows, store), portions)
-    return alerts.read_price_alerts(store)
+    return store.read(alerts.PRICE_ALERTS)

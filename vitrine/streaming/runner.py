@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.schemas import Table
 from vitrine.sources.scratch import new_folder
-from vitrine.sources.store import Store
+from vitrine.sources.store import Store, Write
 
 
 def read_stream(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
@@ -31,6 +31,16 @@ def catch_up(writer: DataStreamWriter, store: Store, job: str) -> None:
         query.stop()
 
 
+def commit_each_batch(stream: DataFrame, store: Store, job: str, advance: Callable[[DataFrame], list[Write]]) -> None:
+    """Catch up a job whose state is in tables, committing the writes of each micro-batch exactly once."""
+
+    def commit(arrived: DataFrame, batch_id: int) -> None:
+        if batch_id > store.progress.get(job, -1):
+            store.commit(advance(arrived), progress={job: batch_id})
+
+    catch_up(stream.writeStream.foreachBatch(commit), store, job)
+
+
 def replay(rows: DataFrame, clock: Column, consume: Callable[[str], None], portions: int) -> None:
     """Land rows in about equal portions, ordered by an integer `clock`, and `consume` the folder after each."""
     landing_dir = new_folder(rows.sparkSession, "landing")
