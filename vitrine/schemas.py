@@ -44,7 +44,7 @@ class Table:
         cls, name: str, schema: T.StructType, key: tuple[str, ...] = (), partition: str | None = None
     ) -> "Table":
         """Declare a derived table from the schema of its rows."""
-        return cls(name, {field.name: field.dataType for field in schema}, key, partition)
+        return cls(name, {field.name: field.dataType for field in schema.toNullable()}, key, partition)
 
     @property
     def columns(self) -> list[str]:
