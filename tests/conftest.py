@@ -9,7 +9,7 @@ from tests.support import write_tables
 from vitrine.session import build_session, setting
 from vitrine.sources.store import Store
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms4g -Xmn1g -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +17,8 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",

@@ -5,8 +5,9 @@ from functools import partial
 import pytest
 
 from tests.support import assert_same_rows, tuples, write_tables
-from vitrine.load import loader
 from vitrine.load.batches import read_batch
+from vitrine.load.loader import LOAD_FAULTS, Load, Loader
+from vitrine.load.log import LOAD_LOG, load_report, waiting_runs
 from vitrine.plans.raw_store import create_raw_tables, seeded_store
 from vitrine.schemas import (
     BATCH_LISTINGS,
@@ -34,7 +35,7 @@ def numbered(*rows):
 
 
 def contents(store):
-    return [tuples(store.read(table)) for table in (*RAW_TABLES, loader.LOAD_LOG, loader.LOAD_FAULTS)]
+    return [tuples(store.read(table)) for table in (*RAW_TABLES, LOAD_LOG, LOAD_FAULTS)]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,7 @@ def week_dir(tmp_path_factory):
 def test_a_week_of_loads(spark, store, week_dir):
     def load_through(run_id):
         runs = read_table(spark, week_dir, RUNS).where(f"run_id <= {run_id}")
-        loader.load_runs(store, runs, partial(read_batch, spark, week_dir))
+        Loader(store, partial(read_batch, spark, week_dir)).load(runs)
 
     create_raw_tables(store)
     load_through(2)
@@ -88,7 +89,7 @@ def test_a_week_of_loads(spark, store, week_dir):
     load_through(4)
     load_through(5)
     assert [store.folders(table) for table in RAW_TABLES] == before
-    assert tuples(loader.load_report(store).drop("as_of")) == [
+    assert tuples(load_report(store).drop("as_of")) == [
         (1, "loaded", 2, 2, 3, 2, 0),
         (2, "loaded", 1, 0, 0, 1, 1),
         (3, "loaded", 2, 1, 0, 2, 0),
@@ -96,22 +97,30 @@ def test_a_week_of_loads(spark, store, week_dir):
         (5, "stale", 0, 0, 0, 0, 0),
     ]
     assert_same_rows(
-        store.read(loader.LOAD_FAULTS).select("run_id", ID, "column_name", "rule").collect(),
+        store.read(LOAD_FAULTS).select("run_id", ID, "column_name", "rule").collect(),
         [(1, "Z", ID, "orphan"), (3, "B", "title", "missing"), (4, "", ID, "missing")],
     )
 
 
+def test_a_run_that_was_cut_short_can_keep_unseen_listings(spark, store, week_dir):
+    create_raw_tables(store)
+    runs = read_table(spark, week_dir, RUNS).where("run_id <= 2")
+    Loader(store, partial(read_batch, spark, week_dir), keep_unseen=True).load(runs)
+    assert tuples(store.read(LISTINGS), ID, "is_active") == [("A", True), ("B", True)]
+    assert tuples(load_report(store), "run_id", "listings", "deactivated") == [(1, 2, 0), (2, 1, 0)]
+
+
 def test_a_stopped_piecewise_load_equals_one_unbroken_load(spark, messy_dir):
     runs = read_table(spark, messy_dir, RUNS).where("status = 'parsed'")
     source = partial(read_batch, spark, messy_dir)
     unbroken = seeded_store(spark, messy_dir)
-    loader.load_runs(unbroken, runs, source)
+    Loader(unbroken, source).load(runs)
 
     store = seeded_store(spark, messy_dir)
     for finished_writes in (1, 3, 6):
-        stopped = loader.plan_load(store, loader.waiting_runs(store, runs, 2), source)
-        store.stage(stopped.writes[:finished_writes], stopped.label)
+        stopped = Load(Loader(store, source), waiting_runs(store, runs, 2))
+        store.stage(stopped.writes()[:finished_writes], stopped.label)
         store = Store(spark, store.root)
-        resumed = loader.plan_load(store, loader.waiting_runs(store, runs, 2), source)
-        store.commit(resumed.writes, resumed.label)
+        resumed = Load(Loader(store, source), waiting_runs(store, runs, 2))
+        store.commit(resumed.writes(), resumed.label)
     assert contents(store) == contents(unbroken)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import NOON, assert_matches_sql, assert_same_rows, table_frame, tuples
-from vitrine.load.loader import load_report
+from vitrine.load.log import load_report
 from vitrine.models.reports import listing_footprints
 from vitrine.plans.raw_store import read_raw_tables, seeded_store
 from vitrine.schemas import BATCH_PRICES, DAY, HISTORY, ID, PRICES, RESPONSES, RUNS
@@ -89,8 +89,8 @@ def test_pairs_include_both_ends_and_wait_for_late_partners(deliver):
 def test_a_batch_that_fails_after_its_commit_is_not_applied_twice(deliver, monkeypatch):
     commit = Store.commit
 
-    def commit_then_fail(*arguments):
-        commit(*arguments)
+    def commit_then_fail(*arguments, **options):
+        commit(*arguments, **options)
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up crash"):

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.defaults import PAGE_LIMIT
-from vitrine.load import loader
 from vitrine.load.batches import read_batch
+from vitrine.load.loader import Loader
+from vitrine.load.log import load_report
 from vitrine.models import reports
 from vitrine.models.catalog import build_models
 from vitrine.plans import daily, publishing, raw_store
@@ -50,20 +51,22 @@ def run_daily(store: Store, data: str, page_limit: int = PAGE_LIMIT) -> DataFram
 def follow(store: Store, data: str, markers: str) -> DataFrame:
     """Like run-daily, for the runs whose markers have newly arrived in a folder."""
     apply_new_runs(store, markers, data)
-    return _latest_first(loader.load_report(store))
+    return _latest_first(load_report(store))
 
 
-def load_crawl(store: Store, data: str, run_id: int, page_limit: int = PAGE_LIMIT) -> DataFrame:
+def load_crawl(
+    store: Store, data: str, run_id: int, page_limit: int = PAGE_LIMIT, keep_unseen: bool = False
+) -> DataFrame:
     """Load one crawl without touching the marts, and summarize the store."""
     run = read_table(store.spark, data, RUNS).where(F.col("run_id") == run_id)
-    return daily.load_and_summarize(store, data, run, page_limit)
+    return daily.load_and_summarize(store, data, run, page_limit, keep_unseen)
 
 
-def load_batches(store: Store, data: str, listings_only: bool = False) -> DataFrame:
+def load_batches(store: Store, data: str, listings_only: bool = False, keep_unseen: bool = False) -> DataFrame:
     """Load the parsed batches that wait in a data folder."""
     source = partial(read_batch, store.spark, data, tables=[BATCH_LISTINGS] if listings_only else BATCH_TABLES)
-    loader.load_runs(store, read_table(store.spark, data, RUNS).where("status = 'parsed'"), source)
-    return _latest_first(loader.load_report(store))
+    Loader(store, source, keep_unseen=keep_unseen).load(read_table(store.spark, data, RUNS).where("status = 'parsed'"))
+    return _latest_first(load_report(store))
 
 
 def build_marts(store: Store, as_of: date) -> DataFrame:
@@ -111,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         "run_id": {"type": int},
         "page_limit": {"type": int, "help": "pages to use of each ranking list"},
         "listings_only": {"action": "store_true", "help": "leave prices and stats as they are"},
+        "keep_unseen": {"action": "store_true", "help": "deactivate nothing, for a run that was cut short"},
         "as_of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
         "cutoff": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
         "url": {"help": "JDBC URL"},

@@ -7,6 +7,7 @@ done, and a run that is not has left no trace, whenever a job stopped.
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Row
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.load import upserts
 from vitrine.load.batches import Batch, loadable
+from vitrine.load.log import LOAD_LOG, RUN_OUTCOME, last_loaded_run, log_lines, waiting_runs
 from vitrine.operators.rows import drop_missing_keys, stack
 from vitrine.quality.constraints import constraint_faults
 from vitrine.schemas import (
@@ -21,13 +23,11 @@ from vitrine.schemas import (
     BATCH_PRICES,
     BATCH_STATS,
     BIGINT,
-    DATE,
     HISTORY,
     ID,
     INT,
     LISTINGS,
     PRICES,
-    RUN_ORDER,
     STATS,
     STRING,
     TIMESTAMP,
@@ -40,95 +40,84 @@ from vitrine.sources.tables import literal_table
 
 MAX_RUNS_PER_COMMIT = 100
 
-_RUN = {"run_id": BIGINT, "as_of": DATE, "run_ts": TIMESTAMP, "outcome": STRING}
-_SCHEDULE = struct_of({**_RUN, "run_no": INT, "next_run_ts": TIMESTAMP})
-_COUNTS = ["listings", "prices", "stats", "history", "deactivated"]
-_COUNTED_AS = {BATCH_LISTINGS: ("listings", "history"), BATCH_PRICES: ("prices",), BATCH_STATS: ("stats",)}
-
-LOAD_LOG = Table("load_log", {**_RUN, **dict.fromkeys(_COUNTS, BIGINT)}, key=("run_id",))
 LOAD_FAULTS = Table(
     "load_faults",
     {"table_name": STRING, "run_id": BIGINT, "seq": BIGINT, ID: STRING, "column_name": STRING, "rule": STRING},
 )
 
-BatchSource = Callable[[Sequence[int]], Batch]
+_SCHEDULE = struct_of(RUN_OUTCOME | {"run_no": INT, "next_run_ts": TIMESTAMP})
 
 
 @dataclass(frozen=True)
-class Load:
-    """The writes that apply some runs, and a label under which a stopped attempt can be resumed."""
-
-    label: str
-    writes: list[Write]
-
-
-def load_runs(
-    store: Store,
-    runs: DataFrame,
-    source: BatchSource,
-    runs_per_commit: int = MAX_RUNS_PER_COMMIT,
-    origin: str = "batch",
-) -> None:
-    """Apply those of `runs` that the store has not logged.
+class Loader:
+    """Loads runs into `store`, taking the batch of a list of run ids from `source`.
 
-    `source` gives the batch of a list of run ids. `origin` names that source with its settings, so that
-    a restart reuses only what was written from the same input.
+    `origin` names that source with its settings, so that a restart reuses only what was written from
+    the same input. `keep_unseen` skips the soft delete, for runs that are known to be incomplete.
     """
-    while waiting := waiting_runs(store, runs, runs_per_commit):
-        load = plan_load(store, waiting, source, origin)
-        store.commit(load.writes, load.label)
-
-
-def waiting_runs(store: Store, runs: DataFrame, limit: int) -> list[Row]:
-    """The earliest runs that are not in the load log yet."""
-    return runs.join(store.read(LOAD_LOG), "run_id", "left_anti").orderBy(*RUN_ORDER).take(limit)
-
-
-def last_loaded_run(store: Store) -> Row | None:
-    loaded = store.read(LOAD_LOG).where("outcome = 'loaded'")
-    return loaded.orderBy(*map(F.desc, RUN_ORDER)).first()
-
 
-def load_report(store: Store) -> DataFrame:
-    """What became of every run: its outcome, the keys it wrote per table and the listings it deactivated."""
-    return store.read(LOAD_LOG).drop("run_ts")
+    store: Store
+    source: Callable[[Sequence[int]], Batch]
+    origin: str = "batch"
+    keep_unseen: bool = False
 
+    def load(self, runs: DataFrame, runs_per_commit: int = MAX_RUNS_PER_COMMIT) -> None:
+        """Apply those of `runs` that the store has not logged."""
+        while waiting := waiting_runs(self.store, runs, runs_per_commit):
+            load = Load(self, waiting)
+            self.store.commit(load.writes(), load.label)
 
-def plan_load(store: Store, runs: Sequence[Row], source: BatchSource, origin: str = "batch") -> Load:
-    """Plan the writes for consecutive runs, without changing the store."""
-    run_ids = [run.run_id for run in runs]
-    batch = source(run_ids)
-    entries = _schedule(runs, batch, last_loaded_run(store))
-    # One short row per run of this commit.
-    schedule = F.broadcast(literal_table(store.spark, entries, _SCHEDULE))
-    loaded = schedule.where("outcome = 'loaded'")
-    stored = store.read(LISTINGS)
-    rows = {table: loadable(part, loaded) for table, part in batch.parts().items()}
-    first_run_ts = next((entry["run_ts"] for entry in entries if entry["outcome"] == "loaded"), None)
 
-    def listings() -> Write:
-        missed_at = F.lit(first_run_ts.isoformat()).cast(TIMESTAMP)
-        return Write(LISTINGS, upserts.sync_listings(stored, rows[BATCH_LISTINGS], missed_at))
-
-    def prices() -> Write:
-        return Write(PRICES, upserts.upsert_prices(store.read(PRICES), rows[BATCH_PRICES]))
-
-    def stats() -> Write:
-        return upserts.upsert_days(store, STATS, upserts.child_changes(rows[BATCH_STATS], STATS))
-
-    def history() -> Write:
-        return upserts.upsert_days(store, HISTORY, upserts.child_changes(rows[BATCH_LISTINGS], HISTORY))
-
-    def faults() -> Write:
-        return Write(LOAD_FAULTS, constraint_faults(batch, stored, loaded), "append")
-
-    def log() -> Write:
-        return Write(LOAD_LOG, stack([store.read(LOAD_LOG), _log_lines(schedule, stored, rows)]))
-
-    merges = {listings: BATCH_LISTINGS, prices: BATCH_PRICES, stats: BATCH_STATS, history: BATCH_LISTINGS}
-    steps = [step for step, part in merges.items() if first_run_ts and part in rows]
-    digest = hashlib.sha256(repr([run_ids, [table.name for table in rows]]).encode()).hexdigest()
-    return Load(f"{origin}-{digest[:12]}", concurrently(store.spark, [*steps, faults, log]))
+class Load:
+    """What one commit does for some consecutive runs. Planning it does not change the store."""
+
+    def __init__(self, loader: Loader, runs: Sequence[Row]):
+        run_ids = [run.run_id for run in runs]
+        self._store, self._keep_unseen = loader.store, loader.keep_unseen
+        self._batch = loader.source(run_ids)
+        self._stored = self._store.read(LISTINGS)
+
+        entries = _schedule(runs, self._batch, last_loaded_run(self._store))
+        self._run_times = [entry["run_ts"] for entry in entries if entry["outcome"] == "loaded"]
+        # One short row per run of this commit.
+        self._runs = F.broadcast(literal_table(self._store.spark, entries, _SCHEDULE))
+        self._loaded_runs = self._runs.where("outcome = 'loaded'")
+        self._rows = {table: loadable(part, self._loaded_runs) for table, part in self._batch.parts().items()}
+
+        inputs = repr([run_ids, [table.name for table in self._rows], self._keep_unseen])
+        self.label = f"{loader.origin}-{hashlib.sha256(inputs.encode()).hexdigest()[:12]}"
+
+    def writes(self) -> list[Write]:
+        """The writes of the raw tables that the batch has rows for, of the faults and of the log."""
+        merges = [
+            (BATCH_LISTINGS, self._listings),
+            (BATCH_PRICES, self._prices),
+            (BATCH_STATS, partial(self._snapshots, STATS)),
+            (BATCH_LISTINGS, partial(self._snapshots, HISTORY)),
+        ]
+        steps = [partial(merge, self._rows[part]) for part, merge in merges if self._run_times and part in self._rows]
+        return concurrently(self._store.spark, [*steps, self._faults, self._log])
+
+    def _listings(self, rows: DataFrame) -> Write:
+        if self._keep_unseen:
+            return Write(LISTINGS, upserts.upsert_listings(self._stored, upserts.listing_changes(rows)))
+        first_run_ts = F.lit(self._run_times[0].isoformat()).cast(TIMESTAMP)
+        return Write(LISTINGS, upserts.sync_listings(self._stored, rows, first_run_ts))
+
+    def _prices(self, rows: DataFrame) -> Write:
+        return Write(PRICES, upserts.upsert_prices(self._store.read(PRICES), rows))
+
+    def _snapshots(self, table: Table, rows: DataFrame) -> Write:
+        return upserts.upsert_days(self._store, table, upserts.child_changes(rows, table))
+
+    def _faults(self) -> Write:
+        return Write(LOAD_FAULTS, constraint_faults(self._batch, self._stored, self._loaded_runs), "append")
+
+    def _log(self) -> Write:
+        missed = upserts.count_deactivations(self._stored, self._rows[BATCH_LISTINGS])
+        deactivations = missed.join(self._runs, "run_no").select("run_id", "deactivated")
+        lines = log_lines(self._runs, self._rows, deactivations.limit(0) if self._keep_unseen else deactivations)
+        return Write(LOAD_LOG, stack([self._store.read(LOAD_LOG), lines]))
 
 
 def _schedule(runs: Sequence[Row], batch: Batch, last_loaded: Row | None) -> list[dict]:
@@ -149,16 +138,3 @@ def _schedule(runs: Sequence[Row], batch: Batch, last_loaded: Row | None) -> lis
     for run_no, (entry, successor) in enumerate(zip_longest(loaded, loaded[1:]), start=1):
         entry.update(run_no=run_no, next_run_ts=successor and successor["run_ts"])
     return entries
-
-
-def _log_lines(schedule: DataFrame, stored: DataFrame, rows: dict[Table, DataFrame]) -> DataFrame:
-    deactivations = upserts.count_deactivations(stored, rows[BATCH_LISTINGS])
-    tallies = [
-        schedule.withColumns(dict.fromkeys(_COUNTS, F.lit(0))),
-        deactivations.join(schedule, "run_no").select("run_id", "deactivated"),
-    ]
-    for table, part in rows.items():
-        keys = part.select(*table.key).distinct()
-        tallies.append(keys.select("run_id", *(F.lit(1).alias(name) for name in _COUNTED_AS[table])))
-    details = (F.max(name).alias(name) for name in ("as_of", "run_ts", "outcome"))
-    return stack(tallies).groupBy("run_id").agg(*details, *(F.sum(name).alias(name) for name in _COUNTS))

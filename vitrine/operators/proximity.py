@@ -41,7 +41,7 @@ def _cell_side(radius_m: int) -> float:
 
 def _search_radii(spots: DataFrame, radius_m: int, crowd: int) -> list[int]:
     def is_crowded(radius: int) -> bool:
-        cells = spots.groupBy(geo.cell_of(F.col("point"), _cell_side(radius))).count()
+        cells = _in_cells(spots, _cell_side(radius)).groupBy("cell").count()
         return not cells.where(F.col("count") > crowd).isEmpty()
 
     radii = [radius_m]
@@ -53,7 +53,7 @@ def _search_radii(spots: DataFrame, radius_m: int, crowd: int) -> list[int]:
 def _nearest_within(searching: DataFrame, spots: DataFrame, k: int, radius_m: int) -> DataFrame:
     side, point = _cell_side(radius_m), F.col("point")
     probes = searching.select("spot", point.alias("origin"), F.explode(geo.cells_around(point, side)).alias("cell"))
-    targets = spots.select("point", "members", geo.cell_of(point, side).alias("cell"))
+    targets = _in_cells(spots, side).select("cell", "point", "members")
     candidates = (
         lookup(targets, probes, ["cell"], "inner", spread_by=["point"])
         .withColumn("distance_m", F.floor(geo.distance_between(F.col("origin"), point) + 0.5).cast("int"))
@@ -73,7 +73,7 @@ def links_within(spots: DataFrame, radius_m: float, witnesses: int = WITNESSES_P
     reach = geo.chord_of(radius_m)
     side = reach / math.sqrt(3) * 0.999
     cells = working_table(_summarize_cells(spots, side, witnesses))
-    members = spots.withColumn("cell", geo.cell_of(F.col("point"), side))
+    members = _in_cells(spots, side)
     leaders = cells.select("cell", F.col("leader").alias("other"))
     edges = [lookup(members, leaders, ["cell"], "inner", spread_by=["spot"]).selectExpr("spot AS one", "other")]
 
@@ -81,17 +81,22 @@ def links_within(spots: DataFrame, radius_m: float, witnesses: int = WITNESSES_P
     while True:
         compared = working_table(_compare_cells(pairs, reach, witnesses))
         edges.append(compared.where("is_linked").select("one", "other").distinct())
-        undecided = compared.where("NOT is_linked")
+        undecided = compared.where("NOT is_linked").join(edges[-1], ["one", "other"], "left_anti")
         if undecided.isEmpty():
             return stack(edges)
+        involved = undecided.select(F.explode(F.array("one_cell", "other_cell")).alias("cell")).distinct()
+        spots = working_table(lookup(_in_cells(spots, side), involved, ["cell"], "left_semi", spread_by=["spot"]))
         side /= _ZOOM
-        finer = working_table(_summarize_cells(spots, side, witnesses))
-        pairs = _split(undecided.join(edges[-1], ["one", "other"], "left_anti"), finer)
+        pairs = _split(undecided, working_table(_summarize_cells(spots, side, witnesses)))
+
+
+def _in_cells(spots: DataFrame, side: float) -> DataFrame:
+    return spots.withColumn("cell", geo.cell_of(F.col("point"), side))
 
 
 def _summarize_cells(spots: DataFrame, side: float, witnesses: int) -> DataFrame:
     """Each occupied cell's lowest spot, and a `summary` of its size, bounding box and witnesses."""
-    placed = spots.withColumn("cell", geo.cell_of(F.col("point"), side))
+    placed = _in_cells(spots, side)
     boxes = placed.groupBy("cell").agg(
         F.min("spot").alias("leader"),
         F.count("*").alias("size"),

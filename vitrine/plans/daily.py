@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from vitrine.defaults import PAGE_LIMIT
 from vitrine.ingest.crawl import build_batch, read_feeds
 from vitrine.load.batches import Batch
-from vitrine.load.loader import last_loaded_run, load_report, load_runs
+from vitrine.load.loader import Loader
+from vitrine.load.log import last_loaded_run, load_report
 from vitrine.models.catalog import MODEL_SOURCES, build_models
 from vitrine.models.reports import store_summary
 from vitrine.plans.publishing import publish_models
@@ -15,13 +16,15 @@ from vitrine.plans.raw_store import read_raw_tables
 from vitrine.sources.store import Store
 
 
-def load_crawls(store: Store, data_dir: str, runs: DataFrame, page_limit: int = PAGE_LIMIT) -> None:
+def load_crawls(
+    store: Store, data_dir: str, runs: DataFrame, page_limit: int = PAGE_LIMIT, keep_unseen: bool = False
+) -> None:
     """Parse and load those of `runs` that have fully landed in `data_dir` and are not loaded yet."""
 
     def parse(run_ids: Sequence[int]) -> Batch:
         return build_batch(Store.scratch(store.spark), read_feeds(store.spark, data_dir, run_ids), page_limit)
 
-    load_runs(store, runs.where("status = 'landed'"), parse, origin=f"crawl{page_limit}")
+    Loader(store, parse, f"crawl{page_limit}", keep_unseen).load(runs.where("status = 'landed'"))
 
 
 def refresh_marts(store: Store) -> None:
@@ -42,9 +45,11 @@ def run_daily(store: Store, data_dir: str, runs: DataFrame, page_limit: int = PA
     return load_report(store)
 
 
-def load_and_summarize(store: Store, data_dir: str, run: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
+def load_and_summarize(
+    store: Store, data_dir: str, run: DataFrame, page_limit: int = PAGE_LIMIT, keep_unseen: bool = False
+) -> DataFrame:
     """Load one crawl, leave the marts alone, and summarize the store. A refused crawl gives no lines."""
-    load_crawls(store, data_dir, run, page_limit)
+    load_crawls(store, data_dir, run, page_limit, keep_unseen)
     summary = store_summary(*read_raw_tables(store).values())
     was_refused = load_report(store).where("outcome = 'loaded'").join(run, "run_id", "left_semi").isEmpty()
     return summary.limit(0) if was_refused else summary

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.defaults import AS_OF, PAGE_LIMIT, RETENTION_CUTOFF
-from vitrine.load import loader
 from vitrine.load.batches import read_batch, waiting_rows
+from vitrine.load.loader import Load, Loader
+from vitrine.load.log import load_report, waiting_runs
 from vitrine.models import marts, reports, staging
 from vitrine.models.catalog import MODEL_SOURCES, build_models
 from vitrine.plans import daily, publishing, raw_store
@@ -46,15 +47,15 @@ def crawl_load_report(
 def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every waiting batch and report on each run."""
     store = seeded_store(spark, data_dir)
-    loader.load_runs(store, _runs(spark, data_dir, "parsed"), partial(read_batch, spark, data_dir))
-    return loader.load_report(store)
+    Loader(store, partial(read_batch, spark, data_dir)).load(_runs(spark, data_dir, "parsed"))
+    return load_report(store)
 
 
 def load_listings_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting listing records without prices or stats, and count the store."""
     store = seeded_store(spark, data_dir)
     source = partial(read_batch, spark, data_dir, tables=[BATCH_LISTINGS])
-    loader.load_runs(store, _runs(spark, data_dir, "parsed"), source)
+    Loader(store, source).load(_runs(spark, data_dir, "parsed"))
     return reports.store_counts(*raw_store.read_raw_tables(store).values())
 
 
@@ -63,13 +64,14 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir)
     runs, source = _runs(spark, data_dir, "parsed"), partial(read_batch, spark, data_dir)
 
-    loader.load_runs(store, runs.orderBy(*RUN_ORDER).limit(1), source)
-    if second_run := loader.waiting_runs(store, runs, 1):
-        stopped = loader.plan_load(store, second_run, source)
-        store.stage([write for write in stopped.writes if write.table in (LISTINGS, PRICES)], stopped.label)
+    loader = Loader(store, source)
+    loader.load(runs.orderBy(*RUN_ORDER).limit(1))
+    if second_run := waiting_runs(store, runs, 1):
+        stopped = Load(loader, second_run)
+        store.stage([write for write in stopped.writes() if write.table in (LISTINGS, PRICES)], stopped.label)
 
     restarted = Store(spark, store.root)
-    loader.load_runs(restarted, runs, source, runs_per_commit=1)
+    Loader(restarted, source).load(runs, runs_per_commit=1)
     return reports.listing_footprints(*raw_store.read_raw_tables(restarted).values())
 
 
