@@ -1,5 +1,7 @@
 """Listings compared by their audience: the seven age and gender rates of their latest snapshot."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,11 +13,15 @@ from vitrine.learning.training import in_stable_order
 from vitrine.models.staging import active_listings
 from vitrine.operators.neighbors import nearest_neighbors
 from vitrine.schemas import DAY, ID, RATES
+from vitrine.session import concurrently
 from vitrine.sources.scratch import checkpoint
 
 # Profiles are held in hundredths of a percent, so that their sums and distances are exact.
 _SCALE = 100
 
+# A single start of k-means can put two centres into one audience and none into another.
+_STARTS = 4
+
 
 def _profiles(stats: DataFrame) -> DataFrame:
     vector = F.array(*((rate_or_zero(name) * _SCALE).cast("int") for name in RATES))
@@ -33,20 +39,26 @@ def similar_audiences(listings: DataFrame, stats: DataFrame, k: int = 5) -> Data
     return nearest.select(F.col("id").alias(ID), "position", "neighbor_id", _distance(F.col("squared_distance")))
 
 
+def _learn_centres(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """The distinct centres of the best of several k-means fits, in a fixed order."""
+    size = profiles.count()
+    if not size:
+        return [[0.0] * len(RATES)]
+    training = in_stable_order(profiles, ID, size).select(array_to_vector(F.col("vector")).alias("features"))
+    fits = [partial(KMeans(k=k, seed=seed + start, tol=1.0).fit, training) for start in range(_STARTS)]
+    best = min(concurrently(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return sorted(map(list, {tuple(centre.tolist()) for centre in best.clusterCenters()}))
+
+
 def audience_segments(stats: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     """Learn k typical audiences by k-means, and give each listing its nearest one."""
     profiles = checkpoint(_profiles(stats))
-    centres = [[0.0] * len(RATES)]
-    if size := profiles.count():
-        training = in_stable_order(profiles, ID, size).select(array_to_vector(F.col("vector")).alias("features"))
-        model = KMeans(k=k, seed=seed, tol=1.0).fit(training)
-        centres = sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
 
     def gap_to(centre: Column, segment: Column) -> Column:
         squares = F.zip_with("vector", centre, lambda own, typical: F.pow(own - typical, 2))
         squared = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
         return F.struct(squared.alias("squared"), segment.alias("segment"))
 
-    nearest = F.array_min(F.transform(F.lit([list(centre) for centre in centres]), gap_to))
+    nearest = F.array_min(F.transform(F.lit(_learn_centres(profiles, k, seed)), gap_to))
     assigned = profiles.withColumn("nearest", nearest)
     return assigned.select(ID, DAY, "nearest.segment", _distance(F.col("nearest.squared")))

@@ -12,6 +12,7 @@ A store has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +29,7 @@ from vitrine.session import concurrently
 from vitrine.sources.files import Folder
 from vitrine.sources.scratch import new_folder
 
-_MANIFESTS = "_manifests"
+_MAX_COMMITS = 10**9
 _UNWRITTEN = {"folders": [], "adopted": None}
 
 
@@ -65,8 +66,10 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.root
         self._manifest = {"commit": 0, "label": None, "progress": {}, "tables": {}}
-        if manifests := self._folder.names(_MANIFESTS, "commit-"):
-            self._manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
+        if self._has_commit(1):
+            # Commits are numbered without gaps, so the last is found without listing years of them.
+            last = bisect_left(range(1, _MAX_COMMITS), True, key=lambda number: not self._has_commit(number))
+            self._manifest = json.loads(self._folder.read_text(_manifest_path(last)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -130,6 +133,9 @@ class Store:
         staged = zip(writes, self.stage(writes, label))
         self._publish({write.table: self._entry_after(write, written) for write, written in staged}, label, progress)
 
+    def _has_commit(self, number: int) -> bool:
+        return self._folder.exists(_manifest_path(number))
+
     def _entry(self, table: Table) -> dict:
         return self._manifest["tables"].get(table.name, _UNWRITTEN)
 
@@ -183,10 +189,14 @@ class Store:
             "progress": {**self.progress, **(progress or {})},
             "tables": self._manifest["tables"] | declared,
         }
-        self._folder.create_text(f"{_MANIFESTS}/commit-{manifest['commit']:09d}.json", json.dumps(manifest))
+        self._folder.create_text(_manifest_path(manifest["commit"]), json.dumps(manifest))
         self._manifest = manifest
 
 
+def _manifest_path(number: int) -> str:
+    return f"_manifests/commit-{number:09d}.json"
+
+
 def _value(folder: str) -> str:
     """The partition value that a folder's name ends in."""
     return folder.rpartition("=")[2]
