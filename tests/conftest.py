@@ -9,7 +9,8 @@ from tests.support import write_tables
 from vitrine.session import build_session, setting
 from vitrine.sources.store import Store
 
-JVM_OPTIONS = "-XX:+UseParallelGC -Xms4g -Xmn1g -XX:ReservedCodeCacheSize=512m"
+# The default charset is ASCII, as under the POSIX locale, so that any dependence on it shows.
+JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:+UseParallelGC -Xms4g -Xmn1g -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

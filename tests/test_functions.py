@@ -1,9 +1,11 @@
 """The column rules against cases worked out by hand. All text, the broken text too, is made up for the tests."""
 
 import json
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -108,12 +110,48 @@ def test_json_readers(spark, reader):
 
 
 def test_only_one_complete_document_is_json(spark):
-    broken = ["", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}']
+    broken = ["", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "{},0]", "{1: 2}", '{"a": "1}']
+    broken += ['"a\tb"', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}']
     valid = ["{}", " \n[1]\t", '{"a": 1, "a": 2}', "null"]
     is_valid = evaluate(spark, J.parse_document(F.col("v")).isNotNull(), broken + valid)
     assert is_valid == [False] * len(broken) + [True] * len(valid)
 
 
+def test_damaged_documents_are_read_as_a_strict_parser_reads_them(spark):
+    def strictly(source):
+        try:
+            return [json.loads(source, parse_constant=int)]
+        except ValueError:
+            return None
+
+    def damaged(source):
+        for _ in range(random.randrange(3)):
+            at = random.randrange(len(source))
+            source = source[:at] + random.choice(["", *'"\\|:,{}[]0-.e \n']) + source[at + random.randrange(3) :]
+        return source
+
+    random = Random(1)
+    value = {"빛|": ["🎟", '"|1|"', "\\", "\\uD83C\\uDF9F", "", -1.5e-9, 10**30, None], "": {"1": True, "x": []}}
+    sources = [damaged(json.dumps(value, ensure_ascii=random.random() < 0.5)) for _ in range(5000)]
+    read_back = evaluate(spark, J.to_json(J.parse_document(F.col("v"))), sources)
+    for source, result in zip(sources, read_back):
+        expected = strictly(source)
+        assert (result is None) == (expected is None), source
+        has_half_an_emoji = re.search("[\ud800-\udfff]", json.dumps(expected, ensure_ascii=False))
+        assert result is None or has_half_an_emoji or strictly(result) == expected, source
+
+
+def test_a_repeated_member_has_its_last_value(spark):
+    member = J.members(J.parse_document(F.col("v")), "a")["a"]
+    assert evaluate(spark, J.text(member), ['{"a": 1, "A": 3, "a": 2}', '{"A": 3}']) == ["2", ""]
+
+
+def test_a_long_string_of_escapes_is_read_to_its_end(spark):
+    value = '"\\\n' * 300_000
+    documents = [json.dumps(value), json.dumps(value)[:-1]]
+    assert evaluate(spark, J.string(J.parse_document(F.col("v"))), documents) == [value, None]
+
+
 def test_long_text_is_cleaned_to_its_end(spark):
     hours = "안내 " * 200_000 + "관람시간: 10시" + " " * 500_000 + "~ 18시"
     assert evaluate(spark, text.clean_hours(F.col("v")), [hours]) == ["10시 ~ 18시"]

@@ -34,7 +34,7 @@ def test_a_mart_reads_only_what_it_needs(plan_of):
 def test_a_feed_is_filtered_at_the_scan_parsed_once_and_shuffled_once(plan_of, name):
     plan = plan_of(name)
     assert "EqualTo(feed," in plan
-    assert len(re.findall(r"parseJson\(body", plan)) == 1
+    assert len(re.findall(r"regexp_replace\(body", plan)) == 1
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
     assert "partial_max_by" in plan
 

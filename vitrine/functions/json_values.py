@@ -1,115 +1,131 @@
 """Typed reading of loosely typed JSON.
 
-Feeds send the same member as a number, a string or null, or leave it out. Documents are therefore
-decoded to VARIANT, which keeps these cases apart, and each reader below takes one VARIANT value.
-A missing member is SQL null, while JSON null is a value.
-"""
+Feeds send the same member as a number, a string or null, or leave it out, and any branch may have the
+wrong shape. `from_json` would blur the first and lose the siblings of the second. So `parse_document`
+marks the scalars, documents are opened one level at a time, and every value is a string that shows
+its own type:
+
+    |text    a string             1.50|    a number as written     true|  false|  null|
+    {...}    an unopened object   [...]    an unopened array       SQL null: a missing member
 
-from collections.abc import Sequence
+VARIANT is no substitute: it sorts members, respells numbers and, in Spark 4.1, decodes text in the
+JVM's default charset, which ruins Korean on a cluster with the POSIX locale.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import non_empty
+from vitrine.functions.arrays import bind
 
 _JSON_INTEGER = r"-?(?:0|[1-9]\d*)"
 _JSON_NUMBER = _JSON_INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_LOOSE_INTEGER = r"(?U)\s*([+-]?[0-9]+)\s*"
-_LOOSE_NUMBER = r"\s*([+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*"
+_LOOSE_INTEGER = r"(?U:\s*[+-]?[0-9]+\s*)"
+_LOOSE_NUMBER = r"\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*"
 
-# A type to which nested values convert at almost no cost, for counting them.
-_UNREAD = "struct<_:variant>"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_SCALAR = rf'"(?<!\\")({_STRING_BODY})"|((?>{_JSON_NUMBER}|true|false|null))(?!\s*:)'
+_MARKED_SCALAR = rf'(")\|({_STRING_BODY}")|"([^"|]++)\|"'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_TYPES_BY_FIRST_CHARACTER = {"|": "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
 
-def parse_document(text: Column) -> Column:
+
+def parse_document(json_text: Column) -> Column:
     """Exactly one complete JSON value, else null.
 
-    Spark stops reading after the first value. Counting the text as the head of a longer array
-    exposes anything that trails it.
+    Spark stops reading after the first value, so the text is read as an array that ends in a bare 0.
+    Marked text holds no bare number, so that 0 comes second only if nothing trails the value.
     """
-    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0,0]"))) == 3
-    return F.when(is_alone, F.try_parse_json(text))
-
+    wrapped = F.concat(F.lit("["), F.regexp_replace(json_text, _SCALAR, '"$2|$1"'), F.lit(",0]"))
+    return bind(F.from_json(wrapped, "array<string>", _STRICT), lambda read: F.when(F.get(read, 1) == "0", read[0]))
 
-def quote_numbers(text: Column, members: Sequence[str]) -> Column:
-    """Quote numbers given for text members, so that decoding does not respell 1.50 as 1.5."""
-    pattern = rf'("(?:{"|".join(members)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-    return F.regexp_replace(text, pattern, '$1"$2"')
 
+def to_json(container: Column) -> Column:
+    """An object or array as plain JSON text, with its members in order and Unicode unescaped."""
+    plain = F.regexp_replace(container, _MARKED_SCALAR, "$1$2$3")
+    # Only emoji are still escaped. Quoting the text, except for their escapes, and reading it back resolves them.
+    quoted = F.regexp_replace(F.to_json(F.array(plain)), r"\\(\\uD[89AB]\w\w)\\(\\uD[C-F]\w\w)", "$1$2")
+    return F.from_json(quoted, "array<string>")[0]
 
-def object_with(*members: str) -> str:
-    """The Spark type of a JSON object whose members are still to be read."""
-    return f"struct<{','.join(f'{member}:variant' for member in members)}>"
 
+def is_object(value: Column) -> Column:
+    return value.startswith("{")
 
-def at(document: Column, path: str, kind: str = "variant") -> Column:
-    """The value at a path. Parts that do not have the shape of `kind` are null; their siblings stay."""
-    return F.try_variant_get(document, path, kind)
 
+def is_array(value: Column) -> Column:
+    return value.startswith("[")
 
-def member_count(value: Column) -> Column:
-    """The size of an object; null for anything else."""
-    return F.array_size(F.map_keys(at(value, "$", f"map<string,{_UNREAD}>")))
 
-
-def element_count(value: Column) -> Column:
-    """The size of an array; null for anything else."""
-    return F.array_size(at(value, "$", f"array<{_UNREAD}>"))
+def is_empty(value: Column) -> Column:
+    """Missing, null, "", {} or []."""
+    return value.isNull() | value.isin("null|", "|", "{}", "[]")
 
 
 def type_name(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
-    kind = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return F.when(kind == "void", "null").when(kind.isin("bigint", "decimal", "double"), "number").otherwise(kind)
+    known = (F.when(value.startswith(first), name) for first, name in _TYPES_BY_FIRST_CHARACTER.items())
+    return F.coalesce(*known, F.lit("number"))
+
+
+def members(value: Column, *names: str) -> Column:
+    """Some members of an object, as a struct; null for anything else."""
+    marked, plain = (",".join(f"`{prefix}{name}`:string" for name in names) for prefix in ("|", ""))
+    return F.from_json(F.when(is_object(value), value), f"struct<{marked}>").cast(f"struct<{plain}>")
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def entries(value: Column) -> Column:
+    """The (key, value) pairs of an object in document order; null for anything else. A key reads as a `string`."""
+    return F.map_entries(F.from_json(F.when(is_object(value), value), "map<string,string>"))
 
 
-def _spelled(value: Column, pattern: str, kind: str) -> Column:
-    """The first group of `pattern` as `kind`, if the pattern covers the value's whole text."""
-    return non_empty(F.regexp_extract(value.cast("string"), rf"^{pattern}\z", 1)).try_cast(kind)
+def elements(value: Column) -> Column:
+    """The values of an array; null for anything else."""
+    return F.from_json(F.when(is_array(value), value), "array<string>")
 
 
 def string(value: Column) -> Column:
-    """A JSON string; null for anything else."""
-    return F.when(_is_string(value), value.cast("string"))
+    """A string's text; null for anything else."""
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+
+
+def _number(value: Column, kind: str, quoted: str | None = None, bare: str | None = None) -> Column:
+    """The value as `kind`, if it is a string that matches `quoted` or a number that matches `bare`."""
+    forms = [form for form in (quoted and rf"\|{quoted}", bare and rf"{bare}\|") if form]
+    return F.when(value.rlike(rf"^(?:{'|'.join(forms)})\z"), F.regexp_extract(value, r"[-+.\deE]+", 0).try_cast(kind))
 
 
-def text(value: Column) -> Column:
-    """Any value as text: empty if missing, null if JSON null."""
-    return F.when(value.isNull(), "").otherwise(value.cast("string"))
+def text(value: Column, missing: str | None = "") -> Column:
+    """A scalar as text, numbers as written. JSON null, like an object or an array, gives null."""
+    is_literal = value.endswith("|") & (value != "null|")
+    return string(value).when(is_literal, F.substring_index(value, "|", 1)).when(value.isNull(), missing)
 
 
 def identifier(value: Column) -> Column:
     """A non-empty string, or a non-zero integer as text; null for anything else."""
-    is_integer = F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))")
-    written = value.cast("string")
-    return F.when(_is_string(value), non_empty(written)).when(is_integer, F.nullif(written, F.lit("0")))
+    return F.when(value.rlike(r"(?s)^(?:\|.|-?[1-9]\d*\|)"), text(value))
 
 
 def rank(value: Column) -> Column:
     """An integer in a string, or a truncated number. The bare number 0 means that there is none."""
-    is_given = _spelled(value, f"({_JSON_NUMBER})", "double") != 0
-    return F.when(_is_string(value), _spelled(value, _LOOSE_INTEGER, "int")).when(is_given, value.try_cast("int"))
+    truncated = F.nullifzero(_number(value, "double", bare=_JSON_NUMBER)).try_cast("int")
+    return F.coalesce(truncated, _number(value, "int", quoted=_LOOSE_INTEGER))
 
 
 def measurement(value: Column) -> Column:
     """A number, quoted or not. The bare number 0 means that nothing was measured."""
-    number = _spelled(value, _LOOSE_NUMBER, "double")
-    return F.when(_is_string(value) | (number != 0), number)
+    measured = F.nullifzero(_number(value, "double", bare=_JSON_NUMBER))
+    return F.coalesce(measured, _number(value, "double", quoted=_LOOSE_NUMBER))
 
 
 def amount(value: Column) -> Column:
     """Money written as an integer, quoted or not; null for anything else."""
-    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), _spelled(value, f"({_JSON_INTEGER})", "int"))
+    return _number(value, "int", quoted=_JSON_INTEGER, bare=_JSON_INTEGER)
 
 
 def percentage(value: Column) -> Column:
     """A JSON number, quoted or not; null for anything else."""
-    return _spelled(value, f"({_JSON_NUMBER})", "double")
+    return _number(value, "double", quoted=_JSON_NUMBER, bare=_JSON_NUMBER)
 
 
 def zero_if_missing(value: Column) -> Column:
-    return F.coalesce(value, F.parse_json(F.lit("0")))
+    return F.coalesce(value, F.lit("0|"))

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions import json_values
+from vitrine.functions import json_values as J
+from vitrine.functions.arrays import bind
 from vitrine.functions.numbers import rounded_ratio
-from vitrine.schemas import RATE
+from vitrine.schemas import PRICE_OPTIONS, RATE
 
 # The word that marks a price type as a discount.
 DISCOUNT_MARKER = "할인"
@@ -22,10 +23,6 @@ PRICE_BANDS: Mapping[int, str] = {
 }
 NO_PRICE = "가격 미정"
 
-_OPTION_JSON = (
-    "struct<name:string,price:variant,type:string,seat_grade:string,origin_price:variant,discount_rate:variant>"
-)
-
 
 def paid_prices(options: Column) -> Column:
     """The positive prices of an option array, repeats included."""
@@ -105,10 +102,16 @@ def decode_options(text: Column) -> Column:
     """JSON text as an option array. Unfit members are null; so is text that is not a JSON array."""
 
     def typed(entry: Column) -> Column:
-        return (
-            entry.withField("price", json_values.amount(entry["price"]))
-            .withField("origin_price", json_values.amount(entry["origin_price"]))
-            .withField("discount_rate", json_values.percentage(entry["discount_rate"]).try_cast(RATE))
+        option = F.struct(
+            J.text(entry["name"], missing=None).alias("name"),
+            J.amount(entry["price"]).alias("price"),
+            J.text(entry["type"], missing=None).alias("type"),
+            J.text(entry["seat_grade"], missing=None).alias("seat_grade"),
+            J.amount(entry["origin_price"]).alias("origin_price"),
+            J.percentage(entry["discount_rate"]).try_cast(RATE).alias("discount_rate"),
         )
+        return F.when(entry.isNotNull(), option)
 
-    return F.transform(json_values.at(json_values.parse_document(text), "$", f"array<{_OPTION_JSON}>"), typed)
+    names = PRICE_OPTIONS.elementType.names
+    entries = F.transform(bind(J.parse_document(text), J.elements), lambda entry: J.members(entry, *names))
+    return F.transform(entries, typed)

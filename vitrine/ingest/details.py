@@ -24,25 +24,31 @@ _SUMMARY_RANKS = dict(zip(RANKS, ("dayRank", "weekRank", "monthRank")))
 _BOOKING_RATES = dict(
     zip(RATES, ("age10Rate", "age20Rate", "age30Rate", "age40Rate", "age50Rate", "maleRate", "femaleRate"))
 )
+_SUMMARY_OTHERS = ("playStartDate", "playEndDate", "goodsLargeImageUrl", "goodsSmallImageUrl", "displayTemplate")
 
 
-def _member(path: str) -> Column:
-    return J.at(F.col("payload"), f"$.{path}")
+def _opened(answers: DataFrame, *members: str) -> DataFrame:
+    """Open each payload once, for `_member` and `_string` to read."""
+    return answers.withColumn("members", J.members(F.col("payload"), *members))
 
 
-def _string(path: str) -> Column:
-    return J.string(_member(path))
+def _member(name: str) -> Column:
+    return F.col(f"members.{name}")
+
+
+def _string(name: str) -> Column:
+    return J.string(_member(name))
 
 
 def split_templates(responses: DataFrame) -> DataFrame:
     """The viewing hours and plain-text notice in each summary's HTML blurb."""
-    blurbs = chosen_payloads(responses, "summary").withColumn("blurb", split_blurb(_string("displayTemplate")))
-    return blurbs.select("run_id", ID, "blurb.*")
+    summaries = _opened(chosen_payloads(responses, "summary"), "displayTemplate")
+    return summaries.withColumn("blurb", split_blurb(_string("displayTemplate"))).select("run_id", ID, "blurb.*")
 
 
 def parse_sale_times(responses: DataFrame) -> DataFrame:
     """When ticket sales open and close, in local time."""
-    return chosen_payloads(responses, "summary").select(
+    return _opened(chosen_payloads(responses, "summary"), "saleOpenTime", "saleCloseTime").select(
         "run_id",
         ID,
         compact_minute(_string("saleOpenTime")).alias("sale_opens_at"),
@@ -52,7 +58,8 @@ def parse_sale_times(responses: DataFrame) -> DataFrame:
 
 def parse_summaries(responses: DataFrame) -> DataFrame:
     """Listing details. Hours that the summary leaves empty are taken from its blurb."""
-    decoded = chosen_payloads(responses, "summary", list(_SUMMARY_TEXT.values())).select(
+    members = (*_SUMMARY_TEXT.values(), *_SUMMARY_RANKS.values(), *_SUMMARY_OTHERS)
+    decoded = _opened(chosen_payloads(responses, "summary"), *members).select(
         "run_id",
         ID,
         *(J.text(_member(member)).alias(name) for name, member in _SUMMARY_TEXT.items()),
@@ -72,7 +79,8 @@ def parse_summaries(responses: DataFrame) -> DataFrame:
 
 def parse_places(responses: DataFrame) -> DataFrame:
     """The address and coordinates of each place, however often a run fetched it."""
-    return chosen_payloads(responses, "place", key="place_code").select(
+    answers = chosen_payloads(responses, "place", key="place_code")
+    return _opened(answers, "placeAddress", "latitude", "longitude").select(
         "run_id",
         "place_code",
         J.text(_member("placeAddress")).alias("address"),
@@ -82,12 +90,10 @@ def parse_places(responses: DataFrame) -> DataFrame:
 
 def parse_booking_stats(responses: DataFrame) -> DataFrame:
     """Buyers by age and gender, with the whole payload kept as JSON text."""
-    # Rewriting the text keeps the order of members, but escapes emoji; the decoded value does the reverse.
-    as_sent = F.get_json_object("payload_text", "$")
-    stats_raw = F.when(as_sent.contains(r"\uD"), F.to_json("payload")).otherwise(as_sent)
-    return chosen_payloads(responses, "booking").select(
+    bookings = _opened(chosen_payloads(responses, "booking"), "ageGender")
+    return bookings.withColumn("rates", J.members(_member("ageGender"), *_BOOKING_RATES.values())).select(
         "run_id",
         ID,
-        *(J.measurement(_member(f"ageGender.{member}")).alias(name) for name, member in _BOOKING_RATES.items()),
-        stats_raw.alias("stats_raw"),
+        *(J.measurement(F.col("rates")[member]).alias(name) for name, member in _BOOKING_RATES.items()),
+        J.to_json(F.col("payload")).alias("stats_raw"),
     )

@@ -11,9 +11,6 @@ from vitrine.functions.text import non_empty
 from vitrine.operators.rows import keep_first, unnest
 from vitrine.schemas import ID
 
-# Where a page may hold its items, in order of preference.
-_ITEM_PATHS = ("$", "$.list", "$.data.list")
-
 # The members of an item: those read as text, by the column they fill, and the rest.
 _TEXT_MEMBERS = {
     "title": "goodsName",
@@ -22,14 +19,13 @@ _TEXT_MEMBERS = {
     "age_limit": "ageLimit",
     "category": "subCategoryName",
 }
-_ITEM = J.object_with(
-    "goodsCode", *_TEXT_MEMBERS.values(), "imageUrl", "posterImageUrl", "startDate", "endDate", "weekRank"
-)
+_OTHER_MEMBERS = ("goodsCode", "imageUrl", "posterImageUrl", "startDate", "endDate", "weekRank")
 
 
-def _items(document: Column) -> Column:
-    candidates = F.array(*(J.at(document, path, f"array<{_ITEM}>") for path in _ITEM_PATHS))
-    return F.get(F.filter(candidates, lambda items: F.array_size(items) > 0), 0)
+def _item_array(document: Column, wrapper: Column) -> Column:
+    """The first non-empty array among the document itself, its `list` and its `data.list`."""
+    candidates = F.array(document, wrapper["list"], J.members(wrapper["data"], "list")["list"])
+    return F.get(F.filter(candidates, lambda items: J.is_array(items) & ~J.is_empty(items)), 0)
 
 
 def usable_pages(pages: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
@@ -37,27 +33,28 @@ def usable_pages(pages: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
 
     A refetched page is represented by its last good response.
     """
-    body = J.quote_numbers(F.col("body"), list(_TEXT_MEMBERS.values()))
     good_id = F.when(F.col("items").isNotNull(), F.col("response_id"))
     good_pages = (
         pages.where(F.col("page_no").between(1, page_limit) & (F.col("http_status") < 400))
-        .withColumn("body", body)
         .withColumn("document", J.parse_document(F.col("body")))
-        .withColumn("items", _items(F.col("document")))
+        .withColumn("wrapper", J.members(F.col("document"), "list", "data"))
+        .withColumn("items", _item_array(F.col("document"), F.col("wrapper")))
         .groupBy("run_id", "list_id", "page_no")
         .agg(F.max(good_id).alias("response_id"), F.max_by("items", good_id).alias("items"))
         .where("response_id IS NOT NULL")
     )
     pages_so_far = F.row_number().over(Window.partitionBy("run_id", "list_id").orderBy("page_no"))
-    return good_pages.withColumn("_so_far", pages_so_far).where("_so_far = page_no").drop("_so_far")
+    unbroken = good_pages.withColumn("_so_far", pages_so_far).where("_so_far = page_no").drop("_so_far")
+    return unbroken.withColumn("items", J.elements(F.col("items")))
 
 
 def parse_list_items(pages: DataFrame, page_limit: int = PAGE_LIMIT, site_url: str = SITE_URL) -> DataFrame:
     """One typed row per run and listing, from its first sighting on the usable pages."""
     item = F.col("item")
     text = {name: J.text(item[member]) for name, member in _TEXT_MEMBERS.items()}
+    opened = F.transform("items", lambda value: J.members(value, *_TEXT_MEMBERS.values(), *_OTHER_MEMBERS))
     sightings = (
-        unnest(usable_pages(pages, page_limit), "items", "position", "item")
+        unnest(usable_pages(pages, page_limit).withColumn("items", opened), "items", "position", "item")
         .withColumn(ID, J.identifier(item["goodsCode"]))
         .where(F.col(ID).isNotNull())
         .select(

@@ -4,11 +4,13 @@ One response holds all options of a listing. They stay together in one array unt
 for, so their order costs no sort and `prices_raw` needs no regrouping.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import json_values as J
-from vitrine.functions.arrays import bind, flat_map
+from vitrine.functions.arrays import flat_map
 from vitrine.functions.prices import complete_discount
 from vitrine.ingest.responses import chosen_payloads
 from vitrine.operators.rows import unnest
@@ -17,9 +19,13 @@ from vitrine.schemas import ID, RATE
 LISTING = ["run_id", ID]
 
 # The members of an item in each feed.
-_OPTION_TEXT = ("seatGrade", "priceGrade", "priceGradeName", "priceTypeCode")
-_OPTION = J.object_with(*_OPTION_TEXT, "salesPrice", "originPrice", "discountRate")
-_BEST_PRICE = J.object_with("priceGrade", "originPrice", "discountRate")
+_BEST_PRICE = ("priceGrade", "originPrice", "discountRate")
+_OPTION = ("seatGrade", "priceGrade", "priceGradeName", "priceTypeCode", "salesPrice", "originPrice", "discountRate")
+
+
+def _items(array: Column, members: Sequence[str]) -> Column:
+    """The items of a JSON array, opened. One that is not an object is null."""
+    return F.transform(J.elements(array), lambda item: J.members(item, *members))
 
 
 def _stated_discount(item: Column) -> list[Column]:
@@ -36,7 +42,7 @@ def parse_best_prices(responses: DataFrame) -> DataFrame:
     """
     item = F.col("item")
     answers = chosen_payloads(responses, "best_prices")
-    items = answers.select(*LISTING, J.at(F.col("payload"), "$", f"array<{_BEST_PRICE}>").alias("items"))
+    items = answers.select(*LISTING, _items(F.col("payload"), _BEST_PRICE).alias("items"))
     grades = (
         unnest(items, "items", "position", "item")
         .withColumn("price_grade", J.string(item["priceGrade"]))
@@ -55,24 +61,14 @@ def parse_best_prices(responses: DataFrame) -> DataFrame:
     )
 
 
-def _branches_in_order(payload_text: Column) -> Column:
-    """The (seat, type) names in document order. They come from the text, as VARIANT sorts members."""
-
-    def types_of(seat: Column) -> Column:
-        names = F.json_object_keys(seat["value"])
-        return F.transform(names, lambda name: F.struct(seat["key"].alias("seat"), name.alias("type")))
-
-    return F.array_distinct(flat_map(F.map_entries(F.from_json(payload_text, "map<string,string>")), types_of))
-
-
-def _option(branch: Column, item: Column) -> Column:
+def _option(seat: Column, kind: Column, item: Column) -> Column:
     return F.struct(
         J.text(item["seatGrade"]).alias("seat_grade"),
-        branch["seat"].alias("seat_grade_name"),
+        J.string(seat["key"]).alias("seat_grade_name"),
         J.text(item["priceGrade"]).alias("price_grade"),
         J.text(item["priceGradeName"]).alias("price_grade_name"),
         J.text(item["priceTypeCode"]).alias("price_type_code"),
-        branch["type"].alias("price_type_name"),
+        J.string(kind["key"]).alias("price_type_name"),
         J.amount(item["salesPrice"]).alias("sales_price"),
         *_stated_discount(item),
         item["priceGradeName"].isNotNull().alias("is_named"),
@@ -82,15 +78,15 @@ def _option(branch: Column, item: Column) -> Column:
 def parse_price_lists(responses: DataFrame) -> DataFrame:
     """Each listing's priced `options` in document order. A wrongly shaped branch costs only itself."""
 
-    def options_of(seats: Column) -> Column:
+    def options_of(seat: Column) -> Column:
         return flat_map(
-            _branches_in_order(F.col("payload_text")),
-            lambda branch: F.transform(seats[branch["seat"]][branch["type"]], lambda item: _option(branch, item)),
+            J.entries(seat["value"]),
+            lambda kind: F.transform(_items(kind["value"], _OPTION), lambda item: _option(seat, kind, item)),
         )
 
-    options = bind(J.at(F.col("payload"), "$", f"map<string,map<string,array<{_OPTION}>>>"), options_of)
+    options = flat_map(J.entries(F.col("payload")), options_of)
     priced = F.filter(options, lambda option: option["sales_price"].isNotNull())
-    return chosen_payloads(responses, "prices", _OPTION_TEXT).select(*LISTING, priced.alias("options"))
+    return chosen_payloads(responses, "prices").select(*LISTING, priced.alias("options"))
 
 
 def complete_price_lists(price_lists: DataFrame, best_prices: DataFrame) -> DataFrame:

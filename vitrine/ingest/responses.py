@@ -12,38 +12,32 @@ REQUEST = ("run_id", "feed", "request_key")
 
 
 def grade_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's `outcome`, its decoded `payload` and that payload's text. No body can fail this.
+    """Add each response's `outcome` and its `payload`, as `json_values` reads it. No body can fail this.
 
     A payload normally sits in an envelope that reports success. The price feed may leave the envelope
     out, and the booking feed may encode its payload a second time, as a string.
     """
-    feed, document, sent = F.col("feed"), F.col("_document"), F.col("_sent")
+    feed, document, envelope, sent, payload = map(F.col, ("feed", "_document", "_envelope", "_sent", "payload"))
     answered = F.col("http_status") < 400
-    is_bare = F.col("_is_bare")
-    is_encoded = (feed == "booking") & F.col("_members").isNull()
-
+    is_bare = (feed == "prices") & envelope["common"].isNull()
+    encoded = F.when(feed == "booking", J.parse_document(J.string(sent)))
     unwrapped = (
         responses.withColumn("_document", F.when(answered, J.parse_document(F.col("body"))))
-        .withColumn("_is_bare", (feed == "prices") & J.at(document, "$.common").isNull())
-        .withColumn("_sent", F.when(is_bare, document).otherwise(J.at(document, "$.data")))
-        .withColumns({"_members": J.member_count(sent), "_elements": J.element_count(sent)})
-        .withColumn("payload", F.when(is_encoded, J.parse_document(J.string(sent))).otherwise(sent))
-    )
-    size_if_well_shaped = (
-        F.when(feed == "best_prices", F.col("_elements"))
-        .when(is_encoded, J.member_count(F.col("payload")))
-        .otherwise(F.col("_members"))
+        .withColumn("_envelope", J.members(document, "common", "data"))
+        .withColumn("_sent", F.when(is_bare, document).otherwise(envelope["data"]))
+        .withColumn("payload", F.coalesce(encoded, sent))
     )
+    message = J.string(J.members(envelope["common"], "message")["message"])
+    is_well_shaped = F.when(feed == "best_prices", J.is_array(payload)).otherwise(J.is_object(payload))
     outcome = (
         F.when(~answered.eqNullSafe(True), "http_error")
-        .when(J.member_count(document).isNull(), "bad_json")
-        .when(~(is_bare | J.at(document, "$.common.message", "string").eqNullSafe("success")), "refused")
-        .when(F.coalesce("_members", "_elements", F.length(sent.cast("string")), F.lit(0)) == 0, "empty")
-        .when(size_if_well_shaped.isNull(), "bad_shape")
+        .when(envelope.isNull(), "bad_json")
+        .when(~(is_bare | message.eqNullSafe("success")), "refused")
+        .when(J.is_empty(sent), "empty")
+        .when(~is_well_shaped, "bad_shape")
         .otherwise("ok")
     )
-    payload_text = F.when(is_bare, F.col("body")).otherwise(F.get_json_object("body", "$.data"))
-    return unwrapped.select(*responses.columns, outcome.alias("outcome"), "payload", payload_text.alias("payload_text"))
+    return unwrapped.select(*responses.columns, outcome.alias("outcome"), payload)
 
 
 def latest_usable(responses: DataFrame, request: Sequence[str] = REQUEST) -> DataFrame:
@@ -53,17 +47,13 @@ def latest_usable(responses: DataFrame, request: Sequence[str] = REQUEST) -> Dat
     aggregate, because a filter would be pushed below the decoding and repeat it.
     """
     usable_id = F.when(F.col("outcome") == "ok", F.col("response_id"))
-    picks = (F.max_by(name, "_usable_id").alias(name) for name in ("payload", "payload_text"))
     graded = grade_responses(responses).withColumn("_usable_id", usable_id)
-    return graded.groupBy(*request).agg(*picks).where("payload IS NOT NULL")
+    return graded.groupBy(*request).agg(F.max_by("payload", "_usable_id").alias("payload")).where("payload IS NOT NULL")
 
 
-def chosen_payloads(responses: DataFrame, feed: str, text_members: Sequence[str] = (), key: str = ID) -> DataFrame:
+def chosen_payloads(responses: DataFrame, feed: str, key: str = ID) -> DataFrame:
     """One feed's answer per run and request, with the request key named `key`."""
-    rows = responses.where(F.col("feed") == feed).withColumnRenamed("request_key", key)
-    if text_members:
-        rows = rows.withColumn("body", J.quote_numbers(F.col("body"), text_members))
-    return latest_usable(rows, ("run_id", key))
+    return latest_usable(responses.where(F.col("feed") == feed).withColumnRenamed("request_key", key), ("run_id", key))
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:

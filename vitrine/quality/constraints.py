@@ -49,7 +49,7 @@ def _rules(field: StructField) -> dict[str, Column]:
     if field.dataType == STRING and stored_type == DATE:
         rules["bad_date"] = is_lost(iso_date(value))
     if field.dataType == STRING and stored_type == PRICE_OPTIONS:
-        rules["bad_json"] = is_lost(J.element_count(J.parse_document(value)))
+        rules["bad_json"] = value.isNotNull() & ~J.is_array(J.parse_document(value)).eqNullSafe(True)
     return rules
 
 

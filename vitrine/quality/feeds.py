@@ -40,11 +40,14 @@ def feed_coverage(listed: DataFrame, responses: DataFrame) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """How often each top-level member had each JSON type per run, and the first run in which it did."""
     payloads = latest_usable(responses.where(F.col("feed").isin(*OBJECT_FEEDS)))
-    members = F.posexplode_outer(J.at(F.col("payload"), "$", "map<string,variant>")).alias("place", "member", "value")
+    typed = F.transform(
+        J.entries(F.col("payload")),
+        lambda entry: F.struct(J.string(entry["key"]).alias("member"), J.type_name(entry["value"]).alias("json_type")),
+    )
     shape = ["feed", "member", "json_type"]
     profile = checkpoint(
-        payloads.select("run_id", "feed", members)
-        .withColumn("json_type", J.type_name(F.col("value")))
+        payloads.select("run_id", "feed", F.posexplode_outer(F.array_distinct(typed)).alias("place", "typed"))
+        .select("run_id", "feed", "place", "typed.*")
         .groupBy("run_id", *shape)
         .agg(F.count("*").alias("response_count"), F.count_if(F.zeroifnull("place") == 0).alias("leading"))
     )

@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Feeds compress well and are costly to decode, so even small shuffle blocks deserve a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A JSON object that repeats a member keeps the last value instead of counting as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Consecutive loads and micro-batches reuse far more than the default hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
