@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, tuples
 from vitrine.functions import geo
 from vitrine.operators.components import connected_components
-from vitrine.operators.joins import as_of_join, broadcast_if_small, lookup
+from vitrine.operators.joins import MAX_BROADCAST_ROWS, as_of_join, broadcast_if_small, lookup
 from vitrine.operators.merge import upsert
 from vitrine.operators.neighbors import nearest_neighbors
 from vitrine.operators.proximity import links_within, nearest_members
@@ -78,6 +78,14 @@ def test_upsert_overwrites_with_nulls_and_matches_null_keys(spark):
     assert tuples(upsert(merged, changes, ["key"], insert_only=["fixed"])) == tuples(merged)
 
 
+@pytest.mark.parametrize(("changed", "join"), [(10, "BroadcastHashJoin"), (MAX_BROADCAST_ROWS + 1, "SortMergeJoin")])
+def test_upsert_shuffles_the_target_only_for_many_changes(spark, capsys, changed, join):
+    merged = upsert(spark.range(-5, 5), spark.range(changed), ["id"])
+    merged.explain()
+    assert join in capsys.readouterr().out
+    assert merged.count() == changed + 5
+
+
 def test_as_of_join_never_looks_ahead(spark):
     first, second, third = (date(2026, 1, day) for day in (1, 2, 3))
     rows = frame(spark, "key string, day date", [("a", first), ("a", second), ("a", third), ("b", third)])

@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import null_safe_join
+from vitrine.operators.joins import broadcast_if_small, null_safe_join
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
     """The target with the rows of each changed key replaced, nulls included, and new keys inserted.
 
     `changes` holds one row per key, and null key parts are equal. The `insert_only` columns of a
-    known key keep their stored values; that needs a target with one row per key.
+    known key keep their stored values; that needs a target with one row per key. When few keys
+    change, the target streams past them and is not shuffled.
     """
-    untouched = null_safe_join(target, changes.select(*keys), keys, "left_anti")
+    untouched = null_safe_join(target, broadcast_if_small(changes.select(*keys)), keys, "left_anti")
     if insert_only:
         stored = F.col("_stored")
         kept = target.select(*keys, F.struct(*insert_only).alias("_stored"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.load.batches import loadable
 from vitrine.load.upserts import child_changes
-from vitrine.operators.merge import upsert
+from vitrine.operators.joins import broadcast_if_small, null_safe_join
 from vitrine.operators.rows import keep_last, stack
 from vitrine.plans.daily import run_daily
 from vitrine.schemas import BATCH_PRICES, BIGINT, ID, PRICES, RUNS, Table
@@ -39,10 +39,13 @@ def merge_new_prices(store: Store, landing_dir: str, runs: DataFrame) -> None:
     rows = read_stream(store.spark, landing_dir, BATCH_PRICES)
 
     def merge(batch: DataFrame, _: int) -> None:
-        stored, is_traced = store.read(TRACED_PRICES), F.col("seq").isNotNull()
+        stored = store.read(TRACED_PRICES)
         arrived = child_changes(loadable(batch, runs), PRICES).select(TRACED_PRICES.columns)
-        winners = keep_last(stack([stored.where(is_traced), arrived]), PRICES.key, ["crawled_at", "run_id", "seq"])
-        store.commit([Write(TRACED_PRICES, upsert(stored.where(~is_traced), winners, PRICES.key))])
+        keys = broadcast_if_small(arrived.select(*PRICES.key))
+        rivals = null_safe_join(stored.where("seq IS NOT NULL"), keys, PRICES.key, "left_semi")
+        winners = keep_last(stack([rivals, arrived]), PRICES.key, ["crawled_at", "run_id", "seq"])
+        untouched = null_safe_join(stored, keys, PRICES.key, "left_anti")
+        store.commit([Write(TRACED_PRICES, stack([untouched, winners]))])
 
     catch_up(rows.writeStream.foreachBatch(merge), store, "price_upserts")
 
