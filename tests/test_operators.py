@@ -126,7 +126,7 @@ def test_components_of_a_long_chain_a_star_and_strays(spark):
 
 def test_nearest_members_in_crowds_and_across_the_date_line(spark):
     random = Random(4)
-    places = scattered(random, 37.5, 127, 0.00005, 60) + scattered(random, 37.51, 127.01, 0.05, 120)
+    places = scattered(random, 37.5, 127, 0.00005, 200) + scattered(random, 37.51, 127.01, 0.05, 120)
     places += scattered(random, 90, 180, 0.005, 5) + [(0.0, 179.999), (0.0, -179.999), (89.999, 0.0), (-40.0, 20.0)]
     expected = []
     for spot, place in enumerate(places):

@@ -41,9 +41,10 @@ def _examples(history: DataFrame, cutoff: date) -> DataFrame:
 
 def forecast_week_rank(history: DataFrame, cutoff: date) -> DataFrame:
     """The rank a week after the cutoff of each listing ranked on it, beside the rank it really had."""
-    examples = checkpoint(_examples(history, cutoff)).withColumn("features", array_to_vector(F.col("signals")))
-    training = examples.where("label IS NOT NULL")
-    current = examples.where(F.col(DAY) == date_literal(cutoff))
+    is_labelled, is_current = F.col("label").isNotNull(), F.col(DAY) == date_literal(cutoff)
+    examples = checkpoint(_examples(history, cutoff).where(is_labelled | is_current))
+    examples = examples.withColumn("features", array_to_vector(F.col("signals")))
+    training, current = examples.where(is_labelled), examples.where(is_current)
     if training.count() >= MIN_EXAMPLES:
         predicted = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(current)
     else:

@@ -25,42 +25,49 @@ def nearest_members(spots: DataFrame, k: int, radius_m: int, crowd: int = MAX_SP
     The search starts at a radius small enough for the most crowded area, and widens only for spots
     that have not found k yet. Such spots are sparse, so few of them search any one cell.
     """
-    *narrow, widest = _search_radii(spots, radius_m, crowd)
+    *narrow, widest = _searches(spots, radius_m, crowd)
     found, searching = [], spots
-    for radius in narrow:
-        nearest = working_table(_nearest_within(searching, spots, k, radius))
-        satisfied = nearest.where(F.col("position") == k).select("spot")
+    for targets, radius in narrow:
+        nearest = working_table(_nearest_within(searching, targets, radius, k))
+        satisfied = nearest.groupBy("spot").count().where(F.col("count") == k)
         found.append(nearest.join(satisfied, "spot", "left_semi"))
         searching = working_table(searching.join(satisfied, "spot", "left_anti"))
-    return stack([*found, _nearest_within(searching, spots, k, widest)])
+    return stack([*found, _nearest_within(searching, *widest, k)])
 
 
 def _cell_side(radius_m: int) -> float:
+    """Twice the farthest distance that still rounds to the radius."""
     return 2.0 * radius_m + 1.001
 
 
-def _search_radii(spots: DataFrame, radius_m: int, crowd: int) -> list[int]:
-    def is_crowded(radius: int) -> bool:
-        cells = _in_cells(spots, _cell_side(radius)).groupBy("cell").count()
-        return not cells.where(F.col("count") > crowd).isEmpty()
+def _searches(spots: DataFrame, radius_m: int, crowd: int) -> list[tuple[DataFrame, int]]:
+    """The targets and radius of each search, from the narrowest that is needed up to `radius_m`.
 
-    radii = [radius_m]
-    while radii[0] > 1 and is_crowded(radii[0]):
-        radii.insert(0, math.ceil(radii[0] / _ZOOM))
-    return radii
-
-
-def _nearest_within(searching: DataFrame, spots: DataFrame, k: int, radius_m: int) -> DataFrame:
-    side, point = _cell_side(radius_m), F.col("point")
-    probes = searching.select("spot", point.alias("origin"), F.explode(geo.cells_around(point, side)).alias("cell"))
-    targets = _in_cells(spots, side).select("cell", "point", "members")
+    At one metre all candidates tie, and the lowest members win. If that is still crowded, a first search
+    sees only the lowest of each cell, and the next one stands in as a barrier for all that it hides.
+    """
+    targets = _in_cells(spots, _cell_side(radius_m)).withColumn("is_barrier", F.lit(False))
+    if targets.groupBy("cell").count().where(F.col("count") > crowd).isEmpty():
+        return [(targets, radius_m)]
+    if radius_m > 1:
+        return [*_searches(spots, math.ceil(radius_m / _ZOOM), crowd), (targets, radius_m)]
+    lowest = top_per_group(targets, ["cell"], [F.array_min("members")], crowd + 1)
+    return [(lowest.withColumn("is_barrier", F.col("position") > crowd), 1), (targets, 1)]
+
+
+def _nearest_within(searching: DataFrame, targets: DataFrame, radius_m: int, k: int) -> DataFrame:
+    """Up to k members per spot. A barrier among them leaves a gap, so that spot goes on searching."""
+    point = F.col("point")
+    cells = F.explode(geo.cells_around(point, _cell_side(radius_m))).alias("cell")
+    probes = searching.select("spot", point.alias("origin"), cells)
+    metres = F.floor(geo.distance_between(F.col("origin"), point) + 0.5).cast("int")
     candidates = (
-        lookup(targets, probes, ["cell"], "inner", spread_by=["point"])
-        .withColumn("distance_m", F.floor(geo.distance_between(F.col("origin"), point) + 0.5).cast("int"))
+        lookup(targets.select("cell", "point", "members", "is_barrier"), probes, ["cell"], "inner", spread_by=["point"])
+        .withColumn("distance_m", F.when(F.col("is_barrier"), 1).otherwise(metres))
         .where(F.col("distance_m").between(1, radius_m))
-        .select("spot", F.explode("members").alias("member"), "distance_m")
+        .select("spot", F.explode("members").alias("member"), "distance_m", "is_barrier")
     )
-    return top_per_group(candidates, ["spot"], ["distance_m", "member"], k)
+    return top_per_group(candidates, ["spot"], ["distance_m", "member"], k).where("NOT is_barrier").drop("is_barrier")
 
 
 def links_within(spots: DataFrame, radius_m: float, witnesses: int = WITNESSES_PER_CELL) -> DataFrame:

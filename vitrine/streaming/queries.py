@@ -21,6 +21,9 @@ from vitrine.streaming.runner import replay
 
 PORTIONS = 2
 
+# Most markers need no work, so they get more stops, for one to fall between two crawls.
+MARKER_PORTIONS = 3
+
 
 def _replay_responses(spark: SparkSession, data_dir: str, job: Callable[[Store, str], None], portions: int) -> Store:
     store = Store.scratch(spark)
@@ -29,7 +32,7 @@ def _replay_responses(spark: SparkSession, data_dir: str, job: Callable[[Store,
     return store
 
 
-def stream_daily_runs(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
+def stream_daily_runs(spark: SparkSession, data_dir: str, portions: int = MARKER_PORTIONS) -> DataFrame:
     """Apply each landed crawl as its marker arrives, and show each listing in the final store."""
     store = seeded_store(spark, data_dir)
     job = partial(loads.apply_new_runs, store, data_dir=data_dir)
