@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.schemas import Table
+from vitrine.session import is_local_master, setting
 from vitrine.sources.scratch import new_folder
 from vitrine.sources.store import Store, Write
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_stream(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
     """The Parquet files that arrive in a folder, with a table's declared schema."""
@@ -22,9 +25,16 @@ def progress_folder(store: Store, job: str) -> str:
     return f"{store.root}/_streams/{job}"
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions are never merged and each writes files per batch, so one machine gets one per core."""
+    configured, context = int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext
+    return min(configured, context.defaultParallelism) if is_local_master(context.master) else configured
+
+
 def catch_up(writer: DataStreamWriter, store: Store, job: str) -> None:
     """Resume a job, process everything that has landed and stop."""
-    query = writer.option("checkpointLocation", progress_folder(store, job)).trigger(availableNow=True).start()
+    with setting(store.spark, _SHUFFLE_PARTITIONS, str(_state_partitions(store.spark))):
+        query = writer.option("checkpointLocation", progress_folder(store, job)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
