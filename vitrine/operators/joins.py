@@ -1,22 +1,30 @@
 """Joins for hot keys, nullable keys, small tables and points in time."""
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.rows import stack
+from vitrine.sources.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SLICE = 50_000
-MAX_SLICES = 4096
-MAX_HOT_KEYS = 256
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast once it is seen to be small; else leave it to be shuffled."""
-    return F.broadcast(table) if table.select().offset(max_rows).isEmpty() else table
+def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table is within both limits. A row counts as many bytes as its values take as text."""
+    size = F.octet_length(F.struct("*").cast("string"))
+    rows, total = table.select(size.alias("size")).agg(F.count("*"), F.sum("size")).first()
+    return rows <= max_rows and (total or 0) <= max_bytes
+
+
+def broadcast_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark a table for broadcast once it is seen to be small; else leave it to be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table, max_rows, max_bytes) else table
 
 
 def lookup(
@@ -27,26 +35,39 @@ def lookup(
     spread_by: Sequence[str],
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a table with few rows per key.
+    """Join `rows`, in which some keys may be very frequent, to a table with few rows per key.
 
-    A first pass over the keys alone finds the most frequent ones, null included. Their rows are cut
-    into slices by a hash of `spread_by`, and only their table rows are copied, once per slice. The
-    result is that of a plain inner, left, semi or anti join.
+    A first pass over the keys alone finds all frequent ones, null included. Their rows are cut into
+    slices by a hash of `spread_by`, and only their table rows are copied, once per slice. The result
+    is that of a plain inner, left, semi or anti join.
     """
-    key_hash = F.xxhash64(*keys)
-    slice_count = F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("slices")
-    frequent = rows.groupBy(key_hash).agg(slice_count).where("slices > 1")
-    hot = frequent.orderBy(F.desc("slices")).take(MAX_HOT_KEYS)
-    if not hot:
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    frequent = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices")).where("_slices > 1")
+    if frequent.isEmpty():
         return rows.join(table, list(keys), how)
 
-    slices_by_hash = F.create_map(*(F.lit(value).cast("bigint") for value in chain.from_iterable(hot)))
-    slices = F.coalesce(slices_by_hash[key_hash], F.lit(1))
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
-    copies = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    hot = broadcast_if_small(checkpoint(frequent))
+    rows, table = (side.select("*", key_hash).join(hot, "_key_hash", "left") for side in (rows, table))
+    slices = F.coalesce("_slices", F.lit(1))
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices)).drop(*hot.columns)
+    copies = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop(*hot.columns)
     return sliced.join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
+def broadcast_or_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """As `lookup`, but `rows` are neither counted nor shuffled if the table proves small."""
+    if fits_broadcast(table, max_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how, spread_by)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on which null keys are equal."""
     renamed = {key: f"_right_{key}" for key in keys}
