@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup
 from vitrine.operators.rows import stack
-from vitrine.sources.scratch import working_table
+from vitrine.sources.scratch import Workspace
 
 _BATCHES_PER_CHUNK = 50
 
@@ -28,11 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
+    work = Workspace(edges.sparkSession)
     while True:
-        links = working_table(_resolve_locally(links.where("node != component").distinct()))
+        links = work.table(_resolve_locally(links.where("node != component").distinct()))
+        work.keep_only(links)
         if _is_settled(links):
             return links
-        links = _small_star(working_table(_large_star(links)))
+        links = _small_star(work.table(_large_star(links)))
 
 
 def _lowest_targets(links: DataFrame) -> DataFrame:

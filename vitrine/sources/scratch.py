@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.session import is_local_master
+from vitrine.session import is_local_master, setting
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,8 +33,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def working_table(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing Parquet. Loops use this, as it also resets Spark's size estimates."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "working")
+    """Cut lineage by writing Parquet, which also resets Spark's size estimates and lets readers prune columns."""
+    return _written(rows, new_folder(rows.sparkSession, "working"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """The working tables of a job of many steps, which gives back the disk of the steps it has finished."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write a working table, and let Spark drop the shuffle files that led to it."""
+        path = new_folder(self._spark, "working")
+        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            self._tables[path] = _written(rows, path)
+        return self._tables[path]
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Delete the other tables that this workspace wrote. Nothing may read them afterwards."""
+        for path, table in list(self._tables.items()):
+            if not any(table is other for other in needed):
+                folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+                del self._tables[path]
