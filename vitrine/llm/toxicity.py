@@ -23,7 +23,8 @@ from vitrine.sources.scratch import Workspace
 MAX_SEVERITY = 0.5
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
-# A term's rate is taken as if each text had this many more words, lest one word condemn a very short text.
+# A term's rate is its uses per `_RATE_WORDS` words. The padding keeps one word from condemning a very short text.
+_RATE_WORDS = 300
 _PADDING_WORDS = 100
 
 
@@ -36,7 +37,7 @@ class Training:
 
     max_examples: int = 20_000
     max_terms: int = 1024
-    penalty: float = 0.5
+    penalty: float = 0.1
 
 
 def _terms(words: pa.Array) -> Iterator[pa.Array]:
@@ -48,7 +49,7 @@ def _terms(words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _features(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    """The square root of each known term's uses per hundred words, ordered by text."""
+    """log(1 + rate) of each known term, ordered by text. That is linear for rare terms, so length adds no weight."""
     words = letter_words(texts)
     cells = []
     for terms in _terms(words.distinct):
@@ -57,8 +58,8 @@ def _features(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
         cells.append(words.rows[known] * len(vocabulary) + columns[known])
     cells, uses = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(cells, len(vocabulary))
-    rates = 100 * uses / (np.bincount(words.rows)[rows] + _PADDING_WORDS)
-    return SparseRows(rows, columns, np.sqrt(rates), (len(texts), len(vocabulary)))
+    rates = _RATE_WORDS * uses / (np.bincount(words.rows)[rows] + _PADDING_WORDS)
+    return SparseRows(rows, columns, np.log1p(rates), (len(texts), len(vocabulary)))
 
 
 @dataclass(frozen=True)
@@ -85,22 +86,26 @@ def _sample(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int) -
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """Rank terms by how many standard errors the mean grade of their documents lies above that of all."""
+    """Rank terms by how many standard errors more often than usual their documents are above the lowest grade."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                words, grades = letter_words(batch["text"][chunk]), batch["grade"][chunk].to_numpy()
+                words, flagged = letter_words(batch["text"][chunk]), batch["flagged"][chunk].to_numpy()
                 for terms in _terms(words.distinct):
                     terms = pc.dictionary_encode(terms, null_encoding="encode")
                     size = len(terms.dictionary)
                     rows, codes = np.divmod(pd.unique(words.rows * size + terms.indices.to_numpy()[words.codes]), size)
-                    sums = [np.bincount(codes, weights, size).astype(np.int64) for weights in (None, grades[rows])]
-                    yield pa.record_batch([terms.dictionary, *sums], ["term", "docs", "grades"])
-
-    (mean,) = sample.agg(F.coalesce(F.avg("grade"), F.lit(0.0))).first()
-    tallies = sample.mapInArrow(tally, "term string, docs bigint, grades bigint").dropna().groupBy("term")
-    evidence = F.try_divide(F.sum("grades") - mean * F.sum("docs"), F.sqrt(F.sum("docs"))).alias("evidence")
+                    sums = [np.bincount(codes, weights, size).astype(np.int64) for weights in (None, flagged[rows])]
+                    yield pa.record_batch([terms.dictionary, *sums], ["term", "docs", "flagged"])
+
+    sizes = dict(sample.groupBy("grade").count().collect())
+    if len(sizes) < 2:
+        return pa.array([], pa.string())
+    usual = 1 - sizes[min(sizes)] / sum(sizes.values())
+    texts = sample.select("text", (F.col("grade") > min(sizes)).cast("int").alias("flagged"))
+    tallies = texts.mapInArrow(tally, "term string, docs bigint, flagged bigint").dropna().groupBy("term")
+    evidence = F.try_divide(F.sum("flagged") - usual * F.sum("docs"), F.sqrt(F.sum("docs"))).alias("evidence")
     ranked = tallies.agg(F.sum("docs").alias("docs"), evidence).where("docs > 1 AND evidence > 0")
     return pa.array([row.term for row in ranked.orderBy(F.desc("evidence"), "term").take(max_terms)], pa.string())
 
