@@ -64,6 +64,15 @@ def shingles(words: Column, length: int) -> Column:
     return F.transform(words, shingle)
 
 
+def word_runs(words: Column, length: int) -> Column:
+    """All runs of `length` consecutive words, as structs of `w0`, `w1` and so on.
+
+    Zipping shifted slices stays in generated code, which a lambda over the words would not.
+    """
+    n_runs = F.greatest(F.size(words) - length + 1, F.lit(0))
+    return F.arrays_zip(*(F.slice(words, skip + 1, n_runs).alias(f"w{skip}") for skip in range(length)))
+
+
 def needed_share(count: Column, share: float) -> Column:
     """The fewest of `count` things that make up `share` of them, free of floating-point error."""
     return F.ceil(count * F.lit(share).cast("decimal(7,6)")).cast("int")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.corpus import matches, needed_share, row_key, shingles, whole_text
+from vitrine.llm.corpus import matches, needed_share, row_key, whole_text, word_runs
 from vitrine.operators.joins import broadcast_or_lookup
 from vitrine.operators.rows import keep_first
 from vitrine.sources.scratch import working_table
@@ -38,9 +38,12 @@ class LicenseSearch:
         return F.ceil(math.log(self.miss_probability) / F.log1p(-F.pow(similarity, self.rows_per_band))).cast("int")
 
 
-def _with_shingles(texts: DataFrame, search: LicenseSearch, *kept: Column | str) -> DataFrame:
-    words = texts.select(*kept, matches(F.lower(whole_text()), r"[\p{L}\p{N}]+").alias("words"))
-    return words.withColumn("shingles", shingles(F.col("words"), search.shingle_words)).drop("words")
+def _words() -> Column:
+    return matches(F.lower(whole_text()), r"[\p{L}\p{N}]+").alias("words")
+
+
+def _shingle(run: Column, search: LicenseSearch) -> Column:
+    return F.concat_ws(" ", *(run[f"w{place}"] for place in range(search.shingle_words)))
 
 
 def _band_keys(search: LicenseSearch) -> Column:
@@ -57,8 +60,9 @@ def _band_keys(search: LicenseSearch) -> Column:
 
 def _prepare(templates: DataFrame, search: LicenseSearch) -> DataFrame:
     """Give each template the stride whose windows overlap by its whole length."""
-    shingled = _with_shingles(templates.where(F.col("license").isNotNull()), search, "license")
-    usable = shingled.withColumn("shingles", F.array_compact("shingles")).where(F.size("shingles") > 0).distinct()
+    named = templates.where(F.col("license").isNotNull()).select("license", _words())
+    shingles = F.transform(word_runs(F.col("words"), search.shingle_words), lambda run: _shingle(run, search))
+    usable = named.select("license", shingles.alias("shingles")).where(F.size("shingles") > 0).distinct()
     least_stride = F.ceil(F.size("shingles") / (_STRIDES_PER_WINDOW - 1))
     return usable.select(
         "license",
@@ -80,8 +84,9 @@ def _scales(templates: DataFrame, search: LicenseSearch) -> DataFrame:
 def _windows(docs: DataFrame, templates: DataFrame, scales: DataFrame, search: LicenseSearch) -> DataFrame:
     """The windows with enough template shingles to match, each with those shingles and their `places`."""
     vocabulary = templates.select(F.explode("shingles").alias("shingle")).distinct()
-    shingled = _with_shingles(docs, search, row_key())
-    placed = shingled.select("row_key", F.posexplode_outer("shingles").alias("position", "shingle"))
+    runs = F.posexplode(word_runs(F.col("words"), search.shingle_words)).alias("position", "run")
+    numbered = docs.select(row_key(), _words()).select("row_key", runs)
+    placed = numbered.select("row_key", "position", _shingle(F.col("run"), search).alias("shingle"))
     known = broadcast_or_lookup(placed, vocabulary, ["shingle"], "left_semi", ["row_key"], _MAX_BROADCAST_SHINGLES)
 
     strides = F.lit(sorted(scale.stride for scale in scales.collect())).cast("array<int>")

@@ -8,12 +8,14 @@ read once and never shuffled.
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import bind
-from vitrine.llm.corpus import SPACED_WORD, matches, shingles, whole_text
+from vitrine.llm.corpus import SPACED_WORD, matches, whole_text, word_runs
 from vitrine.operators.joins import broadcast_or_lookup
 from vitrine.sources.scratch import working_table
 
@@ -50,18 +52,22 @@ class RiskControl:
     steps: Mapping[str, float] = field(default_factory=RULE_STEPS.copy)
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting puts equal windows side by side."""
+def _sorted_windows(words: Column) -> Column:
+    """Each window as its `run` of words and its `start`, with equal runs side by side."""
+    starts = F.sequence(F.lit(0), F.size(words))
+    return F.sort_array(F.arrays_zip(word_runs(words, REPEAT_WINDOW).alias("run"), starts.alias("start")))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["text"] == F.get(ordered, i - 1)["text"]) | (entry["text"] == F.get(ordered, i + 1)["text"])
 
-        starts = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + REPEAT_WINDOW - 1)))))
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in one of the sorted windows that occurs twice or more."""
 
-    windows = F.transform(shingles(words, REPEAT_WINDOW), lambda one, i: F.struct(one.alias("text"), i.alias("start")))
-    return bind(F.sort_array(windows), covered)
+    def are_equal(pair: Column) -> Column:
+        names = (f"w{place}" for place in reversed(range(REPEAT_WINDOW)))
+        return reduce(and_, (pair["one"]["run"][name] == pair["next"]["run"][name] for name in names))
+
+    twins = F.filter(F.arrays_zip(windows.alias("one"), F.slice(windows, 2, F.size(windows)).alias("next")), are_equal)
+    starts = bind(twins, lambda pairs: F.array_union(pairs["one"]["start"], pairs["next"]["start"]))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + REPEAT_WINDOW - 1)))))
 
 
 def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
@@ -70,14 +76,14 @@ def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
     split = docs.select("doc_id", F.col(stratum).alias("stratum"), whole_text().alias("text")).withColumns(
         {"words": matches(text, SPACED_WORD), "lines": F.filter(F.split(text, "\n"), lambda x: x.rlike(SPACED_WORD))}
     )
-    counted = split.withColumns(
+    counted = split.withColumn("windows", _sorted_windows(words)).withColumns(
         {
             "text_hash": F.xxhash64(text),
             "n_words": F.size(words).cast("long"),
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
             "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-            "n_repeat_words": _repeated_words(words).cast("long"),
+            "n_repeat_words": _repeated_words(F.col("windows")).cast("long"),
         }
     )
     ratios = {
@@ -92,7 +98,7 @@ def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
     signals = [F.round(F.coalesce(F.try_divide(*parts), F.lit(0.0)), 3).alias(name) for name, parts in ratios.items()]
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     verdicts = {"base_failed": (F.col("n_words") < MIN_WORDS) | is_repetitive, "signals": F.struct(*signals)}
-    return counted.withColumns(verdicts).drop("text", "words", "lines")
+    return counted.withColumns(verdicts).drop("text", "words", "lines", "windows")
 
 
 def allowed_errors(trials: Column, rate: float, significance: float) -> Column:
