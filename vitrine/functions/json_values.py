@@ -74,8 +74,17 @@ def members(value: Column, *names: str) -> Column:
 
 
 def entries(value: Column) -> Column:
-    """The (key, value) pairs of an object in document order; null for anything else. A key reads as a `string`."""
-    return F.map_entries(F.from_json(F.when(is_object(value), value), "map<string,string>"))
+    """The (key, value) pairs of an object in document order; null for anything else. A key reads as a `string`.
+
+    A repeated key keeps its first place and its last value.
+    """
+
+    def without_repeats(pairs: Column) -> Column:
+        keys = F.array_distinct(pairs["key"])
+        lasts = F.transform(keys, lambda key: F.element_at(F.filter(pairs, lambda pair: pair["key"] == key), -1))
+        return F.when(F.array_size(keys) < F.array_size(pairs), lasts).otherwise(pairs)
+
+    return bind(F.map_entries(F.from_json(F.when(is_object(value), value), "map<string,string>")), without_repeats)
 
 
 def elements(value: Column) -> Column:
