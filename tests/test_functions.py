@@ -2,7 +2,7 @@
 
 import json
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from random import Random
@@ -215,9 +215,15 @@ def test_ties_go_to_the_first_label(spark):
     assert [row[0] for row in labels.collect()] == ["A", "B", "B"]
 
 
-def test_event_time_round_trip_ignores_daylight_saving(spark):
+def test_event_time_ignores_daylight_saving(spark):
     times = [datetime(2026, 3, 8, 2, 30, 0, 1), datetime(2026, 11, 1, 1, 30)]
-    assert evaluate(spark, dates.as_local_time(dates.as_event_time(F.col("v"))), times, "timestamp_ntz") == times
+    expected = [(time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in times]
+    assert evaluate(spark, F.unix_micros(dates.as_event_time(F.col("v"))), times, "timestamp_ntz") == expected
+
+
+def test_a_repeated_member_keeps_its_first_place_and_its_last_value(spark):
+    [pairs] = evaluate(spark, J.entries(J.parse_document(F.col("v"))), ['{"a": "x", "b": "y", "a": "z"}'])
+    assert plain(pairs) == (("|a", "|z"), ("|b", "|y"))
 
 
 @settings(max_examples=5, deadline=None, database=None)

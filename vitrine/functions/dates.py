@@ -55,9 +55,5 @@ def clock_micros(local_time: Column) -> Column:
 
 
 def as_event_time(local_time: Column) -> Column:
-    """A local time as the instant that watermarks require. `as_local_time` undoes it."""
+    """A local time as the instant that watermarks require."""
     return F.timestamp_micros(clock_micros(local_time))
-
-
-def as_local_time(event_time: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(event_time), F.expr(_EPOCH))

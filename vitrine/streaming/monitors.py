@@ -1,15 +1,16 @@
 """Monitors of a crawl in progress.
 
-Responses are expected in the order in which they landed, and none lands before it was fetched.
+Responses are expected in the order in which they landed. State expires by landing time alone, so a
+fetcher whose clock runs ahead cannot push the responses of others out.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.dates import as_event_time, as_local_time
+from vitrine.functions.dates import as_event_time, clock_micros
 from vitrine.ingest.responses import REQUEST
 from vitrine.operators.merge import upsert
 from vitrine.operators.rows import stack
@@ -17,11 +18,11 @@ from vitrine.schemas import BIGINT, BOOLEAN, RESPONSES, STRING, TIMESTAMP, Table
 from vitrine.session import setting
 from vitrine.sources.scratch import checkpoint
 from vitrine.sources.store import Store, Write
-from vitrine.streaming.runner import catch_up, progress_folder, read_stream
+from vitrine.streaming.runner import catch_up, commit_each_batch, read_stream
 
 HEALTH_WINDOW = "10 minutes"
 LATE_AFTER = "10 minutes"
-BURST_GAP = "5 minutes"
+BURST_GAP_SECONDS = 300
 
 # Responses that land later than this after their fetch are of no use to bursts and pairs.
 MAX_DELAY_HOURS = 24
@@ -52,15 +53,19 @@ _BURST = {
     "recovered": BOOLEAN,
 }
 CLOSED_BURSTS = Table("closed_retry_bursts", _BURST)
-OPEN_BURSTS = Table("open_retry_bursts", _BURST)
+# Runs of requests that a response can still extend, whether or not they count as bursts yet.
+OPEN_BURSTS = Table("open_retry_bursts", _BURST | {"response_id": BIGINT})
+SEEN_RESPONSES = Table("seen_retry_responses", {"response_id": BIGINT, "landed_at": TIMESTAMP})
+
+_IS_BURST = "attempts > 1 AND failures > 0"
 
 
 def landed_in_time(responses: DataFrame) -> DataFrame:
     return responses.where(f"landed_at <= fetched_at + INTERVAL {MAX_DELAY_HOURS} HOURS")
 
 
-def _each_once(responses: DataFrame, time_column: str, patience_hours: int) -> DataFrame:
-    """Drop repeated deliveries, remembering a response until `event_time` is that far behind.
+def _each_once(responses: DataFrame) -> DataFrame:
+    """Drop repeated deliveries, remembering a response for as long as deliveries may be out of order.
 
     Streaming deduplication does not combine before its shuffle, so each task thins out its copies first.
     """
@@ -72,8 +77,8 @@ def _each_once(responses: DataFrame, time_column: str, patience_hours: int) -> D
     narrow = responses.drop("body")
     return (
         narrow.mapInArrow(distinct, narrow.schema)
-        .withColumn("event_time", as_event_time(F.col(time_column)))
-        .withWatermark("event_time", f"{patience_hours} hours")
+        .withColumn("event_time", as_event_time(F.col("landed_at")))
+        .withWatermark("event_time", f"{DISORDER_HOURS} hours")
         .dropDuplicates(["response_id", "event_time"])
     )
 
@@ -85,7 +90,7 @@ def monitor_feed_health(store: Store, landing_dir: str) -> None:
     and so a response counts in its own window however late it is.
     """
     windows = (
-        _each_once(read_stream(store.spark, landing_dir, RESPONSES), "landed_at", DISORDER_HOURS)
+        _each_once(read_stream(store.spark, landing_dir, RESPONSES))
         .groupBy(F.window("fetched_at", HEALTH_WINDOW), "feed")
         .agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in _HEALTH_COUNTS.items()))
         .select(F.col("window.start").alias("window_start"), "feed", *_HEALTH_COUNTS)
@@ -99,46 +104,67 @@ def monitor_feed_health(store: Store, landing_dir: str) -> None:
         catch_up(windows.writeStream.outputMode("update").foreachBatch(save), store, FEED_HEALTH.name)
 
 
-def _as_bursts(sessions: DataFrame) -> DataFrame:
-    last_fetch = F.col("session_window.end") - F.expr(f"INTERVAL {BURST_GAP}")
-    return sessions.where("count > 1 AND sum > 0").select(
-        *REQUEST,
-        as_local_time(F.col("session_window.start")).alias("started_at"),
-        as_local_time(last_fetch).alias("ended_at"),
-        F.col("count").alias("attempts"),
-        F.col("sum").alias("failures"),
-        (~F.col("max.failed")).alias("recovered"),
+def _combined(parts: DataFrame, group: Column | str) -> DataFrame:
+    totals = parts.groupBy(*REQUEST, group).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+        F.max_by("recovered", "response_id").alias("recovered"),
+        F.max("response_id").alias("response_id"),
+    )
+    return totals.select(OPEN_BURSTS.columns)
+
+
+def extend_bursts(bursts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add responses to the open bursts, joining all that lie within the gap of each other.
+
+    Responses are first combined per slot as long as the gap, so the clock bounds the rows of a hot request.
+    """
+    failed = F.expr("http_status IS NULL OR http_status >= 400")
+    singles = responses.withColumns(
+        {
+            "started_at": F.col("fetched_at"),
+            "ended_at": F.col("fetched_at"),
+            "attempts": F.lit(1),
+            "failures": failed.cast("int"),
+            "recovered": ~failed,
+        }
     )
+    fetched, gap = clock_micros(F.col("started_at")), BURST_GAP_SECONDS * 1_000_000
+    parts = stack([bursts, _combined(singles, fetched - F.pmod(fetched, F.lit(gap)))])
+
+    in_order = Window.partitionBy(*REQUEST).orderBy("started_at", "response_id")
+    reached = F.max(clock_micros(F.col("ended_at"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = parts.withColumn("is_first", fetched - reached > gap)
+    return _combined(marked.withColumn("burst_no", F.count_if("is_first").over(in_order)), "burst_no")
 
 
 def monitor_retry_bursts(store: Store, landing_dir: str) -> None:
     """Find runs of repeated requests with a failure among them.
 
-    A burst is appended to `closed_retry_bursts` once no late response can change it. Until then it is
-    in the stream's state, of which `open_retry_bursts` is a copy.
+    A burst waits in `open_retry_bursts` until no late response can change it, and is then appended to
+    `closed_retry_bursts`.
     """
-    spark, job = store.spark, "retry_bursts"
-    responses = landed_in_time(read_stream(spark, landing_dir, RESPONSES))
-    # The aggregates are named like their buffers in the state, so that one projection reads both.
-    sessions = (
-        _each_once(responses, "fetched_at", MAX_DELAY_HOURS + DISORDER_HOURS)
-        .withColumn("failed", F.expr("http_status IS NULL OR http_status >= 400"))
-        .groupBy(*REQUEST, F.session_window("event_time", BURST_GAP))
-        .agg(
-            F.count("*").alias("count"),
-            F.sum(F.col("failed").cast("int")).alias("sum"),
-            F.max(F.struct("response_id", "failed")).alias("max"),
-        )
-    )
-    writer = _as_bursts(sessions).writeStream.format("parquet").option("path", f"{store.root}/{CLOSED_BURSTS.name}")
-    # Merging within each task first keeps a much retried request from flooding one task.
-    with setting(spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-        catch_up(writer, store, job)
-    state = spark.read.format("statestore").load(progress_folder(store, job))
-    store.commit([Write(OPEN_BURSTS, _as_bursts(state.select("value.*")))])
+    responses = landed_in_time(read_stream(store.spark, landing_dir, RESPONSES)).drop("body")
+    patience = F.expr(f"INTERVAL {(MAX_DELAY_HOURS + DISORDER_HOURS) * 3600 + BURST_GAP_SECONDS} SECONDS")
+
+    def advance(arrived: DataFrame) -> list[Write]:
+        known = store.read(SEEN_RESPONSES)
+        fresh = checkpoint(arrived.distinct().join(known, "response_id", "left_anti"))
+        bursts = checkpoint(extend_bursts(store.read(OPEN_BURSTS), fresh))
+        seen = stack([known, fresh.select(SEEN_RESPONSES.columns)])
+        horizon = seen.agg(F.max("landed_at") - patience).scalar()
+        is_closed = F.col("ended_at") < horizon
+        return [
+            Write(CLOSED_BURSTS, bursts.where(is_closed).where(_IS_BURST), "append"),
+            Write(OPEN_BURSTS, bursts.where(~is_closed)),
+            Write(SEEN_RESPONSES, seen.where(F.col("landed_at") >= horizon)),
+        ]
+
+    commit_each_batch(responses, store, "retry_bursts", advance)
 
 
 def read_retry_bursts(store: Store) -> DataFrame:
     """All bursts so far, closed and open."""
-    closed = store.spark.read.schema(CLOSED_BURSTS.schema).parquet(f"{store.root}/{CLOSED_BURSTS.name}")
-    return stack([closed, store.read(OPEN_BURSTS)])
+    return stack([store.read(CLOSED_BURSTS), store.read(OPEN_BURSTS).where(_IS_BURST).select(CLOSED_BURSTS.columns)])
