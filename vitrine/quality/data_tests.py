@@ -1,11 +1,13 @@
 """Declared uniqueness and not-null tests on the raw tables and models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.models.catalog import build_models
@@ -24,12 +26,8 @@ class DataTest:
     column_name: str
     test: Literal["not_null", "unique"]
 
-    def offenders(self, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """The rows with a null, or the repeated values with their counts."""
-        rows, value = relations[self.relation], F.col(self.column_name)
-        if self.test == "not_null":
-            return rows.where(value.isNull())
-        return rows.where(value.isNotNull()).groupBy(value).count().where("count > 1")
+    def labels(self) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in asdict(self).items()))
 
 
 DECLARED_TESTS = (
@@ -43,15 +41,23 @@ DECLARED_TESTS = (
 )
 
 
-def run_tests(store: Store, relations: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """Write the offenders of all tests, as JSON, to `data_test_failures`, and report on each test."""
+def _failures(rows: DataFrame, tests: Sequence[DataTest]) -> Iterator[DataFrame]:
+    """Of one relation: the rows with a null, in one scan for all columns, and the repeated values with their counts."""
+    offender = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("offender")
+    if is_null := {test: F.col(test.column_name).isNull() for test in tests if test.test == "not_null"}:
+        failed = F.array_compact(F.array(*(F.when(fails, test.labels()) for test, fails in is_null.items())))
+        yield rows.where(reduce(or_, is_null.values())).select(F.inline(failed), offender)
+    for test in tests:
+        if test.test == "unique":
+            repeated = rows.dropna(subset=test.column_name).groupBy(test.column_name).count().where("count > 1")
+            yield repeated.select(F.inline(F.array(test.labels())), offender)
 
-    def failures(test: DataTest) -> DataFrame:
-        labels = (F.lit(value).alias(name) for name, value in asdict(test).items())
-        offender = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("offender")
-        return test.offenders(relations).select(*labels, offender)
 
-    store.commit([Write(TEST_FAILURES, stack(map(failures, tests)))])
+def run_tests(store: Store, relations: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """Write the offenders of all tests, as JSON, to `data_test_failures`, and report on each test."""
+    by_relation = {test.relation: [other for other in tests if other.relation == test.relation] for test in tests}
+    failures = (found for name, own in by_relation.items() for found in _failures(relations[name], own))
+    store.commit([Write(TEST_FAILURES, stack(failures))])
     declared = literal_table(store.spark, [asdict(test) for test in tests], struct_of(_TEST))
     counts = stack([declared, store.read(TEST_FAILURES)]).groupBy(*_TEST).agg(F.count("offender").alias("failures"))
     return counts.withColumn("passed", F.col("failures") == 0)
