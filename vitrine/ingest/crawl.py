@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from vitrine.load.batches import Batch, save_batch
 from vitrine.operators.joins import lookup
 from vitrine.schemas import BATCH_LISTINGS, BATCH_PRICES, BATCH_STATS, ID, LIST_PAGES, RESPONSES
 from vitrine.session import concurrently
-from vitrine.sources.scratch import checkpoint
+from vitrine.sources.scratch import working_table
 from vitrine.sources.store import Store
 from vitrine.sources.tables import read_runs, read_tables
 
@@ -54,10 +55,8 @@ def completed_prices(responses: DataFrame) -> DataFrame:
 
 def located_summaries(responses: DataFrame) -> DataFrame:
     """Summaries with the address and coordinates of their place. One place may host very many."""
-    summaries, places = concurrently(
-        responses.sparkSession,
-        [lambda: checkpoint(details.parse_summaries(responses)), lambda: checkpoint(details.parse_places(responses))],
-    )
+    decoded = (details.parse_summaries(responses), details.parse_places(responses))
+    summaries, places = concurrently(responses.sparkSession, [partial(working_table, rows) for rows in decoded])
     return lookup(summaries, places.where("place_code != ''"), ["run_id", "place_code"], "left", spread_by=[ID])
 
 
@@ -66,9 +65,9 @@ def decode_listing_feeds(feeds: Feeds, page_limit: int = PAGE_LIMIT) -> list[Dat
     return concurrently(
         feeds.pages.sparkSession,
         [
-            lambda: checkpoint(parse_list_items(feeds.pages, page_limit)),
+            lambda: working_table(parse_list_items(feeds.pages, page_limit)),
             lambda: located_summaries(feeds.responses),
-            lambda: checkpoint(completed_prices(feeds.responses)),
+            lambda: working_table(completed_prices(feeds.responses)),
         ],
     )
 
