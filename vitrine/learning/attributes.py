@@ -1,56 +1,75 @@
 """Categories and prices of active listings, estimated from the listings that are no longer active."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.prices import lowest_price
 from vitrine.functions.text import words
 from vitrine.models.staging import active_listings
+from vitrine.operators.joins import broadcast_or_lookup
+from vitrine.operators.rows import stack
 from vitrine.schemas import ID
-from vitrine.sources.scratch import checkpoint
+from vitrine.sources.scratch import checkpoint, working_table
 
-VOCABULARY_SIZE = 1 << 17
 PRICE_FACTORS = ("category", "genre", "location", "age_limit")
 
-# How many of the commonest attribute values get an effect: few enough to solve from one pass over the rows.
-_PRICE_FEATURES = 1024
+# Every attribute value is hashed into one of this many effects.
+_PRICE_EFFECTS = 1 << 18
 
 # A factor's effect is halved when it rests on this many listings.
 _SHRINKAGE = 5.0
 
+# What each word is taken to count in each category before any listing is seen.
+_SMOOTHING = 0.1
+
 
 def _past(listings: DataFrame) -> DataFrame:
     return listings.where("is_active IS NOT TRUE")
 
 
-def _tokens(*parts: Column) -> Column:
-    """The parts as one array. The empty token is in every row, so that no vocabulary is empty."""
-    return F.concat(F.array(F.lit("")), *parts).alias("tokens")
+def _word_evidence(uses: DataFrame) -> DataFrame:
+    """The naive Bayes model as a table, with a row for each category and word that occur together.
+
+    `evidence` is what the word adds to the category's log score beyond `per_word`, which every known word
+    adds. The row of the empty word, which all listings have, holds that and the prior.
+    """
+    counts = working_table(uses.groupBy("category", "word").count())
+    is_word = F.col("word") != ""
+    (vocabulary_size,) = counts.agg(F.count_distinct("word")).first()
+    word_total = F.sum(F.when(is_word, F.col("count")).otherwise(0))
+    categories = counts.groupBy("category").agg(
+        F.lit("").alias("word"),
+        F.log(F.max("count")).alias("evidence"),
+        F.log(_SMOOTHING / (word_total + _SMOOTHING * vocabulary_size)).alias("per_word"),
+    )
+    pairs = counts.where(is_word).select("category", "word", F.log1p(F.col("count") / _SMOOTHING).alias("evidence"))
+    # Decimals add up exactly, so equal texts get equal scores in whatever order their rows arrive.
+    return stack([categories, pairs]).withColumn("evidence", F.col("evidence").cast("decimal(14,9)"))
 
 
 def predict_category(listings: DataFrame) -> DataFrame:
-    """Each active listing's likeliest category by naive Bayes on the words of its title and notice."""
-    texts = listings.select(ID, "category", "is_active", _tokens(words(F.col("title")), words(F.col("notice"))))
-    training = checkpoint(_past(texts).where("category != ''").select("category", "tokens"))
-    active = active_listings(texts)
-    if training.isEmpty():
-        return active.selectExpr(ID, "category", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
-
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(smoothing=0.1),
-    ]
-    indexer, vectorizer, classifier = Pipeline(stages=stages).fit(training).stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    predicted = names.transform(classifier.transform(vectorizer.transform(active)))
-    return predicted.select(ID, "category", "predicted_category", confidence)
+    """Each active listing's likeliest category by naive Bayes on the distinct words of its title and notice.
+
+    The model stays in a table and is applied by a join, so neither words nor categories are limited.
+    """
+    own_words = F.array_union(words(F.col("title")), words(F.col("notice")))
+    uses = listings.select(ID, "category", "is_active", F.explode(F.array_prepend(own_words, "")).alias("word"))
+    model = _word_evidence(_past(uses).where("category != ''"))
+    asked, vocabulary = active_listings(uses).select(ID, "word"), model.select("word").distinct()
+    known = checkpoint(broadcast_or_lookup(asked, vocabulary, ["word"], "left_semi", spread_by=[ID]))
+
+    matched = broadcast_or_lookup(known, model, ["word"], "inner", spread_by=[ID]).groupBy(ID, "category")
+    sums = matched.agg(F.sum("evidence").alias("evidence"), F.max("per_word").alias("per_word"))
+    score = (F.col("evidence") + (F.col("count") - 1) * F.col("per_word")).alias("score")
+    scores = sums.join(known.groupBy(ID).count(), ID).select(ID, "category", score)
+    odds = scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy(ID))))
+    predicted = odds.groupBy(ID).agg(
+        F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category"),
+        F.round(1 / F.sum("odds"), 9).alias("confidence"),
+    )
+    return active_listings(listings).select(ID, "category").join(predicted, ID, "left")
 
 
 def estimate_entry_price(listings: DataFrame) -> DataFrame:
@@ -58,17 +77,16 @@ def estimate_entry_price(listings: DataFrame) -> DataFrame:
 
     A value that is null or was never seen adds nothing, so its listing gets the estimate of the rest.
     """
-    values = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in PRICE_FACTORS)))
-    priced = listings.select(ID, "is_active", _tokens(values), lowest_price(F.col("prices_raw")).alias("price_min"))
+    hasher = FeatureHasher(inputCols=list(PRICE_FACTORS), outputCol="features", numFeatures=_PRICE_EFFECTS)
+    price_min = lowest_price(F.col("prices_raw")).alias("price_min")
+    priced = hasher.transform(listings).select(ID, "is_active", "features", price_min)
     training = checkpoint(_past(priced).where("price_min IS NOT NULL").withColumn("label", F.log("price_min")))
     active = active_listings(priced)
-    size = training.count()
+    size, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
     if not size:
         return active.selectExpr(ID, "price_min", "double(NULL) AS estimated_price")
 
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_PRICE_FEATURES),
-        LinearRegression(solver="normal", regParam=_SHRINKAGE / size, standardization=False),
-    ]
-    estimated = Pipeline(stages=stages).fit(training).transform(active)
+    # Spark divides the penalty by the spread of the labels.
+    regression = LinearRegression(solver="l-bfgs", regParam=_SHRINKAGE * spread / size, standardization=False)
+    estimated = regression.fit(training).transform(active)
     return estimated.select(ID, "price_min", F.exp("prediction").alias("estimated_price"))

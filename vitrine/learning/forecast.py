@@ -19,8 +19,8 @@ from vitrine.sources.scratch import checkpoint
 HORIZON_DAYS = 7
 LAG_DAYS = (1, 3, 7, 14)
 
-# With fewer examples than this, the forecast is that ranks stay where they are.
-MIN_EXAMPLES = 50
+# The ridge penalty, in examples: a model of few is pulled towards a common drift, and one of many hardly at all.
+_SHRINKAGE = 1.0
 
 _WORST_RANK = float(2**31 - 1)
 
@@ -40,13 +40,16 @@ def _examples(history: DataFrame, cutoff: date) -> DataFrame:
 
 
 def forecast_week_rank(history: DataFrame, cutoff: date) -> DataFrame:
-    """The rank a week after the cutoff of each listing ranked on it, beside the rank it really had."""
+    """The rank a week after the cutoff of each listing ranked on it, beside the rank it really had.
+
+    Only if no rank has a known successor a week later is the forecast that ranks stay where they are.
+    """
     is_labelled, is_current = F.col("label").isNotNull(), F.col(DAY) == date_literal(cutoff)
     examples = checkpoint(_examples(history, cutoff).where(is_labelled | is_current))
     examples = examples.withColumn("features", array_to_vector(F.col("signals")))
     training, current = examples.where(is_labelled), examples.where(is_current)
-    if training.count() >= MIN_EXAMPLES:
-        predicted = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(current)
+    if size := training.count():
+        predicted = LinearRegression(solver="normal", regParam=_SHRINKAGE / size).fit(training).transform(current)
     else:
         predicted = current.withColumn("prediction", F.lit(0.0))
 

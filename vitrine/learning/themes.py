@@ -1,7 +1,7 @@
 """Recurring themes in the text of listings."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,52 +9,57 @@ from pyspark.sql import functions as F
 from vitrine.analytics.market import seasonal_trends
 from vitrine.functions.text import without_tags, words
 from vitrine.learning.training import in_stable_order
+from vitrine.operators.joins import broadcast_or_lookup
+from vitrine.operators.ranking import top_per_group
 from vitrine.schemas import ID
 from vitrine.sources.scratch import checkpoint
 
 THEMES = 8
 TERMS_PER_THEME = 6
-VOCABULARY_SIZE = 20_000
 
 # A word describes a theme if several listings use it, but not so many that it is stock wording.
 MIN_LISTINGS_PER_WORD = 3
 MAX_SHARE_PER_WORD = 0.1
 
-# Each step of the training draws about this many listings. All listings are then assigned.
-_LISTINGS_PER_STEP = 20_000
+# Every such word is hashed into one of this many features, and every pass of the fit reads all listings.
+FEATURES = 1 << 15
+PASSES = 15
 
 
-def _vocabulary(texts: DataFrame, size: int) -> list[str]:
+def _telling_words(listings: DataFrame, size: int) -> DataFrame:
+    """The `words` of each listing that has any which describe a theme."""
+    own_words = F.array_union(words(without_tags(F.col("title"))), words(F.col("notice")))
+    uses = checkpoint(listings.select(ID, F.explode(own_words).alias("word")).where(F.length("word") > 1))
     most_listings = max(MAX_SHARE_PER_WORD * size, MIN_LISTINGS_PER_WORD)
-    usage = texts.select(F.explode("words").alias("word")).where(F.length("word") > 1).groupBy("word").count()
-    telling = usage.where(F.col("count").between(MIN_LISTINGS_PER_WORD, most_listings))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    telling = uses.groupBy("word").count().where(F.col("count").between(MIN_LISTINGS_PER_WORD, most_listings))
+    kept = broadcast_or_lookup(uses, checkpoint(telling), ["word"], "left_semi", spread_by=[ID])
+    return kept.groupBy(ID).agg(F.collect_list("word").alias("words"))
+
+
+def _leading_terms(assigned: DataFrame) -> DataFrame:
+    """The words that most listings of each theme use: one row per theme."""
+    counts = assigned.select("number", F.explode("words").alias("word")).groupBy("number", "word").count()
+    leading = top_per_group(counts, ["number"], [F.desc("count"), "word"], TERMS_PER_THEME).groupBy("number")
+    return leading.agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("terms"))
 
 
-def listing_themes(listings: DataFrame, themes: int = THEMES, seed: int = 0) -> DataFrame:
+def listing_themes(listings: DataFrame, themes: int = THEMES, seed: int = 0, features: int = FEATURES) -> DataFrame:
     """Each listing's main `theme` by latent Dirichlet allocation: its number and leading terms.
 
     A listing without any telling word has a null theme.
     """
     size = listings.count()
-    own_words = F.array_union(words(without_tags(F.col("title"))), words(F.col("notice")))
-    texts = in_stable_order(listings.select(ID, own_words.alias("words")), ID, size)
-    vocabulary = _vocabulary(texts, size)
-    if not vocabulary:
-        return texts.select(ID, F.lit(None).cast("struct<number:int,terms:array<string>>").alias("theme"))
-
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    vectors = checkpoint(counted.select(ID, "features"))
-    rate = min(1.0, _LISTINGS_PER_STEP / size)
-    model = LDA(k=themes, seed=seed, maxIter=20, subsamplingRate=rate, learningOffset=1.0).fit(vectors)
-    topics = sorted(model.describeTopics(TERMS_PER_THEME).collect())
-    terms = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in topics])
+    texts = in_stable_order(_telling_words(listings, size), ID, size)
+    if texts.isEmpty():
+        return listings.select(ID, F.lit(None).cast("struct<number:int,terms:array<string>>").alias("theme"))
 
-    weights = F.col("weights")
-    number = F.array_position(weights, F.array_max(weights)).cast("int")
-    theme = F.when(F.array_max(weights) > 0, F.struct(number.alias("number"), terms[number - 1].alias("terms")))
-    weighted = model.transform(vectors).withColumn("weights", vector_to_array(F.col("topicDistribution")))
-    return checkpoint(weighted.select(ID, theme.alias("theme")))
+    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(texts)
+    fit = LDA(k=themes, seed=seed, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, topicConcentration=0.01)
+    weights = vector_to_array(F.col("topicDistribution"))
+    number = F.array_position(weights, F.array_max(weights)).cast("int").alias("number")
+    assigned = checkpoint(fit.fit(vectors).transform(vectors).select(ID, "words", number))
+    named = assigned.join(F.broadcast(_leading_terms(assigned)), "number")
+    return listings.select(ID).join(named.select(ID, F.struct("number", "terms").alias("theme")), ID, "left")
 
 
 def seasonal_themes(listings: DataFrame, history: DataFrame, themes: int = THEMES) -> DataFrame:
