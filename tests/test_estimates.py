@@ -4,6 +4,7 @@ import statistics
 import unicodedata
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, table_frame, tuples
 from vitrine.analytics import queries as analytics
-from vitrine.analytics.shows import match_similar_listings
+from vitrine.analytics.shows import MATCH_WEIGHTS, match_features, match_similar_listings
 from vitrine.defaults import FORECAST_CUTOFF
 from vitrine.learning import attributes, audiences, forecast, queries, themes
+from vitrine.operators.rows import stack
 from vitrine.schemas import DAY, HISTORY, ID, LISTINGS, STATS
 from vitrine.sources.tables import read_table
 from vitrine.statements import statement
@@ -127,6 +129,34 @@ def test_one_example_is_enough_and_none_gives_nulls(spark):
     assert tuples(attributes.estimate_entry_price(alone)) == [("new", None, None)]
 
 
+def test_the_rarest_of_many_attribute_values_moves_its_estimate(spark):
+    def listing(number, genre, price):
+        return {ID: str(number), "genre": genre, "prices_raw": [{"price": price}]}
+
+    past = [*(listing(n, f"genre {n // 2}", 10_000) for n in range(2 * 1100)), listing(-1, "rare", 90_000)]
+    active = [{ID: genre, "genre": genre, "is_active": True} for genre in ("rare", "unseen")]
+    estimated = attributes.estimate_entry_price(table_frame(spark, LISTINGS, past + active))
+    estimates = dict(tuples(estimated, ID, "estimated_price"))
+    assert estimates["rare"] > 1.2 * estimates["unseen"]
+
+
+def test_category_scores_are_those_of_naive_bayes_and_one_rare_word_decides(spark):
+    past = [("sea", "blue wave"), ("sea", "blue"), ("sky", "blue kite")]
+    rows = [{ID: str(n), "category": category, "title": title} for n, (category, title) in enumerate(past)]
+    rows.append({ID: "new", "title": "Kite kite unseen", "is_active": True})
+    sea, sky = 2 * 0.1 / (3 + 0.4), 1 * 1.1 / (2 + 0.4)
+    predicted = tuples(attributes.predict_category(table_frame(spark, LISTINGS, rows)))
+    assert predicted == [("new", None, "sky", pytest.approx(sky / (sea + sky)))]
+
+
+@pytest.mark.parametrize("examples", [1, 49, 50])
+def test_any_number_of_examples_trains_the_forecast(spark, examples):
+    ranks = {FORECAST_CUTOFF - timedelta(7): 1, FORECAST_CUTOFF: 2}
+    rows = [{ID: str(n), DAY: day, "week_rank": (n + 1) * rank} for n in range(examples) for day, rank in ranks.items()]
+    forecasts = forecast.forecast_week_rank(table_frame(spark, HISTORY, rows), FORECAST_CUTOFF).collect()
+    assert [row.forecast_rank / row.cutoff_rank for row in forecasts] == pytest.approx([2] * examples)
+
+
 def test_the_forecast_beats_no_change_without_peeking(spark, sample_dir):
     [errors] = queries.backtest_rank_forecast(spark, sample_dir).collect()
     assert errors.listing_count >= 100 and errors.error_ratio <= 0.9
@@ -160,7 +190,31 @@ def test_rewordings_match_and_other_shows_do_not(spark):
     }
     listings = table_frame(spark, LISTINGS, [{ID: key, "title": title, "venue": key} for key, title in titles.items()])
     pairs = set(tuples(match_similar_listings(listings), ID, "match_id"))
-    assert pairs - {("a3", "a2")} == {("a2", "a1"), ("a3", "a1"), ("b2", "b1")}
+    assert pairs == {("a2", "a1"), ("a3", "a1"), ("a3", "a2"), ("b2", "b1")}
+
+
+def test_a_true_pair_survives_a_decoy_with_a_lower_id_in_all_its_buckets(spark):
+    # These listings are made up for the test.
+    show = {"title": "루나베르 정원", "venue": "한빛 미술관", "notice": "빛과 물결을 담은 그림 백 점"}
+    rows = [{ID: "0", "title": show["title"]}, {ID: "1", **show}, {ID: "2", **show, "venue": "한빛 미술관 별관"}]
+    assert tuples(match_similar_listings(table_frame(spark, LISTINGS, rows), 0.9), ID, "match_id") == [("2", "1")]
+
+
+@pytest.mark.parametrize(("crowd_size", "recall"), [(256, 0.97), (8, 0.9)])
+def test_close_matches_are_found_as_brute_force_finds_them(spark, sample_dir, crowd_size, recall):
+    reworded = spark.read.parquet(f"{sample_dir}/reworded_listings.parquet").withColumnRenamed("listing_no", ID)
+    listings = stack([read_table(spark, sample_dir, LISTINGS), reworded.withColumn(ID, F.concat(F.lit("r"), ID))])
+    features = {row[ID]: {name: set(row[name]) for name in MATCH_WEIGHTS} for row in match_features(listings).collect()}
+
+    def score(one, other):
+        shares = (len(one[name] & other[name]) / max(len(one[name] | other[name]), 1) for name in MATCH_WEIGHTS)
+        return sum(weight * share for weight, share in zip(MATCH_WEIGHTS.values(), shares))
+
+    found = match_similar_listings(listings, crowd_size=crowd_size).collect()
+    assert all(row.score == pytest.approx(score(features[row[ID]], features[row.match_id]), abs=1e-6) for row in found)
+    distinct = sorted(set(features) - {row[ID] for row in found if row.is_copy}, reverse=True)
+    close = {pair for pair in combinations(distinct, 2) if score(*map(features.get, pair)) >= 0.7}
+    assert len(close) > 100 and len(close & {(row[ID], row.match_id) for row in found}) >= recall * len(close)
 
 
 def test_many_copies_give_one_match_each(spark):
@@ -168,7 +222,14 @@ def test_many_copies_give_one_match_each(spark):
     assert tuples(match_similar_listings(copies), "match_id") == [("000",)] * 299
 
 
-def test_planted_themes_are_found_in_their_seasons(spark):
+def test_planted_themes_are_found_in_their_seasons_by_a_fit_on_all_listings(spark, monkeypatch):
+    fit, fitted = themes.LDA.fit, []
+
+    def recording_fit(estimator, rows):
+        fitted.append((estimator.getSubsamplingRate(), rows.count()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(themes.LDA, "fit", recording_fit)
     random = Random(1)
     topics = {
         date(2025, 6, 1): [f"sea{first}{second}" for first in "abcdef" for second in "abcdefghij"],
@@ -182,3 +243,4 @@ def test_planted_themes_are_found_in_their_seasons(spark):
     leading = found.where("listing_share > 0.9").collect()
     assert {row.season_start for row in leading} == set(topics)
     assert all(set(row.terms) <= set(topics[row.season_start]) for row in leading)
+    assert fitted == [(1.0, len(listings))]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import similarity, text
+from vitrine.operators.buckets import CROWD_SIZE, bucket_mates
 from vitrine.operators.components import label_components
 from vitrine.operators.joins import lookup
 from vitrine.schemas import ID
@@ -37,28 +38,48 @@ def link_relistings(listings: DataFrame) -> DataFrame:
     return lookup(labelled, shows, ["show_id"], "inner", spread_by=[ID]).select(ID, *shows.columns)
 
 
-def match_similar_listings(listings: DataFrame, min_score: float = MIN_MATCH_SCORE) -> DataFrame:
-    """Pairs of listings that are probably one show in different wording, with the evidence for each.
+def match_features(listings: DataFrame) -> DataFrame:
+    """The sets by which listings with a title are compared.
 
-    Titles and venues are compared as sets of letter pairs, which forgives spacing, word order and
-    typos; notices as sets of words. MinHash bands of the title bring likely matches together, and each
-    listing is scored against the lowest id of each of its bands, so `match_id` is the lower id.
+    Titles and venues are sets of letter pairs, which forgives spacing, word order and typos. Notices are
+    sets of words.
     """
     normalized = listings.select(ID, *(similarity.normalized(F.col(name)).alias(name) for name in MATCH_WEIGHTS))
-    features = checkpoint(
-        normalized.select(
-            ID,
-            similarity.letter_pairs(text.without_tags(F.col("title"))).alias("title"),
-            similarity.letter_pairs(F.col("venue")).alias("venue"),
-            F.array_distinct(text.words(F.col("notice"))).alias("notice"),
-        )
+    sets = {
+        "title": similarity.letter_pairs(text.without_tags(F.col("title"))),
+        "venue": similarity.letter_pairs(F.col("venue")),
+        "notice": F.array_distinct(text.words(F.col("notice"))),
+    }
+    features = normalized.withColumns({name: F.sort_array(elements) for name, elements in sets.items()})
+    return checkpoint(features).where(F.array_size("title") > 0)
+
+
+def match_similar_listings(
+    listings: DataFrame, min_score: float = MIN_MATCH_SCORE, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """Pairs of listings that are probably one show in different wording, with the evidence for each.
+
+    Listings that are equal in all features are copies: each is paired, with `is_copy`, with the lowest id
+    among them, which stands for them in all other pairs. Those are all pairs that share a MinHash band of
+    the title and reach `min_score`. Bands that hold a crowd are split by further hashes, and equal titles
+    stay connected through their lowest id even then. `match_id` is the lower id.
+    """
+    features = match_features(listings)
+    wording = F.sha2(F.to_json(F.struct(*MATCH_WEIGHTS)), 256)
+    copies = checkpoint(_links_to_lowest(features, F.array(wording)))
+    distinct = checkpoint(features.join(copies, ID, "left_anti"))
+    members = distinct.select(
+        F.col(ID).alias("member"),
+        similarity.minhash_bands(F.col("title")).alias("buckets"),
+        F.array_append("title", wording).alias("elements"),
     )
-    titled = features.where(F.array_size("title") > 0)
-    pairs = checkpoint(_links_to_lowest(titled, similarity.minhash_bands(F.col("title"))).distinct())
-    matches = features.select(F.col(ID).alias("match_id"), F.struct(*MATCH_WEIGHTS).alias("match"))
-    compared = lookup(pairs, matches, ["match_id"], "inner", spread_by=[ID]).join(features, ID)
+    equal_titles = _links_to_lowest(distinct, F.array("title"))
+    rewordings = equal_titles.union(bucket_mates(members, crowd_size)).distinct()
+    pairs = copies.withColumn("is_copy", F.lit(True)).union(rewordings.withColumn("is_copy", F.lit(False)))
 
+    matches = distinct.select(F.col(ID).alias("match_id"), F.struct(*MATCH_WEIGHTS).alias("match"))
+    compared = lookup(checkpoint(pairs), matches, ["match_id"], "inner", spread_by=[ID]).join(features, ID)
     evidence = {f"{name}_similarity": similarity.jaccard(F.col(name), F.col("match")[name]) for name in MATCH_WEIGHTS}
     score = sum(weight * F.col(name) for name, weight in zip(evidence, MATCH_WEIGHTS.values()))
-    scored = compared.withColumns(evidence).select(ID, "match_id", F.round(score, 6).alias("score"), *evidence)
-    return scored.where(F.col("score") >= min_score)
+    scored = compared.withColumns(evidence).withColumn("score", F.round(score, 6))
+    return scored.where(F.col("score") >= min_score).select(ID, "match_id", "score", *evidence, "is_copy")

@@ -30,17 +30,15 @@ def jaccard(one: Column, other: Column) -> Column:
     return F.array_size(F.array_intersect(one, other)) / F.greatest(F.array_size(F.array_union(one, other)), F.lit(1))
 
 
-def minhash_bands(elements: Column) -> Column:
-    """An array of band keys, some of which are likely to be equal for similar sets.
+def min_hash(elements: Column, *seeds: Column) -> Column:
+    """A value that two sets share with a probability of their Jaccard similarity."""
+    return F.array_min(F.transform(elements, lambda element: F.xxhash64(*seeds, element)))
 
-    The last key stands for the whole set, so equal sets also meet in a band of their own.
-    """
 
-    def band_key(band: Column) -> Column:
-        def lowest_hash(row: int) -> Column:
-            return F.array_min(F.transform(elements, lambda element: F.xxhash64(band, F.lit(row), element)))
+def minhash_bands(elements: Column) -> Column:
+    """An array of band keys, some of which are likely to be equal for similar sets."""
 
-        return F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND)))
+    def band_key(band: Column) -> Column:
+        return F.xxhash64(band, *(min_hash(elements, band, F.lit(row)) for row in range(HASHES_PER_BAND)))
 
-    bands = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), band_key)
-    return F.array_append(bands, F.xxhash64(F.sort_array(elements)))
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), band_key)
