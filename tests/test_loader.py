@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -7,8 +8,8 @@ import pytest
 from tests.support import assert_same_rows, tuples, write_tables
 from vitrine.load.batches import read_batch
 from vitrine.load.loader import LOAD_FAULTS, Load, Loader
-from vitrine.load.log import LOAD_LOG, load_report, waiting_runs
-from vitrine.plans.raw_store import create_raw_tables, seeded_store
+from vitrine.load.log import LOAD_LOG, last_loaded_run, load_report, waiting_runs
+from vitrine.plans.raw_store import create_raw_tables, import_raw_tables, seeded_store
 from vitrine.schemas import (
     BATCH_LISTINGS,
     BATCH_PRICES,
@@ -22,7 +23,7 @@ from vitrine.schemas import (
     RUNS,
     STATS,
 )
-from vitrine.sources.store import Store
+from vitrine.sources.store import Store, Write
 from vitrine.sources.tables import read_table
 
 
@@ -87,14 +88,16 @@ def test_a_week_of_loads(spark, store, week_dir):
 
     before = [store.folders(table) for table in RAW_TABLES]
     load_through(4)
-    load_through(5)
     assert [store.folders(table) for table in RAW_TABLES] == before
+    on_time = contents(store)[: len(RAW_TABLES)]
+    load_through(5)
+    assert contents(store)[: len(RAW_TABLES)] == on_time
     assert tuples(load_report(store).drop("as_of")) == [
         (1, "loaded", 2, 2, 3, 2, 0),
         (2, "loaded", 1, 0, 0, 1, 1),
         (3, "loaded", 2, 1, 0, 2, 0),
         (4, "refused", 0, 0, 0, 0, 0),
-        (5, "stale", 0, 0, 0, 0, 0),
+        (5, "late", 1, 0, 0, 1, 0),
     ]
     assert_same_rows(
         store.read(LOAD_FAULTS).select("run_id", ID, "column_name", "rule").collect(),
@@ -124,3 +127,96 @@ def test_a_stopped_piecewise_load_equals_one_unbroken_load(spark, messy_dir):
         resumed = Load(Loader(store, source), waiting_runs(store, runs, 2))
         store.commit(resumed.writes(), resumed.label)
     assert contents(store) == contents(unbroken)
+
+
+def test_a_late_run_fills_its_gaps_and_undoes_nothing(spark, store, tmp_path):
+    """Run 2 is late. Run 3 is a rerun of its day at the very same time, and run 5 is late and empty."""
+    tables = {
+        RUNS: [run(1, 1, 6), run(2, 2, 6), run(3, 2, 6), run(4, 3, 6), run(5, 2, 9)],
+        BATCH_LISTINGS: numbered(
+            *((1, listing, {"title": "early", "latitude": 1.0}) for listing in "AB"),
+            *((2, listing, {"title": "late", "latitude": 2.0, "week_rank": 2}) for listing in "ABC"),
+            (3, "A", {"title": "rerun", "week_rank": 3}),
+            (4, "A", {"title": "newest"}),
+        ),
+        BATCH_PRICES: numbered(
+            (1, "A", {"price_grade": "p1", "sales_price": 1}),
+            *((2, "A", {"price_grade": grade, "sales_price": 2}) for grade in ("p1", "p2", "p3")),
+            (4, "A", {"price_grade": "p2", "sales_price": 4}),
+            (5, "A", {"price_grade": "p3", "sales_price": 5}),
+        ),
+        BATCH_STATS: numbered((3, "A", {"male_rate": 3.0}), (2, "A", {"male_rate": 2.0}), (2, "B", {"male_rate": 2.0})),
+    }
+    data_dir = write_tables(tmp_path / "in", tables)
+    loader, runs = Loader(store, partial(read_batch, spark, data_dir)), read_table(spark, data_dir, RUNS)
+    create_raw_tables(store)
+    loader.load(runs.where("run_id IN (1, 3, 4)"))
+    other_days = {folder for folder in store.folders(HISTORY) if not folder.endswith("06-02")}
+    loader.load(runs)
+
+    assert tuples(store.read(LISTINGS), ID, "title", "latitude", "is_active", "updated_at") == [
+        ("A", "newest", 1, True, datetime(2026, 6, 3, 6)),
+        ("B", "late", 1, False, datetime(2026, 6, 2, 6)),
+        ("C", "late", 2, False, datetime(2026, 6, 2, 6)),
+    ]
+    assert tuples(store.read(PRICES), "price_grade", "sales_price") == [("p1", 2), ("p2", 4), ("p3", 2)]
+    assert tuples(store.read(STATS), ID, "male_rate") == [("A", 3), ("B", 2)]
+    assert tuples(store.read(HISTORY, [date(2026, 6, 2)]), ID, "week_rank") == [("A", 3), ("B", 2), ("C", 2)]
+    assert len(other_days) == 2 and other_days < set(store.folders(HISTORY))
+    late_lines = load_report(store).where("run_id IN (2, 5)")
+    assert tuples(late_lines, "outcome", "deactivated") == [("late", 0), ("refused", 0)]
+
+    once = contents(store)
+    loader.load(runs)
+    assert contents(store) == once
+
+
+def test_the_child_tables_end_the_same_when_most_runs_are_late(spark, messy_dir):
+    runs = read_table(spark, messy_dir, RUNS).where("status = 'parsed'")
+    in_order, scrambled = (Loader(seeded_store(spark, messy_dir), partial(read_batch, spark, messy_dir)) for _ in "ab")
+    in_order.load(runs)
+    scrambled.load(runs.where(f"run_id = {last_loaded_run(in_order.store).run_id}"))
+    scrambled.load(runs)
+    assert contents(scrambled.store)[1:4] == contents(in_order.store)[1:4]
+
+
+@pytest.fixture
+def months_dir(tmp_path):
+    """Listings last written in January, February and May, and a June run in which only February's returns."""
+    seen = {"january": datetime(2026, 1, 9), "february": datetime(2026, 2, 9), "may": datetime(2026, 5, 9)}
+    tables = {
+        LISTINGS: [{ID: name, "updated_at": time, "is_active": name == "may"} for name, time in seen.items()],
+        PRICES: [{ID: name, "sales_price": 1, "crawled_at": time} for name, time in seen.items()],
+        RUNS: [run(1, 1, 6)],
+        BATCH_LISTINGS: numbered((1, "february", {})),
+        BATCH_PRICES: numbered((1, "february", {"sales_price": 2})),
+    }
+    return write_tables(tmp_path / "months", tables)
+
+
+def load_and_check_months(store, data_dir):
+    Loader(store, partial(read_batch, store.spark, data_dir)).load(read_table(store.spark, data_dir, RUNS))
+    assert tuples(store.read(PRICES), ID, "sales_price") == [("february", 2), ("january", 1), ("may", 1)]
+    assert tuples(store.read(LISTINGS), ID, "is_active") == [("february", True), ("january", False), ("may", False)]
+
+
+def test_a_one_listing_batch_leaves_the_files_of_other_months_as_they_were(store, months_dir):
+    def files(table, *months):
+        return set(store.read(table, [date(2026, month, 1) for month in months]).inputFiles())
+
+    import_raw_tables(store, months_dir)
+    before = files(PRICES, 1, 5), files(LISTINGS, 1)
+    load_and_check_months(store, months_dir)
+    assert all(before) and (files(PRICES, 1, 5), files(LISTINGS, 1)) == before
+    assert not files(PRICES, 2) and not files(LISTINGS, 2, 5)
+
+
+def test_an_emptied_month_no_longer_shows_its_adopted_rows(spark, months_dir):
+    load_and_check_months(seeded_store(spark, months_dir), months_dir)
+
+
+def test_a_table_without_months_is_laid_out_by_its_next_load(spark, store, months_dir):
+    flat = [replace(table, partition=None, dated_by=None) for table in (LISTINGS, PRICES)]
+    store.commit([Write(table, read_table(spark, months_dir, table)) for table in flat])
+    load_and_check_months(store, months_dir)
+    assert len(store.folders(PRICES)) == 3

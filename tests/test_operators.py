@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 from datetime import date
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
 from vitrine.functions import geo
+from vitrine.operators.buckets import bucket_mates
 from vitrine.operators.components import connected_components
 from vitrine.operators.joins import MAX_BROADCAST_ROWS, as_of_join, broadcast_if_small, lookup
-from vitrine.operators.merge import upsert
+from vitrine.operators.merge import keep_stored, upsert
 from vitrine.operators.neighbors import nearest_neighbors
 from vitrine.operators.proximity import links_within, nearest_members
 from vitrine.operators.quantiles import exact_median, percentiles
 from vitrine.operators.ranking import with_index
+from vitrine.sources.scratch import shared_folder
 
 pytestmark = pytest.mark.usefixtures("distributed")
 
@@ -63,19 +66,56 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 9000 / 5
 
 
+def test_lookup_spreads_every_one_of_many_hot_keys(spark):
+    rows = spark.range(300 * 100).selectExpr("id % 300 AS key", "id")
+    joined = lookup(rows, spark.range(300).toDF("key"), ["key"], "inner", ["id"], rows_per_slice=5)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"), F.count("*"))
+    assert [(n_tasks > 1, n_rows) for _, n_tasks, n_rows in tasks.collect()] == [(True, 100)] * 300
+
+
 def test_only_small_tables_are_broadcast(spark):
     table = spark.range(10)
     assert broadcast_if_small(table, max_rows=9) is table
     assert broadcast_if_small(table, max_rows=10) is not table
+    wide = table.selectExpr("repeat('가', 1000) AS key")
+    assert broadcast_if_small(wide, max_bytes=29_000) is wide
+    assert broadcast_if_small(wide, max_bytes=31_000) is not wide
 
 
 def test_upsert_overwrites_with_nulls_and_matches_null_keys(spark):
+    schema = "key string, value int"
+    target = frame(spark, schema, [("a", 1), (None, 2), ("", 3)])
+    changes = frame(spark, schema, [("a", None), (None, 8), ("b", 7)])
+    merged = upsert(target, changes, ["key"])
+    assert_same_rows(merged.collect(), [("a", None), (None, 8), ("", 3), ("b", 7)])
+    assert tuples(upsert(merged, changes, ["key"])) == tuples(merged)
+
+
+def test_known_keys_keep_their_stored_values_even_null_ones(spark):
     schema = "key string, value int, fixed int"
-    target = frame(spark, schema, [("a", 1, None), (None, 2, 2), ("", 3, 3)])
-    changes = frame(spark, schema, [("a", None, 9), (None, 8, 9), ("b", 7, 9)])
-    merged = upsert(target, changes, ["key"], insert_only=["fixed"])
-    assert_same_rows(merged.collect(), [("a", None, None), (None, 8, 2), ("", 3, 3), ("b", 7, 9)])
-    assert tuples(upsert(merged, changes, ["key"], insert_only=["fixed"])) == tuples(merged)
+    target = frame(spark, schema, [("a", 1, None), ("", 2, 2)])
+    changes = frame(spark, schema, [("a", None, 9), ("", 8, 9), ("b", 7, 9)])
+    kept = keep_stored(changes, target, "key", ["fixed"])
+    assert_same_rows(kept.collect(), [("a", None, None), ("", 8, 2), ("b", 7, 9)])
+
+
+def test_a_crowded_bucket_is_split_and_close_members_stay_together(spark):
+    def elements(n):
+        return [*(f"{n // 2}-{place}" for place in range(200)), str(n)]
+
+    rows = [(n, [0, 1 + n % 200], elements(n)) for n in range(400)]
+    members = frame(spark, "member int, buckets array<bigint>, elements array<string>", rows)
+    pairs = set(tuples(bucket_mates(members, crowd_size=10)))
+    assert {(n + 200, n) for n in range(200)} <= pairs
+    assert len({(n + 1, n) for n in range(0, 400, 2)} & pairs) >= 190
+    assert len(pairs) <= 400
+
+
+def test_components_leave_only_their_result_on_disk(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("working-*"))
+    assert connected_components(spark.range(300).selectExpr("id", "id + 1 AS next")).count() == 300
+    assert len(set(folder.rglob("working-*")) - before) == 1
 
 
 @pytest.mark.parametrize(("changed", "join"), [(10, "BroadcastHashJoin"), (MAX_BROADCAST_ROWS + 1, "SortMergeJoin")])

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from vitrine.load.batches import waiting_rows
+from vitrine.load.upserts import listing_changes
 from vitrine.queries import all_queries
+from vitrine.schemas import BATCH_LISTINGS, LISTINGS
+from vitrine.sources.tables import read_table
 
 QUERIES = all_queries()
 
@@ -52,3 +56,10 @@ def test_a_timeline_is_shuffled_once_and_never_joined(plan_of, name):
     plan = plan_of(name)
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
     assert "Join" not in plan
+
+
+def test_listing_records_are_shuffled_once_on_their_way_into_the_table(spark, sample_dir, capsys, distributed):
+    stored, rows = read_table(spark, sample_dir, LISTINGS), waiting_rows(spark, sample_dir, BATCH_LISTINGS)
+    listing_changes(stored, rows).explain("formatted")
+    # The other shuffle holds the stored ids and coordinates.
+    assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.MULTILINE)) == 2

@@ -2,15 +2,18 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import NOON, assert_matches_sql, assert_same_rows, table_frame, tuples
+from tests.support import NOON, assert_matches_sql, assert_same_rows, table_frame, tuples, write_tables
+from vitrine.load.batches import read_batch
+from vitrine.load.loader import Loader
 from vitrine.load.log import load_report
 from vitrine.models.reports import listing_footprints
 from vitrine.plans.raw_store import read_raw_tables, seeded_store
-from vitrine.schemas import BATCH_PRICES, DAY, HISTORY, ID, PRICES, RESPONSES, RUNS
+from vitrine.schemas import BATCH_LISTINGS, BATCH_PRICES, DAY, HISTORY, ID, PRICES, RESPONSES, RUNS
 from vitrine.sources.store import Store, Write
 from vitrine.sources.tables import read_table
 from vitrine.statements import statement
@@ -71,6 +74,18 @@ def test_a_late_response_joins_two_bursts(deliver):
     assert tuples(store.read(monitors.OPEN_BURSTS), *measures) == [still_open]
 
 
+def test_a_response_fetched_in_the_future_changes_no_other_burst(deliver):
+    ahead = response(1, 2 * ONE_DAY, delay=-2 * ONE_DAY)
+    store = deliver(
+        monitors.monitor_retry_bursts,
+        RESPONSES,
+        [ahead],
+        [response(2, 10, status=500, key="z")],
+        [response(2, 10, status=500, key="z"), response(3, 20, key="z")],
+    )
+    assert tuples(monitors.read_retry_bursts(store).drop("run_id", "feed")) == [("z", at(10), at(20), 2, 1, True)]
+
+
 def test_pairs_include_both_ends_and_wait_for_late_partners(deliver):
     def best(response_id, fetched, **more):
         return response(response_id, fetched, feed="best_prices", **more)
@@ -133,6 +148,24 @@ def test_a_late_older_price_overwrites_nothing(spark, store, deliver):
     assert tuples(merged.read(PRICES), ID, "sales_price") == [("a", 30), ("b", 1)]
 
 
+def test_the_stream_and_batch_loads_never_undo_each_other(spark, store, deliver, tmp_path):
+    def price(run_id, listing, amount):
+        return {"seq": amount, "run_id": run_id, ID: listing, "sales_price": amount}
+
+    tables = {
+        RUNS: [{"run_id": run_id, "as_of": NOON.date(), "run_ts": at(run_id)} for run_id in (1, 2, 3)],
+        BATCH_LISTINGS: [{"seq": 1, "run_id": 2, ID: "c"}],
+        BATCH_PRICES: [price(2, "b", 201), price(2, "c", 202)],
+    }
+    data_dir = write_tables(tmp_path / "in", tables)
+    runs = read_table(spark, data_dir, RUNS)
+    stream = partial(deliver, partial(loads.merge_new_prices, runs=runs), BATCH_PRICES)
+
+    Loader(stream([price(3, "a", 300), price(3, "b", 301)]), partial(read_batch, spark, data_dir)).load(runs)
+    merged = stream([price(1, "a", 100), price(1, "c", 102)])
+    assert tuples(merged.read(PRICES), ID, "sales_price") == [("a", 300), ("b", 301), ("c", 202)]
+
+
 def test_run_markers_are_applied_once_across_restarts(spark, messy_dir, tmp_path: Path):
     root, markers_dir = seeded_store(spark, messy_dir).root, str(tmp_path / "markers")
     for arrived in ("run_id <= 11", "run_id >= 11"):

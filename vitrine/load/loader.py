@@ -2,6 +2,9 @@
 
 A load commits the raw tables together with its lines in the load log. A run in the log is therefore
 done, and a run that is not has left no trace, whenever a job stopped.
+
+A run that arrives after a newer one was loaded is late. It fills in what no newer run has written,
+and leaves every listing as active or inactive as it was.
 """
 
 import hashlib
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from vitrine.load import upserts
 from vitrine.load.batches import Batch, loadable
 from vitrine.load.log import LOAD_LOG, RUN_OUTCOME, last_loaded_run, log_lines, waiting_runs
+from vitrine.load.rewrites import Rewriter
 from vitrine.operators.rows import drop_missing_keys, stack
 from vitrine.quality.constraints import constraint_faults
 from vitrine.schemas import (
@@ -64,29 +68,41 @@ class Loader:
     def load(self, runs: DataFrame, runs_per_commit: int = MAX_RUNS_PER_COMMIT) -> None:
         """Apply those of `runs` that the store has not logged."""
         while waiting := waiting_runs(self.store, runs, runs_per_commit):
-            load = Load(self, waiting)
-            self.store.commit(load.writes(), load.label)
+            Load(self, waiting).commit()
 
 
 class Load:
-    """What one commit does for some consecutive runs. Planning it does not change the store."""
+    """What one commit does for some consecutive runs. Planning it does not change the store.
+
+    If some of the runs are late, it takes only those.
+    """
 
     def __init__(self, loader: Loader, runs: Sequence[Row]):
+        self._store = loader.store
+        newest = last_loaded_run(self._store)
+        late_runs = [run for run in runs if newest and (run.run_ts, run.run_id) < (newest.run_ts, newest.run_id)]
+        runs, self._is_late = late_runs or runs, bool(late_runs)
+        self._keep_unseen = loader.keep_unseen or self._is_late
+
         run_ids = [run.run_id for run in runs]
-        self._store, self._keep_unseen = loader.store, loader.keep_unseen
         self._batch = loader.source(run_ids)
         self._stored = self._store.read(LISTINGS)
+        self._rewriter = Rewriter(self._store)
 
-        entries = _schedule(runs, self._batch, last_loaded_run(self._store))
-        self._run_times = [entry["run_ts"] for entry in entries if entry["outcome"] == "loaded"]
+        entries = _schedule(runs, self._batch, "late" if self._is_late else "loaded")
+        self._accepted = [entry for entry in entries if entry["outcome"] != "refused"]
         # One short row per run of this commit.
         self._runs = F.broadcast(literal_table(self._store.spark, entries, _SCHEDULE))
-        self._loaded_runs = self._runs.where("outcome = 'loaded'")
+        self._loaded_runs = self._runs.where("outcome != 'refused'")
         self._rows = {table: loadable(part, self._loaded_runs) for table, part in self._batch.parts().items()}
 
         inputs = repr([run_ids, [table.name for table in self._rows], self._keep_unseen])
         self.label = f"{loader.origin}-{hashlib.sha256(inputs.encode()).hexdigest()[:12]}"
 
+    def commit(self) -> None:
+        self._store.commit(self.writes(), self.label)
+        self._rewriter.release()
+
     def writes(self) -> list[Write]:
         """The writes of the raw tables that the batch has rows for, of the faults and of the log."""
         merges = [
@@ -95,20 +111,27 @@ class Load:
             (BATCH_STATS, partial(self._snapshots, STATS)),
             (BATCH_LISTINGS, partial(self._snapshots, HISTORY)),
         ]
-        steps = [partial(merge, self._rows[part]) for part, merge in merges if self._run_times and part in self._rows]
+        steps = [partial(merge, self._rows[part]) for part, merge in merges if self._accepted and part in self._rows]
         return concurrently(self._store.spark, [*steps, self._faults, self._log])
 
     def _listings(self, rows: DataFrame) -> Write:
+        if self._is_late:
+            return self._rewriter.merge(LISTINGS, upserts.late_listing_changes(self._stored, rows))
+        changes = upserts.listing_changes(self._stored, rows)
         if self._keep_unseen:
-            return Write(LISTINGS, upserts.upsert_listings(self._stored, upserts.listing_changes(rows)))
-        first_run_ts = F.lit(self._run_times[0].isoformat()).cast(TIMESTAMP)
-        return Write(LISTINGS, upserts.sync_listings(self._stored, rows, first_run_ts))
+            return self._rewriter.merge(LISTINGS, changes)
+        # A stored row that survives the merge was in no run, so the first run missed it. A record that
+        # wins the merge was in no later run, so the next run missed it. Neither needs a further join.
+        first_run_ts = F.lit(self._accepted[0]["run_ts"].isoformat()).cast(TIMESTAMP)
+        return self._rewriter.merge(LISTINGS, upserts.deactivate(changes, F.col("next_run_ts")), missed_at=first_run_ts)
 
     def _prices(self, rows: DataFrame) -> Write:
-        return Write(PRICES, upserts.upsert_prices(self._store.read(PRICES), rows))
+        # The price stream may have written newer rows, also when the runs are on time.
+        return self._rewriter.merge(PRICES, upserts.child_changes(rows, PRICES))
 
     def _snapshots(self, table: Table, rows: DataFrame) -> Write:
-        return upserts.upsert_days(self._store, table, upserts.child_changes(rows, table))
+        rewrite = self._rewriter.merge if self._is_late else self._rewriter.overwrite_days
+        return rewrite(table, upserts.child_changes(rows, table), {run["as_of"] for run in self._accepted})
 
     def _faults(self) -> Write:
         return Write(LOAD_FAULTS, constraint_faults(self._batch, self._stored, self._loaded_runs), "append")
@@ -120,21 +143,14 @@ class Load:
         return Write(LOAD_LOG, stack([self._store.read(LOAD_LOG), lines]))
 
 
-def _schedule(runs: Sequence[Row], batch: Batch, last_loaded: Row | None) -> list[dict]:
-    """Decide each run's outcome, and tell each run to be loaded its place and its successor.
+def _schedule(runs: Sequence[Row], batch: Batch, outcome: str) -> list[dict]:
+    """Give each run to be loaded the `outcome`, its place and its successor.
 
-    A run without listings is refused, since it would deactivate everything. A run that is older than
-    one already loaded is stale, since it would undo newer values.
+    A run without listings is refused, since it would deactivate everything.
     """
     with_listings = {row.run_id for row in drop_missing_keys(batch.listings, ID).select("run_id").distinct().collect()}
-
-    def outcome(run: Row) -> str:
-        if last_loaded and (run.run_ts, run.run_id) < (last_loaded.run_ts, last_loaded.run_id):
-            return "stale"
-        return "loaded" if run.run_id in with_listings else "refused"
-
-    entries = [{**run.asDict(), "outcome": outcome(run)} for run in runs]
-    loaded = [entry for entry in entries if entry["outcome"] == "loaded"]
+    entries = [{**run.asDict(), "outcome": outcome if run.run_id in with_listings else "refused"} for run in runs]
+    loaded = [entry for entry in entries if entry["outcome"] == outcome]
     for run_no, (entry, successor) in enumerate(zip_longest(loaded, loaded[1:]), start=1):
         entry.update(run_no=run_no, next_run_ts=successor and successor["run_ts"])
     return entries

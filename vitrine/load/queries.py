@@ -36,8 +36,8 @@ def batch_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing table after merging the waiting batches, without any deactivation."""
-    changes = upserts.listing_changes(waiting_rows(spark, data_dir, BATCH_LISTINGS))
-    return write_and_read(LISTINGS, upserts.upsert_listings(read_table(spark, data_dir, LISTINGS), changes))
+    rows = waiting_rows(spark, data_dir, BATCH_LISTINGS)
+    return write_and_read(LISTINGS, upserts.upsert_listings(read_table(spark, data_dir, LISTINGS), rows))
 
 
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,30 +4,44 @@ Every function takes the rows of any number of runs and gives the result of appl
 one, so a backlog costs one rewrite of each table and not one per run.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.load.batches import conform_children, conform_listings
-from vitrine.operators.merge import upsert
+from vitrine.operators.merge import keep_stored, upsert
 from vitrine.operators.rows import keep_last, stack
-from vitrine.schemas import DAY, ID, LISTINGS, PRICES, RUN_ORDER, Table
+from vitrine.schemas import DAY, ID, LISTINGS, PRICES, ROW_ORDER, RUN_ORDER, Table
 from vitrine.sources.store import Store, Write
 
-ROW_ORDER = (*RUN_ORDER, "seq")
-
 # Columns that are set when a listing is first stored and never again.
 INSERT_ONLY = ("longitude", "latitude")
 
 
-def listing_changes(rows: DataFrame) -> DataFrame:
-    """One conformed record per listing: its last, with the coordinates that its first run would insert."""
+def listing_changes(stored: DataFrame, rows: DataFrame, kept: Sequence[str] = INSERT_ONLY) -> DataFrame:
+    """One conformed record per listing: its last, with the coordinates that its first run would insert.
+
+    A listing that is stored already holds on to its values of the `kept` columns.
+    """
     overwritten = [name for name in rows.columns if name not in (ID, *INSERT_ONLY)]
     last_row_of_first_run = F.struct(*RUN_ORDER, F.bitwise_not("seq"))
     winners = rows.groupBy(ID).agg(
         F.max_by(F.struct(*overwritten), F.struct(*ROW_ORDER)).alias("_last"),
         F.min_by(F.struct(*INSERT_ONLY), last_row_of_first_run).alias("_first"),
     )
-    return conform_listings(winners.select(ID, "_last.*", "_first.*"))
+    return keep_stored(conform_listings(winners.select(ID, "_last.*", "_first.*")), stored, ID, kept)
+
+
+def late_listing_changes(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The records of runs that newer ones have overtaken, and which so cannot say what is on sale now.
+
+    They neither activate nor deactivate a listing, and never turn its `updated_at` back.
+    """
+    records = rows.withColumn("is_active", F.lit(False))
+    return listing_changes(stored, records, [*INSERT_ONLY, "is_active", "updated_at"]).withColumns(
+        {"is_active": F.col("is_active").eqNullSafe(True), "updated_at": F.greatest("updated_at", "run_ts")}
+    )
 
 
 def child_changes(rows: DataFrame, table: Table) -> DataFrame:
@@ -37,9 +51,9 @@ def child_changes(rows: DataFrame, table: Table) -> DataFrame:
     return conform_children(keep_last(dated.select(needed), table.key, ROW_ORDER), table)
 
 
-def upsert_listings(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def upsert_listings(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Insert new listings and overwrite known ones, except for their coordinates."""
-    return upsert(stored, changes, LISTINGS.key, INSERT_ONLY)
+    return upsert(stored, listing_changes(stored, rows), LISTINGS.key)
 
 
 def upsert_prices(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -80,16 +94,6 @@ def mark_inactive(stored: DataFrame, seen: DataFrame) -> DataFrame:
     return deactivate(flagged, F.when(F.col("_seen").isNull(), run_ts)).drop("_seen")
 
 
-def sync_listings(stored: DataFrame, rows: DataFrame, first_run_ts: Column) -> DataFrame:
-    """Upsert each run's listings and soft-delete those it lacks. Rows carry their `next_run_ts`.
-
-    A stored row that survives the merge was in no run, so the first run missed it. A record that wins
-    the merge was in no later run, so the next run missed it. Neither needs a further join.
-    """
-    changes = deactivate(listing_changes(rows), F.col("next_run_ts"))
-    return upsert_listings(deactivate(stored, first_run_ts), changes)
-
-
 def count_deactivations(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """How many active listings each run soft-deletes. Rows carry `run_no`, their run's place from 1."""
     is_active = F.max_by(F.coalesce("is_active", F.lit(True)), "seq").alias("is_active")

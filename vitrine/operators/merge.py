@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from vitrine.operators.joins import broadcast_if_small, null_safe_join
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
+def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with the rows of each changed key replaced, nulls included, and new keys inserted.
 
-    `changes` holds one row per key, and null key parts are equal. The `insert_only` columns of a
-    known key keep their stored values; that needs a target with one row per key. When few keys
-    change, the target streams past them and is not shuffled.
+    `changes` holds one row per key, and null key parts are equal. When few keys change, the target
+    streams past them and is not shuffled.
     """
     untouched = null_safe_join(target, broadcast_if_small(changes.select(*keys)), keys, "left_anti")
-    if insert_only:
-        stored = F.col("_stored")
-        kept = target.select(*keys, F.struct(*insert_only).alias("_stored"))
-        changes = null_safe_join(changes, kept, keys, "left").withColumns(
-            {name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name]) for name in insert_only}
-        )
     return untouched.unionByName(changes.select(target.columns))
+
+
+def keep_stored(changes: DataFrame, target: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Give the changes of known keys their stored values of some columns, even null ones.
+
+    The key is never null and unique in the target. So this is a plain join, and changes that were
+    grouped by the key are not shuffled again.
+    """
+    stored = F.col("_stored")
+    joined = changes.join(target.select(key, F.struct(*columns).alias("_stored")), key, "left")
+    kept = {name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name]) for name in columns}
+    return joined.withColumns(kept).drop("_stored")

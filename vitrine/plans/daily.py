@@ -51,5 +51,5 @@ def load_and_summarize(
     """Load one crawl, leave the marts alone, and summarize the store. A refused crawl gives no lines."""
     load_crawls(store, data_dir, run, page_limit, keep_unseen)
     summary = store_summary(*read_raw_tables(store).values())
-    was_refused = load_report(store).where("outcome = 'loaded'").join(run, "run_id", "left_semi").isEmpty()
+    was_refused = load_report(store).where("outcome != 'refused'").join(run, "run_id", "left_semi").isEmpty()
     return summary.limit(0) if was_refused else summary

@@ -1,6 +1,6 @@
 """Declared tables: landed responses, parsed batches and the four raw tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -17,12 +17,14 @@ COORDINATE = T.DecimalType(10, 7)
 
 ID = "exhibition_id"
 DAY = "snapshot_date"
+MONTH = "month"
 RANKS = ("day_rank", "week_rank", "month_rank")
 AGE_RATES = ("age10_rate", "age20_rate", "age30_rate", "age40_rate", "age50_rate")
 GENDER_RATES = ("male_rate", "female_rate")
 RATES = AGE_RATES + GENDER_RATES
 PRICE_CODES = ("seat_grade", "price_grade", "price_type_code")
 RUN_ORDER = ("run_ts", "run_id")
+ROW_ORDER = (*RUN_ORDER, "seq")
 
 
 def struct_of(types: dict[str, T.DataType]) -> T.StructType:
@@ -32,19 +34,26 @@ def struct_of(types: dict[str, T.DataType]) -> T.StructType:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, column types, key and the column by which its files are partitioned."""
+    """A table's name, column types, key and the column by which its files are partitioned.
+
+    With `dated_by`, the partition is no column of the table, but the month of that column.
+    """
 
     name: str
     types: dict[str, T.DataType]
     key: tuple[str, ...] = ()
     partition: str | None = None
+    dated_by: str | None = None
 
     @classmethod
-    def like(
-        cls, name: str, schema: T.StructType, key: tuple[str, ...] = (), partition: str | None = None
-    ) -> "Table":
+    def like(cls, name: str, schema: T.StructType, key: tuple[str, ...] = (), **layout: str | None) -> "Table":
         """Declare a derived table from the schema of its rows."""
-        return cls(name, {field.name: field.dataType for field in schema.toNullable()}, key, partition)
+        return cls(name, {field.name: field.dataType for field in schema.toNullable()}, key, **layout)
+
+    @property
+    def traced(self) -> "Table":
+        """The table as loads write it: each row with its place in the load order, null if no load wrote it."""
+        return replace(self, types=self.types | dict(zip(ROW_ORDER, (TIMESTAMP, BIGINT, BIGINT))))
 
     @property
     def columns(self) -> list[str]:
@@ -135,8 +144,17 @@ BATCH_STATS = Table(
     key=("run_id", ID),
 )
 
-LISTINGS = Table("raw_exhibitions", {**_LISTING, "updated_at": TIMESTAMP}, key=(ID,))
-PRICES = Table("raw_exhibition_prices", {**_PRICE, "crawled_at": TIMESTAMP}, key=(ID, *PRICE_CODES))
+# Rows lie in the month of their last write. What is still on sale gathers in the newest, and the rest stays put.
+LISTINGS = Table(
+    "raw_exhibitions", {**_LISTING, "updated_at": TIMESTAMP}, key=(ID,), partition=MONTH, dated_by="updated_at"
+)
+PRICES = Table(
+    "raw_exhibition_prices",
+    {**_PRICE, "crawled_at": TIMESTAMP},
+    key=(ID, *PRICE_CODES),
+    partition=MONTH,
+    dated_by="crawled_at",
+)
 STATS = Table(
     "raw_exhibition_stats",
     {ID: STRING, **dict.fromkeys(RATES, RATE), "stats_raw": STRING, DAY: DATE, "crawled_at": TIMESTAMP},

@@ -1,12 +1,15 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from contextlib import nullcontext
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.session import is_local_master, setting
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -43,16 +46,21 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 class Workspace:
-    """The working tables of a job of many steps, which gives back the disk of the steps it has finished."""
+    """The working tables of a job of many steps, which gives back the disk of the steps it has finished.
+
+    With `drops_shuffles`, Spark also deletes the shuffle files that led to each table. That takes a
+    setting of the whole session, so a job that writes tables from several threads must do without.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, drops_shuffles: bool = True):
         self._spark = spark
+        self._drops_shuffles = drops_shuffles
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Write a working table, and let Spark drop the shuffle files that led to it."""
+        """Write a working table and scan it."""
         path = new_folder(self._spark, "working")
-        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true") if self._drops_shuffles else nullcontext():
             self._tables[path] = _written(rows, path)
         return self._tables[path]
 

@@ -4,7 +4,8 @@ Parquet cannot be updated in place, so every write goes to a new folder, and a c
 one small manifest that names the current folders of each table:
 
     <root>/_manifests/commit-000000007.json
-    <root>/raw_exhibitions/version=7-<label>.<attempt>/
+    <root>/load_log/version=7-<label>.<attempt>/
+    <root>/raw_exhibitions/version=7-<label>.<attempt>/month=2026-06-01/
     <root>/raw_exhibition_stats/version=7-<label>.<attempt>/snapshot_date=2026-06-16/
 
 A job that stops before its manifest has changed nothing, and nothing is ever overwritten or deleted.
@@ -12,14 +13,15 @@ A store has one writer at a time.
 """
 
 import json
+import logging
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,8 +31,10 @@ from vitrine.session import concurrently
 from vitrine.sources.files import Folder
 from vitrine.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 _MAX_COMMITS = 10**9
-_UNWRITTEN = {"folders": [], "adopted": None}
+_UNWRITTEN = {"folders": [], "adopted": None, "emptied": []}
 
 
 class MissingColumnsError(ValueError):
@@ -45,13 +49,28 @@ def as_declared(rows: DataFrame, table: Table) -> DataFrame:
     return rows.to(table.schema)
 
 
+def partition_sql(table: Table) -> str:
+    """The partition that a row belongs in. An undated row lies in the first month of 1970."""
+    if table.dated_by is None:
+        return table.partition
+    return f"trunc(coalesce(CAST({table.dated_by} AS DATE), DATE'1970-01-01'), 'month')"
+
+
+def partition_of(table: Table) -> Column:
+    return F.expr(partition_sql(table)).alias(table.partition)
+
+
 @dataclass(frozen=True)
 class Write:
-    """Rows that replace a table, replace just the partitions they fall in, or extend an unpartitioned table."""
+    """Rows that replace a table, replace just the partitions they fall in, or extend an unpartitioned table.
+
+    The partitions named in `replaces` are replaced even if no row falls in them.
+    """
 
     table: Table
     rows: DataFrame
     mode: Literal["replace", "partitions", "append"] = "replace"
+    replaces: Collection[object] = ()
 
     def __post_init__(self) -> None:
         if self.mode not in ("replace", "partitions" if self.table.partition else "append"):
@@ -65,17 +84,21 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.root
-        self._manifest = {"commit": 0, "label": None, "progress": {}, "tables": {}}
+        self._manifest = {"commit": 0, "label": None, "progress": {}, "tables": {}, "views": {}}
         if self._has_commit(1):
             # Commits are numbered without gaps, so the last is found without listing years of them.
             last = bisect_left(range(1, _MAX_COMMITS), True, key=lambda number: not self._has_commit(number))
-            self._manifest = json.loads(self._folder.read_text(_manifest_path(last)))
+            self._manifest |= json.loads(self._folder.read_text(_manifest_path(last)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """A new, empty store in the session's shared folder."""
         return cls(spark, new_folder(spark, "store"))
 
+    @property
+    def uri(self) -> str:
+        return self._folder.uri
+
     @property
     def last_label(self) -> str | None:
         return self._manifest["label"]
@@ -91,7 +114,8 @@ class Store:
     def table(self, name: str) -> Table:
         """The declaration under which a table was last written."""
         entry = self._manifest["tables"][name]
-        return Table.like(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]), entry["partition"])
+        layout = {"partition": entry["partition"], "dated_by": entry.get("dated_by")}
+        return Table.like(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]), **layout)
 
     def folders(self, table: Table) -> list[str]:
         """The written folders that make up a table now, relative to the table's own."""
@@ -116,7 +140,12 @@ class Store:
     def adopt(self, paths: Mapping[Table, str]) -> None:
         """Take existing Parquet data as tables without copying it. The files must stay, and are never changed."""
         uris = {table: Folder(self.spark, path).uri for table, path in paths.items()}
-        self._publish({table: {"folders": [], "adopted": uri} for table, uri in uris.items()})
+        self._publish({table: _UNWRITTEN | {"adopted": uri} for table, uri in uris.items()})
+
+    def expose(self, namespace: str, tables: Sequence[Table]) -> None:
+        """Give tables that are kept by day or month a view in a catalog namespace. Each later commit renews it."""
+        views = {f"{namespace}.{table.name}": table.columns for table in tables}
+        self._publish({}, self.last_label, views=views)
 
     def stage(self, writes: Sequence[Write], label: str | None = None) -> list[list[str]]:
         """Run the writes side by side without making them visible, and return each one's folders.
@@ -137,7 +166,12 @@ class Store:
         return self._folder.exists(_manifest_path(number))
 
     def _entry(self, table: Table) -> dict:
-        return self._manifest["tables"].get(table.name, _UNWRITTEN)
+        return _UNWRITTEN | self._manifest["tables"].get(table.name, {})
+
+    def _adopted(self, table: Table) -> tuple[str | None, set[str]]:
+        """The path that a table was adopted from, if any, and its partitions that writes have since replaced."""
+        entry = self._entry(table)
+        return entry["adopted"], {*map(_value, entry["folders"]), *entry["emptied"]}
 
     def _scan_written(self, table: Table, wanted: set[str] | None) -> list[DataFrame]:
         base = f"{self.root}/{table.name}"
@@ -147,14 +181,37 @@ class Store:
         return [self.spark.read.schema(table.schema).option("basePath", base).parquet(*paths).to(table.schema)]
 
     def _scan_adopted(self, table: Table, wanted: set[str] | None) -> list[DataFrame]:
-        if not (path := self._entry(table)["adopted"]):
+        path, rewritten = self._adopted(table)
+        if not path:
             return []
         rows = self.spark.read.schema(table.schema).parquet(path).to(table.schema)
         if table.partition is None:
             return [rows]
-        partition, rewritten = F.col(table.partition), set(map(_value, self.folders(table)))
+        partition = partition_of(table)
         return [rows.where(~partition.isin(rewritten) if wanted is None else partition.isin(wanted - rewritten))]
 
+    def _view_text(self, table: Table, columns: Sequence[str]) -> str:
+        """SQL for some columns of `read`. A day is taken from its folder's name, by which Spark still prunes."""
+        declared = ", ".join(f"CAST(NULL AS {table.types[name].simpleString()}) AS {name}" for name in columns)
+        scans = [f"SELECT {declared} WHERE false"]
+        if folders := self.folders(table):
+            day = f"CAST(regexp_extract(_metadata.file_path, '{DAY}=([^/]+)/[^/]+$') AS DATE)"
+            selected = ", ".join(day if name == table.partition else name for name in columns)
+            scans.append(f"SELECT {selected} FROM parquet.`{self.uri}/{table.name}/{{{','.join(folders)}}}`")
+        path, rewritten = self._adopted(table)
+        if path:
+            is_rewritten = f"find_in_set(string({partition_sql(table)}), '{','.join(sorted(rewritten))}') > 0"
+            scans.append(f"SELECT {', '.join(columns)} FROM parquet.`{path}` WHERE NOT {is_rewritten}")
+        return " UNION ALL ".join(scans)
+
+    def _renew_views(self) -> None:
+        for view, columns in self._manifest["views"].items():
+            namespace, _, name = view.partition(".")
+            if self.spark.catalog.databaseExists(namespace):
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._view_text(self.table(name), columns)}")
+            else:
+                log.warning("%s is not in this session's catalog, so it keeps showing an earlier commit", view)
+
     def _stage_one(self, write: Write, label: str | None) -> list[str]:
         table = write.table
         prefix = f"version={self._manifest['commit'] + 1}-{label or 'write'}."
@@ -162,7 +219,7 @@ class Store:
         version = next((name for name in attempts if self._folder.exists(f"{table.name}/{name}/_SUCCESS")), None)
         if version is None:
             version = prefix + uuid4().hex[:8]
-            _write_parquet(as_declared(write.rows, table), f"{self.root}/{table.name}/{version}", table.partition)
+            _write_parquet(as_declared(write.rows, table), f"{self.root}/{table.name}/{version}", table)
         return self._parts(table, version)
 
     def _parts(self, table: Table, version: str) -> list[str]:
@@ -172,25 +229,35 @@ class Store:
 
     def _entry_after(self, write: Write, written: list[str]) -> dict:
         before = _UNWRITTEN if write.mode == "replace" else self._entry(write.table)
-        replaced = set(map(_value, written)) if write.mode == "partitions" else set()
+        filled = set(map(_value, written))
+        emptied = set(map(str, write.replaces)) - filled
+        replaced = filled | emptied if write.mode == "partitions" else set()
         kept = [folder for folder in before["folders"] if _value(folder) not in replaced]
-        return {"folders": kept + written, "adopted": before["adopted"]}
+        return before | {"folders": kept + written, "emptied": sorted(emptied.union(before["emptied"]))}
 
     def _publish(
-        self, entries: Mapping[Table, dict], label: str | None = None, progress: Mapping[str, int] | None = None
+        self,
+        entries: Mapping[Table, dict],
+        label: str | None = None,
+        progress: Mapping[str, int] | None = None,
+        views: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
-        declared = {
-            table.name: {"schema": table.schema.jsonValue(), "key": table.key, "partition": table.partition, **entry}
-            for table, entry in entries.items()
-        }
+        declared = {table.name: _declaration(table) | entry for table, entry in entries.items()}
         manifest = {
             "commit": self._manifest["commit"] + 1,
             "label": label,
             "progress": {**self.progress, **(progress or {})},
             "tables": self._manifest["tables"] | declared,
+            "views": {**self._manifest["views"], **(views or {})},
         }
         self._folder.create_text(_manifest_path(manifest["commit"]), json.dumps(manifest))
         self._manifest = manifest
+        self._renew_views()
+
+
+def _declaration(table: Table) -> dict:
+    layout = {"partition": table.partition, "dated_by": table.dated_by}
+    return {"schema": table.schema.jsonValue(), "key": table.key, **layout}
 
 
 def _manifest_path(number: int) -> str:
@@ -202,11 +269,13 @@ def _value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _write_parquet(rows: DataFrame, path: str, partition: str | None) -> None:
-    if partition == DAY:
+def _write_parquet(rows: DataFrame, path: str, table: Table) -> None:
+    if table.dated_by:
+        rows = rows.select("*", partition_of(table))
+    if table.partition == DAY:
         # Otherwise every task would open a file for every day. Large days still get many tasks.
-        rows = rows.hint("rebalance", partition)
-    rows.write.parquet(path, partitionBy=partition)
+        rows = rows.hint("rebalance", DAY)
+    rows.write.parquet(path, partitionBy=table.partition)
 
 
 def write_and_read(table: Table, rows: DataFrame) -> DataFrame:

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.load.batches import loadable
+from vitrine.load.rewrites import Rewriter
 from vitrine.load.upserts import child_changes
-from vitrine.operators.joins import broadcast_if_small, null_safe_join
-from vitrine.operators.rows import keep_last, stack
 from vitrine.plans.daily import run_daily
-from vitrine.schemas import BATCH_PRICES, BIGINT, ID, PRICES, RUNS, Table
-from vitrine.sources.store import Store, Write
+from vitrine.schemas import BATCH_PRICES, ID, PRICES, RUNS
+from vitrine.sources.store import Store
 from vitrine.streaming.runner import catch_up, read_stream
 
-# The price table, with the batch row that each value came from. Rows from before the stream have none.
-TRACED_PRICES = Table(PRICES.name, {**PRICES.types, "run_id": BIGINT, "seq": BIGINT}, PRICES.key)
+# A backlog of price rows is merged in portions of about this size, since their order does not matter.
+PRICE_BYTES_PER_BATCH = 64 << 30
 
 
 def apply_new_runs(store: Store, markers_dir: str, data_dir: str) -> None:
@@ -36,16 +35,12 @@ def merge_new_prices(store: Store, landing_dir: str, runs: DataFrame) -> None:
     Rows compete by their place in the load order and not by arrival, so a late or replayed row never
     overwrites a newer one.
     """
-    rows = read_stream(store.spark, landing_dir, BATCH_PRICES)
+    rows = read_stream(store.spark, landing_dir, BATCH_PRICES, maxBytesPerTrigger=PRICE_BYTES_PER_BATCH)
 
     def merge(batch: DataFrame, _: int) -> None:
-        stored = store.read(TRACED_PRICES)
-        arrived = child_changes(loadable(batch, runs), PRICES).select(TRACED_PRICES.columns)
-        keys = broadcast_if_small(arrived.select(*PRICES.key))
-        rivals = null_safe_join(stored.where("seq IS NOT NULL"), keys, PRICES.key, "left_semi")
-        winners = keep_last(stack([rivals, arrived]), PRICES.key, ["crawled_at", "run_id", "seq"])
-        untouched = null_safe_join(stored, keys, PRICES.key, "left_anti")
-        store.commit([Write(TRACED_PRICES, stack([untouched, winners]))])
+        rewriter = Rewriter(store)
+        store.commit([rewriter.merge(PRICES, child_changes(loadable(batch, runs), PRICES))])
+        rewriter.release()
 
     catch_up(rows.writeStream.foreachBatch(merge), store, "price_upserts")
 

@@ -15,9 +15,9 @@ from vitrine.sources.store import Store, Write
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_stream(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
+def read_stream(spark: SparkSession, landing_dir: str, table: Table, **options: object) -> DataFrame:
     """The Parquet files that arrive in a folder, with a table's declared schema."""
-    return spark.readStream.schema(table.schema).parquet(landing_dir)
+    return spark.readStream.schema(table.schema).options(**options).parquet(landing_dir)
 
 
 def progress_folder(store: Store, job: str) -> str:
