@@ -52,6 +52,19 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def scratch_stores(monkeypatch) -> list[Store]:
+    """The scratch stores that queries open during the test, in that order."""
+    opened, scratch = [], Store.scratch
+
+    def record(spark: SparkSession) -> Store:
+        opened.append(scratch(spark))
+        return opened[-1]
+
+    monkeypatch.setattr(Store, "scratch", record)
+    return opened
+
+
 @pytest.fixture
 def distributed(spark) -> Iterator[None]:
     """Plan as for large data: nothing is broadcast unasked, and small partitions are not merged."""

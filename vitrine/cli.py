@@ -18,11 +18,11 @@ from vitrine.load.loader import Loader
 from vitrine.load.log import load_report
 from vitrine.models import reports
 from vitrine.models.catalog import build_models
-from vitrine.plans import daily, publishing, raw_store
+from vitrine.plans import catalog, daily, publishing, raw_store
 from vitrine.plans.exchange import exchange_with_database
 from vitrine.quality.data_tests import check_raw_tables
 from vitrine.queries import all_queries
-from vitrine.schemas import BATCH_LISTINGS, BATCH_TABLES, RUNS
+from vitrine.schemas import BATCH_LISTINGS, BATCH_TABLES, RAW_TABLES, RUNS
 from vitrine.session import build_session
 from vitrine.sources.jdbc import Database
 from vitrine.sources.store import Store
@@ -32,14 +32,18 @@ from vitrine.streaming.loads import apply_new_runs
 _SHOWN_ROWS = 100
 
 
-def init(store: Store, copy_from: str | None = None, adopt: str | None = None) -> DataFrame:
-    """Create the raw tables, empty or from those in a data folder."""
+def init(
+    store: Store, copy_from: str | None = None, adopt: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Create the raw tables, empty or from those in a data folder, and publish their views in a namespace."""
     if copy_from:
         raw_store.import_raw_tables(store, copy_from)
     elif adopt:
         raw_store.adopt_raw_tables(store, adopt)
     else:
         raw_store.create_raw_tables(store)
+    if namespace:
+        catalog.publish_views(store, namespace)
     return reports.store_counts(*raw_store.read_raw_tables(store).values())
 
 
@@ -76,6 +80,12 @@ def build_marts(store: Store, as_of: date) -> DataFrame:
     return publishing.describe_published(store.spark, models)
 
 
+def publish(store: Store, namespace: str, as_of: date) -> DataFrame:
+    """Publish the views and rebuilt marts in the session's catalog, for other sessions to read by name."""
+    catalog.publish_catalog(store, namespace, as_of)
+    return catalog.describe_catalog(store.spark, namespace)
+
+
 def check(store: Store, as_of: date) -> DataFrame:
     """Run the declared data tests. The exit status is 1 if any fails."""
     return check_raw_tables(store, raw_store.read_raw_tables(store), as_of)
@@ -83,7 +93,7 @@ def check(store: Store, as_of: date) -> DataFrame:
 
 def prune(store: Store, cutoff: date) -> DataFrame:
     """Remove inactive listings that ended before a day, with all their rows."""
-    return raw_store.delete_retired(store, raw_store.read_raw_tables(store), cutoff)
+    return raw_store.delete_retired(store, {table: store.read(table.traced) for table in RAW_TABLES}, cutoff)
 
 
 def exchange(store: Store, url: str, as_of: date, options_file: Path | None = None) -> DataFrame:
@@ -102,7 +112,7 @@ def _latest_first(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("as_of"), F.desc("run_id"))
 
 
-_COMMANDS = (init, run_daily, follow, load_crawl, load_batches, build_marts, check, prune, exchange, query)
+_COMMANDS = (init, run_daily, follow, load_crawl, load_batches, build_marts, publish, check, prune, exchange, query)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         "markers": {"help": "folder in which run markers arrive"},
         "copy_from": {"help": "folder with raw tables to copy"},
         "adopt": {"help": "folder with raw tables to build on where they are"},
+        "namespace": {"help": "base name of the catalog namespaces"},
         "run_id": {"type": int},
         "page_limit": {"type": int, "help": "pages to use of each ranking list"},
         "listings_only": {"action": "store_true", "help": "leave prices and stats as they are"},

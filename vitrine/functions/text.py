@@ -1,5 +1,7 @@
 """Cleaning of titles, opening hours, notices and HTML blurbs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,23 @@ _NOTICE_HEADING = rf"(?i)^About{_SPACE}*[｜|]{_SPACE}*Exhibition"
 _NOTICE_TAG = "［[^］]+］"
 _NOTICE_DECORATION = f"[※{_ORNAMENTS}*·,：:]+"
 
+# A cleaning step replaces a pattern; `_TRIM` removes outer spaces. Columns and SQL text are made from the same steps.
+Step = tuple[str, str] | None
+_TRIM = None
+_SQUEEZE = [(_SPACE + "{2,}", " "), _TRIM]
+_HTML_STEPS = [(_MARKUP, " ")]
+TITLE_STEPS = [(_TITLE_TAG, "")]
+HOURS_STEPS = [
+    *_HTML_STEPS,
+    (_UP_TO_HOURS_HEADING, ""),
+    (_HOURS_BULLET, " "),
+    *_SQUEEZE,
+    (_HOURS_FOOTNOTE, ""),
+    (_HOURS_DECORATION, " "),
+    *_SQUEEZE,
+]
+NOTICE_STEPS = [*_HTML_STEPS, (_NOTICE_HEADING, " "), (_NOTICE_TAG, " "), (_NOTICE_DECORATION, " "), _TRIM]
+
 # The parts of an HTML blurb: its stock headings and the line that gives the viewing hours.
 _BLURB_HEADINGS = ("[전시개요]", "[티켓사용 안내]")
 _BLURB_HOURS = r"(?U)^관람시간\s*[:：]?\s*(.+)"
@@ -32,24 +51,27 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _blank(text: Column, *patterns: str) -> Column:
-    for pattern in patterns:
-        text = F.regexp_replace(text, pattern, " ")
+def _cleaned(text: Column, steps: Sequence[Step]) -> Column:
+    for step in steps:
+        text = F.trim(text) if step is _TRIM else F.regexp_replace(text, *step)
     return text
 
 
-def _blank_and_squeeze(text: Column, pattern: str) -> Column:
-    return F.trim(_blank(text, pattern, _SPACE + "{2,}"))
+def cleaning_sql(text: str, steps: Sequence[Step]) -> str:
+    """The SQL expression that applies cleaning steps to another."""
+    for step in steps:
+        text = f"trim({text})" if step is _TRIM else f"regexp_replace({text}, r'{step[0]}', '{step[1]}')"
+    return text
 
 
 def strip_html(text: Column) -> Column:
     """Replace each tag and entity with a space."""
-    return _blank(text, _MARKUP)
+    return _cleaned(text, _HTML_STEPS)
 
 
 def clean_title(title: Column) -> Column:
     """Drop one leading bracket tag, such as an early-bird label."""
-    return F.regexp_replace(title, _TITLE_TAG, "")
+    return _cleaned(title, TITLE_STEPS)
 
 
 def without_tags(title: Column) -> Column:
@@ -63,25 +85,14 @@ def title_key(title: Column) -> Column:
     return F.translate(squeezed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def after_hours_heading(text: Column) -> Column:
-    """What follows the last opening-hours heading, or all the text if it has none."""
-    return F.regexp_replace(text, _UP_TO_HOURS_HEADING, "")
-
-
-def strip_bullets(text: Column) -> Column:
-    """Remove bullets that start the text or follow white space."""
-    return _blank_and_squeeze(text, _HOURS_BULLET)
-
-
 def clean_hours(hours: Column) -> Column:
     """Reduce free text to the hours themselves: no markup, heading, bullets, footnote or ornaments."""
-    body = strip_bullets(after_hours_heading(strip_html(hours)))
-    return _blank_and_squeeze(F.regexp_replace(body, _HOURS_FOOTNOTE, ""), _HOURS_DECORATION)
+    return _cleaned(hours, HOURS_STEPS)
 
 
 def clean_notice(notice: Column) -> Column:
     """Blank out markup, the stock heading, bracket tags and ornaments. Inner spacing stays."""
-    return F.trim(_blank(strip_html(notice), _NOTICE_HEADING, _NOTICE_TAG, _NOTICE_DECORATION))
+    return _cleaned(notice, NOTICE_STEPS)
 
 
 def split_blurb(html: Column) -> Column:

@@ -53,9 +53,11 @@ def store_summary(listings: DataFrame, prices: DataFrame, stats: DataFrame, hist
     return stack(sections).select("section", "position", "label", "title", "value")
 
 
-def listing_footprints(listings: DataFrame, prices: DataFrame, stats: DataFrame, history: DataFrame) -> DataFrame:
-    """Each listing's state, with the number of rows it has in the three other tables."""
-    children = {"price_rows": prices, "stats_days": stats, "history_days": history}
+def listing_footprints(
+    listings: DataFrame, prices: DataFrame, stats: DataFrame, history: DataFrame, **others: DataFrame
+) -> DataFrame:
+    """Each listing's state, with the number of rows it has in the three other tables and in any `others`."""
+    children = {"price_rows": prices, "stats_days": stats, "history_days": history} | others
     marked = stack(rows.select(ID, F.lit(True).alias(name)) for name, rows in children.items())
     counts = marked.groupBy(ID).agg(*(F.count(name).alias(name) for name in children))
     state = listings.select(ID, "title", "location", "week_rank", "is_active", "updated_at")

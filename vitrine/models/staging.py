@@ -10,7 +10,7 @@ from vitrine.functions.audience import audience_labels, rate_or_zero
 from vitrine.functions.listings import is_running, lifecycle
 from vitrine.schemas import AGE_RATES, DAY, ID, RATES
 
-_LISTING_COLUMNS = """
+LISTING_COLUMNS = """
     exhibition_id title_cleaned title_raw venue location address latitude longitude
     start_date end_date duration_days is_currently_on is_ended days_remaining hours notice
     age_limit category genre day_rank week_rank month_rank rank_text
@@ -18,11 +18,13 @@ _LISTING_COLUMNS = """
     image_url detail_url is_active crawled_at updated_at
 """.split()
 
-_PRICE_COLUMNS = """
+PRICE_COLUMNS = """
     exhibition_id seat_grade_name price_grade_name price_type_name price_type_code sales_price
     origin_price_calc discount_rate is_discount discount_amount discount_rate_calc crawled_at
 """.split()
 
+STATS_COLUMNS = [ID, DAY, "top_age_group", *RATES, "gender_dominant", "crawled_at"]
+
 
 def active_listings(listings: DataFrame) -> DataFrame:
     """Listings that the latest crawl saw, whatever their dates."""
@@ -54,16 +56,15 @@ def stage_listings(listings: DataFrame, as_of: date) -> DataFrame:
         "price_options_count": prices.paid_option_count(options),
         "has_discount": prices.offers_discount(options),
     }
-    return listings.withColumns(derived | lifecycle(as_of)).select(_LISTING_COLUMNS)
+    return listings.withColumns(derived | lifecycle(as_of)).select(LISTING_COLUMNS)
 
 
 def stage_prices(price_rows: DataFrame) -> DataFrame:
     """Paid price options with their corrected list price and discount."""
-    return price_rows.where("sales_price > 0").withColumns(prices.discount_metrics()).select(_PRICE_COLUMNS)
+    return price_rows.where("sales_price > 0").withColumns(prices.discount_metrics()).select(PRICE_COLUMNS)
 
 
 def stage_stats(stats: DataFrame) -> DataFrame:
     """Audience snapshots with missing age rates as 0, and the dominant age band and gender."""
     filled = {name: rate_or_zero(name) for name in AGE_RATES}
-    staged = stats.withColumns(filled | audience_labels())
-    return staged.select(ID, DAY, "top_age_group", *RATES, "gender_dominant", "crawled_at")
+    return stats.withColumns(filled | audience_labels()).select(STATS_COLUMNS)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from vitrine.load.loader import Load, Loader
 from vitrine.load.log import load_report, waiting_runs
 from vitrine.models import marts, reports, staging
 from vitrine.models.catalog import MODEL_SOURCES, build_models
-from vitrine.plans import daily, publishing, raw_store
+from vitrine.operators.rows import stack
+from vitrine.plans import catalog, daily, publishing, raw_store
 from vitrine.plans.raw_store import seeded_store
 from vitrine.schemas import BATCH_LISTINGS, BATCH_STATS, LISTINGS, PRICES, RAW_TABLES, RUN_ORDER, RUNS, STATS
 from vitrine.sources.store import Store
@@ -25,7 +27,9 @@ def _runs(spark: SparkSession, data_dir: str, status: str) -> DataFrame:
 
 def create_raw_store(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Create and fill the four raw tables, publish the running-listings view and count what was written."""
-    tables = raw_store.read_raw_tables(seeded_store(spark, data_dir))
+    store = Store.scratch(spark)
+    raw_store.import_raw_tables(store, data_dir)
+    tables = raw_store.read_raw_tables(store)
     staging.publish_running_view(tables[LISTINGS], as_of)
     return reports.inventory(tables)
 
@@ -75,6 +79,37 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.listing_footprints(*raw_store.read_raw_tables(restarted).values())
 
 
+def load_late_run(spark: SparkSession, data_dir: str, late_run_no: int = 3) -> DataFrame:
+    """Hold one waiting run back until all others are loaded, load it, and show what it filled in per listing."""
+    store = seeded_store(spark, data_dir)
+    runs, loader = _runs(spark, data_dir, "parsed"), Loader(store, partial(read_batch, spark, data_dir))
+    late_run = runs.orderBy(*RUN_ORDER).offset(late_run_no - 1).limit(1)
+    loader.load(runs.join(late_run, "run_id", "left_anti"))
+    loader.load(late_run)
+
+    listings, *children = raw_store.read_raw_tables(store).values()
+    is_late = F.col("crawled_at") == late_run.select("run_ts").scalar()
+    filled_in = {f"late_{name}": rows.where(is_late) for name, rows in zip(("prices", "stats", "history"), children)}
+    return reports.listing_footprints(listings, *children, **filled_in)
+
+
+def publish_catalog(spark: SparkSession, data_dir: str, as_of: date = AS_OF, namespace: str | None = None) -> DataFrame:
+    """What another session reads by name after publishing, after loading the batches, and after publishing again."""
+    store, namespace = seeded_store(spark, data_dir), namespace or f"exhibitions_{uuid4().hex[:8]}"
+
+    def look(phase: str) -> DataFrame:
+        seen = catalog.describe_catalog(spark.newSession(), namespace).select(F.lit(phase).alias("phase"), "*")
+        # One row per model, taken now, since the views move on with the store.
+        return spark.createDataFrame(seen.toArrow())
+
+    catalog.publish_catalog(store, namespace, as_of)
+    published = look("published")
+    Loader(store, partial(read_batch, spark, data_dir)).load(_runs(spark, data_dir, "parsed"))
+    loaded = look("loaded")
+    catalog.publish_catalog(store, namespace, as_of)
+    return stack([published, loaded, look("rebuilt")])
+
+
 def build_marts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the three staging views and four mart tables, and count each."""
     models = build_models(dict(zip(MODEL_SOURCES, read_tables(spark, data_dir, *MODEL_SOURCES))), as_of)
