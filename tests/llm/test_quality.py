@@ -76,7 +76,8 @@ def test_junk_goes_only_where_the_labels_give_the_guarantee(spark):
         return prose(seed, 60).replace(" ", "### ")
 
     good = [(i, prose(i, 60), None) for i in range(150)] + [(i, symbols(i), "code") for i in range(200, 350)]
-    good += [(i, prose(i, 60), "rare") for i in range(400, 410)] + [(i, prose(400, 60), "rare") for i in range(410, 600)]
+    good += [(i, prose(i, 60), "rare") for i in range(400, 410)]
+    good += [(i, prose(400, 60), "rare") for i in range(410, 600)]
     unlabelled = [
         (1001, symbols(1001), None),
         (1002, prose(1002, 60).upper(), None),
@@ -84,7 +85,8 @@ def test_junk_goes_only_where_the_labels_give_the_guarantee(spark):
         (1004, symbols(1004), "code"),
         (1005, symbols(1005), "rare"),
     ]
-    labels = frame(spark, "doc_id bigint, quality int", [*((row[0], 1) for row in good), (1001, 1), (1001, 0), (None, 1)])
+    odd_labels = [(1001, 1), (1001, 0), (1002, None), (None, 1)]
+    labels = frame(spark, "doc_id bigint, quality int", [*((row[0], 1) for row in good), *odd_labels])
     judged = apply_quality_rules(with_clashing_columns(documents(spark, good + unlabelled)), labels)
     assert tuples(judged.where("NOT kept"), "doc_id", "failed_rules") == [
         (1001, ("symbol_share", "non_letter_share")),

@@ -52,7 +52,8 @@ def test_a_repeat_is_found_at_every_alignment_and_a_shorter_one_never(spark):
 def test_texts_of_few_words_equal_brute_force(spark, distributed, size, alphabet):
     chance = random.Random(size)
     ids = chance.sample(range(-500, 500), 120)
-    assert_equals_brute_force(spark, [(i, " ".join(chance.choices(alphabet, k=chance.randrange(70)))) for i in ids], size)
+    rows = [(doc_id, " ".join(chance.choices(alphabet, k=chance.randrange(70)))) for doc_id in ids]
+    assert_equals_brute_force(spark, rows, size)
 
 
 def test_a_passage_in_most_documents_stays_in_the_earliest_only(spark):

@@ -60,7 +60,8 @@ def test_whole_sample_texts_get_the_ids_of_sentencepiece(spark, sample_dir, orig
 
 
 def test_awkward_texts_have_parity_and_decode_back(spark, original):
-    parts = [" ", " ", "  ", " " * 15, "\n", "\t", "\r", "the", "ing", "aaa", "<s>", "<0x41>", "😀", "ᚁ", "\x00", "▁", "12"]
+    parts = [" ", " ", "  ", " " * 15, "\n", "\t", "\r", "the", "ing", "aaa"]
+    parts += ["<s>", "<0x41>", "😀", "ᚁ", "\x00", "▁", "12"]
     runs_of_spaces = [" " * length + tail for length in range(50) for tail in ("", "the", "\n")]
     rows = [*odd_rows(), *enumerate([*random_texts(parts, 2000), *runs_of_spaces])]
     docs = with_clashing_columns(documents(spark, rows))

@@ -115,4 +115,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeats(read_documents(spark, data_dir)).select("doc_id", "repeats.*")
     n_removed = F.aggregate("ranges", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), digest)
