@@ -66,6 +66,14 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 9000 / 5
 
 
+def test_lookup_takes_known_counts_in_place_of_its_first_pass(spark):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    counts = rows.groupBy("key").count()
+    joined = lookup(rows, counts, ["key"], "inner", ["id"], rows_per_slice=30, counts=counts)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 5
+
+
 def test_lookup_spreads_every_one_of_many_hot_keys(spark):
     rows = spark.range(300 * 100).selectExpr("id % 300 AS key", "id")
     joined = lookup(rows, spark.range(300).toDF("key"), ["key"], "inner", ["id"], rows_per_slice=5)

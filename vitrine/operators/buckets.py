@@ -22,7 +22,7 @@ def bucket_mates(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     settled, n_hashes = [], 1
     while True:
         shared = placed.groupBy("bucket").count().where("count > 1")
-        sized = working_table(lookup(placed, shared, ["bucket"], "inner", spread_by=["member"]))
+        sized = working_table(lookup(placed, shared, ["bucket"], "inner", spread_by=["member"], counts=shared))
         settled.append(sized.where(F.col("count") <= crowd_size))
         crowded = sized.where(F.col("count") > crowd_size)
         if crowded.isEmpty():

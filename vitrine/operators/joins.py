@@ -34,19 +34,22 @@ def lookup(
     how: str,
     spread_by: Sequence[str],
     rows_per_slice: int = ROWS_PER_SLICE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which some keys may be very frequent, to a table with few rows per key.
 
-    A first pass over the keys alone finds all frequent ones, null included. Their rows are cut into
-    slices by a hash of `spread_by`, and only their table rows are copied, once per slice. The result
-    is that of a plain inner, left, semi or anti join.
+    A first pass over the keys alone finds all frequent ones, null included, unless `counts` has their
+    `count` already. Their rows are cut into slices by a hash of `spread_by`, and only their table rows are
+    copied, once per slice. The result is that of a plain inner, left, semi or anti join.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    frequent = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices")).where("_slices > 1")
+    counted, size = (rows, F.count("*")) if counts is None else (counts, F.sum("count"))
+    slice_counts = counted.groupBy(key_hash).agg(F.ceil(size / rows_per_slice).alias("_slices"))
+    frequent = checkpoint(slice_counts.where("_slices > 1"))
     if frequent.isEmpty():
         return rows.join(table, list(keys), how)
 
-    hot = broadcast_if_small(checkpoint(frequent))
+    hot = broadcast_if_small(frequent)
     rows, table = (side.select("*", key_hash).join(hot, "_key_hash", "left") for side in (rows, table))
     slices = F.coalesce("_slices", F.lit(1))
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices)).drop(*hot.columns)
@@ -61,11 +64,12 @@ def broadcast_or_lookup(
     how: str,
     spread_by: Sequence[str],
     max_rows: int = MAX_BROADCAST_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """As `lookup`, but `rows` are neither counted nor shuffled if the table proves small."""
     if fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how, spread_by)
+    return lookup(rows, table, keys, how, spread_by, counts=counts)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, StructField
 from vitrine.functions import json_values as J
 from vitrine.functions.dates import iso_date
 from vitrine.load.batches import Batch, loadable
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import broadcast_or_lookup
 from vitrine.operators.rows import drop_missing_keys, stack
 from vitrine.schemas import (
     BATCH_LISTINGS,
@@ -107,7 +107,7 @@ def orphans(batch: Batch, stored: DataFrame, runs: DataFrame) -> DataFrame:
         _labelled(table, loadable(rows, runs), "seq", ID, *RUN_ORDER) for table, rows in batch.parts().items()
     ).where(F.col("table_name") != BATCH_LISTINGS.name)
     has_listing = (F.col("is_stored") | (F.col("first_run") <= run)).eqNullSafe(True)
-    matched = lookup(children, known, [ID], "left", spread_by=["seq"])
+    matched = broadcast_or_lookup(children, known, [ID], "left", spread_by=["seq"])
     return matched.where(~has_listing).select("table_name", "seq", "run_id", ID)
 
 
