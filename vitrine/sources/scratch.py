@@ -1,5 +1,7 @@
 """Working space that every executor can reach and that outlives any of them."""
 
+import atexit
+import shutil
 import tempfile
 from contextlib import nullcontext
 from uuid import uuid4
@@ -11,14 +13,23 @@ from vitrine.session import is_local_master, setting
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def _folder_until_exit() -> str:
+    made = tempfile.mkdtemp(prefix="vitrine-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave that unset. It gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_local_master(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vitrine-")
+        folder = _folder_until_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
