@@ -200,8 +200,8 @@ class Store:
             scans.append(f"SELECT {selected} FROM parquet.`{self.uri}/{table.name}/{{{','.join(folders)}}}`")
         path, rewritten = self._adopted(table)
         if path:
-            is_rewritten = f"find_in_set(string({partition_sql(table)}), '{','.join(sorted(rewritten))}') > 0"
-            scans.append(f"SELECT {', '.join(columns)} FROM parquet.`{path}` WHERE NOT {is_rewritten}")
+            is_kept = f"string({partition_sql(table)}) NOT IN ({', '.join(map(repr, sorted(rewritten)))})"
+            scans.append(f"SELECT {', '.join(columns)} FROM parquet.`{path}` WHERE {is_kept if rewritten else 'true'}")
         return " UNION ALL ".join(scans)
 
     def _renew_views(self) -> None:
