@@ -23,6 +23,9 @@ from vitrine.sources.scratch import Workspace
 MAX_SEVERITY = 0.5
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
+# A term that fewer toxic documents share would only let the model memorise wrong labels.
+_MIN_FLAGGED_DOCS = 3
+
 # A term's rate is its uses per `_RATE_WORDS` words. The padding keeps one word from condemning a very short text.
 _RATE_WORDS = 300
 _PADDING_WORDS = 100
@@ -106,7 +109,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     texts = sample.select("text", (F.col("grade") > min(sizes)).cast("int").alias("flagged"))
     tallies = texts.mapInArrow(tally, "term string, docs bigint, flagged bigint").dropna().groupBy("term")
     evidence = F.try_divide(F.sum("flagged") - usual * F.sum("docs"), F.sqrt(F.sum("docs"))).alias("evidence")
-    ranked = tallies.agg(F.sum("docs").alias("docs"), evidence).where("docs > 1 AND evidence > 0")
+    scored = tallies.agg(F.sum("flagged").alias("flagged"), evidence)
+    ranked = scored.where((F.col("flagged") >= _MIN_FLAGGED_DOCS) & (F.col("evidence") > 0))
     return pa.array([row.term for row in ranked.orderBy(F.desc("evidence"), "term").take(max_terms)], pa.string())
 
 
