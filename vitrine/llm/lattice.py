@@ -1,5 +1,6 @@
 """All segmentations of many words into the pieces of a vocabulary, summed by the forward algorithm."""
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,10 @@ import pyarrow as pa
 from vitrine.llm.piece_model import MARKER
 
 _CODE_POINTS = 0x110000
+
+# These bound the memory of one sweep.
 _WORDS_PER_LATTICE = 8192
+_LANGUAGES_PER_SWEEP = 16
 
 # A character that is no piece counts as the piece of its range of 128 code points, which tells its script.
 _RANGE_BITS = 7
@@ -44,8 +48,9 @@ class Lattice(NamedTuple):
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Words by languages, from a table of pieces by languages."""
-        weights = log_probabilities.take(self.pieces, axis=0)
-        return self._sweep(weights, self.firsts, self.sources, self.targets)[self.lasts]
+        groups = np.array_split(log_probabilities, math.ceil(log_probabilities.shape[1] / _LANGUAGES_PER_SWEEP), axis=1)
+        sweeps = (self._sweep(one.take(self.pieces, axis=0), self.firsts, self.sources, self.targets) for one in groups)
+        return np.hstack([totals[self.lasts] for totals in sweeps])
 
     def edge_posteriors(self, weights: np.ndarray) -> np.ndarray:
         """The probability that a word's segmentation uses an edge, given one log weight per edge."""
