@@ -1,17 +1,21 @@
 """Work on Arrow batches of texts inside a task, in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20
 
+# The seed of Spark's own `xxhash64`, so that a string has the same hash here and there.
+HASH_SEED = 42
+
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive ranges of rows that hold about `chunk_bytes` of text each. No text is ever cut."""
@@ -34,6 +38,17 @@ def map_texts(
     return by_chunk(text)
 
 
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """The texts in UTF-8, in which `lower` and `split` act on ASCII alone."""
+    return texts.cast(pa.binary()).to_pylist()
+
+
+def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """The XXH64 of each run of `length` words joined by spaces."""
+    runs = zip(*(words[skip:] for skip in range(length)))
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), np.uint64)
+
+
 class Words(NamedTuple):
     """Word occurrence `i` is `distinct[codes[i]]` and lies in text number `rows[i]`."""
 

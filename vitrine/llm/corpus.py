@@ -51,19 +51,6 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def shingles(words: Column, length: int) -> Column:
-    """For each word, the `length` words from it on joined by spaces, or null where fewer are left.
-
-    `words` is read once per word, so it must be a plain column and not a costly expression.
-    """
-
-    def shingle(word: Column, position: Column) -> Column:
-        following = (words[position + step] for step in range(1, length))
-        return F.when(position + length <= F.size(words), F.concat_ws(" ", word, *following))
-
-    return F.transform(words, shingle)
-
-
 def word_runs(words: Column, length: int) -> Column:
     """All runs of `length` consecutive words, as structs of `w0`, `w1` and so on.
 

@@ -6,12 +6,16 @@ and a common phrase never meets all the windows that contain it. The texts are r
 shuffled; all later steps work on the postings of the benchmark's shingles.
 """
 
+import re
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.corpus import lower_ascii, match_rows, matches, needed_share, row_key, shingles, whole_text
+from vitrine.llm.batches import as_bytes, map_texts, shingle_hashes
+from vitrine.llm.corpus import lower_ascii, match_rows, matches, needed_share, row_key, whole_text
 from vitrine.llm.spans import merge_ranges
 from vitrine.operators.joins import broadcast_or_lookup
 from vitrine.sources.scratch import working_table
@@ -19,8 +23,17 @@ from vitrine.sources.scratch import working_table
 # Lower-case ASCII letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The same rule for UTF-8: A to Z become lower case, and every byte that ends a word becomes a space.
+_WORD_BYTES = bytes(byte if re.match(WORD, chr(byte)) else 0x20 for byte in bytes(range(256)).lower())
+
 _MAX_BROADCAST_SHINGLES = 1_000_000
 
+_SIEVE_BITS_PER_SHINGLE = 1024
+_MAX_SIEVE_BITS = 1 << 28
+
+_SUSPECT = pa.struct({"position": pa.int32(), "shingle": pa.string()})
+_SIEVED = pa.struct({"n_words": pa.int32(), "suspects": pa.list_(_SUSPECT)})
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -53,20 +66,44 @@ def _needed(overlap: Overlap) -> Column:
     return needed_share(F.size(_window_shingles(overlap)), overlap.min_containment)
 
 
+def _sieve(tokens: DataFrame, n_bits: int) -> np.ndarray:
+    """A bitmap of `n_bits`, a power of two, with one bit set for the hash of each benchmark shingle."""
+    slots = tokens.select(F.pmod(F.xxhash64("shingle"), F.lit(n_bits)).alias("slot"))
+    filled = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))"))
+    places, bits = (column.to_numpy() for column in filled.toArrow().columns)
+    sieve = np.zeros(n_bits // 64, np.uint64)
+    sieve[places] = bits.view(np.uint64)
+    return sieve
+
+
 def _scan(docs: DataFrame, tokens: DataFrame, overlap: Overlap) -> DataFrame:
-    """Where the documents have shingles of the benchmark (`is_posting`), and a first row for each (`is_first`)."""
-    used = tokens.select(F.least(F.size("window"), F.lit(overlap.shingle_words))).distinct()
-    lengths = sorted(length for (length,) in used.collect()) or [overlap.shingle_words]
-    shingled = docs.select(row_key(), _words()).select(
-        "row_key",
-        F.size("words").alias("n_words"),
-        F.concat(*(shingles(F.col("words"), length) for length in lengths)).alias("shingles"),
-    )
-    placed = shingled.select("row_key", "n_words", F.posexplode_outer("shingles").alias("index", "shingle"))
-    vocabulary = tokens.select("shingle", F.lit(True).alias("is_posting")).distinct()
-    marked = broadcast_or_lookup(placed, vocabulary, ["shingle"], "left", ["row_key"], _MAX_BROADCAST_SHINGLES)
-    kept = marked.withColumn("is_first", F.coalesce("index", F.lit(0)) == 0).where("is_posting OR is_first")
-    return kept.withColumn("position", F.try_mod("index", "n_words")).drop("index")
+    """Each row's `n_words`, and as `suspects` its shingles whose bit is set in the benchmark's sieve.
+
+    The sieve has a bounded size and never loses a shingle. A larger benchmark only lets more others through.
+    """
+    by_length = dict(tokens.groupBy(F.least(F.size("window"), F.lit(overlap.shingle_words))).count().collect())
+    n_bits = min(_SIEVE_BITS_PER_SHINGLE << sum(by_length.values()).bit_length(), _MAX_SIEVE_BITS)
+    sieve = _sieve(tokens, n_bits)
+
+    def sift(text: bytes) -> tuple[int, list[tuple[int, bytes]]]:
+        words, suspects = text.translate(_WORD_BYTES).split(), []
+        for length in by_length:
+            places, bits = np.divmod(shingle_hashes(words, length) % n_bits, 64)
+            starts = np.flatnonzero(sieve[places] >> bits & 1).tolist()
+            suspects += [(start, b" ".join(words[start : start + length])) for start in starts]
+        return len(words), suspects
+
+    result_type = "struct<n_words: int, suspects: array<struct<position: int, shingle: string>>>"
+    sieved = map_texts(whole_text(), lambda texts: pa.array(map(sift, as_bytes(texts)), _SIEVED), result_type)
+    return docs.select(row_key(), sieved.alias("sieved")).select("row_key", "sieved.*")
+
+
+def _postings(scanned: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Where the documents really have shingles of the benchmark."""
+    suspects = scanned.select("row_key", "n_words", F.inline("suspects"))
+    vocabulary = tokens.select("shingle").distinct()
+    known = broadcast_or_lookup(suspects, vocabulary, ["shingle"], "left_semi", ["row_key"], _MAX_BROADCAST_SHINGLES)
+    return known.distinct()
 
 
 def _prefixes(tokens: DataFrame, postings: DataFrame, overlap: Overlap) -> DataFrame:
@@ -112,7 +149,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     tokens = windows.select("window").distinct().select("window", shingle_of_window)
 
     scanned = working_table(_scan(docs, tokens, overlap))
-    postings = scanned.where("is_posting").select("row_key", "n_words", "position", "shingle").distinct()
+    postings = working_table(_postings(scanned, tokens))
     occurrences = _occurrences(working_table(_prefixes(tokens, postings, overlap)), postings, overlap)
 
     covered = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
@@ -121,17 +158,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     found = found.select("row_key", merge_ranges(F.col("covered")).alias("hits"), "items")
 
     hits = F.coalesce("hits", F.array())
-    return (
-        scanned.where("is_first")
-        .join(found, "row_key", "left")
-        .select(
-            "row_key.doc_id",
-            "row_key",
-            F.col("n_words").cast("long"),
-            hits.alias("hits"),
-            F.aggregate(hits, F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"]).alias("n_hit"),
-            F.sort_array(F.coalesce("items", F.array())).alias("items"),
-        )
+    return scanned.join(found, "row_key", "left").select(
+        "row_key.doc_id",
+        "row_key",
+        F.col("n_words").cast("long"),
+        hits.alias("hits"),
+        F.aggregate(hits, F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"]).alias("n_hit"),
+        F.sort_array(F.coalesce("items", F.array())).alias("items"),
     )
 
 
