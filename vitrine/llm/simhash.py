@@ -5,29 +5,27 @@ most one bit. With that bit as a wildcard the two segments are equal, so an equa
 link. Only distinct fingerprints take part, which makes any number of exact copies one row.
 """
 
-from itertools import combinations, repeat
+from collections.abc import Iterable
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import map_texts
+from vitrine.llm.batches import as_bytes, map_texts, shingle_hashes
 from vitrine.llm.corpus import match_rows, row_key, whole_text
 from vitrine.operators.components import label_components
 from vitrine.operators.joins import broadcast_if_small, broadcast_or_lookup
 from vitrine.sources.scratch import Workspace
 
 BITS = 64
-SEED = 42
 MAX_DISTANCE = 4
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), np.uint64)
+    hashes = shingle_hashes(words, min(shingle_words, len(words)))
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
@@ -40,12 +38,12 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(one, shingle_words) for one in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([_fingerprint(one, shingle_words) for one in as_bytes(texts)], pa.int64())
 
     return map_texts(text, of_texts, "bigint")
 
 
-def _masks(bit_sets) -> Column:
+def _masks(bit_sets: Iterable[Iterable[int]]) -> Column:
     """An array with one 64-bit mask per set of bit numbers."""
     masks = np.array([sum(1 << bit for bit in bits) for bits in bit_sets], np.uint64)
     return F.lit(masks.view(np.int64))
@@ -86,7 +84,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = 2, crowd_size: int =
     work = Workspace(nodes.sparkSession)
     variants = _variants(nodes, max_distance)
     buckets = work.table(variants.groupBy("key").count().where("count > 1"))
-    shared = work.table(variants.join(broadcast_if_small(buckets), "key"))
+    shared = work.table(broadcast_or_lookup(variants, buckets, ["key"], "inner", ["fingerprint"], counts=buckets))
     work.keep_only(shared)
 
     few = shared.where(F.col("count") <= crowd_size)
