@@ -8,13 +8,11 @@ A repeat of w words contains a whole block of its earlier document, if that is c
    128-bit hash of their words, and all but those of the earliest document are repeats.
 3. Overlapping repeats are joined into maximal ones and cut out.
 
-No pair of documents is ever formed. The entries of steps 1 and 2 travel as packed arrays, a few bytes per
-word, to buckets of bounded size. An entry that a task can settle by itself, as those of a hot passage are,
-is spread by its document instead, so a chunk sends each key's bucket only a handful of entries.
+No pair of documents is ever formed, so a passage costs the same per copy however many copies it has.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,8 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import chunks
+from vitrine.llm.batches import as_bytes, chunks
 from vitrine.llm.corpus import whole_text
+from vitrine.llm.packets import DOCUMENT, Matching, entries_by_text, matching_keys
 from vitrine.sources.scratch import Workspace
 
 TEXT_BYTES_PER_BUCKET = 4 << 20
@@ -33,9 +32,6 @@ TEXT_BYTES_PER_BUCKET = 4 << 20
 # A key that a chunk holds more often than this is hot.
 _HOT_USES = 4
 
-# A document is its id and a hash of its text, which keeps apart the texts that share an id.
-_DOCUMENT = ["doc", "version"]
-
 _RESULT = pa.struct(
     {
         "n_words": pa.int64(),
@@ -70,32 +66,24 @@ class _Hashing:
         return self._rolling(words, self.window_words, half)
 
 
-def _texts(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.binary()).to_pylist()
-
-
-def _entries(chunk: pa.RecordBatch, **by_text: list[np.ndarray]) -> pd.DataFrame:
-    """One table from columns that are given text by text."""
-    counts = [len(keys) for keys in by_text["key"]]
-    documents = {name: np.repeat(chunk[name].to_numpy(), counts) for name in _DOCUMENT}
-    return pd.DataFrame(documents | {name: np.concatenate(parts) for name, parts in by_text.items()}, copy=False)
-
-
 def _probes(hashing: _Hashing, chunk: pa.RecordBatch) -> pd.DataFrame:
     """Every rolling block-sized window; those at multiples of the block size are also the index.
 
-    All windows of a hot key count as anchors. Only its earliest block and latest probe go on to meet others.
     Half of a hash picks the bucket and half is sent. A collision adds an anchor that extends to nothing.
     """
-    keys = [hashing.blocks(hashing.words(text)) for text in _texts(chunk["text"])]
-    probes = _entries(chunk, key=keys, is_block=[np.arange(len(one)) % hashing.block_words == 0 for one in keys])
-    codes, _ = pd.factorize(probes["key"])
-    probes["is_settled"] = np.bincount(codes)[codes] > _HOT_USES
+    keys = [hashing.blocks(hashing.words(text)) for text in as_bytes(chunk["text"])]
+    is_block = [np.arange(len(one)) % hashing.block_words == 0 for one in keys]
+    probes = _settle_probes(entries_by_text(chunk, key=keys, is_block=is_block))
+    return probes.assign(route=probes["key"].to_numpy() >> 32, key=probes["key"].to_numpy().astype(np.int32))
+
 
-    hot = probes[probes["is_settled"]].drop_duplicates().sort_values("doc")
+def _settle_probes(probes: pd.DataFrame) -> pd.DataFrame:
+    """Take all windows of a hot key for anchors. Only its earliest block and latest probe must still meet others."""
+    codes, _ = pd.factorize(probes["key"])
+    is_hot = probes["is_settled"] | (np.bincount(codes)[codes] > _HOT_USES)
+    hot = probes[is_hot].assign(is_settled=True).drop_duplicates().sort_values("doc")
     envoys = pd.concat([hot[hot["is_block"]].drop_duplicates("key"), hot.drop_duplicates("key", keep="last")])
-    sent = pd.concat([probes[~probes["is_settled"]], hot, envoys.assign(is_settled=False)], ignore_index=True)
-    return sent.assign(route=sent["key"].to_numpy() >> 32, key=sent["key"].to_numpy().astype(np.int32))
+    return pd.concat([probes[~is_hot], hot, envoys.assign(is_settled=False)], ignore_index=True)
 
 
 def _is_anchor(probes: pd.DataFrame) -> pd.Series:
@@ -110,59 +98,25 @@ def _extensions(hashing: _Hashing, chunk: pa.RecordBatch) -> pd.DataFrame:
     """The distinct full windows of each text that contain one of its anchors."""
     reach = np.ones(hashing.window_words - hashing.block_words + 1, bool)
     keys, checks = [], []
-    for text, anchors in zip(_texts(chunk["text"]), chunk["keys"].to_numpy(zero_copy_only=False)):
+    for text, anchors in zip(as_bytes(chunk["text"]), chunk["keys"].to_numpy(zero_copy_only=False)):
         words = hashing.words(text)
         windows = hashing.windows(words)
-        has_anchor = np.correlate(np.isin(hashing.blocks(words).astype(np.int32), anchors), reach, "full")
-        starts = np.flatnonzero(has_anchor[len(reach) - 1 :][: len(windows)])
+        is_anchor = np.isin(hashing.blocks(words).astype(np.int32), anchors)
+        starts = np.flatnonzero(np.correlate(np.append(is_anchor, ~reach), reach)[: len(windows)])
         keys.append(windows[starts])
         checks.append(hashing.windows(words, half=1)[starts])
-    extensions = _entries(chunk, key=keys, check=checks).drop_duplicates()
-    return extensions.assign(is_settled=_is_repeat(extensions), route=extensions["check"])
+    extensions = _settle_extensions(entries_by_text(chunk, key=keys, check=checks))
+    return extensions.assign(route=extensions["check"])
 
 
-def _is_repeat(extensions: pd.DataFrame) -> pd.Series:
-    return extensions["doc"] > extensions.groupby(["key", "check"], sort=False)["doc"].transform("min")
+def _settle_extensions(extensions: pd.DataFrame) -> pd.DataFrame:
+    """What repeats an earlier document among these is a repeat whatever else there is."""
+    distinct = extensions.drop_duplicates()
+    return distinct.assign(is_settled=distinct["is_settled"] | _is_repeat(distinct))
 
 
-def _packed(entries: pd.DataFrame, by: list[str]) -> pa.Table:
-    """One row per value of `by`, with the other columns as arrays."""
-    others = [name for name in entries.columns if name not in by]
-    groups = pa.Table.from_pandas(entries, preserve_index=False, nthreads=1).group_by(by, use_threads=False)
-    return groups.aggregate([(name, "list") for name in others]).rename_columns([*by, *others])
-
-
-def _select_keys(
-    texts: DataFrame,
-    entries_of: Callable[[pa.RecordBatch], pd.DataFrame],
-    is_selected: Callable[[pd.DataFrame], pd.Series],
-    columns: dict[str, str],
-    n_buckets: int,
-) -> DataFrame:
-    """Bring entries with equal `route` together, and give each document the `keys` of its selected entries.
-
-    An entry that `is_settled` is selected already, so it goes to the bucket of its document.
-    """
-    types = {"doc": "bigint", "version": "int", "is_settled": "boolean"} | columns
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch["text"]):
-                entries = entries_of(batch[rows])
-                homes = pd.util.hash_array((entries["doc"] ^ entries["version"]).to_numpy()).view(np.int64)
-                buckets = np.where(entries["is_settled"], homes, entries["route"]) % n_buckets
-                yield from _packed(entries[list(types)].assign(bucket=buckets), ["bucket"]).to_batches()
-
-    def select(packets: pa.Table) -> pa.Table:
-        flat = {name: packets[name].combine_chunks().flatten() for name in types}
-        entries = pa.table(flat).to_pandas(use_threads=False)
-        selected = entries.loc[entries["is_settled"] | is_selected(entries), [*_DOCUMENT, "key"]]
-        return _packed(selected.drop_duplicates(), _DOCUMENT)
-
-    packet = ", ".join(["bucket bigint", *(f"`{name}` array<{kind}>" for name, kind in types.items())])
-    reply = f"doc bigint, version int, key array<{types['key']}>"
-    replies = texts.mapInArrow(send, packet).groupBy("bucket").applyInArrow(select, reply)
-    return replies.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("key")).alias("keys"))
+def _is_repeat(extensions: pd.DataFrame) -> pd.Series:
+    return extensions["doc"] > extensions.groupby(["key", "check"], sort=False)["doc"].transform("min")
 
 
 def _cut_out(hashing: _Hashing, text: bytes, repeats: np.ndarray | None) -> tuple[int, list[tuple], bytes]:
@@ -186,7 +140,7 @@ def _without_repeats(hashing: _Hashing, text: Column, repeats: Column) -> Column
     def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
             for rows in chunks(texts):
-                pairs = zip(_texts(texts[rows]), keys[rows].to_numpy(zero_copy_only=False))
+                pairs = zip(as_bytes(texts[rows]), keys[rows].to_numpy(zero_copy_only=False))
                 yield pa.array([_cut_out(hashing, *pair) for pair in pairs], _RESULT)
 
     return cut_out(text, repeats)
@@ -213,11 +167,12 @@ def remove_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     least_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), least_buckets)
 
+    probing = Matching({"key": "int", "is_block": "boolean"}, partial(_probes, hashing), _settle_probes, _is_anchor)
+    halves = {"key": "bigint", "check": "bigint"}
+    extending = Matching(halves, partial(_extensions, hashing), _settle_extensions, _is_repeat)
     work = Workspace(spark)
-    probe_columns, extension_columns = {"key": "int", "is_block": "boolean"}, {"key": "bigint", "check": "bigint"}
-    anchors = work.table(_select_keys(texts, partial(_probes, hashing), _is_anchor, probe_columns, n_buckets))
-    anchored = texts.join(anchors, _DOCUMENT)
-    repeats = work.table(_select_keys(anchored, partial(_extensions, hashing), _is_repeat, extension_columns, n_buckets))
+    anchors = work.table(matching_keys(texts, probing, n_buckets))
+    repeats = work.table(matching_keys(texts.join(anchors, DOCUMENT), extending, n_buckets))
     work.keep_only(repeats)
 
     docs = docs.drop("repeats")
