@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import lookup
+from vitrine.operators.joins import broadcast_or_lookup
 from vitrine.operators.rows import stack
 from vitrine.sources.scratch import Workspace
 
@@ -44,13 +44,13 @@ def _lowest_targets(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on to the lowest node that its target is linked to."""
     onward = _lowest_targets(links).withColumnRenamed("node", "component")
-    moved = lookup(links, onward, ["component"], "left", spread_by=["node"])
+    moved = broadcast_or_lookup(links, onward, ["component"], "left", spread_by=["node"])
     return moved.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its lowest target, and link its other targets to that one."""
-    joined = lookup(links, _lowest_targets(links), ["node"], "inner", spread_by=["component"])
+    joined = broadcast_or_lookup(links, _lowest_targets(links), ["node"], "inner", spread_by=["component"])
     return joined.selectExpr("IF(component = lowest, node, component) AS node", "lowest AS component")
 
 
