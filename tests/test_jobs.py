@@ -64,6 +64,7 @@ def test_the_command_line_from_set_up_to_pruning(spark, messy_dir, tmp_path):
 
     assert all(row.deleted_rows for row in call("prune", "--cutoff", "2026-06-01").collect())
     assert not any(row.deleted_rows for row in call("prune", "--cutoff", "2026-06-01").collect())
+    assert all(Store(spark, root).read(table.traced).where("run_id IS NOT NULL").count() for table in RAW_TABLES)
 
 
 def test_marts_are_replaced_together_or_not_at_all(spark, store, raw, messy_dir):
@@ -117,6 +118,7 @@ def test_raw_tables_and_marts_survive_the_database_round_trip(spark, store, raw,
     for row in report.where("direction = 'published'").collect():
         published = spark.read.jdbc(database.url, row.table_name, properties={"preferTimestampNTZ": "true"})
         assert_matches_sql(published, statement(row.table_name), messy_dir)
+        assert row.row_count == published.count()
 
 
 def test_an_upload_that_a_rerun_task_doubled_is_repeated(spark, database, monkeypatch):

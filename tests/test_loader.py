@@ -2,6 +2,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -211,6 +212,16 @@ def test_a_one_listing_batch_leaves_the_files_of_other_months_as_they_were(store
     assert not files(PRICES, 2) and not files(LISTINGS, 2, 5)
 
 
+def test_a_change_set_is_computed_once_and_freed_after_its_commit(spark, week_dir):
+    loader = Loader(seeded_store(spark, week_dir), partial(read_batch, spark, week_dir))
+    load = Load(loader, waiting_runs(loader.store, read_table(spark, week_dir, RUNS), 3))
+    inputs = [path for write in load.writes()[: len(RAW_TABLES)] for path in write.rows.inputFiles()]
+    change_sets = {Path(path.removeprefix("file://")).parent for path in inputs if "/working-" in path}
+    assert len(change_sets) == len(RAW_TABLES) and not any("/batch_" in path for path in inputs)
+    load.commit()
+    assert not any(folder.exists() for folder in change_sets)
+
+
 def test_an_emptied_month_no_longer_shows_its_adopted_rows(spark, months_dir):
     load_and_check_months(seeded_store(spark, months_dir), months_dir)
 
