@@ -17,11 +17,16 @@ CHUNK_BYTES = 4 << 20
 HASH_SEED = 42
 
 
-def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
-    """Consecutive ranges of rows that hold about `chunk_bytes` of text each. No text is ever cut."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows that hold about `chunk_bytes` of text each. No text is ever cut.
+
+    Arrow's allocator holds on to freed memory, so what a chunk has used is handed back before the next.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes, prepend=-1))
-    return [slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)])]
+    for start, stop in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding, on a tokenizer of the `tokenizers` library rebuilt from the model file.
 
-Where no piece spans two words, a chunk of texts is cut into words and each distinct word is encoded once.
-Nothing is shuffled.
+Where no piece spans two words, texts are cut into words, and a task encodes a word that it remembers only
+once. Nothing is shuffled.
 """
 
 import os
@@ -32,8 +32,10 @@ from vitrine.llm.piece_model import (
     read_model_file,
 )
 
-_CHUNK_BYTES = 16 << 20
-_WORDS_PER_CALL = 8192
+# These keep a worker under 200 MB.
+_CHUNK_BYTES = 2 << 20
+_MAX_REMEMBERED_BYTES = 6 << 20
+_WORDS_PER_CALL = 4096
 _ROWS_PER_DECODE = 512
 
 
@@ -124,12 +126,14 @@ class _Encoder:
         self._threads = threads
         self._original = SentencePieceProcessor(model_proto=serialized) if verify else None
         self._decoder = _Decoder(model)
+        self._known_words = pa.array([], pa.string())
+        self._known_results = pa.array([], pa.struct({"ids": pa.list_(pa.int32()), "agrees": pa.bool_()}))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
         words, first_words = self._cut(texts)
         words = pc.dictionary_encode(words)
-        encoded = pa.concat_arrays(list(self._encode(pc.utf8_slice_codeunits(words.dictionary, 1))))
+        encoded = self._look_up(pc.utf8_slice_codeunits(words.dictionary, 1))
         ids_by_word = encoded.field("ids").take(words.indices)
         ids = pa.ListArray.from_arrays(ids_by_word.offsets.take(first_words), ids_by_word.values)
 
@@ -157,6 +161,16 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
 
+    def _look_up(self, words: pa.Array) -> pa.StructArray:
+        """The `ids` of distinct words and whether `sentencepiece` `agrees`, remembered for as long as they fit."""
+        places = pc.index_in(words, self._known_words)
+        new_words = words.filter(places.is_null())
+        results = pa.concat_arrays([self._known_results, *self._encode(new_words)])
+        new_places = np.arange(len(self._known_results), len(results), dtype=np.int32)
+        if results.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known_words, self._known_results = pa.concat_arrays([self._known_words, new_words]), results
+        return results.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
     def _encode(self, words: pa.Array) -> Iterator[pa.StructArray]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             block = words[first : first + _WORDS_PER_CALL].to_pylist()
