@@ -4,8 +4,10 @@ import pytest
 
 from tests.llm.corpora import assert_matches_statement, documents, odd_rows, prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows
+from vitrine.llm import packets
 from vitrine.llm.queries import repeated_passages
 from vitrine.llm.substrings import remove_repeats
+from vitrine.session import setting
 
 
 def kept_words(rows: list[tuple], size: int) -> list[tuple]:
@@ -24,7 +26,7 @@ def kept_words(rows: list[tuple], size: int) -> list[tuple]:
 
 
 def assert_equals_brute_force(spark, rows: list[tuple], size: int) -> None:
-    cleaned = remove_repeats(documents(spark, rows), size).collect()
+    cleaned = remove_repeats(documents(spark, rows), size, bucket_bytes=1000).collect()
     assert_same_rows([(row.doc_id, row.repeats.kept_text.split()) for row in cleaned], kept_words(rows, size))
 
 
@@ -61,6 +63,14 @@ def test_a_passage_in_most_documents_stays_in_the_earliest_only(spark):
     assert_equals_brute_force(spark, rows, 13)
 
 
+def test_tiny_chunks_and_buckets_that_settle_as_they_fill_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_UNSETTLED", 20)
+    chance = random.Random(2)
+    rows = [(i * 37 % 101, " ".join([*chance.choices("ab", k=i % 40), prose(-1, 14)])) for i in range(100)]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        assert_equals_brute_force(spark, rows, 13)
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_white_space(spark):
     first, second = prose(1, 20), prose(2, 14)
     rows = [(1, first), (2, second), (3, f" Title\n\n{first} {second}\nend\t.\n{second}"), (4, f"{prose(3, 13)} " * 2)]

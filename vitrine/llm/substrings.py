@@ -11,7 +11,6 @@ A repeat of w words contains a whole block of its earlier document, if that is c
 No pair of documents is ever formed, so a passage costs the same per copy however many copies it has.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -146,12 +145,13 @@ def _without_repeats(hashing: _Hashing, text: Column, repeats: Column) -> Column
     return cut_out(text, repeats)
 
 
-def remove_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, window_words: int = 13, bucket_bytes: int = TEXT_BYTES_PER_BUCKET) -> DataFrame:
     """Add `repeats`, a struct of `n_words`, `ranges` and `kept_text`.
 
     A word is repeated if it lies in `window_words` consecutive words that a document with a smaller id has
     too, judged on the input. Words end at ASCII white space and are compared as they are. `ranges` are the
     maximal runs of repeated words, from 0 and with the end exclusive, and `kept_text` is the text without them.
+    A task works on the entries of about `bucket_bytes` of text at a time, which changes no result.
 
     A null or empty text has no words, and long texts are searched whole. Repeats within one document, or
     among rows with the same id, stay. A row with a null id is neither earlier nor later than any other. An
@@ -163,9 +163,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     doc, version = F.col("doc_id").cast("bigint"), F.hash(whole_text())
     texts = docs.select(doc.alias("doc"), version.alias("version"), whole_text().alias("text")).where("doc IS NOT NULL")
     (text_bytes,) = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    # Several buckets to a partition even out the partitions.
-    least_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), least_buckets)
+    n_buckets = text_bytes // bucket_bytes + 1
 
     probing = Matching({"key": "int", "is_block": "boolean"}, partial(_probes, hashing), _settle_probes, _is_anchor)
     halves = {"key": "bigint", "check": "bigint"}
