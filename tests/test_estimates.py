@@ -244,3 +244,9 @@ def test_planted_themes_are_found_in_their_seasons_by_a_fit_on_all_listings(spar
     assert {row.season_start for row in leading} == set(topics)
     assert all(set(row.terms) <= set(topics[row.season_start]) for row in leading)
     assert fitted == [(1.0, len(listings))]
+
+
+def test_no_theme_swallows_the_others(spark, sample_dir):
+    assigned = themes.listing_themes(read_table(spark, sample_dir, LISTINGS)).dropna().collect()
+    sizes = Counter(row.theme.number for row in assigned)
+    assert len(sizes) == themes.THEMES and max(sizes.values()) < 0.4 * len(assigned)

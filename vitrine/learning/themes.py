@@ -54,10 +54,19 @@ def listing_themes(listings: DataFrame, themes: int = THEMES, seed: int = 0, fea
         return listings.select(ID, F.lit(None).cast("struct<number:int,terms:array<string>>").alias("theme"))
 
     vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(texts)
-    fit = LDA(k=themes, seed=seed, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, topicConcentration=0.01)
+    allocation = LDA(
+        k=themes,
+        seed=seed,
+        maxIter=PASSES,
+        subsamplingRate=1.0,
+        # Weight on unused features, from the random start or the prior, would starve the smaller themes.
+        learningOffset=1e-3,
+        topicConcentration=1e-3,
+        optimizeDocConcentration=False,
+    )
     weights = vector_to_array(F.col("topicDistribution"))
     number = F.array_position(weights, F.array_max(weights)).cast("int").alias("number")
-    assigned = checkpoint(fit.fit(vectors).transform(vectors).select(ID, "words", number))
+    assigned = checkpoint(allocation.fit(vectors).transform(vectors).select(ID, "words", number))
     named = assigned.join(F.broadcast(_leading_terms(assigned)), "number")
     return listings.select(ID).join(named.select(ID, F.struct("number", "terms").alias("theme")), ID, "left")
 
