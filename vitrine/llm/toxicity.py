@@ -30,6 +30,9 @@ _MIN_FLAGGED_DOCS = 3
 _RATE_WORDS = 300
 _PADDING_WORDS = 100
 
+# The features of a chunk take about seventeen times its size while they are built.
+_CHUNK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -93,7 +96,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 words, flagged = letter_words(batch["text"][chunk]), batch["flagged"][chunk].to_numpy()
                 for terms in _terms(words.distinct):
                     terms = pc.dictionary_encode(terms, null_encoding="encode")
@@ -122,8 +125,8 @@ def _design(sample: DataFrame, vocabulary: pa.Array) -> tuple[SparseRows, np.nda
         entries = pa.StructArray.from_arrays([features.columns.astype(np.int32), features.values], ["term", "value"])
         return pa.ListArray.from_arrays(np.searchsorted(features.rows, np.arange(len(texts) + 1)), entries)
 
-    entries = map_texts(F.col("text"), extract, "array<struct<term: int, value: double>>").alias("entries")
-    table = sample.select("doc_id", "grade", entries).toArrow().sort_by("doc_id")
+    entries = map_texts(F.col("text"), extract, "array<struct<term: int, value: double>>", _CHUNK_BYTES)
+    table = sample.select("doc_id", "grade", entries.alias("entries")).toArrow().sort_by("doc_id")
     lists = table["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     rows = pc.list_parent_indices(lists).to_numpy()
@@ -151,7 +154,7 @@ def fit_severity_model(
 
 
 def _toxicity(model: SeverityModel) -> Column:
-    return map_texts(whole_text(), model.predict, "struct<severity: double, grade: int>")
+    return map_texts(whole_text(), model.predict, "struct<severity: double, grade: int>", _CHUNK_BYTES)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
