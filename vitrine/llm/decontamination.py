@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.batches import as_bytes, map_texts, shingle_hashes
 from vitrine.llm.corpus import lower_ascii, match_rows, matches, needed_share, row_key, whole_text
 from vitrine.llm.spans import merge_ranges
-from vitrine.operators.joins import broadcast_or_lookup
+from vitrine.operators.joins import broadcast_if_small, broadcast_or_lookup
 from vitrine.sources.scratch import working_table
 
 # Lower-case ASCII letters, digits and everything beyond ASCII.
@@ -169,5 +169,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` hits no word."""
-    return match_rows(docs, find_contamination(docs, benchmark, overlap).where("n_hit > 0"), "left_anti")
+    """The rows, with all their columns, in which `find_contamination` hits no word.
+
+    The texts are shuffled only if the keys of the contaminated rows prove too many to broadcast.
+    """
+    contaminated = working_table(find_contamination(docs, benchmark, overlap).where("n_hit > 0").select("row_key"))
+    return match_rows(docs, broadcast_if_small(contaminated), "left_anti")
