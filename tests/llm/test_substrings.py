@@ -1,5 +1,9 @@
 import random
+from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_matches_statement, documents, odd_rows, prose, with_clashing_columns, write_corpus
@@ -63,7 +67,9 @@ def test_a_passage_in_most_documents_stays_in_the_earliest_only(spark):
     assert_equals_brute_force(spark, rows, 13)
 
 
-def test_tiny_chunks_and_buckets_that_settle_as_they_fill_change_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("direct_buckets", [1000, 3], ids=["one shuffle", "two shuffles"])
+def test_tiny_chunks_and_buckets_that_settle_as_they_fill_change_nothing(spark, monkeypatch, direct_buckets):
+    monkeypatch.setattr(packets, "MAX_DIRECT_BUCKETS", direct_buckets)
     monkeypatch.setattr(packets, "MAX_UNSETTLED", 20)
     chance = random.Random(2)
     rows = [(i * 37 % 101, " ".join([*chance.choices("ab", k=i % 40), prose(-1, 14)])) for i in range(100)]
@@ -71,6 +77,24 @@ def test_tiny_chunks_and_buckets_that_settle_as_they_fill_change_nothing(spark,
         assert_equals_brute_force(spark, rows, 13)
 
 
+def test_the_sample_matches_its_sql_when_buckets_are_reached_in_two_shuffles(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_DIRECT_BUCKETS", 3)
+    monkeypatch.setattr("vitrine.llm.queries.remove_repeats", partial(remove_repeats, bucket_bytes=50_000))
+    assert_matches_statement(repeated_passages(spark, sample_dir), "repeated_passages", sample_dir)
+
+
+def test_packets_stay_full_among_millions_of_buckets():
+    n_buckets, n_entries = 25_000_000, 600_000
+    entries = pd.DataFrame({"doc": np.arange(n_entries), "version": 0, "key": 0})
+    buckets = np.random.default_rng(1).integers(n_buckets, size=n_entries)
+    delivery = packets.Delivery({"key": "bigint"}, n_buckets)
+    one, other = (pa.Table.from_batches(delivery.packets(entries, buckets, sender)) for sender in (1, -2))
+    assert len(one) <= n_entries / 100
+    assert set(one["bucket"].to_pylist()).isdisjoint(other["bucket"].to_pylist())
+    docs, targets = (one[name].combine_chunks().flatten().to_numpy() for name in ("doc", "target"))
+    assert np.array_equal(targets[np.argsort(docs)], buckets)
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_white_space(spark):
     first, second = prose(1, 20), prose(2, 14)
     rows = [(1, first), (2, second), (3, f" Title\n\n{first} {second}\nend\t.\n{second}"), (4, f"{prose(3, 13)} " * 2)]

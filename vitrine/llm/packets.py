@@ -3,6 +3,7 @@
 Entries travel as arrays, one row per chunk of texts and bucket. The number of buckets grows with the corpus.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from vitrine.llm.batches import chunks
 
@@ -20,6 +21,9 @@ DOCUMENT = ["doc", "version"]
 # A bucket that has taken in this many entries settles what it can before it reads on.
 MAX_UNSETTLED = 2_000_000
 
+# Spread over more buckets than this, a chunk's packets would hold under twenty entries each.
+MAX_DIRECT_BUCKETS = 1 << 15
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -67,41 +71,79 @@ def _packet_schema(columns: dict[str, str]) -> str:
     return ", ".join(["bucket bigint", *(f"`{name}` array<{kind}>" for name, kind in types.items())])
 
 
+class Delivery:
+    """How entries with the typed `columns` reach their buckets, from about as many senders as there are buckets.
+
+    Very many buckets are reached in two shuffles: first a range of neighbouring buckets, then the bucket within
+    it. Each step splits its entries only about sqrt(`n_buckets`) ways, so packets stay full. Every bucket
+    receives the same entries either way.
+    """
+
+    def __init__(self, columns: dict[str, str], n_buckets: int):
+        self._columns = columns
+        self._range_size = math.isqrt(n_buckets) if n_buckets > MAX_DIRECT_BUCKETS else 1
+        self.schema = _packet_schema(columns | {"target": "int"} if self._range_size > 1 else columns)
+
+    def packets(self, entries: pd.DataFrame, buckets: np.ndarray, sender: int) -> list[pa.RecordBatch]:
+        """Rows of `schema`. The number `sender` salts each range into parts as large as a bucket."""
+        first_stop = buckets - buckets % self._range_size + sender % self._range_size
+        addressed = entries[[*DOCUMENT, *self._columns]].assign(bucket=first_stop)
+        if self._range_size > 1:
+            addressed["target"] = buckets.astype(np.int32)
+        return _packed(addressed, ["bucket"]).to_batches()
+
+    def by_bucket(self, packets: DataFrame) -> GroupedData:
+        """Group all packets by the bucket that their entries were sent to."""
+
+        def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entries in map(_unpacked, batches):
+                entries["bucket"] = entries.pop("target").astype(np.int64)
+                yield from _packed(entries, ["bucket"]).to_batches()
+
+        if self._range_size > 1:
+            packets = packets.groupBy("bucket").applyInArrow(forward, _packet_schema(self._columns))
+        return packets.groupBy("bucket")
+
+
 def matching_keys(texts: DataFrame, matching: Matching, n_buckets: int) -> DataFrame:
     """For each `DOCUMENT` of `texts` that has any, the `keys` of its entries that match.
 
     Settled entries are spread by their document, so a hot key sends its own bucket a handful of entries per
     chunk. The bucket settles those in turn, which bounds its memory however many chunks there are.
     """
-    sent, key_type = matching.columns | {"is_settled": "boolean"}, matching.columns["key"]
+    key_type = matching.columns["key"]
+    outward = Delivery(matching.columns | {"is_settled": "boolean"}, n_buckets)
+    homeward = Delivery({"key": key_type}, n_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
                 entries = matching.entries_of(batch[rows])
                 buckets = np.where(entries["is_settled"], _homes(entries), entries["route"]) % n_buckets
-                yield from _packed(entries[[*DOCUMENT, *sent]].assign(bucket=buckets), ["bucket"]).to_batches()
+                first_doc, first_version = (batch[name][rows.start].as_py() for name in DOCUMENT)
+                yield from outward.packets(entries, buckets, sender=first_doc ^ first_version)
 
-    def homewards(matches: pd.DataFrame) -> list[pa.RecordBatch]:
+    def send_home(matches: pd.DataFrame, bucket: int) -> list[pa.RecordBatch]:
         keys = matches[[*DOCUMENT, "key"]].drop_duplicates()
-        return _packed(keys.assign(bucket=_homes(keys) % n_buckets), ["bucket"]).to_batches()
+        return homeward.packets(keys, _homes(keys) % n_buckets, sender=bucket)
 
     def reply(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_arrived = [], 0
         for batch in packets:
+            bucket = batch["bucket"][0].as_py()
             waiting.append(_unpacked(batch))
             n_arrived += len(waiting[-1])
             if n_arrived > MAX_UNSETTLED:
                 entries = matching.settle(pd.concat(waiting, ignore_index=True))
-                yield from homewards(entries[entries["is_settled"]])
+                yield from send_home(entries[entries["is_settled"]], bucket)
                 waiting, n_arrived = [entries[~entries["is_settled"]]], 0
         entries = pd.concat(waiting, ignore_index=True)
-        yield from homewards(entries[entries["is_settled"] | matching.is_match(entries)])
+        yield from send_home(entries[entries["is_settled"] | matching.is_match(entries)], bucket)
 
     def receive(packets: pa.Table) -> pa.Table:
         return _packed(_unpacked(packets), DOCUMENT).rename_columns({"key": "keys"})
 
     # What a task settles depends on its chunks. Sorting makes a task that is run again send the very same packets.
-    requests = texts.sortWithinPartitions(*DOCUMENT).mapInArrow(send, _packet_schema(sent))
-    replies = requests.groupBy("bucket").applyInArrow(reply, _packet_schema({"key": key_type}))
-    return replies.groupBy("bucket").applyInArrow(receive, f"doc bigint, version int, keys array<{key_type}>")
+    requests = texts.sortWithinPartitions(*DOCUMENT).mapInArrow(send, outward.schema)
+    replies = outward.by_bucket(requests).applyInArrow(reply, homeward.schema)
+    return homeward.by_bucket(replies).applyInArrow(receive, f"doc bigint, version int, keys array<{key_type}>")
