@@ -6,6 +6,10 @@ import pytest
 
 from tests.llm.corpora import prose, write_corpus
 from vitrine.llm import queries
+from vitrine.llm.corpus import read_benchmark, read_documents
+from vitrine.llm.decontamination import drop_contaminated
+from vitrine.llm.personal_data import redact_personal_data
+from vitrine.llm.simhash import drop_near_duplicates
 from vitrine.sources import scratch
 
 BUILT_IN_ONLY = ["document_licenses", "secret_findings", "quality_verdicts", "personal_data_findings"]
@@ -29,3 +33,14 @@ def test_texts_are_read_once_and_never_shuffled(spark, tmp_path, monkeypatch, ca
     assert not re.search(r"\) Exchange\nInput .*\btext#", plans)
     assert not re.search("Cartesian|NestedLoop", plans)
     assert bool(re.search("Python|Arrow|Pandas", plans)) == (name not in BUILT_IN_ONLY)
+
+
+def test_a_few_rows_are_dropped_or_masked_without_a_shuffle(spark, tmp_path, capsys, distributed):
+    # The address is made up for the test.
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (3, f"{prose(3, 60)} ada@example.org")]
+    data_dir = write_corpus(tmp_path, documents=rows, benchmark=rows[:1])
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    for cleaned in (drop_contaminated(docs, benchmark), drop_near_duplicates(docs), redact_personal_data(docs)):
+        cleaned.explain("formatted")
+        plan = capsys.readouterr().out
+        assert ") BroadcastExchange" in plan and ") Exchange" not in plan

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from vitrine.functions.arrays import bind
 from vitrine.llm.corpus import matches, row_key, whole_text
 from vitrine.llm.spans import Detector, cut, find_spans, redact
-from vitrine.operators.joins import broadcast_or_lookup
+from vitrine.operators.joins import broadcast_if_small, broadcast_or_lookup
 from vitrine.operators.rows import keep_last, stack
-from vitrine.sources.scratch import Workspace
+from vitrine.sources.scratch import Workspace, working_table
 
 _CONTEXT_CHARACTERS = 48
 
@@ -147,6 +147,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """Mask in `text` what `find_personal_data` finds. All rows, other columns and clean or null texts stay."""
     found = find_personal_data(docs, settings).where(F.size("spans") > 0).select("row_key", "spans").distinct()
+    found = broadcast_if_small(working_table(found))
     joined = docs.join(found, row_key() == found["row_key"], "left")
     masked = joined.withColumn("text", redact(F.col("text").cast("string"), found["spans"]))
     return masked.drop(found["row_key"], found["spans"])
