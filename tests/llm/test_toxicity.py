@@ -1,6 +1,7 @@
 """The insults here are nonsense words, made up for the test."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -61,6 +62,30 @@ def test_held_out_sample_documents_are_told_apart(spark, sample_dir, tmp_path):
     assert np.mean(toxic) >= 0.8 and np.mean(clean) <= 0.02
 
 
+@pytest.mark.parametrize(("near_copies", "max_examples"), [(200, 20_000), (0, 301)])
+def test_copies_of_one_toxic_text_crowd_out_neither_other_insults_nor_other_texts(spark, near_copies, max_examples):
+    chance = random.Random(0)
+    rant = " ".join(["vexxor", *("".join(chance.choices("cjqyz", k=9)) for _ in range(400))])
+    texts = [(graded_text(i, int(i % 30 == 0)), int(i % 30 == 0)) for i in range(300)]
+    texts += [(rant, 1)] * 3000 + [(f"{rant} {prose(i, 2)}", 1) for i in range(near_copies)]
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(texts)])
+    judged = labels(spark, [(i, grade) for i, (_, grade) in enumerate(texts)])
+    fitted = fit_severity_model(docs, judged, training=Training(max_examples=max_examples))
+
+    unseen = documents(spark, [(i, graded_text(i, i % 2)) for i in range(9000, 9200)] + [(9201, rant)])
+    kept = {row.doc_id for row in drop_toxic(unseen, fitted).collect()}
+    assert kept == set(range(9000, 9200, 2))
+
+
+def test_every_one_of_very_many_insults_is_learned(spark):
+    insults = ["".join(letters) for letters in product("cjqxyzäöüßñ", repeat=3)]
+    texts = [f"{insult} {n}" for insult in insults for n in range(3)]
+    rows = list(enumerate([*texts, *map(str, range(len(texts)))]))
+    fitted = fit_severity_model(documents(spark, rows), labels(spark, [(i, int(i < len(texts))) for i, _ in rows]))
+    kept = drop_toxic(documents(spark, enumerate([*insults, "harmless"])), fitted)
+    assert [row.text for row in kept.collect()] == ["harmless"]
+
+
 def test_a_new_form_of_an_insult_goes_and_odd_rows_stay(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (1, f"{prose(1, 50)} “VEXXISH”,vexxy!")]))
     kept = drop_toxic(docs, model)

@@ -1,14 +1,19 @@
-"""Cumulative-link regression (McCullagh, 1980) with an L1 penalty, on a sparse matrix of bounded size.
+"""Cumulative-link regression (McCullagh, 1980) with an L1 penalty, on a sparse matrix of any width.
 
 All grades share one weight vector: P(grade > k) = sigmoid(x . weights - thresholds[k]).
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _MAX_STEPS = 2000
 _TOLERANCE = 1e-4
+_FIRST_COLUMNS = 64
+_BLOCK_ROWS = 500
 
 
 class SparseRows(NamedTuple):
@@ -25,6 +30,36 @@ class SparseRows(NamedTuple):
     def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * by_row[self.rows], self.shape[1])
 
+    def only(self, is_kept: np.ndarray) -> "SparseRows":
+        """The matrix of the marked columns."""
+        cells, places = np.flatnonzero(is_kept[self.columns]), np.cumsum(is_kept) - 1
+        shape = (self.shape[0], np.count_nonzero(is_kept))
+        return SparseRows(self.rows[cells], places[self.columns[cells]], self.values[cells], shape)
+
+
+class PackedRows(NamedTuple):
+    """A matrix of `shape` whose rows are Arrow lists of (column, value). Only one block is unpacked at a time."""
+
+    entries: pa.ChunkedArray
+    shape: tuple[int, int]
+
+    def _blocks(self) -> Iterator[SparseRows]:
+        for first in range(0, self.shape[0], _BLOCK_ROWS):
+            lists = self.entries.slice(first, _BLOCK_ROWS).combine_chunks()
+            columns, values = (field.to_numpy() for field in lists.flatten().flatten())
+            yield SparseRows(first + pc.list_parent_indices(lists).to_numpy(), columns, values, self.shape)
+
+    def times(self, by_column: np.ndarray) -> np.ndarray:
+        return sum(block.times(by_column) for block in self._blocks())
+
+    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
+        return sum(block.transposed_times(by_row) for block in self._blocks())
+
+    def only(self, is_kept: np.ndarray) -> SparseRows:
+        """The matrix of the marked columns."""
+        *parts, shapes = zip(*(block.only(is_kept) for block in self._blocks()))
+        return SparseRows(*map(np.concatenate, parts), shapes[0])
+
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
@@ -40,7 +75,9 @@ def _thresholds(spacing: np.ndarray) -> np.ndarray:
     return np.cumsum([spacing[0], *np.logaddexp(0, spacing[1:])])
 
 
-def _gradient(features: SparseRows, grades: np.ndarray, weights: np.ndarray, spacing: np.ndarray) -> np.ndarray:
+def _gradient(
+    features: SparseRows | PackedRows, grades: np.ndarray, weights: np.ndarray, spacing: np.ndarray
+) -> np.ndarray:
     """Of the negative log-likelihood, by the weights and then by the spacing."""
     bounds = np.array([-np.inf, *_thresholds(spacing), np.inf])
     scores = features.times(weights)
@@ -52,24 +89,47 @@ def _gradient(features: SparseRows, grades: np.ndarray, weights: np.ndarray, spa
     return np.concatenate([features.transposed_times(at_least + above - 1), by_spacing])
 
 
-def fit_cumulative_link(features: SparseRows, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds for features that are not negative and grades numbered from 0 without gaps.
+def _descend(
+    features: SparseRows, grades: np.ndarray, penalty: np.ndarray, weights: np.ndarray, spacing: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Improve the weights and the spacing by accelerated proximal descent (Beck and Teboulle, 2009).
 
-    The method is accelerated proximal descent (Beck and Teboulle, 2009). Each parameter's step comes from a
-    bound on its curvature, so there is no rate to tune.
+    Each parameter's step comes from a bound on its curvature, so there is no rate to tune.
     """
-    n_weights, n_thresholds = features.shape[1], grades.max(initial=0)
-    if n_thresholds == 0:
-        return np.zeros(n_weights), np.zeros(0)
+    n_weights, n_thresholds = len(weights), len(spacing)
     row_sums = features.times(np.ones(n_weights)) + n_thresholds
     steps = 2 / np.concatenate([features.transposed_times(row_sums) + 1e-9, np.full(n_thresholds, row_sums.sum())])
-    shrinkage = np.where(np.arange(len(steps)) < n_weights, penalty * steps, 0.0)
+    shrinkage = steps * np.concatenate([penalty, np.zeros(n_thresholds)])
 
-    current = ahead = np.zeros(len(steps))
+    current = ahead = np.concatenate([weights, spacing])
     for step in range(_MAX_STEPS):
         moved = ahead - steps * _gradient(features, grades, ahead[:n_weights], ahead[n_weights:])
         previous, current = current, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0.0)
         if np.abs(current - previous).max() < _TOLERANCE:
             break
         ahead = current + step / (step + 3) * (current - previous)
-    return current[:n_weights], _thresholds(current[n_weights:])
+    return current[:n_weights], current[n_weights:]
+
+
+def fit_cumulative_link(
+    features: SparseRows | PackedRows, grades: np.ndarray, penalty: float | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and thresholds for features that are not negative and grades numbered from 0 without gaps.
+
+    Most weights are zero, so the descent works on a growing set of columns, the steepest first. It ends only
+    when no other column has a gradient above its penalty, which is the condition for its weight to be zero.
+    `penalty` is one number for all columns, or one for each.
+    """
+    weights, spacing = np.zeros(features.shape[1]), np.zeros(grades.max(initial=0))
+    if len(spacing) == 0:
+        return weights, spacing
+    is_free, penalty = np.zeros(len(weights), bool), np.broadcast_to(penalty, weights.shape)
+    while True:
+        free = features.only(is_free)
+        weights[is_free], spacing = _descend(free, grades, penalty[is_free], weights[is_free], spacing)
+        slopes = np.abs(_gradient(features, grades, weights, spacing)[: len(weights)])
+        waiting = np.flatnonzero(~is_free & (slopes > penalty))
+        if len(waiting) == 0:
+            return weights, _thresholds(spacing)
+        steepest = waiting[np.argsort(penalty[waiting] / slopes[waiting], kind="stable")]
+        is_free[steepest[: max(_FIRST_COLUMNS, np.count_nonzero(weights))]] = True

@@ -1,8 +1,8 @@
 """Toxicity as expected severity, by ordinal regression on sparse word features.
 
 The terms of a text are its words and their first few letters, so that an insult is also known in forms
-that no labelled text has. Spark ranks all terms of the labelled sample and extracts the features; the
-regression on that bounded matrix runs in one process; scoring is a pass over all texts without a shuffle.
+that no labelled text has. Spark counts all terms of the labelled sample and extracts the features; the
+regression on that sparse matrix runs in one process; scoring is a pass over all texts without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.batches import chunks, letter_words, map_texts
 from vitrine.llm.corpus import whole_text
-from vitrine.llm.ordinal import SparseRows, fit_cumulative_link, grade_probabilities
+from vitrine.llm.ordinal import PackedRows, SparseRows, fit_cumulative_link, grade_probabilities
 from vitrine.sources.scratch import Workspace
 
 MAX_SEVERITY = 0.5
@@ -36,13 +36,14 @@ _CHUNK_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """The fit sees at most `max_examples` labelled documents, chosen by a hash of their ids.
+    """The fit sees at most `max_examples` distinct labelled texts, chosen by a hash of their lowest ids.
 
-    It uses the `max_terms` terms that go most clearly with a higher grade there, under an L1 `penalty`.
+    Every term that a few toxic texts share is a feature, and an L1 `penalty` chooses among them. Chance
+    agreement with wrong labels grows with the square root of the number of harmless texts that use a term,
+    and so does that term's penalty.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 1024
     penalty: float = 0.1
 
 
@@ -58,8 +59,9 @@ def _features(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     """log(1 + rate) of each known term, ordered by text. That is linear for rare terms, so length adds no weight."""
     words = letter_words(texts)
     cells = []
-    for terms in _terms(words.distinct):
-        columns = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[words.codes]
+    places = pc.index_in(pa.concat_arrays(list(_terms(words.distinct))), vocabulary).fill_null(-1).to_numpy()
+    for by_word in np.split(places, 1 + len(STEM_LENGTHS)):
+        columns = by_word[words.codes]
         known = np.flatnonzero(columns >= 0)
         cells.append(words.rows[known] * len(vocabulary) + columns[known])
     cells, uses = np.unique(np.concatenate(cells), return_counts=True)
@@ -86,13 +88,16 @@ class SeverityModel:
 def _sample(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int) -> DataFrame:
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
     worst = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    chosen = F.broadcast(worst.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").where("text != ''")
-    return texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text")).where("text != ''").withColumn("hash", F.xxhash64("text"))
+    commonest = (-F.mode(-F.col("grade"), deterministic=True)).alias("grade")
+    judged = texts.select("doc_id", "hash").join(worst, "doc_id").distinct()
+    distinct = judged.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), commonest, F.count("*").alias("copies"))
+    chosen = F.broadcast(distinct.orderBy(F.xxhash64("doc_id"), "doc_id", "hash").limit(max_examples))
+    return texts.join(chosen, ["doc_id", "hash"]).groupBy("hash", "grade", "copies").agg(F.min("text").alias("text"))
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """Rank terms by how many standard errors more often than usual their documents are above the lowest grade."""
+def _shared_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """All terms that enough documents above the lowest grade share, and how many texts of that grade use each."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,35 +107,31 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
                     terms = pc.dictionary_encode(terms, null_encoding="encode")
                     size = len(terms.dictionary)
                     rows, codes = np.divmod(pd.unique(words.rows * size + terms.indices.to_numpy()[words.codes]), size)
-                    sums = [np.bincount(codes, weights, size).astype(np.int64) for weights in (None, flagged[rows])]
-                    yield pa.record_batch([terms.dictionary, *sums], ["term", "docs", "flagged"])
+                    sums = [np.bincount(codes, each[rows], size).astype(np.int64) for each in (flagged == 0, flagged)]
+                    yield pa.record_batch([terms.dictionary, *sums], ["term", "harmless", "flagged"])
 
     sizes = dict(sample.groupBy("grade").count().collect())
     if len(sizes) < 2:
-        return pa.array([], pa.string())
-    usual = 1 - sizes[min(sizes)] / sum(sizes.values())
-    texts = sample.select("text", (F.col("grade") > min(sizes)).cast("int").alias("flagged"))
-    tallies = texts.mapInArrow(tally, "term string, docs bigint, flagged bigint").dropna().groupBy("term")
-    evidence = F.try_divide(F.sum("flagged") - usual * F.sum("docs"), F.sqrt(F.sum("docs"))).alias("evidence")
-    scored = tallies.agg(F.sum("flagged").alias("flagged"), evidence)
-    ranked = scored.where((F.col("flagged") >= _MIN_FLAGGED_DOCS) & (F.col("evidence") > 0))
-    return pa.array([row.term for row in ranked.orderBy(F.desc("evidence"), "term").take(max_terms)], pa.string())
+        return pa.array([], pa.string()), np.zeros(0)
+    texts = sample.select("text", F.when(F.col("grade") > min(sizes), F.col("copies")).otherwise(0).alias("flagged"))
+    tallies = texts.mapInArrow(tally, "term string, harmless bigint, flagged bigint").dropna().groupBy("term")
+    counted = tallies.agg(F.sum("flagged").alias("flagged"), F.sum("harmless").alias("harmless"))
+    table = counted.where(F.col("flagged") >= _MIN_FLAGGED_DOCS).toArrow().sort_by("term")
+    return table["term"].combine_chunks(), table["harmless"].to_numpy()
 
 
-def _design(sample: DataFrame, vocabulary: pa.Array) -> tuple[SparseRows, np.ndarray]:
-    """The sample's features and grades, in the order of its ids."""
+def _design(sample: DataFrame, vocabulary: pa.Array) -> tuple[PackedRows, np.ndarray]:
+    """The sample's features and grades, in the order of its hashes."""
 
     def extract(texts: pa.Array) -> pa.Array:
         features = _features(texts, vocabulary)
-        entries = pa.StructArray.from_arrays([features.columns.astype(np.int32), features.values], ["term", "value"])
+        fields = [features.columns.astype(np.int32), features.values.astype(np.float32)]
+        entries = pa.StructArray.from_arrays(fields, ["term", "value"])
         return pa.ListArray.from_arrays(np.searchsorted(features.rows, np.arange(len(texts) + 1)), entries)
 
-    entries = map_texts(F.col("text"), extract, "array<struct<term: int, value: double>>", _CHUNK_BYTES)
-    table = sample.select("doc_id", "grade", entries.alias("entries")).toArrow().sort_by("doc_id")
-    lists = table["entries"].combine_chunks()
-    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    rows = pc.list_parent_indices(lists).to_numpy()
-    return SparseRows(rows, columns.astype(np.intp), values, (len(table), len(vocabulary))), table["grade"].to_numpy()
+    entries = map_texts(F.col("text"), extract, "array<struct<term: int, value: float>>", _CHUNK_BYTES)
+    table = sample.orderBy("hash").select("grade", entries.alias("entries")).toArrow()
+    return PackedRows(table["entries"], (len(table), len(vocabulary))), table["grade"].to_numpy()
 
 
 def fit_severity_model(
@@ -138,17 +139,18 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from `labels`, which has `doc_id` and the whole-number column `grade`; higher is worse.
 
-    Labels with a null id or grade, or without a text, are ignored. Of an id's labels the worst counts, and of
-    its texts the first in order. With a single grade the model always predicts it, and with none, 0.
+    Labels with a null id or grade, or without a text, are ignored. Of an id's labels the worst counts, for
+    each of its texts. Copies of a text count once, with their commonest grade, the worse one on a tie. With a
+    single grade the model always predicts it, and with none, 0.
     """
     work = Workspace(docs.sparkSession)
     sample = work.table(_sample(docs, labels, grade, training.max_examples))
-    vocabulary = _telling_terms(sample, training.max_terms)
+    vocabulary, harmless_uses = _shared_terms(sample)
     features, observed = _design(sample, vocabulary)
     work.keep_only()
 
     grades, ranks = np.unique(observed, return_inverse=True)
-    weights, thresholds = fit_cumulative_link(features, ranks, training.penalty)
+    weights, thresholds = fit_cumulative_link(features, ranks, training.penalty * np.sqrt(1 + harmless_uses))
     used = np.flatnonzero(weights)
     return SeverityModel(vocabulary.take(used), weights[used], grades if len(grades) else np.int32([0]), thresholds)
 
