@@ -217,6 +217,23 @@ def test_close_matches_are_found_as_brute_force_finds_them(spark, sample_dir, cr
     assert len(close) > 100 and len(close & {(row[ID], row.match_id) for row in found}) >= recall * len(close)
 
 
+def test_a_typo_is_matched_with_each_of_thousands_of_listings_that_share_a_title(spark):
+    # These listings are made up for the test.
+    rows = [{ID: f"{n:04d}", "title": "루나베르 빛과 물결의 정원", "venue": chr(ord("가") + n)} for n in range(2000)]
+    rows.append({ID: "typo", "title": "루나베르 빛과 물결의 정윈"})
+    found = match_similar_listings(table_frame(spark, LISTINGS, rows))
+    assert dict(found.groupBy(ID).count().collect()) == {"typo": 2000} | {f"{n:04d}": n for n in range(1, 2000)}
+
+
+def test_matches_do_not_depend_on_which_buckets_are_crowded(spark):
+    # These listings are made up for the test.
+    titles = ["빛의 정원 " + "".join(Random(n).choices("가나다라마바사아", k=n % 9)) for n in range(120)]
+    rows = [{ID: str(n), "title": title, "venue": "한빛", "notice": "연작 전시"} for n, title in enumerate(titles)]
+    listings = table_frame(spark, LISTINGS, rows)
+    uncrowded = tuples(match_similar_listings(listings))
+    assert len(uncrowded) > 500 and tuples(match_similar_listings(listings, crowd_size=4)) == uncrowded
+
+
 def test_many_copies_give_one_match_each(spark):
     copies = table_frame(spark, LISTINGS, [{ID: f"{n:03d}", "title": "같은 전시"} for n in range(300)])
     assert tuples(match_similar_listings(copies), "match_id") == [("000",)] * 299

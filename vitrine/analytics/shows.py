@@ -54,6 +54,16 @@ def match_features(listings: DataFrame) -> DataFrame:
     return checkpoint(features).where(F.array_size("title") > 0)
 
 
+def _alike_titles(listings: DataFrame, min_similarity: float, crowd_size: int) -> DataFrame:
+    """Each `title_id` with itself as `mate`, and once each pair that shares a band and has `min_similarity`."""
+    titles = checkpoint(listings.select(F.col("title_id").alias("member"), F.col("title").alias("elements")).distinct())
+    members = titles.withColumn("buckets", similarity.minhash_bands(F.col("elements")))
+    proposed = bucket_mates(members, crowd_size, min_similarity)
+    compared = proposed.join(titles, "member").join(titles.toDF("mate", "mate_elements"), "mate")
+    alike = compared.where(similarity.jaccard(F.col("elements"), F.col("mate_elements")) >= min_similarity)
+    return checkpoint(alike.select("member", "mate").union(titles.select("member", "member")).toDF("title_id", "mate"))
+
+
 def match_similar_listings(
     listings: DataFrame, min_score: float = MIN_MATCH_SCORE, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
@@ -61,25 +71,30 @@ def match_similar_listings(
 
     Listings that are equal in all features are copies: each is paired, with `is_copy`, with the lowest id
     among them, which stands for them in all other pairs. Those are all pairs that share a MinHash band of
-    the title and reach `min_score`. Bands that hold a crowd are split by further hashes, and equal titles
-    stay connected through their lowest id even then. `match_id` is the lower id.
+    the title and reach `min_score`, so n wordings under one title can give n (n - 1) / 2 rows. `crowd_size`
+    changes the plan and never the result. `match_id` is the lower id.
     """
     features = match_features(listings)
-    wording = F.sha2(F.to_json(F.struct(*MATCH_WEIGHTS)), 256)
-    copies = checkpoint(_links_to_lowest(features, F.array(wording)))
-    distinct = checkpoint(features.join(copies, ID, "left_anti"))
-    members = distinct.select(
-        F.col(ID).alias("member"),
-        similarity.minhash_bands(F.col("title")).alias("buckets"),
-        F.array_append("title", wording).alias("elements"),
+    wording = F.struct(*MATCH_WEIGHTS)
+    copies = checkpoint(_links_to_lowest(features, F.array(F.sha2(F.to_json(wording), 256))))
+    distinct = checkpoint(features.join(copies, ID, "left_anti").withColumn("title_id", F.md5(F.to_json("title"))))
+    ones = distinct.select("title_id", ID, wording.alias("one"))
+    matches = ones.toDF("mate", "match_id", "match")
+
+    # Titles less alike than this miss the rounded score even if all other fields are equal.
+    min_similarity = 1 - (sum(MATCH_WEIGHTS.values()) - min_score + 1e-6) / MATCH_WEIGHTS["title"]
+    titles = _alike_titles(distinct, min_similarity, crowd_size)
+    seeking = checkpoint(lookup(ones, titles, ["title_id"], "inner", spread_by=[ID], rows_per_slice=crowd_size))
+    met = lookup(seeking, matches, ["mate"], "inner", spread_by=[ID], rows_per_slice=crowd_size)
+    rewordings = met.where((F.col("title_id") != F.col("mate")) | (F.col(ID) > F.col("match_id")))
+    copied = lookup(copies, matches, ["match_id"], "inner", spread_by=[ID])
+    ids = F.greatest(ID, "match_id").alias(ID), F.least(ID, "match_id").alias("match_id")
+    compared = rewordings.select(*ids, "one", "match", F.lit(False).alias("is_copy")).union(
+        copied.select(*ids, "match", "match", F.lit(True))
     )
-    equal_titles = _links_to_lowest(distinct, F.array("title"))
-    rewordings = equal_titles.union(bucket_mates(members, crowd_size)).distinct()
-    pairs = copies.withColumn("is_copy", F.lit(True)).union(rewordings.withColumn("is_copy", F.lit(False)))
 
-    matches = distinct.select(F.col(ID).alias("match_id"), F.struct(*MATCH_WEIGHTS).alias("match"))
-    compared = lookup(checkpoint(pairs), matches, ["match_id"], "inner", spread_by=[ID]).join(features, ID)
-    evidence = {f"{name}_similarity": similarity.jaccard(F.col(name), F.col("match")[name]) for name in MATCH_WEIGHTS}
+    one, match = F.col("one"), F.col("match")
+    evidence = {f"{name}_similarity": similarity.jaccard(one[name], match[name]) for name in MATCH_WEIGHTS}
     score = sum(weight * F.col(name) for name, weight in zip(evidence, MATCH_WEIGHTS.values()))
     scored = compared.withColumns(evidence).withColumn("score", F.round(score, 6))
     return scored.where(F.col("score") >= min_score).select(ID, "match_id", "score", *evidence, "is_copy")

@@ -1,37 +1,43 @@
-"""Candidate pairs from hash buckets, at a cost per member that does not grow with a crowd."""
+"""Candidate pairs from hash buckets. A crowd changes how similar pairs are found, never which."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.similarity import min_hash
 from vitrine.operators.joins import lookup
-from vitrine.operators.rows import stack
 from vitrine.sources.scratch import working_table
 
 CROWD_SIZE = 256
 
 
-def bucket_mates(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
-    """All pairs (`member`, `mate`), the greater first, of rows that share one of their `buckets`.
+def _prefixes(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Each member's rarest elements, so many that any two members of `min_similarity` have one in common."""
+    held = working_table(members.select("member", F.explode(F.array_distinct("elements")).alias("element")))
+    uses = held.groupBy("element").count()
+    counted = lookup(held, uses, ["element"], "inner", spread_by=["member"], counts=uses)
+    ranked = counted.groupBy("member").agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("ranked"))
+    least_shared = F.ceil(F.round(F.size("ranked") * min(min_similarity, 1.0), 9)).cast("int")
+    return ranked.select("member", F.slice("ranked.element", 1, F.size("ranked") - least_shared + 1).alias("prefix"))
 
-    A bucket of more than `crowd_size` is split by MinHashes of its members' `elements`, twice as many in
-    each round, until every part is small. No member is left out, and the more alike two are, the likelier
-    they stay together. No two members may have the same elements, since nothing would split those.
+
+def bucket_mates(members: DataFrame, crowd_size: int = CROWD_SIZE, min_similarity: float = 0.0) -> DataFrame:
+    """Pairs (`member`, `mate`), the greater first, of rows that share one of their `buckets`.
+
+    A bucket of up to `crowd_size` gives all its pairs. In a larger one, members meet on their rarest `elements`
+    (prefix filtering, Chaudhuri et al., 2006). That skips only pairs that have no element in common or whose
+    Jaccard similarity is below `min_similarity`.
     """
     placed = working_table(members.select("member", F.explode("buckets").alias("bucket")))
-    settled, n_hashes = [], 1
-    while True:
-        shared = placed.groupBy("bucket").count().where("count > 1")
-        sized = working_table(lookup(placed, shared, ["bucket"], "inner", spread_by=["member"], counts=shared))
-        settled.append(sized.where(F.col("count") <= crowd_size))
-        crowded = sized.where(F.col("count") > crowd_size)
-        if crowded.isEmpty():
-            break
-        seeds = F.sequence(F.lit(n_hashes), F.lit(2 * n_hashes - 1))
-        part = F.xxhash64("bucket", F.transform(seeds, lambda seed: min_hash(F.col("elements"), seed)))
-        placed = working_table(crowded.join(members, "member").select("member", part.alias("bucket")))
-        n_hashes *= 2
-
-    rows = stack(settled)
-    pairs = rows.join(rows.select("bucket", F.col("member").alias("mate")), "bucket").where("member > mate")
-    return pairs.select("member", "mate").distinct()
+    shared = placed.groupBy("bucket").count().where("count > 1")
+    sized = working_table(lookup(placed, shared, ["bucket"], "inner", spread_by=["member"], counts=shared))
+    rows = sized.where(F.col("count") <= crowd_size).select("member", "bucket")
+    crowded = sized.where(F.col("count") > crowd_size)
+    key = ["bucket"]
+    if not crowded.isEmpty():
+        prefixes = _prefixes(members.join(crowded, "member", "left_semi"), min_similarity)
+        parts = crowded.join(prefixes, "member").select("member", "bucket", F.explode("prefix").alias("element"))
+        rows, key = rows.unionByName(parts, allowMissingColumns=True), ["bucket", "part"]
+        rows = working_table(rows.select("member", "bucket", F.xxhash64("element").alias("part")))
+
+    mates = rows.withColumnRenamed("member", "mate")
+    pairs = lookup(rows, mates, key, "inner", spread_by=["member"], rows_per_slice=crowd_size)
+    return pairs.where("member > mate").select("member", "mate").distinct()
