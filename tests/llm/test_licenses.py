@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashing_columns
 from tests.support import assert_same_rows, evaluate, frame, tuples
-from vitrine.llm.license_notices import NOTICES, common_notices
+from vitrine.llm.license_notices import HEADERS, NOTICES, common_notices, full_texts
 from vitrine.llm.licenses import LicenseSearch, scan_licenses
 from vitrine.llm.queries import document_licenses
 
@@ -74,6 +74,22 @@ def test_the_best_version_wins_and_odd_rows_are_scanned_whole(spark):
     ]
 
 
+def test_whole_texts_and_headers_are_reported_as_their_own_license_only(spark):
+    texts = full_texts()
+    cases = [([name], text) for name, text in [*texts.items(), *HEADERS.items()]]
+    cases += [([name], text) for name, wordings in NOTICES.items() for text in wordings]
+    # The owner and the edits are made up for the test.
+    cases += [
+        (["BSD-3-Clause"], texts["BSD-3-Clause"].replace("the copyright holder", "Tolvane Paper Works")),
+        (["MIT"], texts["MIT"].replace("hereby granted, free of charge", "given")),
+        (["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"], f"All rights reserved. {texts['BSD-2-Clause']}"),
+        (["GPL-2.0", "GPL-3.0"], f"{HEADERS['GPL-2.0']} {HEADERS['GPL-3.0']}"),
+    ]
+    docs = documents(spark, [(i, f"{prose(i, 30)} {text}") for i, (_, text) in enumerate(cases)])
+    found = scan_licenses(docs, common_notices(spark)).select("doc_id", "license").collect()
+    assert sorted(map(tuple, found)) == [(i, name) for i, (names, _) in enumerate(cases) for name in names]
+
+
 def test_tied_templates_both_match_and_unusable_ones_never(spark):
     docs = documents(spark, [(1, "free for all")])
     odd = [("a", "free for all"), ("a", "Free, for all"), ("b", "free for all"), ("c", "free"), ("d", None)]

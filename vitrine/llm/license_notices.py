@@ -1,5 +1,7 @@
 """Wordings by which a text states its licence."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,6 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0",
         "licenses this file to you under the Apache License, Version 2.0",
     ],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met"
-    ],
     "BSD-3-Clause": [
         "nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission"
@@ -39,6 +37,11 @@ NOTICES = {
         "the License"
     ],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
+    # All BSD variants open with this sentence, so on its own it names none of them.
+    "LicenseRef-BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met"
+    ],
     "MIT": [
         "Released under the MIT License",
         "Licensed under the MIT License",
@@ -50,8 +53,48 @@ NOTICES = {
 }
 
 
+def _gnu_header(name: str, version: str) -> str:
+    return (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+        "later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        f"without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} "
+        f"for more details. You should have received a copy of the {name} along with this program. If not, see "
+        "<https://www.gnu.org/licenses/>."
+    )
+
+
+# The standard headers of source files, without their copyright lines.
+HEADERS = {
+    "AGPL-3.0": _gnu_header("GNU Affero General Public License", "3"),
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License."
+    ),
+    "GPL-2.0": _gnu_header("GNU General Public License", "2"),
+    "GPL-3.0": _gnu_header("GNU General Public License", "3"),
+    "LGPL-2.1": _gnu_header("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu_header("GNU Lesser General Public License", "3"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+}
+
+
+def full_texts() -> dict[str, str]:
+    """The whole licence texts that come with the library, by SPDX identifier."""
+    paths = sorted((files(__package__) / "license_texts").iterdir(), key=lambda path: path.name)
+    return {path.name.removesuffix(".txt"): path.read_text(encoding="utf-8") for path in paths}
+
+
 def common_notices(spark: SparkSession) -> DataFrame:
-    """The notices above as templates of `license` and `text`."""
+    """The notices, headers and whole texts as templates of `license` and `text`."""
     pairs = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    pairs += [*HEADERS.items(), *full_texts().items()]
     rows = (F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in pairs)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

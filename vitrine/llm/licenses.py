@@ -108,15 +108,21 @@ def _verified_matches(contents: DataFrame, templates: DataFrame, scales: DataFra
     compared = broadcast_or_lookup(proposed, wanted, ["template"], "inner", ["shingles"])
     shared = compared.withColumn("shared", F.array_intersect("wanted", "shingles"))
     containment = (F.size("shared") / F.size("wanted")).alias("containment")
-    return shared.where("size(shared) >= needed").select("stride", "shingles", "license", "shared", containment)
+    evidence = (2 * F.size("shared") - F.size("wanted")).alias("evidence")
+    confirmed = shared.where("size(shared) >= needed")
+    return confirmed.select("stride", "shingles", "license", "shared", containment, evidence)
 
 
 def _without_outdone(found: Column) -> Column:
-    """Drop a match whose words another license explains better, as with two versions of one notice."""
+    """Drop a match whose words another license explains better, as with two versions of one notice.
+
+    The other must cover most of the match, or all of it if the match lacks nothing of its template.
+    """
 
     def outdoes(other: Column, match: Column) -> Column:
-        overlaps = (other["start"] < match["end"]) & (match["start"] < other["end"])
-        return overlaps & (other["containment"] > match["containment"])
+        covered = F.size(F.array_intersect(match["positions"], other["positions"])) / F.size(match["positions"])
+        is_explained = F.when(match["containment"] < 1, covered > 0.5).otherwise(covered == 1)
+        return (other["evidence"] > match["evidence"]) & is_explained
 
     return F.filter(found, lambda match: ~F.exists(found, lambda other: outdoes(other, match)))
 
@@ -126,7 +132,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, search: LicenseSearch =
 
     `templates` has `license` and `text`, with any number of wordings per license. Case and punctuation are
     ignored. `start` and `end` count words from 0, the end exclusive, and belong to the best match, or to
-    the first of equally good ones. Licenses that tie on the same words are all reported.
+    the first of equally good ones. A match counts for the template's shingles that it has, less those that it
+    lacks, so a whole text beats a sentence of it. Licenses that tie on the same words are all reported.
 
     Texts of any length are scanned whole. Null and empty texts, templates without a name or shorter than a
     shingle, and empty tables match nothing. A null id is reported as such, rows equal in id and text count
@@ -143,9 +150,12 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, search: LicenseSearch =
         "row_key",
         "license",
         "containment",
+        "evidence",
+        positions.alias("positions"),
         F.array_min(positions).alias("start"),
         (F.array_max(positions) + search.shingle_words).alias("end"),
     )
-    best = keep_first(located, ["row_key", "license"], [-F.col("containment"), "start", "end"])
-    found = F.collect_list(F.struct("license", "containment", "start", "end")).alias("found")
-    return best.groupBy("row_key").agg(found).select("row_key.doc_id", F.inline(_without_outdone(F.col("found"))))
+    best = keep_first(located, ["row_key", "license"], [-F.col("evidence"), -F.col("containment"), "start", "end"])
+    found = F.collect_list(F.struct("license", "containment", "start", "end", "evidence", "positions")).alias("found")
+    stated = best.groupBy("row_key").agg(found).select("row_key.doc_id", F.inline(_without_outdone(F.col("found"))))
+    return stated.drop("evidence", "positions")
