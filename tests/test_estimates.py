@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -18,6 +19,7 @@ from vitrine.defaults import FORECAST_CUTOFF
 from vitrine.learning import attributes, audiences, forecast, queries, themes
 from vitrine.operators.rows import stack
 from vitrine.schemas import DAY, HISTORY, ID, LISTINGS, STATS
+from vitrine.sources.scratch import shared_folder
 from vitrine.sources.tables import read_table
 from vitrine.statements import statement
 
@@ -234,6 +236,17 @@ def test_matches_do_not_depend_on_which_buckets_are_crowded(spark):
     assert len(uncrowded) > 500 and tuples(match_similar_listings(listings, crowd_size=4)) == uncrowded
 
 
+def test_look_alike_titles_that_do_not_match_leave_no_pairs_on_disk(spark):
+    # These titles are made up for the test. Any two have half of their letter pairs in common.
+    names = ["".join(chr(ord("가") + n + step) for step in range(3)) for n in range(1000)]
+    listings = table_frame(spark, LISTINGS, [{ID: name, "title": f"{name} Edition"} for name in names])
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    found = match_similar_listings(listings)
+    assert found.count() == 0
+    assert sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before) < 1000 * len(names)
+
+
 def test_many_copies_give_one_match_each(spark):
     copies = table_frame(spark, LISTINGS, [{ID: f"{n:03d}", "title": "같은 전시"} for n in range(300)])
     assert tuples(match_similar_listings(copies), "match_id") == [("000",)] * 299

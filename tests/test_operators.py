@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
 from vitrine.functions import geo
+from vitrine.operators import buckets
 from vitrine.operators.buckets import bucket_mates
 from vitrine.operators.components import connected_components
 from vitrine.operators.joins import MAX_BROADCAST_ROWS, as_of_join, broadcast_if_small, lookup
@@ -119,6 +120,27 @@ def test_a_crowded_bucket_is_split_and_close_members_stay_together(spark):
     assert len(pairs) <= 400
 
 
+@pytest.mark.parametrize("block_size", [200, 8192])
+def test_scored_mates_are_those_of_brute_force_in_any_blocks_and_passes(spark, monkeypatch, block_size):
+    monkeypatch.setattr(buckets, "BLOCK_SIZE", block_size)
+    monkeypatch.setattr(buckets, "ROWS_PER_PASS", block_size)
+    chance = Random(5)
+
+    def some(choices, most):
+        return chance.sample(range(choices), chance.randrange(most))
+
+    def jaccard(one, other):
+        return len({*one} & {*other}) / max(len({*one, *other}), 1)
+
+    rows = [(n, [-1] * (n % 9 > 0) + some(300, 4), some(12, 6), some(200, 20)) for n in range(1000)]
+    met = [(one, other) for other, one in combinations(rows, 2) if {*one[1]} & {*other[1]}]
+    compared = [(one[0], other[0], *map(jaccard, one[2:], other[2:])) for one, other in met]
+    expected = [pair for pair in compared if round(0.75 * pair[2] + 0.25 * pair[3], 9) >= 0.5]
+    members = frame(spark, "member int, buckets array<bigint>, elements array<int>, tags array<int>", rows)
+    found = bucket_mates(members, weights={"elements": 0.75, "tags": 0.25}, min_score=0.5)
+    assert len(expected) > 1000 and sorted(tuples(found)) == sorted(expected)
+
+
 def test_components_leave_only_their_result_on_disk(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.rglob("working-*"))

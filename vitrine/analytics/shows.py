@@ -8,7 +8,7 @@ from vitrine.operators.buckets import CROWD_SIZE, bucket_mates
 from vitrine.operators.components import label_components
 from vitrine.operators.joins import lookup
 from vitrine.schemas import ID
-from vitrine.sources.scratch import checkpoint
+from vitrine.sources.scratch import checkpoint, working_table
 
 # How much each field counts towards a match. Shows tour, so the venue counts least.
 MATCH_WEIGHTS = {"title": 0.7, "venue": 0.1, "notice": 0.2}
@@ -51,17 +51,7 @@ def match_features(listings: DataFrame) -> DataFrame:
         "notice": F.array_distinct(text.words(F.col("notice"))),
     }
     features = normalized.withColumns({name: F.sort_array(elements) for name, elements in sets.items()})
-    return checkpoint(features).where(F.array_size("title") > 0)
-
-
-def _alike_titles(listings: DataFrame, min_similarity: float, crowd_size: int) -> DataFrame:
-    """Each `title_id` with itself as `mate`, and once each pair that shares a band and has `min_similarity`."""
-    titles = checkpoint(listings.select(F.col("title_id").alias("member"), F.col("title").alias("elements")).distinct())
-    members = titles.withColumn("buckets", similarity.minhash_bands(F.col("elements")))
-    proposed = bucket_mates(members, crowd_size, min_similarity)
-    compared = proposed.join(titles, "member").join(titles.toDF("mate", "mate_elements"), "mate")
-    alike = compared.where(similarity.jaccard(F.col("elements"), F.col("mate_elements")) >= min_similarity)
-    return checkpoint(alike.select("member", "mate").union(titles.select("member", "member")).toDF("title_id", "mate"))
+    return working_table(features).where(F.array_size("title") > 0)
 
 
 def match_similar_listings(
@@ -75,26 +65,19 @@ def match_similar_listings(
     changes the plan and never the result. `match_id` is the lower id.
     """
     features = match_features(listings)
-    wording = F.struct(*MATCH_WEIGHTS)
-    copies = checkpoint(_links_to_lowest(features, F.array(F.sha2(F.to_json(wording), 256))))
-    distinct = checkpoint(features.join(copies, ID, "left_anti").withColumn("title_id", F.md5(F.to_json("title"))))
-    ones = distinct.select("title_id", ID, wording.alias("one"))
-    matches = ones.toDF("mate", "match_id", "match")
+    copies = working_table(_links_to_lowest(features, F.array(F.sha2(F.to_json(F.struct(*MATCH_WEIGHTS)), 256))))
+    distinct = features.join(copies, ID, "left_anti").withColumnRenamed(ID, "member")
+    members = distinct.withColumn("buckets", similarity.minhash_bands(F.col("title")))
 
     # Titles less alike than this miss the rounded score even if all other fields are equal.
     min_similarity = 1 - (sum(MATCH_WEIGHTS.values()) - min_score + 1e-6) / MATCH_WEIGHTS["title"]
-    titles = _alike_titles(distinct, min_similarity, crowd_size)
-    seeking = checkpoint(lookup(ones, titles, ["title_id"], "inner", spread_by=[ID], rows_per_slice=crowd_size))
-    met = lookup(seeking, matches, ["mate"], "inner", spread_by=[ID], rows_per_slice=crowd_size)
-    rewordings = met.where((F.col("title_id") != F.col("mate")) | (F.col(ID) > F.col("match_id")))
-    copied = lookup(copies, matches, ["match_id"], "inner", spread_by=[ID])
-    ids = F.greatest(ID, "match_id").alias(ID), F.least(ID, "match_id").alias("match_id")
-    compared = rewordings.select(*ids, "one", "match", F.lit(False).alias("is_copy")).union(
-        copied.select(*ids, "match", "match", F.lit(True))
-    )
+    evidence = [f"{name}_similarity" for name in MATCH_WEIGHTS]
+    mates = bucket_mates(members, crowd_size, min_similarity, "title", MATCH_WEIGHTS, min_score)
+    rewordings = mates.toDF(ID, "match_id", *evidence).withColumn("is_copy", F.lit(False))
+    with_itself = features.select(ID, *(similarity.jaccard(F.col(name), F.col(name)) for name in MATCH_WEIGHTS))
+    copied = lookup(copies, with_itself.toDF("match_id", *evidence), ["match_id"], "inner", spread_by=[ID])
+    compared = rewordings.unionByName(copied.withColumn("is_copy", F.lit(True)))
 
-    one, match = F.col("one"), F.col("match")
-    evidence = {f"{name}_similarity": similarity.jaccard(one[name], match[name]) for name in MATCH_WEIGHTS}
     score = sum(weight * F.col(name) for name, weight in zip(evidence, MATCH_WEIGHTS.values()))
-    scored = compared.withColumns(evidence).withColumn("score", F.round(score, 6))
+    scored = compared.withColumn("score", F.round(score, 6))
     return scored.where(F.col("score") >= min_score).select(ID, "match_id", "score", *evidence, "is_copy")

@@ -1,43 +1,189 @@
-"""Candidate pairs from hash buckets. A crowd changes how similar pairs are found, never which."""
+"""Similar pairs from hash buckets. A crowd changes how similar pairs are found, never which.
 
+The pairs of a bucket grow with the square of its size, and few of them are similar. So only members are
+shuffled: a task compares those that meet in it, and nothing but the pairs that pass is ever written.
+"""
+
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup
-from vitrine.sources.scratch import working_table
+from vitrine.operators.rows import stack
+from vitrine.sources.scratch import Workspace
 
 CROWD_SIZE = 256
 
+# A larger bucket is cut into blocks of about this many members, and each two blocks meet on their own.
+BLOCK_SIZE = 8192
+
+# A member is shuffled once per bucket. Beyond this many rows, or one per member, that is done in several passes.
+ROWS_PER_PASS = 1_000_000
+
+# How many members a task compares at once with at most `_MAX_STRIPE` others.
+_MIN_STRIPE, _MAX_STRIPE = 128, 768
 
-def _prefixes(members: DataFrame, min_similarity: float) -> DataFrame:
-    """Each member's rarest elements, so many that any two members of `min_similarity` have one in common."""
-    held = working_table(members.select("member", F.explode(F.array_distinct("elements")).alias("element")))
-    uses = held.groupBy("element").count()
-    counted = lookup(held, uses, ["element"], "inner", spread_by=["member"], counts=uses)
-    ranked = counted.groupBy("member").agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("ranked"))
-    least_shared = F.ceil(F.round(F.size("ranked") * min(min_similarity, 1.0), 9)).cast("int")
-    return ranked.select("member", F.slice("ranked.element", 1, F.size("ranked") - least_shared + 1).alias("prefix"))
+# Above the error of single precision, and of a score that is rounded to six decimals.
+_SCORE_SLACK = 1e-5
 
+# Tasks carry the code that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def bucket_mates(members: DataFrame, crowd_size: int = CROWD_SIZE, min_similarity: float = 0.0) -> DataFrame:
-    """Pairs (`member`, `mate`), the greater first, of rows that share one of their `buckets`.
 
-    A bucket of up to `crowd_size` gives all its pairs. In a larger one, members meet on their rarest `elements`
-    (prefix filtering, Chaudhuri et al., 2006). That skips only pairs that have no element in common or whose
-    Jaccard similarity is below `min_similarity`.
+def _overlaps(ones: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """How many elements each of some sets has in common with each of some others.
+
+    Frequent elements are counted by a matrix product, and rare ones by listing the pairs that hold them.
     """
-    placed = working_table(members.select("member", F.explode("buckets").alias("bucket")))
-    shared = placed.groupBy("bucket").count().where("count > 1")
-    sized = working_table(lookup(placed, shared, ["bucket"], "inner", spread_by=["member"], counts=shared))
-    rows = sized.where(F.col("count") <= crowd_size).select("member", "bucket")
-    crowded = sized.where(F.col("count") > crowd_size)
-    key = ["bucket"]
-    if not crowded.isEmpty():
-        prefixes = _prefixes(members.join(crowded, "member", "left_semi"), min_similarity)
-        parts = crowded.join(prefixes, "member").select("member", "bucket", F.explode("prefix").alias("element"))
-        rows, key = rows.unionByName(parts, allowMissingColumns=True), ["bucket", "part"]
-        rows = working_table(rows.select("member", "bucket", F.xxhash64("element").alias("part")))
-
-    mates = rows.withColumnRenamed("member", "mate")
-    pairs = lookup(rows, mates, key, "inner", spread_by=["member"], rows_per_slice=crowd_size)
-    return pairs.where("member > mate").select("member", "mate").distinct()
+    rows, columns = (np.repeat(np.arange(len(sets)), np.diff(sets.offsets)) for sets in (ones, others))
+    coded = pc.dictionary_encode(pa.concat_arrays([ones.flatten(), others.flatten()]))
+    row_codes, column_codes = np.split(coded.indices.to_numpy().astype(np.intp), [len(rows)])
+    row_uses, column_uses = (np.bincount(codes, minlength=len(coded.dictionary)) for codes in (row_codes, column_codes))
+    is_frequent = row_uses * column_uses > len(ones) * len(others) // 512
+    places = np.cumsum(is_frequent) * is_frequent
+
+    def incidence(size: int, holders: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        held = np.zeros((size, np.count_nonzero(is_frequent) + 1), np.float32)
+        held[holders, places[codes]] = 1
+        return held[:, 1:]
+
+    overlaps = incidence(len(ones), rows, row_codes) @ incidence(len(others), columns, column_codes).T
+
+    rare_uses = np.where(is_frequent | (row_uses == 0), 0, column_uses)
+    rare = np.flatnonzero(rare_uses[column_codes])
+    holders, counts = columns[rare[np.argsort(column_codes[rare])]], rare_uses[row_codes]
+    met = np.repeat(np.cumsum(rare_uses)[row_codes] - np.cumsum(counts), counts) + np.arange(counts.sum())
+    np.add.at(overlaps.reshape(-1), np.repeat(rows * len(others), counts) + holders[met], np.float32(1))
+    return overlaps
+
+
+def _unions(ones: pa.ListArray, others: pa.ListArray, overlaps: np.ndarray) -> np.ndarray:
+    """The divisors of the Jaccard similarities. An empty set overlaps nothing, so it may count as one element."""
+    sizes = (np.maximum(np.diff(sets.offsets), 1).astype(np.float32) for sets in (ones, others))
+    return np.add.outer(*sizes) - overlaps
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """Which pairs of a bucket pass, as `bucket_mates` describes it."""
+
+    elements: str
+    crowd_size: int
+    min_similarity: float
+    weights: Mapping[str, float]
+    min_score: float
+
+    @property
+    def sets(self) -> list[str]:
+        return list(dict.fromkeys([self.elements, *self.weights]))
+
+    @property
+    def evidence(self) -> list[str]:
+        return [f"{name}_similarity" for name in self.weights]
+
+    def of_group(self, group: pa.Table, low: int, high: int) -> Iterator[pa.RecordBatch]:
+        """The pairs between the blocks `low` and `high` of some buckets, a bounded number at a time."""
+        (rows,) = group.sort_by([("bucket", "ascending"), ("block", "ascending")]).combine_chunks().to_batches()
+        ones, others = (rows.filter(pc.equal(rows["block"], block)) for block in (high, low))
+        buckets, other_buckets = ones["bucket"].to_numpy(), others["bucket"].to_numpy()
+        firsts, ends = np.searchsorted(other_buckets, buckets), np.searchsorted(buckets, buckets, "right")
+        stops = np.arange(len(ones)) if low == high else np.searchsorted(other_buckets, buckets, "right")
+        top = 0
+        while top < len(ones):
+            stripe = slice(top, top + min(max(ends[top] - top, _MIN_STRIPE), _MAX_STRIPE))
+            stop = stops[stripe][-1]
+            for left in range(firsts[top], stop, _MAX_STRIPE):
+                places = np.arange(left, min(left + _MAX_STRIPE, stop))
+                meets = (places >= firsts[stripe, None]) & (places < stops[stripe, None])
+                yield from self._passing(ones[stripe], others.slice(left, len(places)), meets)
+            top = stripe.stop
+
+    def _passing(self, ones: pa.RecordBatch, others: pa.RecordBatch, meets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sides = {name: (ones["sets"].field(name), others["sets"].field(name)) for name in self.sets}
+        overlaps = {name: _overlaps(*sets) for name, sets in sides.items()}
+        unions = {name: _unions(*sets, overlaps[name]) for name, sets in sides.items()}
+        score = sum(overlaps[name] / unions[name] * weight for name, weight in self.weights.items())
+        pairs = np.divmod(np.flatnonzero(meets & (score >= self.min_score - _SCORE_SLACK)), len(others))
+        if not len(pairs[0]):
+            return
+
+        similarities = {name: overlaps[name][pairs].astype(np.float64) / unions[name][pairs] for name in sides}
+        is_alike = (similarities[self.elements] > 0) & (similarities[self.elements] >= self.min_similarity)
+        is_crowded = ones["count"].to_numpy()[pairs[0]] > self.crowd_size
+        (rows, row_places), (columns, column_places) = (np.unique(side, return_inverse=True) for side in pairs)
+        met_before = _overlaps(ones["earlier"].take(rows), others["earlier"].take(columns))[row_places, column_places]
+        if (kept := (met_before == 0) & (is_alike | ~is_crowded)).any():
+            ids = ones["member"].take(pairs[0][kept]), others["member"].take(pairs[1][kept])
+            evidence = (similarities[name][kept] for name in self.weights)
+            yield pa.record_batch([*ids, *evidence], ["member", "mate", *self.evidence])
+
+
+def _with_shared_buckets(members: DataFrame, sets: Sequence[str], work: Workspace) -> DataFrame:
+    """The members that have mates, with their `sets` as 64-bit hashes and their `shared` buckets, smallest first."""
+    hashes = (F.array_distinct(F.transform(name, lambda element: F.xxhash64(element))) for name in sets)
+    packed = F.struct(*(F.coalesce(hashed, F.array()).alias(name) for name, hashed in zip(sets, hashes)))
+    buckets = F.array_distinct(F.transform(F.array_compact("buckets"), lambda bucket: F.xxhash64(bucket)))
+    members = work.table(members.select("member", packed.alias("sets"), buckets.alias("buckets")))
+    placed = members.select("member", F.explode("buckets").alias("bucket"))
+    shared = work.table(placed.groupBy("bucket").count().where("count > 1"))
+    sized = lookup(placed, shared, ["bucket"], "inner", spread_by=["member"], counts=shared)
+    smallest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))
+    listed = work.table(sized.repartition("member").groupBy("member").agg(smallest_first.alias("shared")))
+    return work.table(members.drop("buckets").join(listed, "member"))
+
+
+def _meetings(members: DataFrame, passes: int, number: int) -> DataFrame:
+    """For the buckets of one pass, each member once per block that its own `block` is compared with."""
+    placed = members.select("*", F.posexplode("shared").alias("place", "own"))
+    earlier = F.slice("shared.bucket", 1, F.col("place")).alias("earlier")
+    rows = placed.where(F.pmod("own.bucket", F.lit(passes)) == number).select("member", "sets", "own.*", earlier)
+    blocks = F.ceil(F.col("count") / BLOCK_SIZE)
+    block, other = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    met = rows.select("*", block.alias("block"), other.alias("other"))
+    return met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
+def bucket_mates(
+    members: DataFrame,
+    crowd_size: int = CROWD_SIZE,
+    min_similarity: float = 0.0,
+    elements: str = "elements",
+    weights: Mapping[str, float] | None = None,
+    min_score: float = 0.0,
+) -> DataFrame:
+    """Pairs (`member`, `mate`), the greater first, of rows that share one of their `buckets`. A member has one row.
+
+    A bucket of up to `crowd_size` gives all its pairs. A larger one skips only pairs that have none of their
+    `elements` in common or whose Jaccard similarity is below `min_similarity`. Each pair comes from the smallest
+    bucket that holds it, and so only once.
+
+    `weights` names columns of sets. Their Jaccard similarities are added as `<name>_similarity`, and pairs whose
+    weighted sum of these misses `min_score` by more than a rounding error are left out.
+    """
+    comparison = _Comparison(elements, crowd_size, min_similarity, dict(weights or {}), min_score)
+    id_type = members.schema["member"].dataType.simpleString()
+    schema = ", ".join([f"member {id_type}", f"mate {id_type}", *(f"`{name}` double" for name in comparison.evidence)])
+
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from comparison.of_group(pa.Table.from_batches(batches), key[0].as_py(), key[1].as_py())
+
+    work = Workspace(members.sparkSession)
+    members = _with_shared_buckets(members, comparison.sets, work)
+    work.keep_only(members)
+    n_members, n_rows = members.agg(F.count("*"), F.coalesce(F.sum(F.size("shared")), F.lit(1))).first()
+    passes = ceil(n_rows / max(n_members, ROWS_PER_PASS))
+    # Most buckets are tiny, so a call takes as many as fill a block.
+    bundle = F.pmod(F.xxhash64("bucket"), F.lit(ceil(n_rows / passes / BLOCK_SIZE)))
+    groups = (_meetings(members, passes, number).withColumn("bundle", bundle) for number in range(passes))
+    found = [work.table(rows.groupBy("low", "high", "bundle").applyInArrow(compare, schema)) for rows in groups]
+    work.keep_only(*found)
+    ids = F.greatest("member", "mate").alias("member"), F.least("member", "mate").alias("mate")
+    return stack(found).select(*ids, *comparison.evidence)
