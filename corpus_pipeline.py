@@ -7,6 +7,7 @@ return the columns that they were given, whatever those are called, and an empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.batches import limit_batches
 from vitrine.llm.corpus import read_benchmark, read_documents, read_labels
 from vitrine.llm.decontamination import drop_contaminated
 from vitrine.llm.secrets import redact_secrets
@@ -21,6 +22,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Each row is judged by its text alone, a null text as an empty one. Without labels all rows stay.
     """
+    limit_batches(spark)
     return drop_toxic(docs, fit_severity_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir)))
 
 
@@ -29,6 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows become one, and so do all texts without words.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -37,6 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Rows are judged by their own text, also under a null or repeated id. Null and empty texts stay.
     """
+    limit_batches(spark)
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 

@@ -1,4 +1,6 @@
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -44,3 +46,16 @@ def test_each_stage_takes_odd_rows_extra_columns_and_no_rows(spark, corpus_dir,
 
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("stage", ["toxicity", "simhash_near_dedup", "benchmark_decontamination", "sentencepiece"])
+def test_stages_that_run_python_get_their_texts_a_few_megabytes_at_a_time(spark, corpus_dir, stage):
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    session = spark.newSession()
+    dict(corpus_pipeline.STAGES)[stage](session, read_documents(session, corpus_dir), corpus_dir)
+    texts = session.range(3000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 8000, " word").alias("text"))
+    sizes = [size for (size,) in texts.select(batch_bytes("text")).collect()]
+    assert len(sizes) == 3000 and max(sizes) <= 4 << 20

@@ -8,15 +8,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import default_setting
+
 CHUNK_BYTES = 4 << 20
 
+# A batch ends with the row that passes this size. Buffers grow by doubling, so it lies just below a power of two.
+BATCH_BYTES = 4_000_000
+
 # The seed of Spark's own `xxhash64`, so that a string has the same hash here and there.
 HASH_SEED = 42
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python about `BATCH_BYTES` at a time, unless the session sets a size of its own.
+
+    By default a batch holds up to 64 MB. Each task keeps several copies of it, in the JVM and in its worker,
+    and all of them outside the heap.
+    """
+    default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about `chunk_bytes` of text each. No text is ever cut.
 

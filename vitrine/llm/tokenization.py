@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from vitrine.llm.batches import map_texts
+from vitrine.llm.batches import limit_batches, map_texts
 from vitrine.llm.corpus import whole_text
 from vitrine.llm.piece_model import (
     BPE,
@@ -190,6 +190,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, threads: int =
     Each row is encoded whole and on its own, so null ids and repeated rows need no care, and an empty table
     stays empty. A null or empty text has no ids. Other columns stay; one named `pieces` is replaced.
     """
+    limit_batches(docs.sparkSession)
     encoder = _Encoder(read_model_file(model_path), threads, verify)
     result_type = "struct<ids: array<int>, has_parity: boolean, round_trips: boolean>"
     return docs.withColumn("pieces", map_texts(whole_text(), encoder, result_type, _CHUNK_BYTES))
