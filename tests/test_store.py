@@ -1,12 +1,13 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, frame, tuples, write_tables
 from vitrine.plans import raw_store
-from vitrine.schemas import DATE, DAY, ID, INT, LISTINGS, RAW_TABLES, STATS, Table
+from vitrine.schemas import DATE, DAY, ID, INT, LISTINGS, MONTH, RAW_TABLES, STATS, Table
 from vitrine.sources import scratch
 from vitrine.sources.store import MissingColumnsError, Store, Write
 from vitrine.sources.tables import read_table
@@ -107,3 +108,18 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(spark)
+
+
+def test_a_task_writes_rows_of_mixed_months_as_they_come_and_does_not_hold_them_all(spark, store):
+    root, size = Path(store.root), 3_000_000
+
+    def count_files(batches):
+        for batch in batches:
+            yield batch.append_column("files", pa.repeat(len(list(root.rglob("*.parquet"))), len(batch)))
+
+    numbers = spark.range(size, numPartitions=1).mapInArrow(count_files, "id bigint, files bigint")
+    rows = numbers.withColumn("seen", F.add_months(F.lit(MONDAY), (F.col("id") % 12).cast("int")))
+    table = Table.like("sightings", rows.schema, ("id",), partition=MONTH, dated_by="seen")
+    store.commit([Write(table, rows)])
+    assert len(store.folders(table)) == 12
+    assert tuples(store.read(table).agg(F.count("*"), F.sum("id"), F.max("files"))) == [(size, sum(range(size)), 12)]
