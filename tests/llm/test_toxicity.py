@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashing_columns, write_corpus
 from tests.support import frame
-from vitrine.llm.ordinal import SparseRows, fit_cumulative_link, grade_probabilities
+from vitrine.llm.ordinal import SparseRows, SparseTable, fit_cumulative_link, grade_probabilities
 from vitrine.llm.queries import toxicity_scores
 from vitrine.llm.toxicity import Training, drop_toxic, fit_severity_model, score_toxicity
 
@@ -45,6 +45,40 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     )
 
 
+def test_a_matrix_on_spark_gives_the_same_fit_however_it_is_partitioned(spark, distributed):
+    chance = np.random.default_rng(1)
+    dense = chance.random((300, 80)) * (chance.random((300, 80)) < 0.2)
+    dense[7], dense[:, -1] = 0, 0
+    grades = np.searchsorted([0.5, 2.0], 4 * dense[:, 0] + chance.logistic(size=300))
+    local, keys = SparseRows(*dense.nonzero(), dense[dense > 0], dense.shape), np.arange(-150, 150) << 40
+    rows = zip(keys[local.rows].tolist(), local.columns.tolist(), local.values.tolist())
+    cells = frame(spark, "key bigint, column int, value double", rows)
+    whole, spread = (SparseTable(cells.repartition(n), keys, 80) for n in (1, 7))
+
+    by_row = chance.uniform(-1, 1, 300)
+    sums = spread.transposed_times(by_row)
+    assert sums == pytest.approx(by_row @ dense, abs=1e-9)
+    assert np.array_equal(sums, whole.transposed_times(by_row))
+    assert all(map(np.array_equal, fit_cumulative_link(spread, grades, 0.3), fit_cumulative_link(local, grades, 0.3)))
+
+
+def test_the_features_of_words_that_tell_nothing_stay_on_spark(spark, monkeypatch):
+    chance = random.Random(0)
+    boilerplate = " ".join("".join(chance.choices("cjqyz", k=9)) for _ in range(400))
+    texts = [f"{boilerplate} {'snarx' if i % 2 else 'plain'} {i}" for i in range(1000)]
+    docs = documents(spark, enumerate(texts))
+    fetched, to_arrow = [], type(docs).toArrow
+
+    def record(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", record)
+    fitted = fit_severity_model(docs, labels(spark, [(i, i % 2) for i in range(1000)]))
+    assert 0 < sum(table.nbytes for table in fetched) < 1 << 20
+    assert {row.doc_id for row in drop_toxic(docs, fitted).collect()} == set(range(0, 1000, 2))
+
+
 def test_unseen_texts_get_their_grade_and_an_expected_severity_near_it(spark, model):
     grades = {i: list(INSULTS)[i % 4] for i in range(2000, 2200)}
     scored = score_toxicity(documents(spark, [(i, graded_text(i, grade)) for i, grade in grades.items()]), model)

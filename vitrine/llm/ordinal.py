@@ -3,17 +3,19 @@
 All grades share one weight vector: P(grade > k) = sigmoid(x . weights - thresholds[k]).
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MAX_STEPS = 2000
 _TOLERANCE = 1e-4
 _FIRST_COLUMNS = 64
-_BLOCK_ROWS = 500
+
+# Spark adds products as whole multiples of this, so that no sum depends on the order of its terms.
+_SUM_UNIT = 2.0**-36
 
 
 class SparseRows(NamedTuple):
@@ -37,28 +39,33 @@ class SparseRows(NamedTuple):
         return SparseRows(self.rows[cells], places[self.columns[cells]], self.values[cells], shape)
 
 
-class PackedRows(NamedTuple):
-    """A matrix of `shape` whose rows are Arrow lists of (column, value). Only one block is unpacked at a time."""
+class SparseTable(NamedTuple):
+    """A matrix that stays on Spark as `cells` of `key`, `column` and `value`, whose rows are the sorted `keys`."""
 
-    entries: pa.ChunkedArray
-    shape: tuple[int, int]
+    cells: DataFrame
+    keys: np.ndarray
+    n_columns: int
 
-    def _blocks(self) -> Iterator[SparseRows]:
-        for first in range(0, self.shape[0], _BLOCK_ROWS):
-            lists = self.entries.slice(first, _BLOCK_ROWS).combine_chunks()
-            columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-            yield SparseRows(first + pc.list_parent_indices(lists).to_numpy(), columns, values, self.shape)
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self.keys), self.n_columns
 
-    def times(self, by_column: np.ndarray) -> np.ndarray:
-        return sum(block.times(by_column) for block in self._blocks())
+    def _joined(self, on: str, **vectors: np.ndarray) -> DataFrame:
+        return self.cells.join(F.broadcast(self.cells.sparkSession.createDataFrame(pa.table(vectors))), on)
 
     def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
-        return sum(block.transposed_times(by_row) for block in self._blocks())
+        units = F.rint(F.col("value") * F.col("factor") / _SUM_UNIT).cast("long")
+        summed = self._joined("key", key=self.keys, factor=by_row).groupBy("column").agg(F.sum(units))
+        columns, sums = (field.to_numpy() for field in summed.toArrow().columns)
+        return np.bincount(columns, sums * _SUM_UNIT, self.n_columns)
 
     def only(self, is_kept: np.ndarray) -> SparseRows:
-        """The matrix of the marked columns."""
-        *parts, shapes = zip(*(block.only(is_kept) for block in self._blocks()))
-        return SparseRows(*map(np.concatenate, parts), shapes[0])
+        """The matrix of the marked columns. No other cells are fetched."""
+        kept = np.flatnonzero(is_kept)
+        chosen = self._joined("column", column=kept, place=np.arange(len(kept))).select("key", "place", "value")
+        ordered = chosen.toArrow().sort_by([("key", "ascending"), ("place", "ascending")])
+        keys, places, values = (field.to_numpy() for field in ordered.columns)
+        return SparseRows(np.searchsorted(self.keys, keys), places, values, (len(self.keys), len(kept)))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -76,11 +83,10 @@ def _thresholds(spacing: np.ndarray) -> np.ndarray:
 
 
 def _gradient(
-    features: SparseRows | PackedRows, grades: np.ndarray, weights: np.ndarray, spacing: np.ndarray
+    features: SparseRows | SparseTable, grades: np.ndarray, scores: np.ndarray, spacing: np.ndarray
 ) -> np.ndarray:
-    """Of the negative log-likelihood, by the weights and then by the spacing."""
+    """Of the negative log-likelihood where the rows have these `scores`, by the weights and then by the spacing."""
     bounds = np.array([-np.inf, *_thresholds(spacing), np.inf])
-    scores = features.times(weights)
     at_least, above = _sigmoid(scores - bounds[grades]), _sigmoid(scores - bounds[grades + 1])
     narrowness = (1 / np.expm1(np.diff(bounds)))[grades]
     by_lower = np.bincount(grades, 1 - at_least + narrowness, len(bounds))
@@ -103,7 +109,7 @@ def _descend(
 
     current = ahead = np.concatenate([weights, spacing])
     for step in range(_MAX_STEPS):
-        moved = ahead - steps * _gradient(features, grades, ahead[:n_weights], ahead[n_weights:])
+        moved = ahead - steps * _gradient(features, grades, features.times(ahead[:n_weights]), ahead[n_weights:])
         previous, current = current, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0.0)
         if np.abs(current - previous).max() < _TOLERANCE:
             break
@@ -112,7 +118,7 @@ def _descend(
 
 
 def fit_cumulative_link(
-    features: SparseRows | PackedRows, grades: np.ndarray, penalty: float | np.ndarray
+    features: SparseRows | SparseTable, grades: np.ndarray, penalty: float | np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds for features that are not negative and grades numbered from 0 without gaps.
 
@@ -127,7 +133,7 @@ def fit_cumulative_link(
     while True:
         free = features.only(is_free)
         weights[is_free], spacing = _descend(free, grades, penalty[is_free], weights[is_free], spacing)
-        slopes = np.abs(_gradient(features, grades, weights, spacing)[: len(weights)])
+        slopes = np.abs(_gradient(features, grades, free.times(weights[is_free]), spacing)[: len(weights)])
         waiting = np.flatnonzero(~is_free & (slopes > penalty))
         if len(waiting) == 0:
             return weights, _thresholds(spacing)

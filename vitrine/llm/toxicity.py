@@ -1,8 +1,9 @@
 """Toxicity as expected severity, by ordinal regression on sparse word features.
 
 The terms of a text are its words and their first few letters, so that an insult is also known in forms
-that no labelled text has. Spark counts all terms of the labelled sample and extracts the features; the
-regression on that sparse matrix runs in one process; scoring is a pass over all texts without a shuffle.
+that no labelled text has. Spark counts all terms of the labelled sample, holds their sparse matrix and sums
+the gradient of every term. Only the columns that this gradient selects are fetched, for a descent in one
+process. Scoring is a pass over all texts without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.batches import chunks, letter_words, map_texts
 from vitrine.llm.corpus import whole_text
-from vitrine.llm.ordinal import PackedRows, SparseRows, fit_cumulative_link, grade_probabilities
+from vitrine.llm.ordinal import SparseRows, SparseTable, fit_cumulative_link, grade_probabilities
 from vitrine.sources.scratch import Workspace
 
 MAX_SEVERITY = 0.5
@@ -120,18 +121,19 @@ def _shared_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
     return table["term"].combine_chunks(), table["harmless"].to_numpy()
 
 
-def _design(sample: DataFrame, vocabulary: pa.Array) -> tuple[PackedRows, np.ndarray]:
-    """The sample's features and grades, in the order of its hashes."""
+def _design(work: Workspace, sample: DataFrame, vocabulary: pa.Array) -> tuple[SparseTable, np.ndarray]:
+    """The sample's features, as a table of `work`, and its grades, in the order of its hashes."""
 
     def extract(texts: pa.Array) -> pa.Array:
         features = _features(texts, vocabulary)
         fields = [features.columns.astype(np.int32), features.values.astype(np.float32)]
-        entries = pa.StructArray.from_arrays(fields, ["term", "value"])
+        entries = pa.StructArray.from_arrays(fields, ["column", "value"])
         return pa.ListArray.from_arrays(np.searchsorted(features.rows, np.arange(len(texts) + 1)), entries)
 
-    entries = map_texts(F.col("text"), extract, "array<struct<term: int, value: float>>", _CHUNK_BYTES)
-    table = sample.orderBy("hash").select("grade", entries.alias("entries")).toArrow()
-    return PackedRows(table["entries"], (len(table), len(vocabulary))), table["grade"].to_numpy()
+    entries = map_texts(F.col("text"), extract, "array<struct<column: int, value: float>>", _CHUNK_BYTES)
+    cells = work.table(sample.select(F.col("hash").alias("key"), F.inline(entries)))
+    graded = sample.select("hash", "grade").toArrow().sort_by("hash")
+    return SparseTable(cells, graded["hash"].to_numpy(), len(vocabulary)), graded["grade"].to_numpy()
 
 
 def fit_severity_model(
@@ -146,11 +148,12 @@ def fit_severity_model(
     work = Workspace(docs.sparkSession)
     sample = work.table(_sample(docs, labels, grade, training.max_examples))
     vocabulary, harmless_uses = _shared_terms(sample)
-    features, observed = _design(sample, vocabulary)
-    work.keep_only()
+    features, observed = _design(work, sample, vocabulary)
+    work.keep_only(features.cells)
 
     grades, ranks = np.unique(observed, return_inverse=True)
     weights, thresholds = fit_cumulative_link(features, ranks, training.penalty * np.sqrt(1 + harmless_uses))
+    work.keep_only()
     used = np.flatnonzero(weights)
     return SeverityModel(vocabulary.take(used), weights[used], grades if len(grades) else np.int32([0]), thresholds)
 
