@@ -10,6 +10,8 @@ from tests.support import assert_same_rows, tuples, write_tables
 from vitrine.load.batches import read_batch
 from vitrine.load.loader import LOAD_FAULTS, Load, Loader
 from vitrine.load.log import LOAD_LOG, last_loaded_run, load_report, waiting_runs
+from vitrine.load.rewrites import Rewriter
+from vitrine.plans.queries import resume_stopped_load
 from vitrine.plans.raw_store import create_raw_tables, import_raw_tables, seeded_store
 from vitrine.schemas import (
     BATCH_LISTINGS,
@@ -231,3 +233,59 @@ def test_a_table_without_months_is_laid_out_by_its_next_load(spark, store, month
     store.commit([Write(table, read_table(spark, months_dir, table)) for table in flat])
     load_and_check_months(store, months_dir)
     assert len(store.folders(PRICES)) == 3
+
+
+def test_a_restart_takes_over_the_two_finished_writes_without_merging_again(
+    spark, tmp_path, scratch_stores, monkeypatch
+):
+    """Run 1 is listed twice. Run 2 empties February, and has rows without an id, null codes and a repeated row."""
+    seen = {"january": datetime(2026, 1, 9), "february": datetime(2026, 2, 9), "undated": None}
+    tables = {
+        LISTINGS: [{ID: name, "updated_at": time} for name, time in seen.items()],
+        PRICES: [{ID: name, "sales_price": 1, "crawled_at": time} for name, time in seen.items()],
+        RUNS: [run(1, 1, 6), run(1, 1, 6), run(2, 2, 6), run(3, 3, 6)],
+        BATCH_LISTINGS: numbered((1, "new", {}), (2, "february", {}), (2, "february", {}), (2, None, {}), (3, "", {})),
+        BATCH_PRICES: numbered(*[(2, "february", {"sales_price": 2})] * 2, (2, None, {"sales_price": 3})),
+    }
+    data_dir = write_tables(tmp_path / "in", tables)
+    unbroken = seeded_store(spark, data_dir)
+    Loader(unbroken, partial(read_batch, spark, data_dir)).load(read_table(spark, data_dir, RUNS).distinct())
+    merged, staged, merge, stage = [], [], Rewriter.merge, Store.stage
+
+    def record_merge(rewriter, table, *args, **options):
+        merged.append(table)
+        return merge(rewriter, table, *args, **options)
+
+    def record_stage(store, writes, label):
+        staged.append([write.table.name for write in writes])
+        return stage(store, writes, label)
+
+    monkeypatch.setattr(Rewriter, "merge", record_merge)
+    monkeypatch.setattr(Store, "stage", record_stage)
+    resume_stopped_load(spark, data_dir)
+    assert staged[1] == [LISTINGS.name, PRICES.name]
+    assert merged.count(LISTINGS) == merged.count(PRICES) == 2
+    assert contents(Store(spark, scratch_stores[-1].root)) == contents(unbroken)
+    assert tuples(unbroken.read(PRICES), ID, "sales_price") == [("february", 2), ("january", 1), ("undated", 1)]
+
+
+def test_a_recovery_drill_without_runs_shows_the_stored_listings(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {LISTINGS: [{ID: "A"}]})
+    assert tuples(resume_stopped_load(spark, data_dir), ID, "price_rows") == [("A", 0)]
+
+
+def test_adopted_files_are_read_until_their_last_month_is_rewritten(spark, tmp_path):
+    seen = {"january": datetime(2026, 1, 9), "undated": None}
+    tables = {
+        PRICES: [{ID: name, "sales_price": 1, "crawled_at": time} for name, time in seen.items()],
+        RUNS: [run(1, 1, 6), run(2, 2, 6)],
+        BATCH_LISTINGS: numbered((1, "january", {}), (2, "undated", {})),
+        BATCH_PRICES: numbered((1, "january", {"sales_price": 2}), (2, "undated", {"sales_price": 3})),
+    }
+    data_dir = write_tables(tmp_path / "in", tables)
+    loader = Loader(seeded_store(spark, data_dir), partial(read_batch, spark, data_dir))
+    for run_id, undated_price, is_read in [(1, 1, True), (2, 3, False)]:
+        loader.load(read_table(spark, data_dir, RUNS).where(f"run_id = {run_id}"))
+        prices = Store(spark, loader.store.root).read(PRICES)
+        assert tuples(prices, ID, "sales_price") == [("january", 2), ("undated", undated_price)]
+        assert any(data_dir in path for path in prices.inputFiles()) == is_read

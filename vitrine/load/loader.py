@@ -32,6 +32,7 @@ from vitrine.schemas import (
     INT,
     LISTINGS,
     PRICES,
+    RAW_TABLES,
     STATS,
     STRING,
     TIMESTAMP,
@@ -103,16 +104,29 @@ class Load:
         self._store.commit(self.writes(), self.label)
         self._rewriter.release()
 
+    def stage(self, tables: Sequence[Table]) -> None:
+        """Write some of the raw tables without making them visible. A commit of the same runs takes them over."""
+        self._store.stage(concurrently(self._store.spark, self._merges(tables)), self.label)
+        self._rewriter.release()
+
     def writes(self) -> list[Write]:
         """The writes of the raw tables that the batch has rows for, of the faults and of the log."""
-        merges = [
-            (BATCH_LISTINGS, self._listings),
-            (BATCH_PRICES, self._prices),
-            (BATCH_STATS, partial(self._snapshots, STATS)),
-            (BATCH_LISTINGS, partial(self._snapshots, HISTORY)),
-        ]
-        steps = [partial(merge, self._rows[part]) for part, merge in merges if self._accepted and part in self._rows]
-        return concurrently(self._store.spark, [*steps, self._faults, self._log])
+        return concurrently(self._store.spark, [*self._merges(RAW_TABLES), self._faults, self._log])
+
+    def _merges(self, tables: Sequence[Table]) -> list[Callable[[], Write]]:
+        """The steps that plan the writes of some raw tables. A write that is staged already is taken as it is."""
+        merges = {
+            LISTINGS: (BATCH_LISTINGS, self._listings),
+            PRICES: (BATCH_PRICES, self._prices),
+            STATS: (BATCH_STATS, partial(self._snapshots, STATS)),
+            HISTORY: (BATCH_LISTINGS, partial(self._snapshots, HISTORY)),
+        }
+
+        def plan(table: Table) -> Write:
+            part, merge = merges[table]
+            return self._store.finished_write(table.traced, self.label) or merge(self._rows[part])
+
+        return [partial(plan, table) for table in tables if self._accepted and merges[table][0] in self._rows]
 
     def _listings(self, rows: DataFrame) -> Write:
         if self._is_late:

@@ -7,7 +7,7 @@ only those are read whole and rewritten. Every written row keeps its place in th
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitrine.load.upserts import deactivate
@@ -41,29 +41,40 @@ class Rewriter:
         table = table.traced
         changes = self._work.table(as_declared(changes, table))
         stored = self._store.read(table, days)
-        order, partition = F.struct(*ROW_ORDER), partition_of(table)
-        rivals = null_safe_join(stored, changes.select(*table.key, order.alias("_order")), table.key, "inner")
-        is_newer = order > F.col("_order")
-
-        touched = [changes.select(partition), rivals.select(partition, is_newer.alias("is_newer"))]
-        if missed_at is not None:
-            active = stored.where("is_active")
-            touched += [active.select(partition), deactivate(active, missed_at).select(partition)]
-        # One row per month or day.
-        has_newer = dict(stack(touched).groupBy(table.partition).agg(F.bool_or("is_newer")).collect())
-        if any(has_newer.values()):
-            changes = null_safe_join(changes, rivals.where(is_newer).select(*table.key), table.key, "left_anti")
+        order = F.struct(*ROW_ORDER)
+        rivals = null_safe_join(stored, changes.select(*table.key, order.alias("_order")), table.key, "left")
+        rivals = rivals.withColumns({"is_touched": F.col("_order").isNotNull(), "is_newer": order > F.col("_order")})
+
+        moves = _moves(table, rivals, changes, missed_at)
+        touched = {partition for move in moves if move.is_touched for partition in (move.source, move.target)}
+        if any(move.is_newer for move in moves):
+            changes = null_safe_join(changes, rivals.where("is_newer").select(*table.key), table.key, "left_anti")
 
         is_laid_out = not self._store.has(table) or self._store.table(table.name).partition == table.partition
-        kept = self._store.read(table, has_newer if is_laid_out else None)
+        kept = self._store.read(table, touched if is_laid_out else None)
         rows = _replaced(kept if missed_at is None else deactivate(kept, missed_at), changes, table)
-        return Write(table, rows, "partitions", list(has_newer)) if is_laid_out else Write(table, rows)
+        untouched = {move.source for move in moves} - touched if days is None else None
+        return Write(table, rows, "partitions", touched, untouched) if is_laid_out else Write(table, rows)
 
     def release(self) -> None:
         """Free the change sets, once their writes have run."""
         self._work.keep_only()
 
 
+def _moves(table: Table, stored: DataFrame, changes: DataFrame, missed_at: Column | None) -> list[Row]:
+    """The partitions that rows lie in and would go to, from one scan. There are at most two pairs per month or day.
+
+    Each pair says whether any of its rows `is_touched`, and whether a stored one `is_newer` than its change.
+    """
+    partition = partition_of(table)
+    stored = stored.withColumn("source", partition)
+    if missed_at is not None:
+        stored = deactivate(stored.withColumn("is_touched", F.expr("is_touched OR is_active")), missed_at)
+    rows = stack([stored, changes.withColumns({"source": partition, "is_touched": F.lit(True)})])
+    flags = (F.bool_or(name).alias(name) for name in ("is_touched", "is_newer"))
+    return rows.groupBy("source", partition.alias("target")).agg(*flags).collect()
+
+
 def _replaced(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """An upsert without a size probe: Spark knows the size of written changes, and broadcasts their keys if few."""
     return stack([null_safe_join(stored, changes.select(*table.key), table.key, "left_anti"), changes])

@@ -71,8 +71,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = Loader(store, source)
     loader.load(runs.orderBy(*RUN_ORDER).limit(1))
     if second_run := waiting_runs(store, runs, 1):
-        stopped = Load(loader, second_run)
-        store.stage([write for write in stopped.writes() if write.table in (LISTINGS, PRICES)], stopped.label)
+        Load(loader, second_run).stage([LISTINGS, PRICES])
 
     restarted = Store(spark, store.root)
     Loader(restarted, source).load(runs, runs_per_commit=1)

@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 _MAX_COMMITS = 10**9
 # A task that meets more partitions than this sorts its remaining rows.
 _MAX_OPEN_FILES = 64
+# Lies beside the files of a labelled write, and says how they are to be committed.
+_WRITE_NOTE = "_write.json"
 _UNWRITTEN = {"folders": [], "adopted": None, "emptied": []}
 
 
@@ -66,13 +68,15 @@ def partition_of(table: Table) -> Column:
 class Write:
     """Rows that replace a table, replace just the partitions they fall in, or extend an unpartitioned table.
 
-    The partitions named in `replaces` are replaced even if no row falls in them.
+    The partitions named in `replaces` are replaced even if no row falls in them. `leaves` names all others
+    that hold rows, if they are known. Adopted files that hold none of those are not read again.
     """
 
     table: Table
     rows: DataFrame
     mode: Literal["replace", "partitions", "append"] = "replace"
     replaces: Collection[object] = ()
+    leaves: Collection[object] | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in ("replace", "partitions" if self.table.partition else "append"):
@@ -157,6 +161,14 @@ class Store:
         """
         return concurrently(self.spark, [partial(self._stage_one, write, label) for write in writes])
 
+    def finished_write(self, table: Table, label: str) -> Write | None:
+        """The write that an earlier attempt staged for the next commit, so that a restart need not plan it again."""
+        version = self._attempt_with(_WRITE_NOTE, table, label)
+        if version is None:
+            return None
+        rows = self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}/{version}").to(table.schema)
+        return Write(table, rows, **json.loads(self._folder.read_text(f"{table.name}/{version}/{_WRITE_NOTE}")))
+
     def commit(
         self, writes: Sequence[Write], label: str | None = None, progress: Mapping[str, int] | None = None
     ) -> None:
@@ -214,14 +226,22 @@ class Store:
             else:
                 log.warning("%s is not in this session's catalog, so it keeps showing an earlier commit", view)
 
+    def _version_prefix(self, label: str | None) -> str:
+        return f"version={self._manifest['commit'] + 1}-{label or 'write'}."
+
+    def _attempt_with(self, file: str, table: Table, label: str | None) -> str | None:
+        """The folder of an earlier attempt at the next commit that came as far as writing `file`."""
+        attempts = self._folder.names(table.name, self._version_prefix(label)) if label else []
+        return next((name for name in attempts if self._folder.exists(f"{table.name}/{name}/{file}")), None)
+
     def _stage_one(self, write: Write, label: str | None) -> list[str]:
         table = write.table
-        prefix = f"version={self._manifest['commit'] + 1}-{label or 'write'}."
-        attempts = self._folder.names(table.name, prefix) if label else []
-        version = next((name for name in attempts if self._folder.exists(f"{table.name}/{name}/_SUCCESS")), None)
+        version = self._attempt_with("_SUCCESS", table, label)
         if version is None:
-            version = prefix + uuid4().hex[:8]
+            version = self._version_prefix(label) + uuid4().hex[:8]
             _write_parquet(as_declared(write.rows, table), f"{self.root}/{table.name}/{version}", table)
+            if label:
+                self._folder.create_text(f"{table.name}/{version}/{_WRITE_NOTE}", _note(write))
         return self._parts(table, version)
 
     def _parts(self, table: Table, version: str) -> list[str]:
@@ -235,6 +255,8 @@ class Store:
         emptied = set(map(str, write.replaces)) - filled
         replaced = filled | emptied if write.mode == "partitions" else set()
         kept = [folder for folder in before["folders"] if _value(folder) not in replaced]
+        if write.leaves is not None and set(map(str, write.leaves)) <= set(map(_value, kept)):
+            return _UNWRITTEN | {"folders": kept + written}
         return before | {"folders": kept + written, "emptied": sorted(emptied.union(before["emptied"]))}
 
     def _publish(
@@ -262,6 +284,11 @@ def _declaration(table: Table) -> dict:
     return {"schema": table.schema.jsonValue(), "key": table.key, **layout}
 
 
+def _note(write: Write) -> str:
+    leaves = None if write.leaves is None else list(write.leaves)
+    return json.dumps({"mode": write.mode, "replaces": list(write.replaces), "leaves": leaves}, default=str)
+
+
 def _manifest_path(number: int) -> str:
     return f"_manifests/commit-{number:09d}.json"
 
