cascade_delete: shuffle whole stats and history rows only once

Symptom: pruning shuffled 303 MB for 0.04 GB of input.
Evidence: stats and history rows were shuffled whole twice, by listing for the join (161 MB) and by day for the write (101 MB).
Fix: join only their keys, and let the keys without a listing meet their rows in one range shuffle by day and listing, which the write reuses. Nothing new is broadcast; where Spark broadcasts the listing ids by itself, the plan is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 476 -> 491 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 2021 -> 2114 s, shuffle 20.34 -> 12.72 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 5.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 556 -> 498 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -27,6 +27,12 @@ def broadcast_if_small(
     return F.broadcast(table) if fits_broadcast(table, max_rows, max_bytes) else table
 
 
+def is_auto_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table is within its threshold, so that a join to it shuffles neither side."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

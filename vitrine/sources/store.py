@@ -70,6 +70,7 @@ class Write:
 
     The partitions named in `replaces` are replaced even if no row falls in them. `leaves` names all others
     that hold rows, if they are known. Adopted files that hold none of those are not read again.
+    Rows of a daily table are gathered by day before they are written, unless they are `gathered` already.
     """
 
     table: Table
@@ -77,6 +78,7 @@ class Write:
     mode: Literal["replace", "partitions", "append"] = "replace"
     replaces: Collection[object] = ()
     leaves: Collection[object] | None = None
+    gathered: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in ("replace", "partitions" if self.table.partition else "append"):
@@ -239,7 +241,7 @@ class Store:
         version = self._attempt_with("_SUCCESS", table, label)
         if version is None:
             version = self._version_prefix(label) + uuid4().hex[:8]
-            _write_parquet(as_declared(write.rows, table), f"{self.root}/{table.name}/{version}", table)
+            _write_parquet(as_declared(write.rows, table), f"{self.root}/{table.name}/{version}", table, write.gathered)
             if label:
                 self._folder.create_text(f"{table.name}/{version}/{_WRITE_NOTE}", _note(write))
         return self._parts(table, version)
@@ -298,13 +300,13 @@ def _value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _write_parquet(rows: DataFrame, path: str, table: Table) -> None:
+def _write_parquet(rows: DataFrame, path: str, table: Table, gathered: bool) -> None:
     if table.dated_by:
         rows = rows.select("*", partition_of(table))
         # With a file open per month, a task need not hold all its rows to sort them. Writes run side by side,
         # and one that was planned without the sort relies on the setting, so it is not taken back.
         default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES))
-    if table.partition == DAY:
+    if table.partition == DAY and not gathered:
         # Otherwise every task would open a file for every day. Large days still get many tasks.
         rows = rows.hint("rebalance", DAY)
     rows.write.parquet(path, partitionBy=table.partition)
