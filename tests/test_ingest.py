@@ -1,14 +1,17 @@
 """Feed decoding on single odd responses. All bodies, the corrupted ones too, are made up for the tests."""
 
 import json
+from pathlib import Path
+from urllib.parse import unquote
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, run_sql, table_frame, tuples
+from tests.support import NOON, assert_matches_sql, run_sql, table_frame, tuples
 from vitrine.functions.prices import decode_options
-from vitrine.ingest import details, list_pages, prices, queries
+from vitrine.ingest import crawl, details, list_pages, prices, queries
 from vitrine.ingest.responses import grade_responses
-from vitrine.schemas import ID, LIST_PAGES, RESPONSES
+from vitrine.schemas import ID, LIST_PAGES, RESPONSES, RUNS
 from vitrine.statements import statement
 
 
@@ -108,3 +111,52 @@ def test_crawled_stats_match_sql_and_keep_their_payload(spark, messy_dir):
     for row in stats.collect():
         assert json.loads(row.stats_raw) == payloads[row.run_id, row[ID]]
         assert "\\u" not in row.stats_raw
+
+
+def feeds_of(spark, answers, path, partition=None):
+    """One run that lists the id "a", with its answers landed as files."""
+    answers.write.parquet(str(path), partitionBy=partition)
+    page = {"response_id": 0, "run_id": 1, "list_id": 1, "page_no": 1, "http_status": 200}
+    return crawl.Feeds(
+        table_frame(spark, RUNS, [{"run_id": 1, "run_ts": NOON}]),
+        table_frame(spark, LIST_PAGES, [page | {"body": '[{"goodsCode": "a", "goodsName": "listed"}]'}]),
+        spark.read.schema(RESPONSES.schema).parquet(str(path)),
+    )
+
+
+@pytest.mark.parametrize("partition", [None, "feed"])
+def test_each_decoder_of_a_batch_scans_only_its_own_feed(spark, store, tmp_path, monkeypatch, partition):
+    answers = responses(
+        spark,
+        ("summary", envelope('{"goodsName": "전시", "placeCode": "a"}')),
+        ("summary", None),
+        ("place", envelope('{"placeAddress": "here"}')),
+        ("prices", '{"seat": {"kind": [{"priceGrade": "g", "salesPrice": 80}]}}'),
+        ("best_prices", envelope('[{"priceGrade": "g", "originPrice": 100}]')),
+        ("booking", envelope('{"ageGender": {"maleRate": 40}}')),
+        ("booking", "{broken"),
+        *((feed, envelope('{"goodsName": "stray"}')) for feed in (None, "", "Summary", "a/b")),
+    )
+    keyless = answers.withColumn("request_key", F.lit(None).cast("string"))
+    feeds = feeds_of(spark, answers.union(answers).union(keyless), tmp_path / "landed", partition)
+    scanned, split_size = set(), spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def record(rows):
+        scanned.update(Path(unquote(path).removeprefix("file://")) for path in rows.inputFiles())
+        return grade_responses(rows)
+
+    monkeypatch.setattr("vitrine.ingest.responses.grade_responses", record)
+    batch = crawl.build_batch(store, feeds)
+    assert tuples(batch.listings, ID, "title", "address") == [("a", "전시", "here")]
+    assert tuples(batch.prices, ID, "sales_price", "origin_price") == [("a", 80, 100)]
+    assert tuples(batch.stats, ID, "male_rate") == [("a", 40)]
+    assert scanned and all(file.parent.name.startswith("feed=") for file in scanned)
+    # Landed files are read where they lie and stay; a copy is freed.
+    assert {(file.is_relative_to(tmp_path), file.exists()) for file in scanned} == {(bool(partition),) * 2}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_a_batch_without_any_known_feed_keeps_its_listed_items(spark, store, tmp_path):
+    batch = crawl.build_batch(store, feeds_of(spark, responses(spark, ("other", "{}")), tmp_path / "landed"))
+    assert tuples(batch.listings, ID, "title") == [("a", "listed")]
+    assert batch.prices.isEmpty() and batch.stats.isEmpty()

@@ -1,7 +1,8 @@
 """Assembly of a crawl's six feeds into the batch that the load step takes."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from vitrine.ingest.prices import LISTING
 from vitrine.load.batches import Batch, save_batch
 from vitrine.operators.joins import lookup
 from vitrine.schemas import BATCH_LISTINGS, BATCH_PRICES, BATCH_STATS, ID, LIST_PAGES, RESPONSES
-from vitrine.session import concurrently
-from vitrine.sources.scratch import working_table
+from vitrine.session import concurrently, setting
+from vitrine.sources.scratch import Workspace, working_table
 from vitrine.sources.store import Store
 from vitrine.sources.tables import read_runs, read_tables
 
@@ -25,6 +26,8 @@ from vitrine.sources.tables import read_runs, read_tables
 _SHARED_TEXT = ("title", "venue", "category", "age_limit", "rank", "image_url")
 _SHARED_DATES = ("start_date", "end_date")
 
+_DETAIL_FEEDS = ("summary", "place", "prices", "best_prices", "booking")
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -99,12 +102,34 @@ def in_sequence(rows: DataFrame) -> DataFrame:
     return rows.withColumn("seq", F.col("option_no") if "option_no" in rows.columns else F.lit(1))
 
 
+@contextmanager
+def _filed_by_feed(responses: DataFrame) -> Iterator[DataFrame]:
+    """The responses with each feed in files of its own, so that a decoder does not scan the bodies of the others.
+
+    Unless they landed that way, one scan copies them into a working table that lasts as long as the block.
+    """
+    if all("/feed=" in path for path in responses.inputFiles()):
+        yield responses
+        return
+    spark = responses.sparkSession
+    work = Workspace(spark, drops_shuffles=False)
+    filed = work.split(responses.where(F.col("feed").isin(*_DETAIL_FEEDS)).drop("fetched_at", "landed_at"), "feed")
+    # A task sorts all that it reads of its feed, so it gets only a feed's share of the usual split.
+    share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // len(_DETAIL_FEEDS)
+    try:
+        with setting(spark, "spark.sql.files.maxPartitionBytes", str(share)):
+            yield filed
+    finally:
+        work.keep_only()
+
+
 def build_batch(store: Store, feeds: Feeds, page_limit: int = PAGE_LIMIT) -> Batch:
     """Decode every feed once, side by side, and write the listing, price and stats rows to a store."""
-    listed, summaries, price_lists = decode_listing_feeds(feeds, page_limit)
-    parts = {
-        BATCH_LISTINGS: assemble_listings(listed, summaries, price_lists, feeds.runs),
-        BATCH_PRICES: prices.price_rows(only_listed(price_lists, listed)),
-        BATCH_STATS: only_listed(details.parse_booking_stats(feeds.responses), listed),
-    }
-    return Batch(*save_batch(store, {table: in_sequence(rows) for table, rows in parts.items()}))
+    with _filed_by_feed(feeds.responses) as responses:
+        listed, summaries, price_lists = decode_listing_feeds(replace(feeds, responses=responses), page_limit)
+        parts = {
+            BATCH_LISTINGS: assemble_listings(listed, summaries, price_lists, feeds.runs),
+            BATCH_PRICES: prices.price_rows(only_listed(price_lists, listed)),
+            BATCH_STATS: only_listed(details.parse_booking_stats(responses), listed),
+        }
+        return Batch(*save_batch(store, {table: in_sequence(rows) for table, rows in parts.items()}))

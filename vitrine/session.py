@@ -44,6 +44,9 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task that meets more partitions than this sorts its remaining rows.
+_MAX_OPEN_FILES = 64
+
 
 def is_local_master(master: str) -> bool:
     """Whether a master runs the whole application in one process."""
@@ -73,6 +76,14 @@ def default_setting(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+def write_partitions_unsorted(spark: SparkSession) -> None:
+    """Let a task keep a file open per partition, so that it need not hold all its rows to sort them.
+
+    Writes run side by side, and one that was planned without the sort relies on the setting, so it is not taken back.
+    """
+    default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.session import is_local_master, setting
+from vitrine.session import is_local_master, setting, write_partitions_unsorted
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -75,6 +75,14 @@ class Workspace:
             self._tables[path] = _written(rows, path)
         return self._tables[path]
 
+    def split(self, rows: DataFrame, column: str) -> DataFrame:
+        """Write a working table with a folder for each of a column's few values, so that each can be scanned alone."""
+        path = new_folder(self._spark, "working")
+        write_partitions_unsorted(self._spark)
+        rows.write.parquet(path, partitionBy=column)
+        self._tables[path] = self._spark.read.schema(rows.schema).parquet(path)
+        return self._tables[path]
+
     def keep_only(self, *needed: DataFrame) -> None:
         """Delete the other tables that this workspace wrote. Nothing may read them afterwards."""
         for path, table in list(self._tables.items()):

@@ -27,15 +27,13 @@ from pyspark.sql.types import StructType
 
 from vitrine.operators.rows import stack
 from vitrine.schemas import DAY, Table
-from vitrine.session import concurrently, default_setting
+from vitrine.session import concurrently, write_partitions_unsorted
 from vitrine.sources.files import Folder
 from vitrine.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 _MAX_COMMITS = 10**9
-# A task that meets more partitions than this sorts its remaining rows.
-_MAX_OPEN_FILES = 64
 # Lies beside the files of a labelled write, and says how they are to be committed.
 _WRITE_NOTE = "_write.json"
 _UNWRITTEN = {"folders": [], "adopted": None, "emptied": []}
@@ -303,9 +301,7 @@ def _value(folder: str) -> str:
 def _write_parquet(rows: DataFrame, path: str, table: Table, gathered: bool) -> None:
     if table.dated_by:
         rows = rows.select("*", partition_of(table))
-        # With a file open per month, a task need not hold all its rows to sort them. Writes run side by side,
-        # and one that was planned without the sort relies on the setting, so it is not taken back.
-        default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES))
+        write_partitions_unsorted(rows.sparkSession)
     if table.partition == DAY and not gathered:
         # Otherwise every task would open a file for every day. Large days still get many tasks.
         rows = rows.hint("rebalance", DAY)
